@@ -41,7 +41,7 @@ def link_legs(flights: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFra
         .where("departure IS NOT NULL")
     )
     reach = MINUTES_PER_DAY + MAX_GROUND_MINUTES
-    inbound = "struct(flight_number, origin_code, dest_code, arrival, arr_delay)"
+    inbound = "struct(flight_number, origin_code, dest_code, departure, arrival, arr_delay)"
     is_turnaround = f"""trim(inbound.dest_code) = trim(origin_code)
         AND departure - inbound.arrival BETWEEN 0 AND {MAX_GROUND_MINUTES}"""
     return (
@@ -70,6 +70,28 @@ def turnarounds(flights: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataF
     )
 
 
+def find_rotation_breaks(flights: DataFrame) -> DataFrame:
+    """The legs that cannot follow their aircraft's previous one, which left at most a day before.
+
+    ELSEWHERE: the aircraft was bound for another airport. OVERLAP: it was not yet due there.
+    """
+    problem = """CASE WHEN trim(inbound.dest_code) <> trim(origin_code) THEN 'ELSEWHERE'
+        WHEN trim(inbound.dest_code) = trim(origin_code) AND departure < inbound.arrival
+        THEN 'OVERLAP' END"""
+    return (
+        link_legs(flights)
+        .where(f"departure - inbound.departure <= {MINUTES_PER_DAY}")
+        .selectExpr(
+            *FLIGHT_KEY,
+            "tail_number",
+            f"{problem} AS problem",
+            "inbound.flight_number AS inbound_flight_number",
+            "inbound.dest_code AS inbound_dest_code",
+        )
+        .where("problem IS NOT NULL")
+    )
+
+
 def trace_knock_on_delays(flights: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFrame:
     """For each flight that started a chain of late-aircraft delays, its cause and the chain's toll.
 
@@ -149,6 +171,11 @@ def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnarounds(load_flights(spark, data_dir, *LEG_COLUMNS))
 
 
+def rotation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find impossible sequences of legs, which betray missing flights and wrong registrations."""
+    return find_rotation_breaks(load_flights(spark, data_dir, *LEG_COLUMNS))
+
+
 def delay_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace late-aircraft minutes back to the flight and the cause that started them."""
     return trace_knock_on_delays(load_flights(spark, data_dir, *LEG_COLUMNS, *CAUSE_COLUMNS))

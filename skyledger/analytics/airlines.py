@@ -107,6 +107,18 @@ def count_cancellations(flights: DataFrame) -> DataFrame:
     return flights.where("is_cancelled").groupBy("year_month", "airline_code").agg(*counts)
 
 
+def explain_severe_bucket(flights: DataFrame) -> DataFrame:
+    """Split each airline's monthly SEVERE_DELAY bucket, which also takes unknown delays."""
+    counts = named(
+        severe_flights="count(*)",
+        over_an_hour="count(arr_delay)",
+        diverted="count_if(arr_delay IS NULL AND is_diverted)",
+        unreported="count_if(arr_delay IS NULL AND is_diverted IS NOT TRUE)",
+    )
+    severe = flights.where("delay_bucket = 'SEVERE_DELAY'")
+    return severe.groupBy("year_month", "airline_code").agg(*counts)
+
+
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute totals for every combination of year, airline and origin state."""
     columns = ["origin_state", "tail_number", "is_cancelled", "arr_delay"]
@@ -126,3 +138,9 @@ def chronically_late_services(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break down each airline's monthly cancellations by reported reason."""
     return count_cancellations(load_flights(spark, data_dir, "is_cancelled", "cancellation_code"))
+
+
+def severe_delay_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many "severe" delays were really over an hour, and how many merely unknown."""
+    columns = ["delay_bucket", "arr_delay", "is_diverted"]
+    return explain_severe_bucket(load_flights(spark, data_dir, *columns))

@@ -41,10 +41,11 @@ def count_connections(flights: DataFrame) -> DataFrame:
         return f"if({FLOWN}, nanvl({minute}, NULL), NULL)"
 
     ready = actual(f"arrival + {MIN_TRANSFER} + arr_delay")
+    movement = ["is_probe", "airport_code", "other_end", "time", "level"]
     movements = f"""stack(2,
         true, dest, origin, arrival + {MIN_LAYOVER}, {ready},
         false, origin, dest, departure, {actual("departure + dep_delay")}
-    ) AS (is_probe, airport_code, other_end, time, level)"""
+    ) AS ({", ".join(movement)})"""
     key = ["airline_code", "airport_code", "shared_end"]
     # Every movement is counted twice: among all of the hub's, and among those with its other end.
     rows = (
@@ -52,9 +53,9 @@ def count_connections(flights: DataFrame) -> DataFrame:
         .selectExpr("*", f"{SCHEDULED_ARRIVAL} AS arrival")
         .selectExpr("year_month", "airline_code", "is_cancelled IS TRUE AS cancelled", movements)
         .where("time IS NOT NULL")
-        .selectExpr("*", "explode(array(NULL, other_end)) AS shared_end")
-        .groupBy(*key, "year_month", "is_probe", "time", "level")
+        .groupBy("year_month", "airline_code", *movement)
         .agg(*named(flights="count(*)", operated="count_if(NOT cancelled)"))
+        .selectExpr("*", "explode(array(NULL, other_end)) AS shared_end")
     )
     span = MAX_LAYOVER - MIN_LAYOVER + 1
     sign = "nvl2(shared_end, -1, 1)"

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 
 from skyledger.functions.expressions import named, quoted, rounded_percentage, total
+from skyledger.functions.sketches import percentiles
 
 # Thresholds in minutes: a late arrival, a severe one, and how far causes may miss the delay.
 LATE_AFTER_MIN = 15
@@ -32,7 +33,7 @@ MEASURES = {
     "disrupted_flights": f"count_if({DISRUPTED})",
     "avg_arr_delay_min": f"avg({FLOWN_ARR_DELAY})",
     "avg_dep_delay_min": f"avg({FLOWN_DEP_DELAY})",
-    "p95_arr_delay": f"percentile_approx({FLOWN_ARR_DELAY}, 0.95D)",
+    "p95_arr_delay": percentiles(FLOWN_ARR_DELAY, 0.95)[0],
     "on_time_pct": rounded_percentage("count_if(delay_bucket IN ('EARLY', 'ON_TIME'))", "count(*)"),
     "delay_rate_pct": rounded_percentage(f"count_if({LATE})", "count(*)"),
     "cancellation_rate_pct": rounded_percentage("count_if(is_cancelled)", "count(*)"),

@@ -1,4 +1,4 @@
-"""Small summaries that can be stored and merged."""
+"""Summaries whose size is bounded however many rows a group has."""
 
 from skyledger.functions.expressions import all_known
 
@@ -21,3 +21,17 @@ def distinct_sketch(*values: str) -> str:
 def quantile_sketch(value: str) -> str:
     """An aggregate: a KLL sketch of a double. NaN, which it would skip, counts as infinity."""
     return f"kll_sketch_agg_double(nanvl({value}, double('Infinity')), {QUANTILE_SIZE})"
+
+
+def percentiles(value: str, *fractions: float) -> list[str]:
+    """Aggregates that share one sketch. Each gives a value within n/10000 places of its fraction.
+
+    The sketch cannot order NaN. It is entered as infinity, and restored where it holds the place.
+    """
+    estimates = f"""percentile_approx(
+        nanvl({value}, double('Infinity')), array({", ".join(f"{f}D" for f in fractions)}))"""
+    numbers = f"count({value}) - count_if(isnan({value}))"
+    return [
+        f"if({numbers} < {fraction}BD * count({value}), double('NaN'), {estimates}[{index}])"
+        for index, fraction in enumerate(fractions)
+    ]

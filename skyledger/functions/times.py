@@ -19,7 +19,7 @@ def parse_date(text: str) -> str:
 
 def year_month(date: str) -> str:
     """The yyyy-MM key of a date."""
-    return f"substring(string({date}), 1, 7)"
+    return f"substring_index(string({date}), '-', 2)"
 
 
 def month_number(date: str) -> str:

@@ -15,6 +15,9 @@ PEER_GROUPS = 5
 # With fewer departures than this, an airport's shares are mostly noise.
 MIN_DEPARTURES = 30
 
+# An unlucky start can leave a group empty, so k-means may be started this many times.
+_ATTEMPTS = 10
+
 _AXES = ("ln(departures)", "late_share", "cancelled_share")
 
 
@@ -33,10 +36,11 @@ def peer_groups(flights: DataFrame, groups: int = PEER_GROUPS, seed: int = 7) ->
         .where(f"departures >= {MIN_DEPARTURES}")
         .sortWithinPartitions("airport_code")
     )
-    [(count, *scales)] = airports.selectExpr(
-        "count(*)", *(f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES)
+    [(distinct_points, *scales)] = airports.selectExpr(
+        f"count(DISTINCT {', '.join(_AXES)})",
+        *(f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES),
     ).collect()
-    if not count:
+    if distinct_points < 2:
         return airports.selectExpr("*", "0 AS cluster_id")
 
     standardised = [
@@ -45,8 +49,12 @@ def peer_groups(flights: DataFrame, groups: int = PEER_GROUPS, seed: int = 7) ->
     ]
     points = airports.withColumn("features", array_to_vector(F.array(*standardised)))
     # Without a tolerance the centres are moved until no airport changes its group.
-    k_means = KMeans(k=groups, seed=seed, tol=0.0, maxIter=500, predictionCol="cluster_id")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=groups, tol=0.0, maxIter=500, predictionCol="cluster_id")
+    for attempt in range(_ATTEMPTS):
+        model = k_means.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(points)
+        if sum(map(bool, model.summary.clusterSizes)) == min(groups, distinct_points):
+            break
+    return model.transform(points).drop("features")
 
 
 def airport_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

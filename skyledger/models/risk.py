@@ -27,7 +27,7 @@ TIMETABLE_FEATURES = {
 }
 
 # Hashing fixes the size of the model, whatever codes turn up, and copes with unseen ones.
-HASHED_FEATURES = 2**15
+HASHED_FEATURES = 2**13
 
 # The L2 penalty on the summed loss: a prior under which one category moves the log-odds by about
 # 0.2. Small airports stay near the average, and the penalty fades as flights accumulate.
@@ -44,7 +44,7 @@ def fit_risk(cells: DataFrame, flights: int) -> PipelineModel:
         numFeatures=HASHED_FEATURES,
     )
     regression = LogisticRegression(
-        weightCol="count", regParam=PRIOR_PRECISION / flights, standardization=False, maxIter=50
+        weightCol="count", regParam=PRIOR_PRECISION / flights, standardization=False, maxIter=25
     )
     return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
 

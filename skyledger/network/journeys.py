@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics.passengers import MIN_TRANSFER
-from skyledger.functions.expressions import all_known
+from skyledger.functions.expressions import all_known, named
 from skyledger.functions.punctuality import FLOWN
 from skyledger.functions.times import SCHEDULED_ARRIVAL, SCHEDULED_DEPARTURE, midnight
 from skyledger.operators.graphs import settle
@@ -13,7 +13,11 @@ from skyledger.sources.scratch import materialize
 
 
 def flown_legs(flights: DataFrame) -> DataFrame:
-    """Flown flights with their actual times, in minutes after the start of their date."""
+    """Flown flights with their actual times, in minutes after the start of their date.
+
+    Of the flights that leave together on one route, only the first to arrive matters. Merging them
+    bounds the legs by routes and minutes; ``flights`` says how many there were.
+    """
     start = midnight("flight_date")
     return (
         flights.where(FLOWN)
@@ -25,6 +29,8 @@ def flown_legs(flights: DataFrame) -> DataFrame:
             f"{SCHEDULED_ARRIVAL} - {start} + arr_delay AS arrival_min",
         )
         .where(all_known("flight_date", "origin", "airport_code", "departure_min", "arrival_min"))
+        .groupBy("flight_date", "origin", "airport_code", "departure_min")
+        .agg(*named(arrival_min="min(arrival_min)", flights="count(*)"))
     )
 
 
@@ -36,7 +42,8 @@ def reach_from_hub(flights: DataFrame, hub: str | None = None) -> DataFrame:
     """
     legs = materialize(flown_legs(flights))
     if hub is None:
-        busiest = legs.groupBy("origin").count().orderBy(F.desc("count"), "origin").first()
+        origins = legs.groupBy("origin").agg(*named(flights="sum(flights)"))
+        busiest = origins.orderBy(F.desc("flights"), "origin").first()
         hub = busiest.origin if busiest else ""
     legs = legs.where(F.col("airport_code") != hub)
     onward = legs.where(F.col("origin") != hub)

@@ -14,4 +14,5 @@ WITH RECURSIVE links AS (
 SELECT flight_year, airline_code, airport_code, min(reached) AS component,
     count(*) AS component_size
 FROM joined
+WHERE airline_code IS NOT NULL
 GROUP BY ALL

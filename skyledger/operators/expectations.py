@@ -2,29 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.expressions import quoted
+from skyledger.functions.expressions import named, quoted
 
 Rules = Mapping[str, str]
 
 
-def rule_tallies(rules: Rules) -> Column:
-    """An aggregate named ``tallies``: one (rule, passed, failed) entry for each rule."""
-    entries = ", ".join(
+def count_verdicts(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+    """``rule``, ``passed`` and ``failed`` per rule and group, from one scan of a table or stream."""
+    tallies = ", ".join(
         f"""struct(
             {quoted(name)} AS rule,
             count_if({predicate}) AS passed,
             count(*) - count_if({predicate}) AS failed)"""
         for name, predicate in rules.items()
     )
-    return F.expr(f"array({entries}) AS tallies")
-
-
-def count_verdicts(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """Passes and failures per rule and group, from one scan of a table or a stream."""
-    return rows.groupBy(*by).agg(rule_tallies(rules)).selectExpr(*by, "inline(tallies)")
+    grouped = rows.groupBy(*by).agg(*named(tallies=f"array({tallies})"))
+    return grouped.selectExpr(*by, "inline(tallies)")
 
 
 def with_failed_rules(rows: DataFrame, rules: Rules) -> DataFrame:

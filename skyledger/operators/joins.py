@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a table of scalar columns, and mark it for broadcast only if it fits the limit.
-
-    A larger one is marked for a sort-merge join, whose hot keys adaptive execution splits.
-    """
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of scalar columns, and say whether it is within the broadcast limit."""
     text = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{16 * len(rows.columns)}L", *text])
     [(size,)] = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return rows.hint("broadcast" if size <= limit_bytes else "merge")
+    return size <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, fits: bool | None = None) -> DataFrame:
+    """Mark a table for broadcast if it ``fits``, which is measured unless the caller has done so.
+
+    A larger one is marked for a sort-merge join, whose hot keys adaptive execution splits.
+    """
+    if fits is None:
+        fits = fits_broadcast(rows)
+    return rows.hint("broadcast" if fits else "merge")
 
 
 def look_up(rows: DataFrame, dimension: DataFrame, on: str, key: str, prefix: str) -> DataFrame:

@@ -21,7 +21,7 @@ def count_in_span(
     start of the next. Each block is sorted three times and read with running sums. The work grows
     with the rows and not with the pairs, and a hot key is spread over as many tasks as blocks.
     """
-    block = f"{', '.join(key)}, _block"
+    block = f"_block, {', '.join(key)}"
     placed = rows.selectExpr(
         "*",
         f"int(pmod(time, {span})) AS _offset",

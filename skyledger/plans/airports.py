@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.expressions import named, parse_number
-from skyledger.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, look_up
+from skyledger.operators.joins import broadcast_if_small, look_up
 from skyledger.sources import dataset, scratch
 from skyledger.sources.airports import document_entries, warn_of_malformed
 from skyledger.sources.warehouse import Table
@@ -47,14 +47,13 @@ def unambiguous_airports(airports: DataFrame, *attributes: str) -> DataFrame:
     return airports.groupBy("iata").agg(*values).where("entries = 1").drop("entries")
 
 
-def attach_airports(
-    flights: DataFrame, airports: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
+def attach_airports(flights: DataFrame, airports: DataFrame, fits: bool | None = None) -> DataFrame:
     """Describe both ends of each flight, and flag the ends that the dimension doesn't know.
 
     Codes are trimmed for the lookup only. A code that is listed twice doubles its flights.
+    ``fits`` is as for ``broadcast_if_small``.
     """
-    dimension = broadcast_if_small(airports.selectExpr("iata", *ATTRIBUTES), broadcast_limit)
+    dimension = broadcast_if_small(airports.selectExpr("iata", *ATTRIBUTES), fits)
     for end in ENDS:
         flights = look_up(flights, dimension, f"trim({end}_code)", "iata", f"{end}_")
     flags = [f"{end}_lat IS NULL AS dq_unknown_{end}_airport" for end in ENDS]

@@ -16,6 +16,7 @@ from skyledger.functions.punctuality import (
     measures,
 )
 from skyledger.functions.routes import route_ends, route_key
+from skyledger.functions.sketches import percentiles
 from skyledger.operators.joins import join_nulls_equal
 from skyledger.plans.silver import SILVER, warehouse_with_silver
 from skyledger.schema import CAUSES
@@ -26,7 +27,7 @@ MONTH = ("year_month", "flight_year", "flight_month")
 
 def airline_months(silver: DataFrame) -> DataFrame:
     """Volumes, delays, cause minutes, buckets and rates per airline and month, with a rank."""
-    percentiles = f"percentile_approx({FLOWN_ARR_DELAY}, array(0.5D, 0.95D))"
+    p50, p95 = percentiles(FLOWN_ARR_DELAY, 0.5, 0.95)
     cause_minutes = {f"total_{cause}_delay_min": f"sum({cause}_delay)" for cause in CAUSES}
     bucket_counts = {
         f"{bucket.lower()}_flights": f"count_if(delay_bucket = '{bucket}')"
@@ -36,7 +37,7 @@ def airline_months(silver: DataFrame) -> DataFrame:
         *measures("total_flights", total_flight_ops="sum(flights)"),
         *measures("cancelled_flights", delayed_flights=MEASURES["late_flights"]),
         *measures("avg_arr_delay_min", "avg_dep_delay_min"),
-        *named(p50_arr_delay=f"{percentiles}[0]", p95_arr_delay=f"{percentiles}[1]"),
+        *named(p50_arr_delay=p50, p95_arr_delay=p95),
         *named(**cause_minutes, **bucket_counts),
         *measures("on_time_pct", "cancellation_rate_pct", "delay_rate_pct"),
     )

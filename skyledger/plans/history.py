@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import named
 from skyledger.functions.punctuality import LATE
-from skyledger.functions.times import month_number, parse_date, utc_date
+from skyledger.functions.times import month_number, parse_date, utc_date, year_month
 from skyledger.plans.flights import latest_flights
 from skyledger.schema import FLIGHT_KEY, LINEAGE_COLUMNS
 from skyledger.sources import dataset, scratch
@@ -17,7 +17,7 @@ HISTORY = Table(
     "flight_version_history",
     quality="silver",
     comment="Every version of each flight, with the period in which it was the current one",
-    partition_by="flight_year",
+    partition_by="year_month",
 )
 
 # A change in any of these starts a new version of a flight.
@@ -26,6 +26,8 @@ TRACKED_COLUMNS = ("tail_number", "dep_delay", "arr_delay", "is_cancelled", "is_
 # A month's figures are closed when the second month after it begins, in UTC.
 MONTHS_UNTIL_CLOSE = 2
 
+_FLIGHT = f"PARTITION BY {', '.join(FLIGHT_KEY)}"
+
 
 def flight_versions(reports: DataFrame) -> DataFrame:
     """One row per flight and version, valid from its report's ingestion until the next one's.
@@ -35,7 +37,7 @@ def flight_versions(reports: DataFrame) -> DataFrame:
     """
     columns = [*FLIGHT_KEY, *LINEAGE_COLUMNS, *TRACKED_COLUMNS]
     deliveries = latest_flights(reports, columns, per=["ingestion_time"])
-    timeline = f"(PARTITION BY {', '.join(FLIGHT_KEY)} ORDER BY ingestion_time)"
+    timeline = f"({_FLIGHT} ORDER BY ingestion_time)"
     state = f"struct({', '.join(TRACKED_COLUMNS)})"
     compared = deliveries.selectExpr("*", f"{state} <=> lag({state}) OVER {timeline} AS is_resend")
     return compared.where("NOT is_resend").selectExpr(
@@ -50,8 +52,8 @@ def flight_versions(reports: DataFrame) -> DataFrame:
 
 def publish_history(warehouse: Warehouse, reports: DataFrame) -> None:
     """Replace the stored history with that of ``reports``."""
-    versions = flight_versions(reports).selectExpr("*", "year(flight_date) AS flight_year")
-    warehouse.replace(HISTORY, versions)
+    month = f"{year_month('flight_date')} AS year_month"
+    warehouse.replace(HISTORY, flight_versions(reports).selectExpr("*", month))
 
 
 def as_known_at(history: DataFrame, instant: datetime) -> DataFrame:
@@ -60,6 +62,29 @@ def as_known_at(history: DataFrame, instant: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= instant) & ~ended)
 
 
+def profile_corrections(history: DataFrame) -> DataFrame:
+    """Per year and airline: how many flights were corrected, in what, and how long it took."""
+    state = f"struct(valid_from, {', '.join(TRACKED_COLUMNS)})"
+    changes = {
+        f"{name}_changes": f"count_if(version > 1 AND NOT {name} <=> previous.{name})"
+        for name in TRACKED_COLUMNS
+    }
+    wait = "unix_micros(valid_from) - unix_micros(previous.valid_from)"
+    return (
+        history.selectExpr("*", f"lag({state}) OVER ({_FLIGHT} ORDER BY valid_from) AS previous")
+        .groupBy(*named(flight_year="year(flight_date)"), "airline_code")
+        .agg(
+            *named(
+                total_flights="count_if(version = 1)",
+                corrected_flights="count_if(version = 2)",
+                corrections="count_if(version > 1)",
+                **changes,
+                avg_days_until_corrected=f"avg(({wait}) / 86400e6)",
+            )
+        )
+    )
+
+
 def restatements(reports: DataFrame) -> DataFrame:
     """Each airline's monthly counts as they stood when the month closed, and as they are now."""
     flight_month = month_number(parse_date("flightdate"))
@@ -88,7 +113,12 @@ def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every flight's correction history, so that past states can be looked up."""
     warehouse = scratch.new_warehouse(spark)
     publish_history(warehouse, dataset.all_reports(spark, data_dir))
-    return warehouse.read(HISTORY).drop("flight_year")
+    return warehouse.read(HISTORY).drop("year_month")
+
+
+def correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each airline's first reports can be trusted, and how long corrections take."""
+    return profile_corrections(flight_versions(dataset.all_reports(spark, data_dir)))
 
 
 def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import named, quoted
 from skyledger.functions.punctuality import measures
 from skyledger.operators.joins import join_nulls_equal
-from skyledger.operators.latest import latest_per_key
 from skyledger.plans.airports import (
     AIRPORTS,
     LOOKUP_COLUMNS,
@@ -25,7 +24,8 @@ from skyledger.plans.flights import latest_flights
 from skyledger.plans.gold import GOLD_TABLES, GoldTable, publish_gold
 from skyledger.plans.silver import (
     SILVER,
-    build_silver,
+    store_silver,
+    stored_flights,
     warehouse_with_bronze_and_silver,
     warehouse_with_silver,
 )
@@ -101,15 +101,14 @@ def backfill_year(warehouse: Warehouse, airports: DataFrame, year: int) -> None:
     """Rebuild one flight year of silver from bronze, whichever folders its reports landed in."""
     # The prefix test reaches the Parquet scan, which then skips row groups of other years.
     reports = warehouse.read(BRONZE).where(F.col("flightdate").startswith(f"{year:04d}-"))
-    rows = build_silver(reports, airports).where("flight_date IS NOT NULL")
-    warehouse.replace(SILVER, rows, [f"{year:04d}-{month:02d}" for month in range(1, 13)])
+    flights = latest_flights(reports).where("flight_date IS NOT NULL")
+    months = [f"{year:04d}-{month:02d}" for month in range(1, 13)]
+    store_silver(warehouse, flights, airports, months)
 
 
 def reenrich_silver(warehouse: Warehouse, airports: DataFrame) -> None:
     """Apply a new airport dimension to stored silver, without going back to bronze."""
-    copies = warehouse.read(SILVER).drop(*LOOKUP_COLUMNS)
-    flights = latest_per_key(copies, FLIGHT_KEY, ["ingestion_time"])
-    warehouse.replace(SILVER, attach_airports(flights, airports))
+    store_silver(warehouse, stored_flights(warehouse), airports)
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

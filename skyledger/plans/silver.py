@@ -1,16 +1,19 @@
 """Silver: one typed, flagged row per flight, enriched with both of its airports."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.routes import PLAUSIBLE_DISTANCE
+from skyledger.operators.joins import fits_broadcast
+from skyledger.operators.latest import latest_per_key
 from skyledger.plans.airports import attach_airports, clean_airports
 from skyledger.plans.bronze import BRONZE, publish_bronze
-from skyledger.plans.flights import latest_flights, load_flights
+from skyledger.plans.flights import FLIGHT_COLUMNS, dedup_latest, latest_flights, load_flights
+from skyledger.schema import FLIGHT_KEY
 from skyledger.sources import dataset, scratch
-from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.sources.warehouse import Partition, Table, Warehouse
 
 # The six quality rules on a flight. Rows that break them are counted and kept.
 FLIGHT_RULES = {
@@ -36,11 +39,34 @@ def build_silver(reports: DataFrame, airports: DataFrame) -> DataFrame:
     return attach_airports(latest_flights(reports), airports)
 
 
+def store_silver(
+    warehouse: Warehouse,
+    flights: DataFrame,
+    airports: DataFrame,
+    months: Collection[Partition] | None = None,
+    notes: Mapping[str, Any] | None = None,
+) -> None:
+    """Enrich ``flights`` and make them the content of silver, or of some of its months.
+
+    A broadcast lookup moves no rows, so they are laid out for writing before it widens them.
+    """
+    fits = fits_broadcast(airports)
+    rows = attach_airports(SILVER.rebalanced(flights) if fits else flights, airports, fits)
+    warehouse.replace(SILVER, rows, months, notes=notes, rebalance=not fits)
+
+
 def publish_silver(
     warehouse: Warehouse, airports: DataFrame, notes: Mapping[str, Any] | None = None
 ) -> None:
     """Replace silver from stored bronze. Its version records the counts of the six rules."""
-    warehouse.replace(SILVER, build_silver(warehouse.read(BRONZE), airports), notes=notes)
+    store_silver(warehouse, latest_flights(warehouse.read(BRONZE)), airports, notes=notes)
+
+
+def stored_flights(warehouse: Warehouse) -> DataFrame:
+    """One row per flight of stored silver: without the lookup's columns and its copies."""
+    copies = warehouse.read(SILVER).selectExpr(*FLIGHT_COLUMNS)
+    # With the month in the key, a filter on it still prunes partitions.
+    return latest_per_key(copies, [*FLIGHT_KEY, "year_month"], ["ingestion_time"])
 
 
 def load_silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -54,7 +80,7 @@ def load_silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def warehouse_with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new scratch warehouse that holds a data folder's silver table."""
     warehouse = scratch.new_warehouse(spark)
-    warehouse.replace(SILVER, load_silver(spark, data_dir))
+    store_silver(warehouse, dedup_latest(spark, data_dir), clean_airports(spark, data_dir))
     return warehouse
 
 

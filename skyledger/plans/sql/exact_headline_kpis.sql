@@ -1,8 +1,8 @@
+-- The headline figures but the percentile, which is an estimate once there are 5000 delays.
 -- uses: silver_outcomes, cause_minutes
 SELECT count(*) AS total_flights,
     (20000 * sum(within_15) + count(*)) // (2 * count(*)) / 100 AS on_time_pct,
     avg(flown_arr_delay) AS avg_arr_delay_min,
-    quantile_disc(flown_arr_delay, 0.95) AS p95_arr_delay,
     (20000 * sum(cancelled) + count(*)) // (2 * count(*)) / 100 AS cancellation_rate_pct,
     (
         SELECT ['CARRIER', 'WEATHER', 'NAS', 'SECURITY', 'LATE_AIRCRAFT'][

@@ -4,12 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.expressions import all_known, named, quoted
 from skyledger.functions.sketches import distinct_sketch
-from skyledger.functions.times import utc_date
+from skyledger.functions.times import MINUTES_PER_DAY, clock_minutes, utc_date
+from skyledger.operators.expectations import count_verdicts
 from skyledger.plans.flights import clean_columns, latest_flights, with_flight_date
 from skyledger.schema import LINEAGE_COLUMNS, REPORT_COLUMNS
 from skyledger.sources import dataset
 
 
+def _clock_agrees(scheduled: str, actual: str, delay: str) -> str:
+    """The actual clock is the scheduled one plus the delay, to the minute and on any day."""
+    elapsed = f"double({clock_minutes(f'try_cast({actual} AS int)')}) - {clock_minutes(scheduled)}"
+    return f"pmod({elapsed} - {delay} + 1, {MINUTES_PER_DAY}) <= 2"
+
+
+# A raw report states several facts twice. Silver keeps one of each, so only bronze can be asked
+# whether the two agree.
+_AGREEMENTS = {
+    "departure_clock": _clock_agrees("crsdeptime", "deptime", "depdelay"),
+    "arrival_clock": _clock_agrees("crsarrtime", "arrtime", "arrdelay"),
+    "departure_floor": "depdelayminutes = if(depdelay < 0, 0, depdelay)",
+    "arrival_floor": "arrdelayminutes = if(arrdelay < 0, 0, arrdelay)",
+    "late_departure_flag": "(depdel15 <> 0) = (depdelay >= 15)",
+    "elapsed_time": "abs(actualelapsedtime - crselapsedtime - (arrdelay - depdelay)) <= 1",
+    "air_time": "airtime <= actualelapsedtime",
+}
+CONSISTENCY_RULES = {name: f"({test}) IS NOT FALSE" for name, test in _AGREEMENTS.items()}
+
+
 def audit_deliveries(reports: DataFrame) -> DataFrame:
     """Per delivered file: repeated, undated, misfiled and late rows, and those still current."""
     misfiled = "year(flight_date) <> folder_year OR month(flight_date) <> folder_month"
@@ -77,6 +98,12 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_deliveries(dataset.reports(spark, data_dir))
 
 
+def report_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per landing month, the raw reports that contradict themselves. A null is no fault."""
+    folder = ["folder_year", "folder_month"]
+    return count_verdicts(dataset.reports(spark, data_dir), CONSISTENCY_RULES, by=folder)
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column of each yearly batch in one scan."""
     return profile_columns(dataset.reports(spark, data_dir))

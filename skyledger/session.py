@@ -2,23 +2,45 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
-def build_session(app_name: str = "skyledger") -> SparkSession:
-    """A session for the command line. Master, memory and metastore come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+# Settings that suit flight data. No result depends on them, and no job changes its session.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A report takes about 20 bytes in Parquet and 400 in memory, so input splits are kept small.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+    # Rebalanced writes give one file per shuffle partition of this size, or about 50 MB.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # A task that reads one month meets some hundred airports and some thousand routes. Past this
+    # many groups, an aggregate with a sketch sorts its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Ten years of monthly partitions are listed directly, without a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Unlike the default INT96, this has the statistics that let scans skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
-def map_concurrently[T, R](
-    spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int = 4
-) -> list[R]:
+def build_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """A session with the recommended settings, except those that the cluster or builder has set."""
+    spark = (builder or SparkSession.builder.appName("skyledger")).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
+def map_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+) -> list[Result]:
     """Run ``job`` for every item, a few at a time, so that short stages don't idle the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

@@ -61,7 +61,7 @@ def _split(documents: DataFrame) -> DataFrame:
     """Replace ``body`` by ``entries``, the JSON text of each entry; null if it is malformed."""
     # Spark's parser returns what it read before an error and ignores text after the first value.
     # So the body is parsed inside an envelope, whose last field is reached only if all was well.
-    body = r"trim(LEADING '﻿' FROM body)"
+    body = r"trim(LEADING '\uFEFF' FROM body)"
     as_array = rf"if({body} RLIKE r'^\s*\[', {body}, concat('[', {body}, ']'))"
     envelope = F.expr(f"""concat('{{"entries":', {as_array}, ',"is_whole":true}}')""")
     parsed = documents.select(

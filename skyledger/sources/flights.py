@@ -4,7 +4,7 @@ Columns are matched by name, whatever their case or position. Extra ones are nev
 missing ones are null.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from skyledger.schema import REPORT_COLUMNS, ddl
 from skyledger.sources.files import Folder
 
-# What the landing process may have recorded in the rows, then the landing tree's folder names.
+# What the landing process may have recorded in the rows.
 _LANDING_COLUMNS = {
     "folder_year": "int",
     "folder_month": "int",
     "file_name": "string",
     "landed_at": "timestamp",
-    "year": "int",
-    "month": "int",
 }
 _DELIVERY_SCHEMA = ddl(REPORT_COLUMNS | _LANDING_COLUMNS)
 
@@ -36,19 +34,18 @@ def read_deliveries(spark: SparkSession, path: str, year: int | None = None) ->
 
     ``path`` is a file, a folder or the root of a ``year=YYYY/month=MM`` tree; with ``year``, only
     that year's folders are listed. Lineage that the landing process recorded in the rows is kept.
-    Otherwise it is the file's path and modification time, so a reload gives the same rows.
+    Otherwise it comes from the file's path and modification time, so a reload gives the same rows.
     """
+    folder = path if year is None else f"{path}/year={year}"
     reader = spark.read.schema(_DELIVERY_SCHEMA)
-    if year is None:
-        return _with_lineage(reader.parquet(path))
-    return _with_lineage(reader.option("basePath", path).parquet(f"{path}/year={year}"))
+    return _with_lineage(reader.parquet(folder, recursiveFileLookup=True))
 
 
 def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of ``read_deliveries`` as a stream that picks up files as they land."""
-    reader = spark.readStream.schema(_DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that is over a week older than the newest one it has seen.
-    return _with_lineage(reader.option("maxFileAge", "36500d").parquet(path))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _with_lineage(reader.schema(_DELIVERY_SCHEMA).parquet(path, recursiveFileLookup=True))
 
 
 def landed_years(spark: SparkSession, landing_root: str) -> list[int]:
@@ -71,14 +68,18 @@ def read_flight_files(
             raise TypeError(f"{path} stores {name} as {stored}, but it is declared as {declared}")
     reports = spark.read.schema(ddl(REPORT_COLUMNS)).parquet(path)
     stamped = reports.selectExpr(*REPORT_COLUMNS, "_metadata.file_path AS source_file")
-    return stamped.withColumn("ingestion_time", F.lit(load_time or datetime.now(UTC)))
+    return stamped.withColumn("ingestion_time", F.lit(load_time or datetime.now(timezone.utc)))
 
 
 def _with_lineage(landed: DataFrame) -> DataFrame:
+    def folder(level: str) -> str:
+        in_path = f"regexp_extract(_metadata.file_path, '/(folder_)?{level}=([0-9]{{1,4}})/', 2)"
+        return f"coalesce(folder_{level}, int(nullif({in_path}, ''))) AS folder_{level}"
+
     return landed.selectExpr(
         *REPORT_COLUMNS,
         "coalesce(file_name, _metadata.file_path) AS source_file",
         "coalesce(landed_at, _metadata.file_modification_time) AS ingestion_time",
-        "coalesce(folder_year, year) AS folder_year",
-        "coalesce(folder_month, month) AS folder_month",
+        folder("year"),
+        folder("month"),
     )

@@ -18,9 +18,9 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.expectations import Rules, rule_tallies
+from skyledger.operators.expectations import Rules, count_verdicts
 from skyledger.schema import ddl
 from skyledger.sources import catalog
 from skyledger.sources.files import Folder
@@ -31,12 +31,17 @@ Partition = str | None
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Partitions are first hashed to this many slots, so that few share one. Adaptive execution then
+# merges small slots and splits large ones.
+_REBALANCE_SLOTS = 512
+
 
 @dataclass(frozen=True)
 class Table:
     """How a table is named, described and laid out.
 
-    ``rules`` are counted over the rows of every write; they never drop a row.
+    ``rules`` are counted over the rows of every write; they never drop a row. A table that is only
+    a job's working state is ``internal``, and stays out of the catalog.
     """
 
     name: str
@@ -44,6 +49,14 @@ class Table:
     comment: str
     partition_by: str | None = None
     rules: Rules = field(default_factory=dict)
+    internal: bool = False
+
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that writing them gives few, well-sized files in each partition."""
+        if not self.partition_by:
+            return rows.hint("rebalance")
+        shuffled = rows.hint("rebalance", _REBALANCE_SLOTS, self.partition_by)
+        return shuffled.sortWithinPartitions(self.partition_by)
 
     def unpartitioned(self) -> "Table":
         """The same table in a single folder, for a small copy that is always replaced whole."""
@@ -99,16 +112,12 @@ class Warehouse:
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. Later writes don't change the result."""
         version = self.current(table)
-        paths = [
-            self._path(table, folder)
+        folders = [
+            folder
             for partition, folder in version.partitions.items()
             if partitions is None or partition in partitions
         ]
-        if not paths:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in version.columns.items()]
-            return self.spark.range(0).selectExpr(*nulls)
-        reader = self.spark.read.schema(ddl(version.columns)).option("basePath", self._path(table))
-        return reader.parquet(*paths).selectExpr(*version.columns)
+        return self._read(table, version.columns, folders)
 
     def replace(
         self,
@@ -133,9 +142,13 @@ class Warehouse:
                 raise ValueError(f"The rows don't have the stored layout of {table.name}")
             kept = [folder for key, folder in previous.partitions.items() if key not in partitions]
 
-        written, tallies = self._write(table, rows, rebalance)
+        written = self._write(table, table.rebalanced(rows) if rebalance else rows)
         if partitions is not None and (strays := set(map(_partition_of, written)) - {*partitions}):
             raise ValueError(f"Rows for {table.name} lie outside the given partitions: {strays}")
+        notes = dict(notes or {})
+        if table.rules:
+            verdicts = count_verdicts(self._read(table, columns, written), table.rules)
+            notes["rule_counts"] = [verdict.asDict() for verdict in verdicts.collect()]
 
         version = Version(
             number=previous.number + 1 if previous else 1,
@@ -144,12 +157,12 @@ class Warehouse:
             columns=columns,
             partition_by=table.partition_by,
             folders=kept + written,
-            notes={**tallies, **(notes or {})},
+            notes=notes,
         )
         Folder(self.spark, self._path(table, "_versions")).create_text(
             _version_file(version.number), json.dumps(asdict(version), indent=2)
         )
-        if self.database:
+        if self.database and not table.internal:
             self.register(table, version)
         return version
 
@@ -191,25 +204,22 @@ class Warehouse:
     def _path(self, table: Table, *parts: str) -> str:
         return "/".join([self.root, table.name, *parts])
 
-    def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> tuple[list[str], dict]:
-        """Write to a new folder. Returns its data folders and a note of the rule counts."""
+    def _read(self, table: Table, columns: Mapping[str, str], folders: list[str]) -> DataFrame:
+        if not folders:
+            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
+            return self.spark.range(0).selectExpr(*nulls)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._path(table))
+        return reader.parquet(*(self._path(table, each) for each in folders)).selectExpr(*columns)
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write to a new folder, and return the folder of each partition that got rows."""
         partitioning = [table.partition_by] if table.partition_by else []
-        if rebalance:
-            rows = rows.hint("rebalance", *partitioning)
-        # Observing after the last shuffle counts each row once, even if a stage is run again.
-        observation = Observation()
-        if table.rules:
-            rows = rows.observe(observation, rule_tallies(table.rules))
         folder = f"write=w{uuid.uuid4().hex[:16]}"
         rows.write.partitionBy(*partitioning).parquet(self._path(table, folder))
-
-        note = {}
-        if table.rules:
-            note["rule_counts"] = [tally.asDict() for tally in observation.get["tallies"]]
         if not partitioning:
-            return [folder], note
+            return [folder]
         names = Folder(self.spark, self._path(table, folder)).names()
-        return [f"{folder}/{name}" for name in names if "=" in name], note
+        return [f"{folder}/{name}" for name in names if "=" in name]
 
 
 def partitions_of(rows: DataFrame, column: str) -> set[Partition]:

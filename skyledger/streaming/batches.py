@@ -31,6 +31,11 @@ def start_job(
     )
 
 
+def ledger_table(name: str, comment: str) -> Table:
+    """A job's memory of what it has streamed, partitioned by ``year_month``."""
+    return Table(name, "ledger", comment, partition_by="year_month", internal=True)
+
+
 def absorb(
     warehouse: Warehouse,
     ledger: Table,

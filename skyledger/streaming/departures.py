@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.expressions import all_known, named, quoted
+from skyledger.functions.expressions import all_known, named
 from skyledger.functions.punctuality import FLOWN, HAS_AIRCRAFT
 from skyledger.functions.times import (
     MINUTES_PER_DAY,
@@ -16,31 +16,25 @@ from skyledger.operators.timeline import merge_intervals
 from skyledger.plans.flights import clean_columns
 from skyledger.schema import FLIGHT_KEY
 from skyledger.sources.warehouse import Partition, Table, Warehouse, partitions_of
-from skyledger.streaming.batches import absorb, start_job
+from skyledger.streaming.batches import absorb, ledger_table, start_job
 
-AIRPORT_DEPARTURES = Table(
-    "airport_departures",
-    quality="ledger",
-    comment="Each distinct departure, in every month in which one of its windows starts",
-    partition_by="month",
+AIRPORT_DEPARTURES = ledger_table(
+    "airport_departures", "Each distinct departure, in every month in which one of its windows starts"
 )
 AIRPORT_WINDOWS = Table(
     "airport_departure_windows",
     quality="gold",
     comment="Departures per airport in three-hour windows that start at every full hour",
-    partition_by="month",
+    partition_by="year_month",
 )
-AIRCRAFT_DEPARTURES = Table(
-    "aircraft_departures",
-    quality="ledger",
-    comment="The distinct scheduled departure times of each aircraft's flown reports",
-    partition_by="month",
+AIRCRAFT_DEPARTURES = ledger_table(
+    "aircraft_departures", "The distinct scheduled departure times of each aircraft's flown reports"
 )
 DUTY_SESSIONS = Table(
     "aircraft_duty_sessions",
     quality="gold",
     comment="Each aircraft's duty periods, in the month of their first departure",
-    partition_by="month",
+    partition_by="year_month",
 )
 
 WINDOW_HOURS = 3
@@ -48,6 +42,8 @@ WINDOW_HOURS = 3
 # A longer gap than this between an aircraft's departures ends its duty period.
 REST_MINUTES = 360
 
+_MONTH = "INTERVAL 1 MONTH"
+
 
 def _month_of(minute: str) -> str:
     return year_month(local_date(minute))
@@ -79,7 +75,7 @@ def track_airport_windows(
         .selectExpr(
             *FLIGHT_KEY,
             "departure",
-            f"explode(array_distinct(array({months}))) AS month",
+            f"explode(array_distinct(array({months}))) AS year_month",
             "worst_dep_delay",
         )
     )
@@ -91,15 +87,15 @@ def track_airport_windows(
         windows = (
             warehouse.read(AIRPORT_DEPARTURES, touched)
             .selectExpr("*", f"explode({starts}) AS start")
-            .groupBy(*named(airport_code="trim(origin_code)"), "start", "month")
+            .groupBy(*named(airport_code="trim(origin_code)"), "start", "year_month")
             .agg(*named(departures="count(*)", worst_dep_delay="max(worst_dep_delay)"))
-            .where(f"{_month_of('start')} = month")
+            .where(f"{_month_of('start')} = year_month")
             .selectExpr(
                 "airport_code",
                 f"{local_timestamp('start')} AS window_start",
                 "departures",
                 "worst_dep_delay",
-                "month",
+                "year_month",
             )
         )
         warehouse.replace(AIRPORT_WINDOWS, windows, touched)
@@ -115,7 +111,7 @@ def track_duty_sessions(
         _scheduled(deliveries)
         .where(f"{FLOWN} AND {HAS_AIRCRAFT} AND departure IS NOT NULL")
         .selectExpr(
-            "tail_number", "departure", f"{_month_of('departure')} AS month", "worst_dep_delay"
+            "tail_number", "departure", f"{_month_of('departure')} AS year_month", "worst_dep_delay"
         )
     )
 
@@ -133,15 +129,20 @@ def _rebuild_sessions_near(warehouse: Warehouse, touched: set[Partition]) -> Non
     every month that their stored predecessors reach.
     """
     rest = f"INTERVAL {REST_MINUTES} MINUTES"
-    first, last = f"trunc(date(first_departure - {rest}), 'MM')", f"date(last_departure + {rest})"
-    reached = f"transform(sequence({first}, {last}, INTERVAL 1 MONTH), day -> {year_month('day')})"
-    is_near = f"arrays_overlap({reached}, array({', '.join(map(quoted, sorted(touched)))}))"
+    # Plain comparisons reach the Parquet scan, which then skips the sessions of distant months.
+    starts = [f"TIMESTAMP_NTZ '{month}-01'" for month in sorted(touched)]
+    near = [
+        f"last_departure >= {start} - {rest} AND first_departure < {start} + {_MONTH} + {rest}"
+        for start in starts
+    ]
+    is_near = f"({' OR '.join(near) or 'false'})"
 
     is_stored = warehouse.version(DUTY_SESSIONS) is not None
     months = set(touched)
     if is_stored:
-        affected = warehouse.read(DUTY_SESSIONS).where(is_near)
-        months |= partitions_of(affected.selectExpr(f"explode({reached}) AS month"), "month")
+        spanned = f"sequence(trunc(date(first_departure), 'MM'), date(last_departure), {_MONTH})"
+        reached = warehouse.read(DUTY_SESSIONS).where(is_near).selectExpr(f"explode({spanned}) day")
+        months |= partitions_of(reached, year_month("day"))
     sessions = _sessions(warehouse.read(AIRCRAFT_DEPARTURES, months)).where(is_near)
     if is_stored:
         unaffected = warehouse.read(DUTY_SESSIONS, months).where(f"NOT {is_near}")
@@ -167,5 +168,5 @@ def _sessions(departures: DataFrame) -> DataFrame:
         f"{local_timestamp('finish')} AS last_departure",
         "departures",
         "worst_dep_delay",
-        f"{_month_of('start')} AS month",
+        f"{_month_of('start')} AS year_month",
     )

@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.expectations import count_verdicts
+from skyledger.operators.joins import fits_broadcast
 from skyledger.operators.latest import latest_per_key
 from skyledger.plans.airports import attach_airports
 from skyledger.plans.bronze import load_batch
 from skyledger.plans.flights import REPORT_KEY, clean_columns, contending_reports, recency_order
 from skyledger.plans.silver import FLIGHT_RULES, SILVER
-from skyledger.sources.warehouse import Table, Warehouse
-from skyledger.streaming.batches import absorb, start_job
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.batches import absorb, ledger_table, start_job
 
 # Silver drops some raw columns that break ties, so the winning reports are also kept raw.
-NEWEST_REPORTS = Table(
-    "newest_reports",
-    quality="ledger",
-    comment="The newest raw report of every streamed flight",
-    partition_by="year_month",
+NEWEST_REPORTS = ledger_table(
+    "newest_reports", "The newest raw report of every streamed flight"
 )
 
 
@@ -42,6 +40,7 @@ def upsert_silver(
     """
     if warehouse.version(SILVER) and not warehouse.version(NEWEST_REPORTS):
         raise ValueError(f"{SILVER.name} in {warehouse.root} was not built by this stream")
+    fits = fits_broadcast(airports)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         verdicts = count_verdicts(clean_columns(batch), FLIGHT_RULES).collect()
@@ -51,8 +50,9 @@ def upsert_silver(
             batch,
             lambda reports: latest_per_key(reports, REPORT_KEY, recency_order()),
         )
-        rows = attach_airports(clean_columns(warehouse.read(NEWEST_REPORTS, months)), airports)
+        flights = clean_columns(warehouse.read(NEWEST_REPORTS, months))
+        rows = attach_airports(flights, airports, fits)
         notes = {"batch_id": batch_id, "batch_rule_counts": [row.asDict() for row in verdicts]}
-        warehouse.replace(SILVER, rows, months, notes=notes, rebalance=False)
+        warehouse.replace(SILVER, rows, months, notes=notes, rebalance=not fits)
 
     return start_job("silver", warehouse, contending_reports(deliveries), upsert, every)

@@ -10,13 +10,10 @@ from skyledger.operators.latest import latest_per_key
 from skyledger.plans.flights import REPORT_KEY, clean_columns, contending_reports, recency_order
 from skyledger.plans.silver import FLIGHT_RULES
 from skyledger.sources.warehouse import Table, Warehouse
-from skyledger.streaming.batches import absorb, start_job
+from skyledger.streaming.batches import absorb, ledger_table, start_job
 
-OUTCOMES = Table(
-    "newest_outcomes",
-    quality="ledger",
-    comment="Enough of each streamed flight's newest report to tell how the flight went",
-    partition_by="year_month",
+OUTCOMES = ledger_table(
+    "newest_outcomes", "Enough of each streamed flight's newest report to tell how the flight went"
 )
 LIVE_AIRLINE_KPIS = Table(
     "live_airline_kpis",

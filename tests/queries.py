@@ -1,0 +1,35 @@
+"""Finds the library's queries: its public functions of a session and a data folder."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+_WITHOUT_QUERIES = ("skyledger.__main__", "skyledger.sources")
+_LOADERS = ("load_flights", "load_silver", "next_edition")
+
+
+def _is_query(name: str, function: object) -> bool:
+    if not inspect.isfunction(function) or name.startswith("_") or name in _LOADERS:
+        return False
+    signature = inspect.signature(function)
+    takes_session = list(signature.parameters)[:1] == ["spark"]
+    takes_folder = any(parameter.endswith("_dir") for parameter in signature.parameters)
+    return takes_session and takes_folder and signature.return_annotation is DataFrame
+
+
+def queries_in(package: str) -> dict[str, Callable]:
+    """The queries that a package's modules define, by name."""
+    modules = pkgutil.walk_packages(importlib.import_module(package).__path__, f"{package}.")
+    return {
+        name: function
+        for module in modules
+        if not module.name.startswith(_WITHOUT_QUERIES)
+        for name, function in vars(importlib.import_module(module.name)).items()
+        if _is_query(name, function) and function.__module__ == module.name
+    }
+
+
+QUERIES = queries_in("skyledger")
