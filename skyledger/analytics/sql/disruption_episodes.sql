@@ -5,7 +5,8 @@ SELECT airport_code, min(flight_date) AS first_date, max(flight_date) AS last_da
     sum(weather_minutes) AS weather_delay_min
 FROM (
     SELECT *,
-        flight_date - (row_number() OVER (PARTITION BY airport_code ORDER BY flight_date))::INT AS run
+        flight_date - (row_number() OVER (PARTITION BY airport_code ORDER BY flight_date))::INT
+            AS run
     FROM airport_days
     WHERE departures >= 3 AND cancelled + late >= departures / 2
 )

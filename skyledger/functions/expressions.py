@@ -13,8 +13,10 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
-def quoted(text: str) -> str:
-    """``text`` as a string literal."""
+def quoted(text: str | None) -> str:
+    """``text`` as a literal."""
+    if text is None:
+        return "NULL"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 

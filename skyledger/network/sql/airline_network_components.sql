@@ -8,8 +8,8 @@ WITH RECURSIVE links AS (
     UNION
     SELECT j.flight_year, j.airline_code, j.airport_code, l.dest
     FROM joined j
-    JOIN links l
-        ON l.flight_year = j.flight_year AND l.airline_code = j.airline_code AND l.origin = j.reached
+    JOIN links l ON l.flight_year = j.flight_year AND l.airline_code = j.airline_code
+        AND l.origin = j.reached
 )
 SELECT flight_year, airline_code, airport_code, min(reached) AS component,
     count(*) AS component_size

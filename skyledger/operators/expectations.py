@@ -10,7 +10,7 @@ Rules = Mapping[str, str]
 
 
 def count_verdicts(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """``rule``, ``passed`` and ``failed`` per rule and group, from one scan of a table or stream."""
+    """``rule``, ``passed`` and ``failed`` per rule and group, in one scan of a table or stream."""
     tallies = ", ".join(
         f"""struct(
             {quoted(name)} AS rule,

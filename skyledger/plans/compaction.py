@@ -14,7 +14,7 @@ TARGET_FILE_BYTES = 128 * 1024**2
 def file_layout(warehouse: Warehouse, table: Table) -> DataFrame:
     """Per ``partition`` (as text): its ``rows``, data ``files``, ``bytes`` and largest file."""
     rows = warehouse.read(table)
-    # A table without partitions is not read from files, so it has no file metadata.
+    # An empty partitioned table is not read from files, so it has no file metadata.
     has_files = bool(warehouse.current(table).folders)
     files = rows.groupBy(
         *named(
@@ -60,8 +60,8 @@ def _deal(rows: DataFrame, partition: str, wanted_files: dict[Partition, int]) -
     """
     branches, tasks = [], 0
     for value, files in wanted_files.items():
-        test = f"{partition} <=> {'NULL' if value is None else quoted(value)}"
-        branches.append(f"WHEN {test} THEN {tasks} + int(pmod(_place, {files}))")
+        task = f"{tasks} + int(pmod(_place, {files}))"
+        branches.append(f"WHEN {partition} <=> {quoted(value)} THEN {task}")
         tasks += files
     return (
         rows.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS _place")

@@ -47,15 +47,16 @@ REPORT_KEY = tuple(TYPED_COLUMNS[name] for name in FLIGHT_KEY)
 
 
 def with_flight_date(reports: DataFrame) -> DataFrame:
-    """Add ``flight_date`` to raw reports; null where the date cannot be read."""
+    """Add ``flight_date`` to raw reports that lack it; null where the date cannot be read."""
+    if "flight_date" in reports.columns:
+        return reports
     return reports.selectExpr("*", f"{parse_date('flightdate')} AS flight_date")
 
 
 def clean_columns(reports: DataFrame, columns: Iterable[str] = FLIGHT_COLUMNS) -> DataFrame:
     """Select flight columns from raw reports, row for row. Other names pass through."""
-    if "flight_date" not in reports.columns:
-        reports = with_flight_date(reports)
-    return reports.selectExpr(*(f"{FLIGHT_COLUMNS.get(name, name)} AS {name}" for name in columns))
+    selection = [f"{FLIGHT_COLUMNS.get(name, name)} AS {name}" for name in columns]
+    return with_flight_date(reports).selectExpr(*selection)
 
 
 def recency_order(columns: Iterable[str] = FLIGHT_COLUMNS) -> list[str]:
@@ -72,12 +73,21 @@ def recency_order(columns: Iterable[str] = FLIGHT_COLUMNS) -> list[str]:
     return ["ingestion_time", "source_file", *raw]
 
 
+def newest_reports(
+    reports: DataFrame, columns: Iterable[str] = FLIGHT_COLUMNS, per: Sequence[str] = ()
+) -> DataFrame:
+    """The newest raw report of each flight key, or of each key and ``per`` value.
+
+    Ties are broken as far as the flight ``columns`` can tell the difference.
+    """
+    return latest_per_key(with_flight_date(reports), [*REPORT_KEY, *per], recency_order(columns))
+
+
 def latest_flights(
     reports: DataFrame, columns: Sequence[str] = tuple(FLIGHT_COLUMNS), per: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``columns`` of the newest report of each flight key, or of each key and ``per`` value."""
-    newest = latest_per_key(with_flight_date(reports), [*REPORT_KEY, *per], recency_order(columns))
-    return clean_columns(newest, columns)
+    """The flight ``columns`` of the ``newest_reports``. Asking for fewer narrows the shuffle."""
+    return clean_columns(newest_reports(reports, columns, per), columns)
 
 
 def contending_reports(reports: DataFrame, columns: Iterable[str] = FLIGHT_COLUMNS) -> DataFrame:

@@ -82,7 +82,7 @@ def update_gold(warehouse: Warehouse) -> dict[str, set[Partition]]:
             return str(int(month[:4])) if yearly else month
 
         shown = warehouse.version(table)
-        if shown is None:
+        if shown is None or "silver_version" not in shown.notes:
             publish_gold(warehouse, table)
             return set(map(period_of, silver.partitions))
         changed = warehouse.changed_partitions(SILVER, since=shown.notes["silver_version"])
@@ -128,7 +128,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = update_gold(warehouse)
 
     def describe(table: GoldTable) -> DataFrame:
-        matches = [f"period <=> {quoted(each) if each else 'NULL'}" for each in rebuilt[table.name]]
+        matches = " OR ".join(f"period <=> {quoted(period)}" for period in rebuilt[table.name])
         return (
             warehouse.read(table)
             .groupBy(*named(period=f"string({table.partition_by})"))
@@ -136,7 +136,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             .selectExpr(
                 f"{quoted(table.name)} AS table_name",
                 "period",
-                f"array_contains(array({', '.join(['false', *matches])}), true) AS rebuilt",
+                f"{matches or 'false'} AS rebuilt",
                 "row_count",
                 "flights_covered",
             )

@@ -150,4 +150,6 @@ def delay_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_performance_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's map: monthly departure figures for the airports that have a position."""
-    return _store_and_expose(MAP_VIEW, airport_months(load_silver(spark, data_dir)))
+    place = ["flight_month", "origin_city", "origin_state"]
+    silver = load_silver(spark, data_dir, *place, "is_cancelled", "dep_delay", "arr_delay")
+    return _store_and_expose(MAP_VIEW, airport_months(silver))

@@ -9,7 +9,8 @@ SELECT year(v.flight_date)::INT AS flight_year, v.airline_code,
     count(p.version) FILTER (v.tail_number IS DISTINCT FROM p.tail_number) AS tail_number_changes,
     count(p.version) FILTER (v.dep_delay IS DISTINCT FROM p.dep_delay) AS dep_delay_changes,
     count(p.version) FILTER (v.arr_delay IS DISTINCT FROM p.arr_delay) AS arr_delay_changes,
-    count(p.version) FILTER (v.is_cancelled IS DISTINCT FROM p.is_cancelled) AS is_cancelled_changes,
+    count(p.version) FILTER (v.is_cancelled IS DISTINCT FROM p.is_cancelled)
+        AS is_cancelled_changes,
     count(p.version) FILTER (v.is_diverted IS DISTINCT FROM p.is_diverted) AS is_diverted_changes,
     avg(epoch(p.valid_to - p.valid_from) / 86400) AS avg_days_until_corrected
 FROM versions v

@@ -8,7 +8,8 @@ SELECT flight_year, concat_ws('→', ends[1], ends[2]) AS route_key,
     (20000 * sum(late) + count(*)) // (2 * count(*)) / 100 AS delay_rate_pct,
     (20000 * sum(cancelled) + count(*)) // (2 * count(*)) / 100 AS cancellation_rate_pct
 FROM (
-    SELECT *, if(origin_code < dest_code, [origin_code, dest_code], [dest_code, origin_code]) AS ends
+    SELECT *,
+        if(origin_code < dest_code, [origin_code, dest_code], [dest_code, origin_code]) AS ends
     FROM silver_outcomes
 )
 GROUP BY flight_year, ends

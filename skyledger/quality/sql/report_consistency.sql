@@ -14,7 +14,8 @@ FROM (
             airtime > actualelapsedtime
         ]) AS contradicts
     FROM (
-        SELECT *, try_cast(trunc(deptime) AS INT) AS left_at, try_cast(trunc(arrtime) AS INT) AS came_at,
+        SELECT *, try_cast(trunc(deptime) AS INT) AS left_at,
+            try_cast(trunc(arrtime) AS INT) AS came_at,
             abs(left_at // 100 * 60 + left_at % 100 - depdelay
                 - try_cast(crsdeptime // 100 * 60 + crsdeptime % 100 AS INT)) % 1440
                 AS departure_error,

@@ -13,7 +13,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_airport_list(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
-    """The raw entries at ``path``, as ``parquet`` or ``json``; by default as its files are named."""
+    """The raw entries at ``path``, in ``parquet`` or ``json``; by default its file names tell."""
     if file_format is None:
         files = spark.read.text(path).inputFiles()
         file_format = "parquet" if all(name.endswith(".parquet") for name in files) else "json"

@@ -42,8 +42,7 @@ def register_table(
         TBLPROPERTIES ('quality' = {quoted(quality)})""")
     if partition_by and partitions:
         clauses = " ".join(
-            f"PARTITION ({partition_by} = {'NULL' if value is None else quoted(value)})"
-            f" LOCATION {quoted(folder)}"
+            f"PARTITION ({partition_by} = {quoted(value)}) LOCATION {quoted(folder)}"
             for value, folder in partitions.items()
         )
         spark.sql(f"ALTER TABLE {draft} ADD {clauses}")

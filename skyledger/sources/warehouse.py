@@ -91,6 +91,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).uri()
         self.database = database
+        self._last_read: dict[str, tuple[list[str], DataFrame]] = {}
 
     def version(self, table: Table, number: int | None = None) -> Version | None:
         """The table's current version, or an earlier one; None if it was never written."""
@@ -208,8 +209,14 @@ class Warehouse:
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
             return self.spark.range(0).selectExpr(*nulls)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._path(table))
-        return reader.parquet(*(self._path(table, each) for each in folders)).selectExpr(*columns)
+        # Written folders never change, so a repeated read can reuse the listing of their files.
+        listed, rows = self._last_read.get(table.name, (None, None))
+        if listed != folders:
+            reader = self.spark.read.schema(ddl(columns)).option("basePath", self._path(table))
+            paths = [self._path(table, folder) for folder in folders]
+            rows = reader.parquet(*paths)
+            self._last_read[table.name] = (folders, rows)
+        return rows.selectExpr(*columns)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write to a new folder, and return the folder of each partition that got rows."""

@@ -41,13 +41,16 @@ def absorb(
     ledger: Table,
     batch: DataFrame,
     reduce: Callable[[DataFrame], DataFrame],
+    touched: set[Partition] | None = None,
 ) -> set[Partition]:
     """Merge a batch into the ledger partitions that it touches, and return those partitions.
 
     ``reduce`` must ignore order and repeats, as keeping the newest or the greatest does. The
-    ledger then doesn't depend on batch boundaries, and a replayed batch changes nothing.
+    ledger then doesn't depend on batch boundaries, and a replayed batch changes nothing. A caller
+    that knows the ``touched`` partitions can save a scan by passing them.
     """
-    touched = partitions_of(batch, ledger.partition_by)
+    if touched is None:
+        touched = partitions_of(batch, ledger.partition_by)
     if warehouse.version(ledger):
         batch = warehouse.read(ledger, touched).unionByName(batch)
     warehouse.replace(ledger, reduce(batch), touched)

@@ -19,7 +19,7 @@ from skyledger.sources.warehouse import Partition, Table, Warehouse, partitions_
 from skyledger.streaming.batches import absorb, ledger_table, start_job
 
 AIRPORT_DEPARTURES = ledger_table(
-    "airport_departures", "Each distinct departure, in every month in which one of its windows starts"
+    "airport_departures", "Each distinct departure, under every month in which its windows start"
 )
 AIRPORT_WINDOWS = Table(
     "airport_departure_windows",

@@ -1,22 +1,19 @@
 """Keep bronze and silver current from a stream of deliveries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.expectations import count_verdicts
 from skyledger.operators.joins import fits_broadcast
-from skyledger.operators.latest import latest_per_key
 from skyledger.plans.airports import attach_airports
 from skyledger.plans.bronze import load_batch
-from skyledger.plans.flights import REPORT_KEY, clean_columns, contending_reports, recency_order
+from skyledger.plans.flights import clean_columns, contending_reports, newest_reports
 from skyledger.plans.silver import FLIGHT_RULES, SILVER
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.batches import absorb, ledger_table, start_job
 
 # Silver drops some raw columns that break ties, so the winning reports are also kept raw.
-NEWEST_REPORTS = ledger_table(
-    "newest_reports", "The newest raw report of every streamed flight"
-)
+NEWEST_REPORTS = ledger_table("newest_reports", "The newest raw report of every streamed flight")
 
 
 def ingest_bronze(
@@ -43,16 +40,22 @@ def upsert_silver(
     fits = fits_broadcast(airports)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        verdicts = count_verdicts(clean_columns(batch), FLIGHT_RULES).collect()
-        months = absorb(
-            warehouse,
-            NEWEST_REPORTS,
-            batch,
-            lambda reports: latest_per_key(reports, REPORT_KEY, recency_order()),
-        )
+        verdicts = count_verdicts(clean_columns(batch), FLIGHT_RULES, by=["year_month"]).collect()
+        months = {verdict.year_month for verdict in verdicts}
+        absorb(warehouse, NEWEST_REPORTS, batch, newest_reports, months)
         flights = clean_columns(warehouse.read(NEWEST_REPORTS, months))
         rows = attach_airports(flights, airports, fits)
-        notes = {"batch_id": batch_id, "batch_rule_counts": [row.asDict() for row in verdicts]}
+        notes = {"batch_id": batch_id, "batch_rule_counts": _over_all_months(verdicts)}
         warehouse.replace(SILVER, rows, months, notes=notes, rebalance=not fits)
 
     return start_job("silver", warehouse, contending_reports(deliveries), upsert, every)
+
+
+def _over_all_months(verdicts: list[Row]) -> list[dict]:
+    def total(rule: str, outcome: str) -> int:
+        return sum(verdict[outcome] for verdict in verdicts if verdict.rule == rule)
+
+    return [
+        {"rule": rule, "passed": total(rule, "passed"), "failed": total(rule, "failed")}
+        for rule in FLIGHT_RULES
+    ]

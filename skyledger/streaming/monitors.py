@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.punctuality import measures
 from skyledger.functions.times import utc_date
 from skyledger.operators.expectations import Rules, count_verdicts
-from skyledger.operators.latest import latest_per_key
-from skyledger.plans.flights import REPORT_KEY, clean_columns, contending_reports, recency_order
+from skyledger.plans.flights import clean_columns, contending_reports, newest_reports
 from skyledger.plans.silver import FLIGHT_RULES
 from skyledger.sources.warehouse import Table, Warehouse
 from skyledger.streaming.batches import absorb, ledger_table, start_job
@@ -38,12 +37,7 @@ def track_airline_kpis(
     columns = ["year_month", "airline_code", "is_cancelled", "arr_delay", "delay_bucket"]
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        months = absorb(
-            warehouse,
-            OUTCOMES,
-            batch,
-            lambda reports: latest_per_key(reports, REPORT_KEY, recency_order(columns)),
-        )
+        months = absorb(warehouse, OUTCOMES, batch, lambda rows: newest_reports(rows, columns))
         kpis = (
             clean_columns(warehouse.read(OUTCOMES, months), columns)
             .groupBy("year_month", "airline_code")

@@ -46,7 +46,7 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    """Rows ordered by their exact columns first, so that rounding noise rarely affects the order."""
+    """Rows ordered by their exact columns first, so that noise in doubles rarely matters."""
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in fields])
     columns = (

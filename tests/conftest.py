@@ -36,7 +36,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """Sample tables with enough flights to judge a model or an estimate."""
+    """Sample tables with enough flights to assess a model or an estimate."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

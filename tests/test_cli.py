@@ -15,7 +15,8 @@ from tests.samples import airport, land, report, utc
 def run(spark, tmp_path):
     """Runs a command line, in which a word that starts with @ is a path in the test's folder."""
     land(tmp_path / "landing/year=2021/month=01", "first", [report(1), report(2)])
-    land(tmp_path / "next", "second", [report(2, cancelled=1, landed_at=utc(2021, 3, 1)), report(3)])
+    correction = report(2, cancelled=1, landed_at=utc(2021, 3, 1))
+    land(tmp_path / "next", "second", [correction, report(3)])
     (tmp_path / "old.json").write_text(json.dumps([airport("LAX")]))
     (tmp_path / "new.json").write_text(json.dumps([airport("ATL")]))
     return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()], spark)

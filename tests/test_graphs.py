@@ -8,7 +8,7 @@ from skyledger.network.structure import airport_importance, shortest_itineraries
 from skyledger.operators import graphs
 from tests.comparison import run_statement
 
-# Network 1 has a cycle, a dead end and a detour that beats a direct link. Network 2 is in two parts.
+# Network 1 has a cycle, a dead end and a detour that beats a direct link. Network 2 is split.
 LINKS = pd.DataFrame(
     [
         (1, "A", "B", 1),
@@ -86,7 +86,8 @@ def test_a_long_chain_has_no_length_limit(spark):
     names = [f"{number * 37 % 300:03d}" for number in range(300)]
     chain = pd.DataFrame({"net": 1, "src": names[:-1], "dst": names[1:], "weight": 2.0})
     links = spark.createDataFrame(chain).withColumnRenamed("weight", "length")
-    assert {row.component for row in graphs.connected_components(links, ["net"]).collect()} == {"000"}
+    labels = graphs.connected_components(links, ["net"]).collect()
+    assert [row.component for row in labels] == ["000"] * 300
     assert_shortest(graphs.shortest_paths(links, ["net"]).collect(), chain)
 
 

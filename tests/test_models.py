@@ -11,7 +11,7 @@ from skyledger.models import anomalies, clusters, delays, forecast, risk
 from skyledger.plans.flights import dedup_latest
 from skyledger.schema import FLIGHT_KEY
 from skyledger.sources.scratch import materialize
-from tests.comparison import STATEMENTS, assert_same, run_sql
+from tests.comparison import STATEMENTS, assert_same, run_sql, run_statement
 from tests.samples import airport, airports_frame, flights_frame, report
 
 
@@ -39,8 +39,8 @@ def test_risk_beats_the_airline_share_on_later_flights(spark, medium_dir, query,
     assert scored["risk"].mean() == pytest.approx(past["hit"].mean(), rel=0.2)
     shares = past.groupby("airline_code")["hit"].mean()
     baseline = scored["airline_code"].map(shares).fillna(past["hit"].mean())
-    gain = area_under_curve(scored["risk"], scored["hit"]) - area_under_curve(baseline, scored["hit"])
-    assert gain > 0.02
+    hits = scored["hit"]
+    assert area_under_curve(scored["risk"], hits) > area_under_curve(baseline, hits) + 0.02
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +70,8 @@ def test_push_back_estimate_is_the_least_squares_fit(spark, awkward_dir):
     usable = select(
         awkward_dir,
         "flight_year, arr_delay, 1.0::DOUBLE AS one, dep_delay, crs_elapsed_time, distance",
-        "NOT is_cancelled AND isfinite(dep_delay + crs_elapsed_time) AND distance BETWEEN 1 AND 1e4",
+        "NOT is_cancelled AND isfinite(dep_delay + crs_elapsed_time)"
+        " AND distance BETWEEN 1 AND 10000",
     )
     past = usable[(usable["flight_year"] < 2023) & np.isfinite(usable["arr_delay"])]
     weights = np.linalg.lstsq(past[features], past["arr_delay"])[0]
@@ -92,7 +93,8 @@ def test_effects_are_the_ridge_solution(spark, awkward_dir):
     ).dropna()
     design = pd.get_dummies(flights.drop(columns="arr_delay"), prefix_sep=":", dtype=float)
     centred = flights["arr_delay"] - flights["arr_delay"].mean()
-    solution = np.linalg.solve(design.T @ design + 100 * np.eye(design.shape[1]), design.T @ centred)
+    penalised = design.T @ design + 100 * np.eye(design.shape[1])
+    solution = np.linalg.solve(penalised, design.T @ centred)
 
     rows = delays.airline_airport_effects(spark, awkward_dir).collect()
     effects = {f"{row.factor}:{row.factor_value}": row.effect_min for row in rows}
@@ -109,7 +111,7 @@ def test_equal_delays_have_no_effects(spark):
 def test_every_airport_is_nearest_to_its_own_group(spark, medium_dir):
     airports = clusters.airport_clusters(spark, medium_dir).toPandas()
     sizes = select(medium_dir, "origin", "true")["origin"].value_counts()
-    assert dict(zip(airports["airport_code"], airports["departures"])) == sizes[sizes >= 30].to_dict()
+    assert dict(airports.set_index("airport_code")["departures"]) == dict(sizes[sizes >= 30])
 
     points = airports[["late_share", "cancelled_share"]].assign(size=np.log(airports["departures"]))
     points = (points - points.mean()) / points.std(ddof=0)
@@ -128,7 +130,7 @@ def test_few_airports_get_a_group_for_each_point(spark, sizes):
 
 
 def test_forecast_beats_the_airports_running_share(spark, medium_dir):
-    days = run_sql(STATEMENTS.sql("airport_days"), medium_dir).to_pandas().sort_values("flight_date")
+    days = run_statement("airport_days", medium_dir).to_pandas().sort_values("flight_date")
     days["disrupted"] = days["cancelled"] + days["late"]
     counts = days[["disrupted", "departures"]]
     earlier = counts.groupby(days["airport_code"]).cumsum() - counts

@@ -1,7 +1,7 @@
 """Streams against their batch equivalents, through shuffled deliveries, failures and restarts."""
 
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -97,14 +97,14 @@ def test_alert_needs_more_than_one_percent(warehouse, deliver):
     sound = [report()] * 99 + [report(**midnight)] * 98
     deliver(monitors.monitor_quality, sound, [report(distance=0), report(distance=0, **midnight)])
     [alert] = warehouse.read(monitors.QUALITY_ALERTS).where("alert").collect()
-    assert (str(alert.landed_date), alert.rule, alert.reports) == ("2021-02-11", "valid_distance", 99)
+    assert alert == (date(2021, 2, 11), "valid_distance", 99, 1, True)
 
 
 def test_windows_count_each_departure_once(spark, warehouse, deliver_roughly):
     deliver_roughly(departures.track_airport_windows)
     expected = defaultdict(set)
-    usable = "flight_date IS NOT NULL AND origin_code IS NOT NULL AND crs_dep_min BETWEEN 0 AND 1440"
-    for row in clean_columns(reports_frame(spark, REPORTS)).where(usable).collect():
+    timed = clean_columns(reports_frame(spark, REPORTS)).where("crs_dep_min BETWEEN 0 AND 1440")
+    for row in timed.dropna(subset=["flight_date", "origin_code"]).collect():
         identity = (row.flight_date, row.airline_code, row.flight_number, row.crs_dep_min)
         for back in range(3):
             start = datetime.fromordinal(row.flight_date.toordinal())

@@ -55,7 +55,7 @@ def test_tables_outlive_the_catalog(spark, tmp_path, rows):
 
 def test_a_failed_write_leaves_the_table_as_it_was(warehouse, rows):
     warehouse.replace(TABLE, rows(("a", 1), ("b", 2)))
-    failing = warehouse.read(TABLE).selectExpr("part", "if(value = 2, raise_error('stop'), 9) value")
+    failing = warehouse.read(TABLE).selectExpr("part", "if(value = 2, raise_error('stop'), 9) v")
     with pytest.raises(Exception, match="stop"):
         warehouse.replace(TABLE, failing, rebalance=False)
     with pytest.raises(ValueError, match="outside the given partitions"):
@@ -83,7 +83,7 @@ def test_a_missing_table_is_named(warehouse):
 def test_compaction_keeps_the_rows_and_meets_the_target(spark, warehouse, table):
     target = 200_000
     part = "CASE id % 100 WHEN 0 THEN NULL WHEN 1 THEN 'small' ELSE 'large' END AS part"
-    original = spark.range(0, 20_000, 1, 24).selectExpr(part, "1 AS value", "md5(string(id)) AS pad")
+    original = spark.range(0, 20_000, 1, 24).selectExpr(part, "1 value", "md5(string(id)) pad")
     warehouse.replace(table, original, rebalance=False)
 
     assert compact(warehouse, table, target)
