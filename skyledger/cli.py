@@ -34,11 +34,24 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 def _airports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not args.airports:
         raise SystemExit("This job needs --airports")
-    return airport_dimension(read_airport_list(spark, args.airports))
+    airports = airport_dimension(read_airport_list(spark, args.airports))
+    if airports.isEmpty():
+        raise SystemExit(f"There is no usable airport in {args.airports}")
+    return airports
+
+
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    deliveries = read_deliveries(spark, args.flights)
+    if deliveries.isEmpty():
+        raise SystemExit(f"There is no flight report in {args.flights}")
+    return deliveries
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from the landed files."""
+    # An empty input is almost surely a wrong path, and must not empty the tables.
+    _deliveries(spark, args)
+    _airports(spark, args)
     warehouse = _warehouse(spark, args)
     refresh.refresh(warehouse, args.flights, args.airports, args.run_id)
     refresh.describe_layers(warehouse).show(truncate=False)
@@ -64,10 +77,10 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add new deliveries to bronze, merge them into silver and update gold."""
-    warehouse = _warehouse(spark, args)
-    bronze.load_batch(warehouse, read_deliveries(spark, args.flights), args.batch)
-    reports = warehouse.read(bronze.BRONZE, [args.batch])
-    incremental.merge_into_silver(warehouse, reports, _airports(spark, args))
+    warehouse, airports = _warehouse(spark, args), _airports(spark, args)
+    batch = f"merge-{args.batch}"
+    bronze.load_batch(warehouse, _deliveries(spark, args), batch)
+    incremental.merge_into_silver(warehouse, warehouse.read(bronze.BRONZE, [batch]), airports)
     incremental.update_gold(warehouse)
 
 
@@ -145,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_rebuild, "warehouse", "airports")
     sub.add_argument("--year", type=int, help="the only flight year to rebuild")
     sub = command(_merge, "warehouse", "flights", "airports")
-    sub.add_argument("--batch", required=True, help="a name for these deliveries in bronze")
+    sub.add_argument("--batch", required=True, help="names these deliveries; reuse it to retry")
     command(_reenrich, "warehouse", "airports")
     command(_check, "warehouse")
     sub = command(_compact, "warehouse")

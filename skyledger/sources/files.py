@@ -9,8 +9,7 @@ class Folder:
     """A folder on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,11 +17,10 @@ class Folder:
         """The names of its entries in ascending order; none if the folder is not there."""
         if not self._fs.exists(self._path):
             return []
-        # The paths are joined inside the JVM, since each call into it takes a millisecond.
-        entries = self._fs.listStatus(self._path)
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
+    def __contains__(self, name: str) -> bool:
+        return self._fs.exists(self._path_class(self._path, name))
 
     def uri(self) -> str:
         """Its absolute location, with the scheme."""

@@ -96,12 +96,8 @@ class Warehouse:
     def version(self, table: Table, number: int | None = None) -> Version | None:
         """The table's current version, or an earlier one; None if it was never written."""
         folder = Folder(self.spark, self._path(table, "_versions"))
-        if number is None:
-            names = [name for name in folder.names() if name.endswith(".json")]
-            if not names:
-                return None
-            number = int(names[-1].removesuffix(".json"))
-        return Version(**json.loads(folder.read_text(_version_file(number))))
+        number = number or _last_number(folder)
+        return Version(**json.loads(folder.read_text(_version_file(number)))) if number else None
 
     def current(self, table: Table) -> Version:
         """The current version of a table that must exist."""
@@ -238,6 +234,17 @@ def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _last_number(versions: Folder) -> int:
+    """Numbers have no gaps, so the last is searched for. A stream leaves too many to list."""
+    last, step = 0, 1
+    while step:
+        if _version_file(last + step) in versions:
+            last, step = last + step, step * 2
+        else:
+            step //= 2
+    return last
+
+
 def _partition_of(folder: str) -> Partition:
     value = folder.partition("/")[2].partition("=")[2]
     return unquote(value) if value and value != _NULL_FOLDER else None

@@ -47,3 +47,14 @@ def test_stream(spark, tmp_path, run):
 def test_query(spark, tmp_path, run, small_dir):
     run(f"query quality.rules.expectation_report --data {small_dir} --output @result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6
+
+
+def test_inputs_without_rows_are_refused(tmp_path, run):
+    (tmp_path / "nothing").mkdir()
+    # This list is cut short on purpose.
+    (tmp_path / "cut.json").write_text('[{"iata": "ATL", ')
+    with pytest.raises(SystemExit, match="no flight report"):
+        run("refresh --warehouse @tables --flights @nothing --airports @old.json")
+    with pytest.raises(SystemExit, match="no usable airport"):
+        run("refresh --warehouse @tables --flights @landing --airports @cut.json")
+    assert not (tmp_path / "tables").exists()

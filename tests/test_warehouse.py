@@ -74,6 +74,13 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, rows):
     assert spark.table(name).collect() == [("theirs", 1)]
 
 
+def test_the_last_version_is_the_current_one(spark, tmp_path):
+    warehouse, table = Warehouse(spark, str(tmp_path)), Table("numbers", "gold", "Numbers")
+    for number in range(1, 10):
+        warehouse.replace(table, spark.range(1), rebalance=False)
+        assert warehouse.current(table).number == number
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(FileNotFoundError, match=TABLE.name):
         warehouse.read(TABLE)
