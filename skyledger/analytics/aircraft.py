@@ -8,6 +8,7 @@ from skyledger.functions.routes import PLAUSIBLE_DISTANCE
 from skyledger.functions.times import MINUTES_PER_DAY, SCHEDULED_ARRIVAL, SCHEDULED_DEPARTURE
 from skyledger.operators.timeline import overlapping_slices
 from skyledger.plans.flights import load_flights
+from skyledger.queries import query
 from skyledger.schema import CAUSE_COLUMNS, CAUSES, FLIGHT_KEY
 
 # A longer scheduled stop than this is a rest, and no longer a turnaround.
@@ -166,22 +167,33 @@ def monthly_use(flights: DataFrame) -> DataFrame:
     )
 
 
+@query
 def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each departure to its aircraft's inbound flight, to measure the time on the ground."""
+    """The ground time between an aircraft's arrival and its next departure, planned and actual.
+
+    Returns one row per turnaround, with the delay that came in and the delay that went out.
+    """
     return turnarounds(load_flights(spark, data_dir, *LEG_COLUMNS))
 
 
+@query
 def rotation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find impossible sequences of legs, which betray missing flights and wrong registrations."""
+    """Impossible sequences of legs, which betray missing flights and wrong registrations."""
     return find_rotation_breaks(load_flights(spark, data_dir, *LEG_COLUMNS))
 
 
+@query
 def delay_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace late-aircraft minutes back to the flight and the cause that started them."""
+    """What really lies behind the minutes blamed on a late aircraft.
+
+    Returns one row per flight that set off a chain of them, with its own cause and the chain's
+    total.
+    """
     return trace_knock_on_delays(load_flights(spark, data_dir, *LEG_COLUMNS, *CAUSE_COLUMNS))
 
 
+@query
 def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how much each aircraft flew per month."""
+    """How hard each aircraft was worked, with one row per aircraft and month."""
     columns = ["tail_number", "is_cancelled", "actual_elapsed_time", "air_time", "distance"]
     return monthly_use(load_flights(spark, data_dir, *columns))

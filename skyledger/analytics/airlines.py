@@ -9,6 +9,7 @@ from skyledger.operators.timeline import number_runs
 from skyledger.plans.flights import load_flights
 from skyledger.plans.gold import airline_months
 from skyledger.plans.silver import load_silver
+from skyledger.queries import query
 from skyledger.schema import FLIGHT_KEY
 
 # The cancellation codes, and what each of them blames.
@@ -119,28 +120,43 @@ def explain_severe_bucket(flights: DataFrame) -> DataFrame:
     return severe.groupBy("year_month", "airline_code").agg(*counts)
 
 
+@query
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute totals for every combination of year, airline and origin state."""
+    """Totals at every level of year, airline and origin state.
+
+    A dashboard can drill down without recounting, which distinct aircraft would otherwise need.
+    """
     columns = ["origin_state", "tail_number", "is_cancelled", "arr_delay"]
     return punctuality_cube(load_flights(spark, data_dir, *columns))
 
 
+@query
 def airline_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each airline's on-time rate beside the month before, the year before and the year."""
+    """Whether each airline is getting better or worse.
+
+    Returns its monthly on-time rate and rank with those of earlier months, and its year so far.
+    """
     return period_changes(airline_months(load_silver(spark, data_dir)))
 
 
+@query
 def chronically_late_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find services that are late or cancelled most of the time, and for how many months."""
+    """The flight numbers that passengers cannot rely on.
+
+    Returns one row per service and unbroken run of months in which most of its flights were late or
+    cancelled.
+    """
     return chronic_runs(load_flights(spark, data_dir, "is_cancelled", "arr_delay"))
 
 
+@query
 def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break down each airline's monthly cancellations by reported reason."""
+    """Why flights were cancelled, per month and airline, with odd and missing codes apart."""
     return count_cancellations(load_flights(spark, data_dir, "is_cancelled", "cancellation_code"))
 
 
+@query
 def severe_delay_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many "severe" delays were really over an hour, and how many merely unknown."""
+    """How many "severe" delays were really over an hour, per month and airline."""
     columns = ["delay_bucket", "arr_delay", "is_diverted"]
     return explain_severe_bucket(load_flights(spark, data_dir, *columns))

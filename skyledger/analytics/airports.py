@@ -11,6 +11,7 @@ from skyledger.functions.punctuality import FLOWN, FLOWN_ARR_DELAY, FLOWN_DEP_DE
 from skyledger.functions.times import MINUTES_PER_DAY, SCHEDULED_DEPARTURE
 from skyledger.operators.timeline import number_runs, overlapping_slices
 from skyledger.plans.flights import load_flights
+from skyledger.queries import query
 
 # Departures scheduled within this many minutes of each other compete for the same runways.
 NEIGHBOUR_MINUTES = 30
@@ -166,35 +167,53 @@ def find_unusual_days(flights: DataFrame) -> DataFrame:
     )
 
 
+@query
 def airport_arrival_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly arrival performance at each airport, which the gold table leaves out."""
+    """How the flights bound for each airport fared, per month.
+
+    The gold table describes only the flights that leave.
+    """
     columns = ["is_cancelled", "is_diverted", "arr_delay"]
     return arrivals_by_month(load_flights(spark, data_dir, *columns))
 
 
+@query
 def delay_by_weekday_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each airport's delays build up over the day and the week."""
+    """The best and worst times to leave each airport, per weekday and local hour."""
     columns = ["crs_dep_min", "is_cancelled", "dep_delay", "arr_delay"]
     return weekly_pattern(load_flights(spark, data_dir, *columns))
 
 
+@query
 def airport_rolling_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each airport's departures and late share over the trailing 7 and 28 days."""
+    """Each airport's last week and last four weeks, as of every day on which it had flights.
+
+    Single days are too noisy to show a trend.
+    """
     return rolling_figures(load_flights(spark, data_dir, "is_cancelled", "arr_delay"))
 
 
+@query
 def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate departure delay to the number of other departures around the same time."""
+    """Whether crowded timetables delay an airport's departures.
+
+    Returns one row per airport and band of crowding; the bands double in width.
+    """
     columns = ["crs_dep_min", "is_cancelled", "dep_delay"]
     return congestion_bands(load_flights(spark, data_dir, *columns))
 
 
+@query
 def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of days on which an airport was badly disrupted, with their toll."""
+    """Each airport's bad spells, such as storms, with their length and what they cost."""
     columns = ["is_cancelled", "arr_delay", "weather_delay"]
     return find_episodes(load_flights(spark, data_dir, *columns))
 
 
+@query
 def unusual_airport_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which an airport's mean departure delay was far above its own norm."""
+    """The days that were exceptionally bad by an airport's own standards.
+
+    Medians set the standard, so the bad days themselves don't raise it.
+    """
     return find_unusual_days(load_flights(spark, data_dir, "is_cancelled", "dep_delay"))

@@ -8,6 +8,7 @@ from skyledger.functions.times import MINUTES_PER_DAY, SCHEDULED_ARRIVAL, SCHEDU
 from skyledger.operators.range_counts import count_in_span
 from skyledger.operators.timeline import match_next
 from skyledger.plans.flights import load_flights
+from skyledger.queries import query
 from skyledger.schema import FLIGHT_KEY
 
 # In minutes: the layovers that are sold as connections, and the time it takes to change planes.
@@ -93,12 +94,17 @@ def find_replacements(flights: DataFrame, slice_minutes: int = 28 * MINUTES_PER_
     )
 
 
+@query
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the connections at each airline's hubs, and how many of them were broken."""
+    """How reliable each airline's hubs are for changing planes.
+
+    Returns, per month, airline and hub, the possible connections and those that failed.
+    """
     columns = ["crs_dep_min", "crs_arr_min", "is_cancelled", "dep_delay", "arr_delay"]
     return count_connections(load_flights(spark, data_dir, *columns))
 
 
+@query
 def next_flight_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the next operated flight after every cancellation, and the wait for it."""
+    """How long each cancelled flight's passengers had to wait for the airline's next one."""
     return find_replacements(load_flights(spark, data_dir, "crs_dep_min", "is_cancelled"))

@@ -6,6 +6,7 @@ from skyledger.functions.expressions import all_known, named, percentage
 from skyledger.functions.punctuality import FLOWN, FLOWN_ARR_DELAY, LATE
 from skyledger.functions.routes import route_ends
 from skyledger.plans.flights import load_flights
+from skyledger.queries import query
 
 _PLACED = all_known("flight_date", "airline_code", "origin_code", "dest_code")
 
@@ -103,17 +104,26 @@ def block_times(flights: DataFrame) -> DataFrame:
     )
 
 
+@query
 def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each airline's ten routes that cost the most delay minutes in each year."""
+    """Where each airline would gain most by improving: its ten costliest routes of each year."""
     return costliest_routes(load_flights(spark, data_dir, "is_cancelled", "arr_delay"))
 
 
+@query
 def route_airline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each airline with its rivals on the same route, by share and mean delay."""
+    """Whether an airline does better than the others that fly the same route.
+
+    Returns one row per year, route and airline.
+    """
     return compare_with_rivals(load_flights(spark, data_dir, "is_cancelled", "arr_delay"))
 
 
+@query
 def schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare scheduled with actual gate-to-gate times, to find padded or tight timetables."""
+    """Whether timetables allow too much or too little time.
+
+    Returns one row per year, airline and direction of a route.
+    """
     columns = ["is_cancelled", "crs_elapsed_time", "actual_elapsed_time"]
     return block_times(load_flights(spark, data_dir, *columns))

@@ -6,6 +6,7 @@ from skyledger.functions.expressions import all_known, named
 from skyledger.functions.punctuality import FLOWN
 from skyledger.functions.sketches import QUANTILE_SIZE, distinct_sketch, quantile_sketch
 from skyledger.plans.flights import load_flights
+from skyledger.queries import query
 from skyledger.sources import scratch
 from skyledger.sources.warehouse import Table
 
@@ -77,16 +78,24 @@ def _by_period(summaries: DataFrame, entity: str) -> GroupedData:
     return summaries.selectExpr("*", periods).groupBy(entity, "period")
 
 
+@query
 def delay_percentile_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly delay sketches, and answer yearly and all-time percentiles from them."""
+    """Each airline's delay percentiles per year and overall, from stored monthly sketches.
+
+    Monthly percentiles cannot be combined, but the sketches can.
+    """
     warehouse = scratch.new_warehouse(spark)
     flights = load_flights(spark, data_dir, "is_cancelled", "arr_delay")
     warehouse.replace(DELAY_SUMMARIES, summarize_delays(flights))
     return delay_percentiles(warehouse.read(DELAY_SUMMARIES))
 
 
+@query
 def distinct_fleet_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly fleet sketches, and answer yearly and all-time distinct counts from them."""
+    """Each airport's distinct aircraft and services per year and overall, from stored sketches.
+
+    Monthly distinct counts cannot be added up, but the sketches can be merged.
+    """
     warehouse = scratch.new_warehouse(spark)
     flights = load_flights(spark, data_dir, "tail_number")
     warehouse.replace(FLEET_SUMMARIES, summarize_fleets(flights))

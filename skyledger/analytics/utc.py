@@ -8,6 +8,7 @@ from skyledger.functions.times import SCHEDULED_DEPARTURE
 from skyledger.operators.joins import broadcast_if_small, look_up
 from skyledger.plans.airports import clean_airports, unambiguous_airports
 from skyledger.plans.flights import load_flights
+from skyledger.queries import query
 from skyledger.schema import FLIGHT_KEY
 
 # Durations and delays beyond this many minutes, and offsets beyond this many hours, are errors.
@@ -94,12 +95,14 @@ def daily_peaks(times: DataFrame) -> DataFrame:
     )
 
 
+@query
 def flight_utc_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the airports' time zones to put every flight's times on one UTC time line."""
+    """Each flight's scheduled and actual times as instants, comparable across time zones."""
     columns = ["crs_dep_min", "crs_elapsed_time", "is_cancelled", "dep_delay", "arr_delay"]
     return utc_times(load_flights(spark, data_dir, *columns), clean_airports(spark, data_dir))
 
 
+@query
 def peak_flights_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the greatest number of flights that each airline had under way at once on each day."""
+    """Each airline's busiest moment of each UTC day, a lower bound on the aircraft it needed."""
     return daily_peaks(flight_utc_times(spark, data_dir))

@@ -2,7 +2,6 @@
 
 import argparse
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.plans import bronze, compaction, incremental, refresh, serving, silver
 from skyledger.plans.airports import airport_dimension
 from skyledger.quality import reconciliation, rules
+from skyledger.queries import all_queries
 from skyledger.session import build_session
 from skyledger.sources.airports import read_airport_list
 from skyledger.sources.flights import read_deliveries, stream_deliveries
@@ -124,7 +124,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query on a data folder, and show its first rows or write all of them."""
-    result = pkgutil.resolve_name(f"skyledger.{args.name}")(spark, args.data)
+    result = all_queries()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -139,7 +139,6 @@ def _parser() -> argparse.ArgumentParser:
         "flights": "Parquet file, folder or year=/month= tree of flight reports",
         "airports": "the airport list, as Parquet or multi-line JSON",
         "target": "folder of the serving store",
-        "data": "folder that holds the input tables",
     }
 
     def command(run: Callable, *needed: str) -> argparse.ArgumentParser:
@@ -170,9 +169,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("--airports", help=f"{paths['airports']}; for the silver job")
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    sub = command(_query, "data")
-    sub.add_argument("name", help="module and function, such as analytics.routes.worst_routes")
-    sub.add_argument("--output", help="a new folder for the result, as Parquet")
+    queries = command(_query).add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in all_queries().items():
+        summary = function.__doc__.partition("\n")[0]
+        sub = queries.add_parser(name, help=summary, description=function.__doc__)
+        sub.add_argument("--data", required=True, help="folder that holds the input tables")
+        sub.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import named
 from skyledger.functions.punctuality import LATE
 from skyledger.plans.flights import load_flights
+from skyledger.queries import query
 from skyledger.sources.scratch import materialize
 
 PEER_GROUPS = 5
@@ -57,6 +58,7 @@ def peer_groups(flights: DataFrame, groups: int = PEER_GROUPS, seed: int = 7) ->
     return model.transform(points).drop("features")
 
 
+@query
 def airport_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group airports into five peer groups by size, lateness and cancellations."""
+    """Five groups of similar airports, so that each can be compared with its like."""
     return peer_groups(load_flights(spark, data_dir, "is_cancelled", "arr_delay"))

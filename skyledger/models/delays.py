@@ -13,6 +13,7 @@ from skyledger.functions.routes import PLAUSIBLE_DISTANCE
 from skyledger.models import DEFAULT_CUTOFF
 from skyledger.operators.least_squares import fit_least_squares
 from skyledger.plans.flights import load_flights
+from skyledger.queries import query
 from skyledger.schema import FLIGHT_KEY
 from skyledger.sources.scratch import materialize
 
@@ -86,12 +87,17 @@ def fit_effects(flights: DataFrame, penalty: float = EFFECT_PENALTY) -> DataFram
     )
 
 
+@query
 def arrival_delay_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit arrival delay on what is known at push-back, and estimate it for flights from 2023 on."""
+    """The arrival delay to expect of each flight from 2023 on, once it has left the gate."""
     columns = ["is_cancelled", "arr_delay", *PUSH_BACK_FEATURES]
     return estimate_at_push_back(load_flights(spark, data_dir, *columns))
 
 
+@query
 def airline_airport_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate an airline's own share of delay from the airports and months that it flies in."""
+    """The minutes of delay that are due to each airline, origin, destination and month.
+
+    Plain means would blame an airline for flying from difficult airports.
+    """
     return fit_effects(load_flights(spark, data_dir, "is_cancelled", "arr_delay"))

@@ -12,6 +12,7 @@ from skyledger.functions.times import MINUTES_PER_DAY
 from skyledger.models import DEFAULT_CUTOFF
 from skyledger.operators.least_squares import fit_least_squares
 from skyledger.plans.flights import load_flights
+from skyledger.queries import query
 from skyledger.sources.scratch import materialize
 
 # Look-back periods in days, each with the number of ordinary flights that its evidence is
@@ -99,7 +100,11 @@ def forecast_disruption(flights: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Da
     return rows.where(~is_past).withColumn("forecast", forecast).drop(*_SIGNALS)
 
 
+@query
 def daily_disruption_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast one day ahead how many of each airport's departures will be cancelled or late."""
+    """The disruption that each airport could expect the evening before each day from 2023 on.
+
+    Returns one row per airport and day, with the forecast beside what happened.
+    """
     columns = ["crs_dep_min", "is_cancelled", "arr_delay"]
     return forecast_disruption(load_flights(spark, data_dir, *columns))

@@ -13,6 +13,7 @@ from skyledger.functions.expressions import named
 from skyledger.functions.punctuality import FLOWN, LATE_AFTER_MIN
 from skyledger.models import DEFAULT_CUTOFF
 from skyledger.plans.flights import load_flights
+from skyledger.queries import query
 from skyledger.schema import FLIGHT_KEY
 from skyledger.sources.scratch import materialize
 
@@ -83,12 +84,20 @@ def lateness_risk(flights: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFram
     return score_risk(arrivals, "is_late", "late_probability", cutoff)
 
 
+@query
 def late_arrival_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which scheduled flights tend to arrive late, and score those from 2023 on."""
+    """The chance that each flight from 2023 on arrives late, as known when it was scheduled.
+
+    The outcome is returned beside it, so that the model can be assessed.
+    """
     return lateness_risk(load_flights(spark, data_dir, "crs_dep_min", "is_cancelled", "arr_delay"))
 
 
+@query
 def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which scheduled flights tend to be cancelled, and score those from 2023 on."""
+    """The chance that each flight from 2023 on is cancelled, as known when it was scheduled.
+
+    The outcome is returned beside it, so that the model can be assessed.
+    """
     flights = load_flights(spark, data_dir, "crs_dep_min", "is_cancelled")
     return score_risk(flights, "is_cancelled", "cancel_probability")

@@ -9,6 +9,7 @@ from skyledger.functions.punctuality import FLOWN
 from skyledger.functions.times import SCHEDULED_ARRIVAL, SCHEDULED_DEPARTURE, midnight
 from skyledger.operators.graphs import settle
 from skyledger.plans.flights import load_flights
+from skyledger.queries import query
 from skyledger.sources.scratch import materialize
 
 
@@ -60,7 +61,11 @@ def reach_from_hub(flights: DataFrame, hub: str | None = None) -> DataFrame:
     return earliest.select("flight_date", hub_code, "airport_code", "arrival_min")
 
 
+@query
 def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how early a traveller from the busiest hub could have reached each airport each day."""
+    """The best that a traveller from the busiest hub could have done on each day.
+
+    Returns the earliest arrival at each airport, using only connections that really worked.
+    """
     columns = ["crs_dep_min", "crs_arr_min", "is_cancelled", "dep_delay", "arr_delay"]
     return reach_from_hub(load_flights(spark, data_dir, *columns))

@@ -6,6 +6,7 @@ from skyledger.functions.expressions import named
 from skyledger.functions.punctuality import FLOWN
 from skyledger.operators.graphs import connected_components, page_rank, shortest_paths
 from skyledger.plans.flights import load_flights
+from skyledger.queries import query
 
 # Only well-formed codes take part, which also bounds a network at 26**3 airports.
 _AIRPORT_CODE = r"r'^[A-Z]{3}\z'"
@@ -55,16 +56,26 @@ def best_itineraries(flights: DataFrame) -> DataFrame:
     )
 
 
+@query
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each airport's importance in the yearly network by traffic-weighted PageRank."""
+    """How central each airport was in each year. Traffic from central airports counts for more."""
     return rank_airports(load_flights(spark, data_dir, "is_cancelled"))
 
 
+@query
 def airline_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each airline's yearly network into its parts, to reveal isolated operations."""
+    """Which of an airline's airports its passengers could travel between in each year.
+
+    Returns one row per year, airline and airport. More than one component means isolated
+    operations.
+    """
     return split_networks(load_flights(spark, data_dir, "is_cancelled"))
 
 
+@query
 def shortest_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fewest legs and the least flying time between the airports of each year."""
+    """How far apart the airports were in each year's network, in legs and in flying time.
+
+    Returns one row per year and ordered pair of airports that any path joins.
+    """
     return best_itineraries(load_flights(spark, data_dir, "is_cancelled", "crs_elapsed_time"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.expressions import named, parse_number
 from skyledger.operators.joins import broadcast_if_small, look_up
+from skyledger.queries import query
 from skyledger.sources import dataset, scratch
 from skyledger.sources.airports import document_entries, warn_of_malformed
 from skyledger.sources.warehouse import Table
@@ -66,13 +67,22 @@ def next_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     return airport_dimension(entries, "file_name")
 
 
+@query
 def clean_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the current airport list into a lookup table."""
+    """The current airport list as a lookup table.
+
+    Entries without a code or a position on the globe are left out; repeated codes are not.
+    """
     return airport_dimension(dataset.airports(spark, data_dir))
 
 
+@query
 def load_airport_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the airport dimension from JSON documents. Malformed ones are logged and skipped."""
+    """Turn the JSON documents of the next airport list into the stored dimension.
+
+    A malformed document is logged by name and contributes nothing, rather than half of its entries.
+    Returns one row per accepted entry.
+    """
     warn_of_malformed(dataset.airport_documents(spark, data_dir))
     warehouse = scratch.new_warehouse(spark)
     warehouse.replace(AIRPORTS, next_edition(spark, data_dir))

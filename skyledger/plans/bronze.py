@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.expressions import quoted
+from skyledger.queries import query
 from skyledger.schema import LINEAGE_COLUMNS, REPORT_COLUMNS
 from skyledger.sources import dataset, scratch
 from skyledger.sources.flights import landed_years, read_deliveries
@@ -57,13 +58,21 @@ def load_pending_years(warehouse: Warehouse, landing_root: str) -> list[int]:
     return pending
 
 
+@query
 def bronze_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landed reports as bronze, untouched and with lineage, and read them back."""
+    """Keep every landed report exactly as it came, with where and when it came from.
+
+    Repeats and junk stay, so later layers can always be rebuilt from here. Returns the stored rows.
+    """
     warehouse = scratch.new_warehouse(spark)
     publish_bronze(warehouse, dataset.reports(spark, data_dir))
     return warehouse.read(BRONZE).selectExpr(*REPORT_COLUMNS, *LINEAGE_COLUMNS)
 
 
+@query
 def scan_other_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read files with extra, missing and reordered columns under the declared schema."""
+    """Read a second publisher's files as if they had the declared layout.
+
+    Returns one row per input row, with nulls for the columns that the publisher leaves out.
+    """
     return dataset.extracts(spark, data_dir)

@@ -13,6 +13,7 @@ from skyledger.functions.punctuality import (
 )
 from skyledger.functions.times import clock_minutes, parse_date, year_month
 from skyledger.operators.latest import latest_per_key
+from skyledger.queries import query
 from skyledger.schema import CAUSE_COLUMNS, CLEAN_NAMES, FLIGHT_KEY, REPORT_COLUMNS
 from skyledger.sources import dataset
 
@@ -107,17 +108,29 @@ def load_flights(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return latest_flights(dataset.reports(spark, data_dir), wanted)
 
 
+@query
 def typed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every report clean names, a real date, clock minutes and status flags."""
+    """Every report under clean names, with its date, clocks and status flags parsed.
+
+    A value that cannot be parsed becomes null; no row is dropped.
+    """
     return clean_columns(dataset.reports(spark, data_dir), TYPED_COLUMNS)
 
 
+@query
 def flagged_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every report in a delay bucket, and flag causes or codes that contradict it."""
+    """Every report's delay bucket, and whether its causes or cancellation code disagree with it.
+
+    The values that the verdicts rest on are returned beside them.
+    """
     evidence = ["source_file", "ingestion_time", "is_cancelled", "cancellation_code", "arr_delay"]
     return clean_columns(dataset.reports(spark, data_dir), [*FLIGHT_KEY, *evidence, *FLAG_COLUMNS])
 
 
+@query
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newest report of each flight, so that corrections replace earlier deliveries."""
+    """One row per flight, taken whole from its newest report.
+
+    A correction thereby supersedes what was delivered before, nulls included.
+    """
     return latest_flights(dataset.reports(spark, data_dir))

@@ -19,6 +19,7 @@ from skyledger.functions.routes import route_ends, route_key
 from skyledger.functions.sketches import percentiles
 from skyledger.operators.joins import join_nulls_equal
 from skyledger.plans.silver import SILVER, warehouse_with_silver
+from skyledger.queries import query
 from skyledger.schema import CAUSES
 from skyledger.sources.warehouse import Table, Warehouse
 
@@ -168,21 +169,38 @@ def _publish_from(spark: SparkSession, data_dir: str, table: GoldTable) -> DataF
     return read_in_order(warehouse, table)
 
 
+@query
 def airline_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the monthly airline table from stored silver, best airline of each month first."""
+    """How punctual each airline was in each month, and where that placed it.
+
+    Stores the gold table from stored silver, and returns it with each month's best airline first.
+    """
     return _publish_from(spark, data_dir, AIRLINE_KPIS)
 
 
+@query
 def route_annual_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the yearly route table from stored silver, busiest route of each year first."""
+    """How punctual each route was in each year, whichever way it was flown.
+
+    Stores the gold table from stored silver, and returns it with each year's busiest route first.
+    """
     return _publish_from(spark, data_dir, ROUTE_PERFORMANCE)
 
 
+@query
 def airport_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the monthly airport table from stored silver, busiest airport of each month first."""
+    """How the flights leaving each airport fared in each month.
+
+    Stores the gold table from stored silver, and returns it with each month's busiest airport
+    first.
+    """
     return _publish_from(spark, data_dir, AIRPORT_PERFORMANCE)
 
 
+@query
 def delay_cause_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each airline's monthly mix of delay causes from stored silver."""
+    """What each airline's lost minutes were blamed on in each month.
+
+    Stores the gold table from stored silver, and returns it by month and airline.
+    """
     return _publish_from(spark, data_dir, DELAY_CAUSES)

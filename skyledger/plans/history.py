@@ -9,6 +9,7 @@ from skyledger.functions.expressions import named
 from skyledger.functions.punctuality import LATE
 from skyledger.functions.times import month_number, parse_date, utc_date, year_month
 from skyledger.plans.flights import latest_flights
+from skyledger.queries import query
 from skyledger.schema import FLIGHT_KEY, LINEAGE_COLUMNS
 from skyledger.sources import dataset, scratch
 from skyledger.sources.warehouse import Table, Warehouse
@@ -109,18 +110,31 @@ def restatements(reports: DataFrame) -> DataFrame:
     )
 
 
+@query
 def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every flight's correction history, so that past states can be looked up."""
+    """Store what each flight looked like between one correction and the next.
+
+    Returns one row per flight and version. ``as_known_at`` picks the versions of any past instant.
+    """
     warehouse = scratch.new_warehouse(spark)
     publish_history(warehouse, dataset.all_reports(spark, data_dir))
     return warehouse.read(HISTORY).drop("year_month")
 
 
+@query
 def correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each airline's first reports can be trusted, and how long corrections take."""
+    """How far each airline's first reports can be trusted.
+
+    Returns, per year and airline, how many flights were corrected, in which values and after how
+    long.
+    """
     return profile_corrections(flight_versions(dataset.all_reports(spark, data_dir)))
 
 
+@query
 def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late and corrected deliveries changed monthly figures after they were closed."""
+    """How much a month's counts moved after the month was closed.
+
+    Returns both states per month and airline, which tells readers how final a fresh figure is.
+    """
     return restatements(dataset.all_reports(spark, data_dir))

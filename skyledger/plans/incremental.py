@@ -29,6 +29,7 @@ from skyledger.plans.silver import (
     warehouse_with_bronze_and_silver,
     warehouse_with_silver,
 )
+from skyledger.queries import query
 from skyledger.schema import FLIGHT_KEY
 from skyledger.session import map_concurrently
 from skyledger.sources import dataset, scratch
@@ -111,8 +112,12 @@ def reenrich_silver(warehouse: Warehouse, airports: DataFrame) -> None:
     store_silver(warehouse, stored_flights(warehouse), airports)
 
 
+@query
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the next deliveries into stored silver, and show what happened to every row."""
+    """Store silver, then fold the next deliveries into it without a rebuild.
+
+    Returns all of silver, with a ``merge_action`` of INSERTED, UPDATED or KEPT on each row.
+    """
     warehouse = warehouse_with_silver(spark, data_dir)
     updates = dataset.updates(spark, data_dir)
     changes = merge_into_silver(warehouse, updates, clean_airports(spark, data_dir))
@@ -120,8 +125,12 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.fillna({"merge_action": "KEPT"})
 
 
+@query
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the next deliveries, rebuild only the gold periods they touch, and list all periods."""
+    """Store silver and gold, merge the next deliveries, and let gold catch up.
+
+    Returns one row per gold table and period, with its size and whether it had to be ``rebuilt``.
+    """
     warehouse = warehouse_with_silver(spark, data_dir)
     update_gold(warehouse)
     merge_into_silver(warehouse, dataset.updates(spark, data_dir), clean_airports(spark, data_dir))
@@ -145,8 +154,12 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map_concurrently(spark, describe, GOLD_TABLES))
 
 
+@query
 def year_backfill(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
-    """Add the next deliveries to bronze, rebuild one year of silver, and total silver by month."""
+    """Add the next deliveries to stored bronze, and redo just one flight ``year`` of silver.
+
+    Returns silver's totals per month, which show that the other years kept their old reports.
+    """
     warehouse = warehouse_with_bronze_and_silver(spark, data_dir)
     load_batch(warehouse, dataset.updates(spark, data_dir), "updates")
     backfill_year(warehouse, clean_airports(spark, data_dir), year)
@@ -160,8 +173,12 @@ def year_backfill(spark: SparkSession, data_dir: str, year: int = 2022) -> DataF
     )
 
 
+@query
 def airport_reenrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the next airport list to stored silver, and show each flight's new airport columns."""
+    """Store silver, then switch it to the next airport list without touching bronze.
+
+    Returns each resulting row's flight key and airport columns.
+    """
     warehouse = warehouse_with_silver(spark, data_dir)
     warehouse.replace(AIRPORTS, next_edition(spark, data_dir))
     reenrich_silver(warehouse, warehouse.read(AIRPORTS))

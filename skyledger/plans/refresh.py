@@ -9,6 +9,7 @@ from skyledger.plans.airports import airport_dimension
 from skyledger.plans.bronze import BRONZE, publish_bronze
 from skyledger.plans.gold import GOLD_TABLES, GoldTable, publish_gold
 from skyledger.plans.silver import SILVER, publish_silver
+from skyledger.queries import query
 from skyledger.session import map_concurrently
 from skyledger.sources import dataset, scratch
 from skyledger.sources.airports import read_airport_list
@@ -59,8 +60,13 @@ def describe_layers(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, map_concurrently(warehouse.spark, describe, LAYERS))
 
 
+@query
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every layer in one run, and report what each stored table holds."""
+    """Run the whole pipeline into a new warehouse.
+
+    Returns one row for each of the six tables, with its row count and the flights behind it, so
+    that a loss between layers is plain to see.
+    """
     warehouse = scratch.new_warehouse(spark)
     refresh(
         warehouse,

@@ -14,6 +14,7 @@ from skyledger.functions.expressions import (
 from skyledger.functions.punctuality import BEHIND_SCHEDULE, MEASURES, WITHIN_15, measures
 from skyledger.plans.gold import AIRLINE_KPIS, AIRPORT_PERFORMANCE, airline_months, airport_months
 from skyledger.plans.silver import load_silver
+from skyledger.queries import query
 from skyledger.schema import CAUSE_COLUMNS, CAUSES
 from skyledger.sources import scratch
 from skyledger.sources.warehouse import Table, Warehouse
@@ -121,13 +122,22 @@ def headline(silver: DataFrame) -> DataFrame:
     )
 
 
+@query
 def on_time_within_15(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's monthly share of flights that arrived at most 15 minutes late."""
+    """The on-time rate that allows 15 minutes, per month and airline.
+
+    This is the figure to compare with other publishers; the gold table's rate is stricter.
+    """
     return within_15_rates(load_silver(spark, data_dir, "is_cancelled", "arr_delay"))
 
 
+@query
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time rate, mean and 95th-percentile delay, cancellation rate and top cause, overall."""
+    """The whole data set in one row, for the top of a report.
+
+    It holds the on-time and cancellation rates, the mean and 95th-percentile delay, and the leading
+    cause.
+    """
     return headline(load_silver(spark, data_dir, "is_cancelled", "arr_delay", *CAUSE_COLUMNS))
 
 
@@ -137,19 +147,31 @@ def _store_and_expose(view: View, rows: DataFrame) -> DataFrame:
     return expose(view, warehouse)
 
 
+@query
 def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's scorecard: monthly volume, rates, worst-case delay and rank by airline."""
+    """Define ``vw_airline_scorecard`` over the stored airline table, and return its rows.
+
+    The dashboard ranks airlines from it, with one row per month and airline.
+    """
     return _store_and_expose(SCORECARD_VIEW, airline_months(load_silver(spark, data_dir)))
 
 
+@query
 def delay_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's trend: monthly volume, rates and mean delays across all airlines."""
+    """Define ``vw_delay_trend_monthly``, and return its rows.
+
+    The dashboard draws its time line from it, with one row per month for all airlines together.
+    """
     silver = load_silver(spark, data_dir, "is_cancelled", "arr_delay", "dep_delay", "delay_bucket")
     return _store_and_expose(TREND_VIEW, monthly_trend(silver))
 
 
+@query
 def airport_performance_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's map: monthly departure figures for the airports that have a position."""
+    """Define ``vw_airport_performance_map`` over the stored airport table, and return its rows.
+
+    The dashboard plots them, so airports without a position are left out.
+    """
     place = ["flight_month", "origin_city", "origin_state"]
     silver = load_silver(spark, data_dir, *place, "is_cancelled", "dep_delay", "arr_delay")
     return _store_and_expose(MAP_VIEW, airport_months(silver))

@@ -9,6 +9,7 @@ from skyledger.plans.gold import GOLD_TABLES
 from skyledger.plans.incremental import update_gold
 from skyledger.plans.reporting import MONTHLY_TREND, VIEWS, expose, monthly_trend
 from skyledger.plans.silver import SILVER, warehouse_with_silver
+from skyledger.queries import query
 from skyledger.session import map_concurrently
 from skyledger.sources import scratch
 from skyledger.sources.warehouse import Table, Warehouse
@@ -67,8 +68,13 @@ def describe_store(store: ServingStore) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+@query
 def export_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver gold to a new serving store, then again over it, and count each object's rows."""
+    """Build gold and deliver it to a serving store, first into an empty one and then over itself.
+
+    Returns the row count of each staging table, analytics table and view, as dashboards would see
+    it.
+    """
     warehouse = warehouse_with_silver(spark, data_dir)
     update_gold(warehouse)
     store = ServingStore(spark, scratch.new_folder(spark), warehouse.database)

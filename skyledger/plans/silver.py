@@ -11,6 +11,7 @@ from skyledger.operators.latest import latest_per_key
 from skyledger.plans.airports import attach_airports, clean_airports
 from skyledger.plans.bronze import BRONZE, publish_bronze
 from skyledger.plans.flights import FLIGHT_COLUMNS, dedup_latest, latest_flights, load_flights
+from skyledger.queries import query
 from skyledger.schema import FLIGHT_KEY
 from skyledger.sources import dataset, scratch
 from skyledger.sources.warehouse import Partition, Table, Warehouse
@@ -92,6 +93,10 @@ def warehouse_with_bronze_and_silver(spark: SparkSession, data_dir: str) -> Ware
     return warehouse
 
 
+@query
 def silver_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store bronze, turn it into the stored silver table and read that back."""
+    """Build and store silver from stored bronze.
+
+    Returns one row per flight and pair of matching airports, as read back.
+    """
     return warehouse_with_bronze_and_silver(spark, data_dir).read(SILVER)

@@ -7,6 +7,7 @@ from skyledger.functions.sketches import distinct_sketch
 from skyledger.functions.times import MINUTES_PER_DAY, clock_minutes, utc_date
 from skyledger.operators.expectations import count_verdicts
 from skyledger.plans.flights import clean_columns, latest_flights, with_flight_date
+from skyledger.queries import query
 from skyledger.schema import LINEAGE_COLUMNS, REPORT_COLUMNS
 from skyledger.sources import dataset
 
@@ -93,22 +94,35 @@ def find_gaps(reports: DataFrame) -> DataFrame:
     ).where("missing_days > 0")
 
 
+@query
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each delivered file, and count how many of its reports are still the newest."""
+    """The health of each delivered file, for taking problems back to its sender.
+
+    Returns one row per file and landing time.
+    """
     return audit_deliveries(dataset.reports(spark, data_dir))
 
 
+@query
 def report_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per landing month, the raw reports that contradict themselves. A null is no fault."""
+    """How many raw reports contradict themselves, per landing month and rule.
+
+    A report that lacks one of the values compared passes.
+    """
     folder = ["folder_year", "folder_month"]
     return count_verdicts(dataset.reports(spark, data_dir), CONSISTENCY_RULES, by=folder)
 
 
+@query
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column of each yearly batch in one scan."""
+    """What each raw column holds in each landing year, so that a change of format stands out.
+
+    Distinct counts are estimates; everything else is exact.
+    """
     return profile_columns(dataset.reports(spark, data_dir))
 
 
+@query
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of days for which an airline reported no flights at all."""
+    """The runs of days on which an airline is absent, which usually mean a lost delivery."""
     return find_gaps(dataset.reports(spark, data_dir))

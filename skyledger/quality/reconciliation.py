@@ -10,6 +10,7 @@ from skyledger.plans.bronze import BRONZE
 from skyledger.plans.flights import clean_columns, load_flights
 from skyledger.plans.gold import AIRLINE_KPIS, AIRPORT_PERFORMANCE, publish_gold
 from skyledger.plans.silver import SILVER, warehouse_with_bronze_and_silver
+from skyledger.queries import query
 from skyledger.schema import FLIGHT_KEY
 from skyledger.session import map_concurrently
 from skyledger.sources import dataset
@@ -71,15 +72,23 @@ def reconcile_sources(flights: DataFrame, extracts: DataFrame) -> DataFrame:
     )
 
 
+@query
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row from bronze to gold: superseded, added by the lookup, or published."""
+    """Store the layers, and explain month by month why their row counts differ.
+
+    Rows vanish only by being superseded, and appear only through repeated airport codes.
+    """
     warehouse = warehouse_with_bronze_and_silver(spark, data_dir)
     monthly_tables = [AIRLINE_KPIS, AIRPORT_PERFORMANCE]
     map_concurrently(spark, lambda table: publish_gold(warehouse, table), monthly_tables)
     return reconcile_layers(warehouse)
 
 
+@query
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the loaded flights with a second publisher's copy of some months."""
+    """How well a second publisher confirms the loaded flights.
+
+    Returns, per month and airline, the flights that only one side has, that agree and that differ.
+    """
     flights = load_flights(spark, data_dir, *COMPARED_COLUMNS)
     return reconcile_sources(flights, dataset.extracts(spark, data_dir))

@@ -8,6 +8,7 @@ from skyledger.functions.expressions import named, percentage, quoted
 from skyledger.operators.expectations import Rules, count_verdicts, with_failed_rules
 from skyledger.plans.reporting import overall_figures
 from skyledger.plans.silver import FLIGHT_RULES, SILVER, load_silver, warehouse_with_silver
+from skyledger.queries import query
 from skyledger.schema import CAUSE_COLUMNS, FLIGHT_KEY
 from skyledger.session import map_concurrently
 from skyledger.sources.warehouse import Table, Warehouse
@@ -85,26 +86,39 @@ def check_plausibility(
     )
 
 
+@query
 def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the silver rows that pass and fail each of the six quality rules."""
+    """Silver's passes and failures, with one row for each of the six quality rules."""
     return count_verdicts(load_silver(spark, data_dir, "distance"), FLIGHT_RULES)
 
 
+@query
 def quarantine_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set apart the silver rows that break a rule, and list them with the rules they broke."""
+    """Store silver's rule-abiding rows apart from the rest, for users who want only those.
+
+    Returns the quarantined rows with the rules that each one broke, for whoever has to repair them.
+    """
     warehouse = warehouse_with_silver(spark, data_dir)
     quarantine(warehouse)
     columns = [*FLIGHT_KEY, "distance", "source_file", "failed_rules"]
     return warehouse.read(QUARANTINE).selectExpr(*columns)
 
 
+@query
 def quality_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how often each airline's rows raise the four quality flags, month by month."""
+    """Which airlines send doubtful rows, and since when.
+
+    Returns the count of each quality flag per month and airline.
+    """
     flags = ["dq_delay_cause_mismatch", "dq_cancel_code_mismatch"]
     return flag_rates(load_silver(spark, data_dir, *flags))
 
 
+@query
 def kpi_plausibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the overall figures against their expected ranges before people rely on them."""
+    """A last sanity check on a refresh: are four overall figures where they usually are?
+
+    A figure out of range is reported in its row and fails nothing.
+    """
     silver = load_silver(spark, data_dir, "is_cancelled", "arr_delay", *CAUSE_COLUMNS)
     return check_plausibility(silver)

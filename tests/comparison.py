@@ -31,11 +31,13 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     left = actual.toArrow()
     right = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _layout(left) == _layout(right)
-    left_rows, right_rows = _sorted_rows(left), _sorted_rows(right)
-    for got, wanted in zip(left_rows, right_rows):
-        if got != wanted and not all(map(_close, got, wanted)):
-            raise AssertionError(f"{left.column_names}\n   got {got}\nwanted {wanted}")
-    assert len(left_rows) == len(right_rows)
+    left, right = _sorted(left), _sorted(right)
+    if left.equals(right):
+        return
+    for got, wanted in zip(left.to_pylist(), right.to_pylist()):
+        if got != wanted and not all(map(_close, got.values(), wanted.values())):
+            raise AssertionError(f"\n   got {got}\nwanted {wanted}")
+    assert left.num_rows == right.num_rows
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
@@ -45,15 +47,15 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     """Rows ordered by their exact columns first, so that noise in doubles rarely matters."""
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in fields])
-    columns = (
+    columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for column in ordered.columns
-    )
-    return list(zip(*(column.to_pylist() for column in columns)))
+    ]
+    return pa.table(columns, names=table.column_names)
 
 
 def _close(got: object, wanted: object) -> bool:

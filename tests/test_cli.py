@@ -45,7 +45,7 @@ def test_stream(spark, tmp_path, run):
 
 
 def test_query(spark, tmp_path, run, small_dir):
-    run(f"query quality.rules.expectation_report --data {small_dir} --output @result")
+    run(f"query expectation_report --data {small_dir} --output @result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6
 
 

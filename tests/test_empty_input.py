@@ -2,7 +2,9 @@
 
 import pytest
 
-from tests.queries import QUERIES
+from skyledger.queries import all_queries
+
+QUERIES = all_queries()
 
 # Reports that have their rows whatever the input.
 FIXED_ROWS = {

@@ -8,10 +8,12 @@ from skyledger.operators import joins
 from skyledger.plans.airports import clean_airports
 from skyledger.plans.flights import dedup_latest, latest_flights, load_flights
 from skyledger.plans.silver import SILVER, load_silver, store_silver, stored_flights
+from skyledger.queries import all_queries
 from tests.comparison import assert_same
-from tests.queries import QUERIES
 from tests.samples import report, reports_frame
 
+QUERIES = all_queries()
+
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
