@@ -50,7 +50,8 @@ def fit_effects(flights: DataFrame, penalty: float = EFFECT_PENALTY) -> DataFram
 
     This is a ridge regression. Flights that share all four factors are merged into one weighted
     cell, which leaves the solution unchanged. The penalty enters as one more row per effect,
-    because MLlib's own is rescaled by the spread of the data.
+    because MLlib's own is rescaled by the spread of the data. Up to 4096 effects, MLlib sums the
+    normal equations in one pass; with more, it iterates over the cells.
     """
     levels = ", ".join(f"concat('{factor}:', {value})" for factor, value in FACTORS.items())
     cells = materialize(

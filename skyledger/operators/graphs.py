@@ -76,29 +76,35 @@ def page_rank(
 
     if _largest(links, network) <= max_task_links:
         return _in_tasks(links, network, rank_in_task, "node string, out_weight long, score double")
+    return _rank_by_joins(links, network, damping, tolerance, passes)
 
-    whole = f"OVER (PARTITION BY {', '.join(network)})"
-    nodes = materialize(
+
+def _rank_by_joins(
+    links: DataFrame, network: Sequence[str], damping: float, tolerance: float, passes: int
+) -> DataFrame:
+    nodes = (
         links.selectExpr(*network, "stack(2, src, weight, dst, 0L) AS (node, weight)")
         .groupBy(*network, "node")
         .agg(*named(out_weight="sum(weight)"))
-        .selectExpr("*", f"1D / count(*) {whole} AS score")
     )
+    sizes = nodes.groupBy(*network).agg(*named(size="count(*)"))
+    nodes = materialize(nodes.join(sizes, list(network)).selectExpr("*", "1D / size AS score"))
     for _ in range(passes):
         passed = (
             links.join(nodes.withColumnRenamed("node", "src"), [*network, "src"])
             .groupBy(*network, *named(node="dst"))
             .agg(*named(passed=f"{damping}D * sum(score * weight / out_weight)"))
         )
-        score = f"coalesce(passed, 0D) + (1 - sum(passed) {whole}) / count(*) {whole}"
+        spare = passed.groupBy(*network).agg(*named(spare="1 - sum(passed)"))
+        scores = ["score AS previous", "coalesce(passed, 0D) + spare / size AS score"]
         nodes = materialize(
-            nodes.join(passed, [*network, "node"], "left").selectExpr(
-                *network, "node", "out_weight", "score AS previous", f"{score} AS score"
-            )
+            nodes.join(passed, [*network, "node"], "left")
+            .join(spare, list(network))
+            .selectExpr(*network, "node", "out_weight", "size", *scores)
         )
         if nodes.where(f"abs(score - previous) > {tolerance:e}D * score").isEmpty():
             break
-    return nodes.drop("previous")
+    return nodes.drop("size", "previous")
 
 
 def connected_components(

@@ -14,7 +14,6 @@ def start_job(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a job that resumes from the progress saved under its ``name`` in the warehouse.
 
@@ -23,8 +22,7 @@ def start_job(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
+        stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
         .trigger(**trigger)
         .foreachBatch(apply_batch)
         .start()

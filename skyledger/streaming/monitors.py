@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.expressions import named
 from skyledger.functions.punctuality import measures
 from skyledger.functions.times import utc_date
 from skyledger.operators.expectations import Rules, count_verdicts
@@ -61,20 +62,29 @@ def monitor_quality(
 ) -> StreamingQuery:
     """Count rule failures per UTC landing day, and alert on the days that have too many.
 
-    Its state is one row per day, which is small enough for Spark's own streaming aggregation.
+    Each batch's counts are added to the stored ones. The batch's number is saved in the same
+    step, so a replayed batch is recognised and not added twice.
     """
     reports = clean_columns(deliveries).selectExpr(
-        "*", f"{utc_date('ingestion_time')} AS landed_date"
-    )
-    days = count_verdicts(reports, rules, by=["landed_date"]).selectExpr(
-        "landed_date",
-        "rule",
-        "passed + failed AS reports",
-        "failed",
-        f"100 * failed > {ALERT_PCT} * (passed + failed) AS alert",
+        f"{utc_date('ingestion_time')} AS landed_date",
+        f"array({', '.join(rules.values())}) AS holds",
     )
+    verdicts = {rule: f"holds[{index}]" for index, rule in enumerate(rules)}
 
-    def store(all_days: DataFrame, _batch_id: int) -> None:
-        warehouse.replace(QUALITY_ALERTS, all_days)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        stored = warehouse.version(QUALITY_ALERTS)
+        if stored and stored.notes["batch_id"] == batch_id:
+            return
+        counts = count_verdicts(batch, verdicts, by=["landed_date"]).selectExpr(
+            "landed_date", "rule", "passed + failed AS reports", "failed"
+        )
+        if stored:
+            counts = warehouse.read(QUALITY_ALERTS).drop("alert").unionByName(counts)
+        days = (
+            counts.groupBy("landed_date", "rule")
+            .agg(*named(reports="sum(reports)", failed="sum(failed)"))
+            .selectExpr("*", f"100 * failed > {ALERT_PCT} * reports AS alert")
+        )
+        warehouse.replace(QUALITY_ALERTS, days, notes={"batch_id": batch_id})
 
-    return start_job("quality", warehouse, days, store, every, output_mode="complete")
+    return start_job("quality", warehouse, reports, add, every)

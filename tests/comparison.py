@@ -26,9 +26,9 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
     return run_sql(STATEMENTS.sql(name), data_dir)
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows. Doubles may differ in their last digits."""
-    left = actual.toArrow()
+    left = actual.toArrow() if isinstance(actual, DataFrame) else actual
     right = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _layout(left) == _layout(right)
     left, right = _sorted(left), _sorted(right)

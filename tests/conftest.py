@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -22,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "128")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -52,6 +54,19 @@ def empty_dir(tmp_path_factory):
     return samples.write_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def in_background(request):
+    """Starts ``job(name)`` for the module's selected tests, and returns the futures by name.
+
+    Queries on tiny tables spend their time planning, on one core, so several are run at once.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield lambda job: {name: pool.submit(job, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """An empty warehouse with a catalog database of its own."""

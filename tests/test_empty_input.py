@@ -16,6 +16,11 @@ FIXED_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_dir, in_background):
+    return in_background(lambda name: QUERIES[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_without_rows(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_runs_without_rows(results, name):
+    assert len(results[name].result()) == FIXED_ROWS.get(name, 0)
