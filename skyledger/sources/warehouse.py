@@ -156,11 +156,12 @@ class Warehouse:
             folders=kept + written,
             notes=notes,
         )
+        # The version file comes last: a job that stops before it will be run again in full.
+        if self.database and not table.internal:
+            self.register(table, version)
         Folder(self.spark, self._path(table, "_versions")).create_text(
             _version_file(version.number), json.dumps(asdict(version), indent=2)
         )
-        if self.database and not table.internal:
-            self.register(table, version)
         return version
 
     def register(self, table: Table, version: Version | None = None) -> str:

@@ -72,6 +72,7 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, rows):
     with pytest.raises(ValueError, match="not an external table"):
         warehouse.replace(TABLE, rows(("ours", 2)))
     assert spark.table(name).collect() == [("theirs", 1)]
+    assert warehouse.version(TABLE) is None
 
 
 def test_the_last_version_is_the_current_one(spark, tmp_path):
