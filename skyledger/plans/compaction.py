@@ -36,16 +36,22 @@ def compact(
     Partitions that are in shape are left alone, so compacting twice writes nothing more. Readers
     see the old files until the new ones are complete.
     """
-    wanted_files = {}
-    for layout in file_layout(warehouse, table).collect():
-        wanted = min(math.ceil(layout.bytes / target_bytes), layout.rows)
-        if layout.files > wanted or layout.largest_bytes > 2 * target_bytes:
-            wanted_files[layout.partition] = wanted
-    if wanted_files:
+    rewritten = set()
+    # Merged files compress better, so a partition may turn out to need fewer still. It is split at
+    # most once, and every further pass lowers its number of files.
+    while True:
+        wanted_files = {}
+        for layout in file_layout(warehouse, table).collect():
+            wanted = min(math.ceil(layout.bytes / target_bytes), layout.rows)
+            oversized = layout.largest_bytes > 2 * target_bytes
+            if layout.files > wanted or (oversized and layout.partition not in rewritten):
+                wanted_files[layout.partition] = wanted
+        if not wanted_files:
+            return rewritten
         rows = _deal(warehouse.read(table, wanted_files), _partition(table), wanted_files)
         notes = warehouse.current(table).notes
         warehouse.replace(table, rows, wanted_files, notes=notes, rebalance=False)
-    return set(wanted_files)
+        rewritten.update(wanted_files)
 
 
 def _partition(table: Table) -> str:

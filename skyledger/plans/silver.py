@@ -31,6 +31,8 @@ SILVER = Table(
     quality="silver",
     comment="The newest report of each flight, typed, flagged and enriched with its airports",
     partition_by="year_month",
+    # Over a third of the columns follow from the route, so this order about halves the files.
+    sort_by=("origin_code", "dest_code"),
     rules=FLIGHT_RULES,
 )
 

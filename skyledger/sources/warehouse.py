@@ -40,14 +40,16 @@ _REBALANCE_SLOTS = 512
 class Table:
     """How a table is named, described and laid out.
 
-    ``rules`` are counted over the rows of every write; they never drop a row. A table that is only
-    a job's working state is ``internal``, and stays out of the catalog.
+    ``sort_by`` orders the rows in each file. ``rules`` are counted over the rows of every write;
+    they never drop a row. A table that is only a job's working state is ``internal``, and stays
+    out of the catalog.
     """
 
     name: str
     quality: str
     comment: str
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
     rules: Rules = field(default_factory=dict)
     internal: bool = False
 
@@ -55,8 +57,7 @@ class Table:
         """``rows`` shuffled so that writing them gives few, well-sized files in each partition."""
         if not self.partition_by:
             return rows.hint("rebalance")
-        shuffled = rows.hint("rebalance", _REBALANCE_SLOTS, self.partition_by)
-        return shuffled.sortWithinPartitions(self.partition_by)
+        return rows.hint("rebalance", _REBALANCE_SLOTS, self.partition_by)
 
     def unpartitioned(self) -> "Table":
         """The same table in a single folder, for a small copy that is always replaced whole."""
@@ -218,6 +219,8 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write to a new folder, and return the folder of each partition that got rows."""
         partitioning = [table.partition_by] if table.partition_by else []
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
         folder = f"write=w{uuid.uuid4().hex[:16]}"
         rows.write.partitionBy(*partitioning).parquet(self._path(table, folder))
         if not partitioning:

@@ -49,9 +49,11 @@ def test_a_large_airport_list_is_not_broadcast(spark, small_dir, warehouse, monk
     assert_same(warehouse.read(SILVER), expected)
 
 
-def test_stored_silver_has_one_file_per_small_month_and_is_pruned(spark, small_dir, warehouse):
+def test_stored_silver_has_a_sorted_file_per_month_and_is_pruned(spark, small_dir, warehouse):
     store_silver(warehouse, dedup_latest(spark, small_dir), clean_airports(spark, small_dir))
     assert len(warehouse.read(SILVER).inputFiles()) == len(warehouse.current(SILVER).partitions)
+    routes = warehouse.read(SILVER, ["2022-07"]).select(*SILVER.sort_by).dropna().collect()
+    assert routes == sorted(routes)
     one_month = stored_flights(warehouse).where("year_month = '2022-07'")
     assert one_month.collect()
     [scan] = nodes_named(one_month, "Scan")

@@ -104,6 +104,14 @@ def test_compaction_keeps_the_rows_and_meets_the_target(spark, warehouse, table)
     assert all(row.largest_bytes <= target // 2 for row in file_layout(warehouse, table).collect())
 
 
+def test_files_that_shrink_when_merged_end_as_one(spark, warehouse):
+    tiny_files = spark.range(0, 40, 1, 40).selectExpr("'a' AS part", "1 AS value")
+    warehouse.replace(TABLE, tiny_files, rebalance=False)
+    assert file_layout(warehouse, TABLE).first().bytes > 3 * 4000
+    compact(warehouse, TABLE, 4000)
+    assert file_layout(warehouse, TABLE).select("rows", "files").collect() == [(40, 1)]
+
+
 def test_compacting_an_empty_table_does_nothing(warehouse, rows):
     warehouse.replace(TABLE, rows())
     assert compact(warehouse, TABLE) == set()
