@@ -1,27 +1,22 @@
 """Graph algorithms over many networks at once. ``links`` has ``src``, ``dst`` and a network key.
 
-These algorithms take tens of passes. That is wasteful as tens of shuffles when the links are
-already an aggregate of a few thousand rows, so each function measures its largest network first.
-Up to ``max_task_links``, Spark deals the networks out to tasks that iterate in memory. Beyond
-that, every pass is a distributed join whose result is written to the shared folder.
-
-The in-memory steps are nested functions, so they reach the executors without this package.
+Every step is a distributed join. A pass chains some steps and then writes its result to the shared
+folder, so plans stay short and a lost executor costs one pass at most.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
+from skyledger.errors import NotConverged
 from skyledger.functions.expressions import named
-from skyledger.sources.scratch import materialize
-
-MAX_TASK_LINKS = 200_000
+from skyledger.sources.scratch import Passes, materialize
 
-# How many sources one task finds shortest paths from.
-_SOURCES_PER_TASK = 128
+# A multiple of 2 and 3, so that score circling in a closed pair or triangle is in phase again.
+_RANK_STEPS_PER_PASS = 6
+_PATH_STEPS_PER_PASS = 3
 
 
 def settle(
@@ -36,11 +31,10 @@ def settle(
     labels that the last pass improved, and passes go on until there are none.
     """
     columns = [*key, *values]
-    lowest = {value: f"min({value})" for value in values}
-    improved = " OR ".join(f"NOT (min({v}) <=> min(if(_is_offer, NULL, {v})))" for v in values)
+    passes = Passes()
     candidates = labels.selectExpr(*columns, "true AS _is_offer")
     while True:
-        best = materialize(candidates.groupBy(*key).agg(*named(**lowest, _improved=improved)))
+        best = passes.store(_lowest(candidates, key, values))
         frontier = best.where("_improved").selectExpr(*columns)
         if frontier.isEmpty():
             return best.selectExpr(*columns)
@@ -52,160 +46,130 @@ def page_rank(
     links: DataFrame,
     network: Sequence[str],
     damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_task_links: int = MAX_TASK_LINKS,
+    tolerance: float = 1e-9,
+    max_steps: int = 1000,
 ) -> DataFrame:
     """Each ``node``'s ``out_weight`` and PageRank ``score``, following links by ``weight``.
 
     Score that is not passed along a link is spread evenly, so each network's scores add up to 1.
+    They are proportional to the fixed point of ``mass = 1 + damping * incoming mass``, which needs
+    no network-wide sum per step. Its slowest error shrinks by exactly ``damping`` a step and is
+    extrapolated away (Haveliwala et al., 2003). Raises ``NotConverged`` if a pass still moves some
+    score by more than the relative ``tolerance`` after ``max_steps``.
     """
+    node = [*network, "node"]
     links = materialize(links)
-    passes = math.ceil(math.log(tolerance) / math.log(damping))
-
-    def rank_in_task(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([group["src"], group["dst"]]), sort=True)
-        src, dst = np.split(ends, 2)
-        out_weight = np.bincount(src, group["weight"], len(nodes))
-        share = damping * group["weight"].to_numpy() / out_weight[src]
-        score = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(passes):
-            passed = np.bincount(dst, score[src] * share, len(nodes))
-            score = passed + (1 - passed.sum()) / len(nodes)
-        result = {"node": nodes, "out_weight": out_weight.astype("int64"), "score": score}
-        return pd.DataFrame(dict(zip(network, key, strict=True)) | result)
-
-    if _largest(links, network) <= max_task_links:
-        return _in_tasks(links, network, rank_in_task, "node string, out_weight long, score double")
-    return _rank_by_joins(links, network, damping, tolerance, passes)
-
-
-def _rank_by_joins(
-    links: DataFrame, network: Sequence[str], damping: float, tolerance: float, passes: int
-) -> DataFrame:
     nodes = (
         links.selectExpr(*network, "stack(2, src, weight, dst, 0L) AS (node, weight)")
-        .groupBy(*network, "node")
+        .groupBy(*node)
         .agg(*named(out_weight="sum(weight)"))
     )
-    sizes = nodes.groupBy(*network).agg(*named(size="count(*)"))
-    nodes = materialize(nodes.join(sizes, list(network)).selectExpr("*", "1D / size AS score"))
-    for _ in range(passes):
-        passed = (
-            links.join(nodes.withColumnRenamed("node", "src"), [*network, "src"])
-            .groupBy(*network, *named(node="dst"))
-            .agg(*named(passed=f"{damping}D * sum(score * weight / out_weight)"))
-        )
-        spare = passed.groupBy(*network).agg(*named(spare="1 - sum(passed)"))
-        scores = ["score AS previous", "coalesce(passed, 0D) + spare / size AS score"]
-        nodes = materialize(
-            nodes.join(passed, [*network, "node"], "left")
-            .join(spare, list(network))
-            .selectExpr(*network, "node", "out_weight", "size", *scores)
-        )
-        if nodes.where(f"abs(score - previous) > {tolerance:e}D * score").isEmpty():
-            break
-    return nodes.drop("size", "previous")
-
-
-def connected_components(
-    links: DataFrame, network: Sequence[str], max_task_links: int = MAX_TASK_LINKS
-) -> DataFrame:
-    """Each ``node``'s ``component``: the smallest node joined to it, ignoring direction."""
-    links = materialize(links)
-
-    def label_in_task(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([group["src"], group["dst"]]), sort=True)
-        other_ends = np.roll(ends, len(group))
-        label = np.arange(len(nodes))
-        while (label[ends] != label[other_ends]).any():
-            np.minimum.at(label, ends, label[other_ends])
-            label = label[label]
-        result = {"node": nodes, "component": nodes[label]}
-        return pd.DataFrame(dict(zip(network, key, strict=True)) | result)
-
-    if _largest(links, network) <= max_task_links:
-        return _in_tasks(links, network, label_in_task, "node string, component string")
-
-    both_ways = links.selectExpr(*network, "stack(2, src, dst, dst, src) AS (node, neighbour)")
-    return settle(
-        both_ways.selectExpr(*network, "node", "least(node, neighbour) AS component"),
-        [*network, "node"],
-        ["component"],
-        lambda frontier: frontier.join(both_ways, [*network, "node"]).selectExpr(
-            *network, "neighbour AS node", "component"
-        ),
+    shares = (
+        links.withColumnRenamed("src", "node")
+        .join(nodes, node)
+        .selectExpr(*node, "dst", f"{damping}D * weight / out_weight AS share")
+    )
+    decay = damping**_RANK_STEPS_PER_PASS
+    passes = Passes()
+    state = links.selectExpr(*network, "dst AS node", "1D AS mass", "0D AS estimate").distinct()
+    with _kept_by(shares, node) as shares:
+        for _ in range(math.ceil(max_steps / _RANK_STEPS_PER_PASS)):
+            masses = state.select(*node, "mass")
+            for _ in range(_RANK_STEPS_PER_PASS):
+                masses = (
+                    shares.join(masses.hint("shuffle_hash"), node, "left")
+                    .groupBy(*network, *named(node="dst"))
+                    .agg(*named(mass="1 + sum(share * coalesce(mass, 1D))"))
+                )
+            before = state.selectExpr(*node, "mass AS old_mass", "estimate AS old_estimate")
+            estimate = f"(mass - {decay!r}D * old_mass) / {1 - decay!r}D AS estimate"
+            state = passes.store(
+                masses.join(before.hint("shuffle_hash"), node).selectExpr("*", estimate)
+            )
+            if state.where(f"abs(estimate - old_estimate) > {tolerance!r}D * estimate").isEmpty():
+                break
+        else:
+            raise NotConverged(f"PageRank is still moving after {max_steps} steps")
+    ranked = nodes.join(state, node, "left").fillna({"estimate": 1.0})
+    totals = ranked.groupBy(*network).agg(*named(total="sum(estimate)"))
+    return ranked.join(totals, list(network)).selectExpr(
+        *node, "out_weight", "estimate / total AS score"
     )
 
 
-def shortest_paths(
-    links: DataFrame, network: Sequence[str], max_task_links: int = MAX_TASK_LINKS
-) -> DataFrame:
-    """For every ``src`` and other ``dst`` it reaches, the fewest ``hops`` and least ``length``.
+def connected_components(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
+    """The ``component`` of each ``node`` that is linked to another: the smallest node it reaches.
 
-    The two may come from different paths. Links must have a positive ``length``.
+    Direction is ignored. In each pass a node adopts its smallest neighbour as its parent, other
+    links move up to the parents of their ends, and links to a parent skip to the grandparent
+    (Liu and Tarjan, 2019). Paths about halve in length until every component is a star. Both sides
+    of each join are stored tables, which lets Spark split the key of a giant component.
     """
-    links = materialize(links)
-
-    def search_in_task(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([group["src"], group["dst"]]), sort=True)
-        src, dst = np.split(ends, 2)
-
-        def distances(source: int, lengths: np.ndarray) -> np.ndarray:
-            # NaN stands for "not reached": it ranks above every number, infinity included.
-            best, before = np.full(len(nodes), np.nan), np.zeros(0)
-            best[source] = 0
-            while not np.array_equal(best, before, equal_nan=True):
-                before = best.copy()
-                np.fmin.at(best, dst, best[src] + lengths)
-            return best
-
-        sources = np.unique(src)[key[-1] :: group["_shards"].iloc[0]]
-        hops = np.array([distances(source, np.ones(len(group))) for source in sources])
-        length = np.array([distances(source, group["length"].to_numpy()) for source in sources])
-        row, column = np.nonzero(hops > 0)
-        result = {
-            "src": nodes[sources[row]],
-            "dst": nodes[column],
-            "hops": hops[row, column].astype("int32"),
-            "length": length[row, column],
-        }
-        return pd.DataFrame(dict(zip([*network, "_shard"], key, strict=True)) | result)
-
-    if _largest(links, network) <= max_task_links:
-        shards = links.groupBy(*network).agg(
-            *named(_shards=f"ceil(count(DISTINCT src) / {_SOURCES_PER_TASK})")
-        )
-        copies = links.join(shards, list(network)).selectExpr(
-            "*", "explode(sequence(0, _shards - 1)) AS _shard"
+    edge_passes, node_passes = Passes(), Passes()
+    while True:
+        edges = edge_passes.store(
+            links.where("src <> dst")
+            .selectExpr(*network, "greatest(src, dst) AS high", "least(src, dst) AS low")
+            .distinct()
         )
-        columns = "src string, dst string, hops int, length double"
-        found = _in_tasks(copies, [*network, "_shard"], search_in_task, columns)
-        # Arrow hands NaN back as null.
-        length = "coalesce(length, double('NaN')) AS length"
-        return found.selectExpr(*network, "src", "dst", "hops", length)
-
-    onward = links.selectExpr(*network, "src AS dst", "dst AS next", "length AS added")
-    return settle(
-        links.where("src <> dst").selectExpr("*", "1 AS hops"),
-        [*network, "src", "dst"],
-        ["hops", "length"],
-        lambda frontier: (
-            frontier.join(onward, [*network, "dst"])
-            .where("next <> src")
-            .selectExpr(
-                *network, "src", "next AS dst", "hops + 1 AS hops", "length + added AS length"
+        ends = edges.selectExpr(*network, "explode(array(high, low)) AS node", "low")
+        nodes = node_passes.store(
+            ends.groupBy(*network, "node").agg(
+                *named(parent="min(low)", in_star="min(low) = max(low)")
             )
-        ),
-    )
-
+        )
+        if nodes.where("NOT in_star").isEmpty():
+            return nodes.selectExpr(*network, "node", "parent AS component")
+        for end in ("high", "low"):
+            parents = nodes.selectExpr(*network, f"node AS {end}", f"parent AS {end}_parent")
+            edges = edges.join(parents, [*network, end])
+        links = edges.selectExpr(
+            *network, "if(low = high_parent, high, high_parent) AS src", "low_parent AS dst"
+        )
 
-def _largest(links: DataFrame, network: Sequence[str]) -> int:
-    [(most,)] = links.groupBy(*network).count().selectExpr("coalesce(max(count), 0)").collect()
-    return most
 
+def shortest_paths(links: DataFrame, network: Sequence[str]) -> DataFrame:
+    """For every ``src`` and other ``dst`` it reaches, the fewest ``hops`` and least ``length``.
 
-def _in_tasks(links: DataFrame, group: Sequence[str], step: Callable, columns: str) -> DataFrame:
-    """Apply ``step`` to each group. The shuffle is tiny, so Spark is told not to merge it."""
-    tasks = links.sparkSession.sparkContext.defaultParallelism
-    schema = f"{links.select(*group).schema.toNullable().toDDL()}, {columns}"
-    return links.repartition(tasks, *group).groupBy(*group).applyInPandas(step, schema)
+    The two may come from different paths. Links must have a positive ``length``. A step extends
+    the paths that the step before improved, and carries all paths over a link that stays in place.
+    """
+    end = [*network, "dst"]
+    links = materialize(links.where("src <> dst"))
+    onward = links.selectExpr(*network, "src AS dst", "dst AS next", "length AS added")
+    staying = links.selectExpr(*end, "dst AS next", "0D AS added").distinct()
+    passes = Passes()
+    best = links.selectExpr(*network, "src", "dst", "1 AS hops", "length", "true AS _improved")
+    with _kept_by(onward.unionByName(staying), end) as moves:
+        while not best.where("_improved").isEmpty():
+            for _ in range(_PATH_STEPS_PER_PASS):
+                paths = best.join(moves, end).where("next = dst OR (_improved AND next <> src)")
+                candidates = paths.selectExpr(
+                    *network,
+                    "src",
+                    "next <> dst AS _is_offer",
+                    "hops + int(next <> dst) AS hops",
+                    "length + added AS length",
+                    "next AS dst",
+                )
+                best = _lowest(candidates, [*network, "src", "dst"], ["hops", "length"])
+            best = passes.store(best)
+    return best.drop("_improved")
+
+
+def _lowest(candidates: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Each key's lowest values, and ``_improved`` if an offer beat what the key had."""
+    lowest = {value: f"min({value})" for value in values}
+    improved = " OR ".join(f"NOT (min({v}) <=> min(if(_is_offer, NULL, {v})))" for v in values)
+    return candidates.groupBy(*key).agg(*named(**lowest, _improved=improved))
+
+
+@contextmanager
+def _kept_by(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
+    """``rows`` partitioned once and cached, so that repeated joins move only their other side."""
+    kept = rows.repartition(*key).persist()
+    try:
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()

@@ -45,3 +45,7 @@ class Folder:
         target = self._path_class(self._path, name)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
+
+    def discard(self) -> None:
+        """Remove it. This is only for working folders that the running job has made itself."""
+        self._fs.delete(self._path, True)

@@ -1,26 +1,27 @@
 """Working space in the folder that the cluster shares, so that it outlives any executor."""
 
+import functools
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.files import Folder
 from skyledger.sources.warehouse import Warehouse
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. A local session that has none is given a temporary one."""
+    """The session's checkpoint folder. Only a session on one machine may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -39,7 +40,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage like a checkpoint, and also tells the planner how large the rows really are.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Passes().store(rows)
+
+
+class Passes:
+    """The successive states of an iterative job, of which only the latest stays on disk."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state. The one before it can no longer be read afterwards."""
+        spark = rows.sparkSession
+        folder = new_folder(spark)
+        rows.write.parquet(folder)
+        if self._latest:
+            Folder(spark, self._latest).discard()
+        self._latest = folder
+        return spark.read.schema(rows.schema).parquet(folder)
+
+
+@functools.cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="skyledger-")

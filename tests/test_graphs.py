@@ -1,9 +1,10 @@
-"""Graph results against dense linear algebra, both inside tasks and as distributed joins."""
+"""Graph results against dense linear algebra."""
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from skyledger.errors import NotConverged
 from skyledger.network.structure import airport_importance, shortest_itineraries
 from skyledger.operators import graphs
 from tests.comparison import run_statement
@@ -24,8 +25,6 @@ LINKS = pd.DataFrame(
     columns=["net", "src", "dst", "weight"],
 )
 
-both_ways = pytest.mark.parametrize("limit", [1000, 0], ids=["in_tasks", "distributed"])
-
 
 def adjacency(links, absent):
     nodes = sorted({*links["src"], *links["dst"]})
@@ -62,24 +61,26 @@ def assert_shortest(found, links):
     assert len(found) == len({row[:3] for row in found})
 
 
-@both_ways
-def test_page_rank_reaches_the_fixed_point(spark, limit):
-    ranks = graphs.page_rank(spark.createDataFrame(LINKS), ["net"], 0.5, 1e-6, limit)
+def test_page_rank_reaches_the_fixed_point(spark):
+    ranks = graphs.page_rank(spark.createDataFrame(LINKS), ["net"])
     scores = {(row.net, row.node): row.score for row in ranks.collect()}
-    assert scores == pytest.approx(exact_page_rank(LINKS, damping=0.5), abs=1e-6)
+    assert scores == pytest.approx(exact_page_rank(LINKS), rel=1e-9)
+
+
+def test_page_rank_raises_rather_than_stopping_early(spark):
+    with pytest.raises(NotConverged):
+        graphs.page_rank(spark.createDataFrame(LINKS), ["net"], max_steps=6)
 
 
-@both_ways
-def test_components_ignore_direction(spark, limit):
-    labels = graphs.connected_components(spark.createDataFrame(LINKS), ["net"], limit).collect()
+def test_components_ignore_direction(spark):
+    labels = graphs.connected_components(spark.createDataFrame(LINKS), ["net"]).collect()
     expected = [(1, node, "A") for node in "ABCD"] + [(2, node, "A") for node in "ADEF"]
     assert sorted(labels) == [*expected, (2, "X", "X"), (2, "Y", "X")]
 
 
-@both_ways
-def test_fewest_hops_and_least_length_may_differ(spark, limit):
+def test_fewest_hops_and_least_length_may_differ(spark):
     links = spark.createDataFrame(LINKS).selectExpr("net", "src", "dst", "double(weight) length")
-    assert_shortest(graphs.shortest_paths(links, ["net"], limit).collect(), LINKS)
+    assert_shortest(graphs.shortest_paths(links, ["net"]).collect(), LINKS)
 
 
 def test_a_long_chain_has_no_length_limit(spark):
