@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 
 _CALIBRATION_ONE_IN = 8
 _BINS_PER_BIT = 20
+# Twice the usual deviation of one symbol's cost. Short texts are allowed for this much chance.
+_SYMBOL_NOISE_BITS = 4.0
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
         bits, lengths = cross_entropies(texts, models, symbols)
         best, least = bits.argmin(axis=1), bits.min(axis=1)
         posterior = 1 / np.exp2((least[:, None] - bits) * lengths[:, None]).sum(axis=1)
-        margin = identifier.usual_bits[best] + identifier.tolerance - least
+        allowed = identifier.tolerance + _SYMBOL_NOISE_BITS / np.sqrt(lengths.clip(min=1))
+        margin = identifier.usual_bits[best] + allowed - least
         found = {
             "lang_pred": languages[best],
             "score": posterior * _logistic(identifier.steepness * margin),
