@@ -1,17 +1,18 @@
 """Graph algorithms over many networks at once. ``links`` has ``src``, ``dst`` and a network key.
 
-Every step is a distributed join. A pass chains some steps and then writes its result to the shared
-folder, so plans stay short and a lost executor costs one pass at most.
+Every step is a distributed join. Links that stay the same are partitioned once and cached, so only
+the other side moves. A pass chains some steps and then writes its result to the shared folder, so
+plans stay short and a lost executor costs one pass at most.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from skyledger.errors import NotConverged
 from skyledger.functions.expressions import named
+from skyledger.operators.frames import cached
 from skyledger.sources.scratch import Passes, materialize
 
 # A multiple of 2 and 3, so that score circling in a closed pair or triangle is in phase again.
@@ -72,7 +73,7 @@ def page_rank(
     decay = damping**_RANK_STEPS_PER_PASS
     passes = Passes()
     state = links.selectExpr(*network, "dst AS node", "1D AS mass", "0D AS estimate").distinct()
-    with _kept_by(shares, node) as shares:
+    with cached(shares.repartition(*node)) as shares:
         for _ in range(math.ceil(max_steps / _RANK_STEPS_PER_PASS)):
             masses = state.select(*node, "mass")
             for _ in range(_RANK_STEPS_PER_PASS):
@@ -140,7 +141,7 @@ def shortest_paths(links: DataFrame, network: Sequence[str]) -> DataFrame:
     staying = links.selectExpr(*end, "dst AS next", "0D AS added").distinct()
     passes = Passes()
     best = links.selectExpr(*network, "src", "dst", "1 AS hops", "length", "true AS _improved")
-    with _kept_by(onward.unionByName(staying), end) as moves:
+    with cached(onward.unionByName(staying).repartition(*end)) as moves:
         while not best.where("_improved").isEmpty():
             for _ in range(_PATH_STEPS_PER_PASS):
                 paths = best.join(moves, end).where("next = dst OR (_improved AND next <> src)")
@@ -162,14 +163,3 @@ def _lowest(candidates: DataFrame, key: Sequence[str], values: Sequence[str]) ->
     lowest = {value: f"min({value})" for value in values}
     improved = " OR ".join(f"NOT (min({v}) <=> min(if(_is_offer, NULL, {v})))" for v in values)
     return candidates.groupBy(*key).agg(*named(**lowest, _improved=improved))
-
-
-@contextmanager
-def _kept_by(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
-    """``rows`` partitioned once and cached, so that repeated joins move only their other side."""
-    kept = rows.repartition(*key).persist()
-    try:
-        kept.count()
-        yield kept
-    finally:
-        kept.unpersist()
