@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import spare_name
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty string."""
@@ -16,14 +18,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def spare_name(rows: DataFrame, wanted: str) -> str:
-    """A name for a working column that none of the table's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted.lower() in taken:
-        wanted += "_"
-    return wanted
-
-
 def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFrame:
     """Compute a struct once per row, and add the named fields as columns."""
     holder = spare_name(rows, "record")

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.errors import NotConverged
-from skyledger.llm.columns import or_empty, spare_name
+from skyledger.llm.columns import or_empty
+from skyledger.operators.frames import spare_name
 from skyledger.sources.scratch import materialize
 
 UNLABELLED = "unlabelled"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.errors import NotConverged
-from skyledger.llm.columns import spare_name
+from skyledger.operators.frames import spare_name
 from skyledger.operators.joins import broadcast_if_small, fits_broadcast
 from skyledger.sources.scratch import Passes, materialize
 

@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import or_empty, spare_name
-from skyledger.llm.numbering import number_rows
+from skyledger.llm.columns import or_empty
 from skyledger.llm.packing_plan import plan_patterns
-from skyledger.llm.tables import small_table
 from skyledger.llm.vocabularies import ID_BYTES, id_encoder, pack_ids
+from skyledger.operators.frames import small_table, spare_name
+from skyledger.operators.numbering import number_rows
 from skyledger.sources.scratch import materialize
 
 
@@ -67,7 +67,7 @@ def place_pieces(pieces: DataFrame, window: int, grain: int = 4, depth: int = 3)
             raise ValueError(f"{count} pieces don't have a length from 1 to {window}")
         histogram[index] = count
 
-    number, run = spare_name(pieces, "number"), spare_name(pieces, "run")
+    number, run = spare_name(pieces, "number")(pieces, "run")
     columns = "size long, first long, last long, per_sequence long, first_sequence long"
     runs = small_table(pieces.sparkSession, _runs(histogram, depth), columns)
     in_run = F.expr(f"{number} BETWEEN {run}.first AND {run}.last") & (F.col(run)["size"] == size)

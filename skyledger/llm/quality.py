@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import quantiles
-from skyledger.llm.columns import let, or_empty, spare_name, with_fields
+from skyledger.llm.columns import let, or_empty, with_fields
+from skyledger.operators.frames import spare_name
 from skyledger.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small
 from skyledger.sources.scratch import materialize
 

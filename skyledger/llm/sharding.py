@@ -14,7 +14,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.numbering import number_rows
+from skyledger.operators.numbering import number_rows
 
 _FEISTEL_STEPS = 6
 # The increment and the two multipliers of the SplitMix64 generator.

@@ -10,8 +10,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import or_empty, spare_name
+from skyledger.llm.columns import or_empty
 from skyledger.llm.hamming import BITS, near_links
+from skyledger.operators.frames import spare_name
 from skyledger.operators.graphs import connected_components
 from skyledger.sources.scratch import materialize
 

@@ -1,11 +1,6 @@
-"""The corpus tables of a data folder, and small lookup tables."""
+"""The corpus tables of a data folder."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from skyledger.sources.dataset import table_path
 
@@ -23,10 +18,3 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw web pages: ``page_id``, ``url`` and ``html``."""
     return spark.read.parquet(table_path(data_dir, "pages"))
-
-
-def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
-    """Rows as a literal table, which unlike a parallelized list starts no Python workers."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

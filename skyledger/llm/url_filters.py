@@ -9,7 +9,7 @@ subdomains, at ``/ads`` and below. Scheme, port, query and the case of the host
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import spare_name
+from skyledger.operators.frames import spare_name
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.sources.scratch import materialize
 

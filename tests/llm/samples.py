@@ -2,7 +2,7 @@
 
 import random
 
-from skyledger.llm.tables import small_table
+from skyledger.operators.frames import small_table
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "12 + 34 = 46 !!",
-    "no break space\x1cand\x85next line",
-    "ÄÖÜ İstanbul ΟΔΟΣ straße é ́x ǅ",
+    "no\u00A0break\u2003space\x1cand\x85next line",
+    "ÄÖÜ İstanbul ΟΔΟΣ straße e\u0301 \u0301x ǅ",
     "😀😀 漢字かな 𝒜𝒷𝒸 🙂",
     "it's they'll we'd 'tis <|endoftext|> x\x00y",
     "same line\nsame line\n\n \nsame line\r\nsame line",

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from skyledger.llm import tables
 from skyledger.llm.extraction import cluster_threshold, extract_main_text, main_text, smooth
 from skyledger.llm.queries import page_texts
+from skyledger.operators.frames import small_table
 from tests.llm.samples import assert_carried, prose, with_clashing_columns
 
 
@@ -24,10 +25,12 @@ BODY = "<p>{}</p><p>{}</p><h2>{}</h2><p>{}</p><p>{}</p>".format(*BLOCKS[1:])
 MENU = "<ul>" + "<li><a href='/x'>Some section</a></li>" * 6 + "</ul>"
 REMARK = f"<div><span>reader</span><p>{sentences(3, 70)}</p><a href='#'>Reply</a></div>"
 BLURB = sentences(4, 14)
+SCRAP = r"</?(p|li|td|tr|b|br|h1|nav|svg|article)/?>|[a <&!]"
 
 DESIGNS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article><header>{TITLE}
-        </header>{BODY}<footer>{BLURB}</footer></article>{REMARK * 5}</main><aside>{BLURB}</aside>""",
+        </header>{BODY}<footer>{BLURB}</footer></article>{REMARK * 5}</main>
+        <aside>{BLURB}</aside>""",
     "named": f"""<div class="cookieNotice">{BLURB}</div><div class="page with-sidebar"><div>{TITLE}
         <div class="ad-slot">{BLURB}</div>{BODY}</div><div id="comments">{REMARK}</div></div>""",
     "anonymous": f"""<div class="a1">{MENU}</div><div class="b2"><div class="c3">{TITLE}{BODY}</div>
@@ -71,7 +74,7 @@ def test_markup_details(page, expected):
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.from_regex(r"</?(p|li|td|tr|b|br|h1|nav|svg|article)/?>|[a <&!]", fullmatch=True)))
+@given(st.lists(st.from_regex(SCRAP, fullmatch=True)))
 def test_any_tag_soup_gives_tidy_text(parts):
     text = main_text("".join(parts))
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
@@ -84,9 +87,9 @@ def test_smoothing_and_clustering():
 
 
 def test_odd_pages(spark):
-    long_page = f"<p>{BLURB}" * 20_000
-    rows = [(1, None, None), (None, "u", ""), (2, "u", "<p>😀"), (2, "u", "<p>😀"), (3, "", long_page)]
-    pages = tables.small_table(spark, rows, "page_id long, text string, html string").coalesce(1)
+    rows = [(1, None, None), (None, "u", ""), (2, "u", "<p>😀"), (2, "u", "<p>😀")]
+    rows.append((3, "", f"<p>{BLURB}" * 20_000))
+    pages = small_table(spark, rows, "page_id long, text string, html string").coalesce(1)
     assert_carried(found := extract_main_text(with_clashing_columns(pages)).collect())
     assert [row.text for row in found] == ["", "", "😀", "😀", "\n\n".join([BLURB] * 20_000)]
     assert all(row.n_chars == len(row.text) for row in found)

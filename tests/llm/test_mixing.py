@@ -8,13 +8,14 @@ from skyledger.errors import NotConverged
 from skyledger.llm import mixing, tables
 from skyledger.llm.domains import classify, train_classifier
 from skyledger.llm.queries import corpus_classifier, mixture_rates
+from skyledger.operators.frames import small_table
 from tests.llm.samples import assert_carried, odd_rows, with_clashing_columns
 
 COLUMNS = "doc_id long, n_terms long, posteriors array<double>"
 
 
 def rates_of(spark, rows, targets, **options):
-    classified = tables.small_table(spark, rows, COLUMNS).coalesce(2)
+    classified = small_table(spark, rows, COLUMNS).coalesce(2)
     rated = mixing.fit_rates(with_clashing_columns(classified), "abc", targets, **options).collect()
     assert_carried(rated)
     return np.array([row.rate for row in sorted(rated, key=lambda row: row.doc_id)])
@@ -59,7 +60,7 @@ def test_copies_are_right_on_average_and_reproducible(spark):
 def test_odd_documents_are_classified(spark, odd_docs):
     rows = [(doc_id, lang) for doc_id, _, lang, _ in odd_rows()[:40]]
     rows += [rows[0], (None, "aa"), (41, None), (999, "absent")]
-    labels = tables.small_table(spark, rows, "doc_id long, domain string")
+    labels = small_table(spark, rows, "doc_id long, domain string")
     classifier = train_classifier(odd_docs, labels, max_examples=30)
     assert classifier.domains == ["aa", "bb"]
     assert_carried(found := classify(odd_docs, classifier).collect())
@@ -70,7 +71,7 @@ def test_odd_documents_are_classified(spark, odd_docs):
 
 
 def test_without_labels_there_is_one_domain(spark, odd_docs):
-    labels = tables.small_table(spark, [], "doc_id long, domain string")
+    labels = small_table(spark, [], "doc_id long, domain string")
     classifier = train_classifier(odd_docs, labels)
     assert classifier.priors == {"unlabelled": 1}
     assert all(row.posteriors == [1] for row in classify(odd_docs, classifier).collect())

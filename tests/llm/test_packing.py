@@ -13,9 +13,10 @@ from skyledger.llm import packing_plan, tables
 from skyledger.llm.packing import build_sequences, cut_pieces, place_pieces
 from skyledger.llm.queries import PACKING_VOCABULARY, packed_pieces
 from skyledger.llm.vocabularies import id_encoder, pack_ids, vocabulary_path
+from skyledger.operators.frames import small_table
 from tests.llm.samples import ODD_TEXTS, assert_carried, odd_rows, with_clashing_columns
 
-FRAGMENTS = [*"aBsté ÿß\n\t'.,!#*7×́ \x1cİΣ漢", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aBsté ÿß\n\t'.,!#*7×\u0301\u00A0\x1cİΣ漢", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -75,9 +76,8 @@ def test_odd_documents_come_back_from_their_sequences(odd_docs, token_ids):
         assert len(row.ids) == 4 * 128 and (padding == 9).all()
         found.update((doc_id, tuple(part)) for doc_id, part in zip(row.doc_ids, parts))
     whole = [(doc_id, token_ids(text)) for doc_id, text, *_ in odd_rows()]
-    assert found == Counter(
-        (doc_id, tuple(ids[at : at + 128])) for doc_id, ids in whole for at in range(0, len(ids), 128)
-    )
+    cuts = [(doc_id, ids, at) for doc_id, ids in whole for at in range(0, len(ids), 128)]
+    assert found == Counter((doc_id, tuple(ids[at : at + 128])) for doc_id, ids, at in cuts)
 
 
 def test_no_documents(no_docs):
@@ -86,7 +86,7 @@ def test_no_documents(no_docs):
 
 
 def test_a_piece_that_cannot_fit_is_refused(spark):
-    pieces = tables.small_table(spark, [(1, 0, 65)], "doc_id long, start long, length long")
+    pieces = small_table(spark, [(1, 0, 65)], "doc_id long, start long, length long")
     with pytest.raises(ValueError, match="1 to 64"):
         place_pieces(pieces, 64)
 

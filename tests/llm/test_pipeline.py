@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skyledger.llm.tables import small_table
+from skyledger.operators.frames import small_table
 from skyledger.sources.scratch import materialize
 from tests.llm import samples
 

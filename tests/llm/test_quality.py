@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import quality, quantiles, tables
 from skyledger.llm.queries import quality_verdicts
+from skyledger.operators.frames import small_table
 from tests.comparison import STATEMENTS, assert_same
 from tests.llm.samples import assert_carried, documents, odd_rows, prose
 
@@ -67,7 +68,7 @@ def test_thresholds_adapt_to_source_and_fall_back_on_language(spark):
 def test_sketches_merge_exactly_and_are_within_one_percent(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 900), np.zeros(100))
     rows = [(0, at % 7, value) for at, value in enumerate([*values.tolist(), None])]
-    table = tables.small_table(spark, rows, "whole int, part int, value double")
+    table = small_table(spark, rows, "whole int, part int, value double")
     merged = quantiles.merge(quantiles.sketch(table, ["whole", "part"], table.value), ["whole"])
     assert_same(merged, quantiles.sketch(table, ["whole"], table.value))
     found = quantiles.quantiles(merged, ["whole"], low=0.1, middle=0.5, high=0.99).first()

@@ -12,6 +12,7 @@ import xxhash
 from skyledger.llm import hamming, tables
 from skyledger.llm.queries import near_duplicate_groups
 from skyledger.llm.simhash import drop_near_duplicates, group_near_duplicates
+from skyledger.operators.frames import small_table
 from tests.llm.samples import assert_carried, documents, odd_rows, prose
 
 
@@ -54,7 +55,7 @@ def clustered_prints():
 def as_items(spark, prints):
     signed = np.array(list(prints.values()), np.uint64).view(np.int64).tolist()
     rows = list(zip(prints, signed))
-    return tables.small_table(spark, rows, "node long, fingerprint long").coalesce(2)
+    return small_table(spark, rows, "node long, fingerprint long").coalesce(2)
 
 
 @pytest.mark.parametrize(("distance", "max_bucket"), [(2, 1000), (2, 2), (3, 16), (1, 0), (0, 4)])

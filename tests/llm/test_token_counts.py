@@ -10,7 +10,7 @@ from skyledger.llm.vocabularies import token_counter, vocabulary_path
 from skyledger.sources.scratch import materialize
 from tests.llm.samples import assert_carried, documents, odd_rows
 
-FRAGMENTS = [*"  \n\n\t\r'st.!7é \x1c\x85 😀", " the", "ll", "ing", "word "]
+FRAGMENTS = [*"  \n\n\t\r'st.!7é\u00A0\x1c\x85\u2003😀", " the", "ll", "ing", "word "]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 EDITS = "array<struct<start: int, length: int, replacement: string>>"
 
@@ -41,7 +41,8 @@ def test_any_edits_leave_the_exact_count(count, text, edits, leaf_chars):
 
 def test_stored_trees_of_odd_documents_follow_edits(odd_docs, rank_file, count):
     stored = materialize(count_tokens(odd_docs, rank_file))
-    changes = "array((5, 3, ' new  text'), (-4, 5, NULL), (NULL, 1, 'x'), (999999, NULL, '!'), NULL)"
+    changes = """array(
+        (5, 3, ' new  text'), (-4, 5, NULL), (NULL, 1, 'x'), (999999, NULL, '!'), NULL)"""
     before = F.struct("text", "n_tokens")
     edited = stored.withColumns({"edits": F.expr(changes).cast(EDITS), "before": before})
     rows = apply_edits(edited, rank_file).collect()

@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from skyledger.llm.tables import small_table
 from skyledger.llm.url_filters import screen_captures, validity_intervals
 from skyledger.operators import joins
+from skyledger.operators.frames import small_table
 from tests.llm.samples import assert_carried, with_clashing_columns
 
 
@@ -90,7 +90,7 @@ def test_random_histories_equal_a_replay(spark, monkeypatch, limit):
     moments = [chance.randrange(10 ** chance.randint(1, 9)) for _ in range(400)]
     actions = ["block", "allow", "remove", "remove"]
     entries = [(*map(chance.choice, ("xy", patterns, actions)), at) for at in moments[:200]]
-    captures = [(f"http://{chance.choice(patterns)}/page", at) for at in moments]
+    captures = [(f"http://{chance.choice(patterns)}/item", at) for at in moments]
 
     def replay(url, at):
         in_order = sorted(entries, key=lambda entry: (entry[3], entry[2]))
