@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.errors import NotConverged
 from skyledger.functions.expressions import named
 from skyledger.functions.punctuality import LATE
 from skyledger.plans.flights import load_flights
@@ -18,6 +19,7 @@ MIN_DEPARTURES = 30
 
 # An unlucky start can leave a group empty, so k-means may be started this many times.
 _ATTEMPTS = 10
+_MAX_ITERATIONS = 500
 
 _AXES = ("ln(departures)", "late_share", "cancelled_share")
 
@@ -50,12 +52,13 @@ def peer_groups(flights: DataFrame, groups: int = PEER_GROUPS, seed: int = 7) ->
     ]
     points = airports.withColumn("features", array_to_vector(F.array(*standardised)))
     # Without a tolerance the centres are moved until no airport changes its group.
-    k_means = KMeans(k=groups, tol=0.0, maxIter=500, predictionCol="cluster_id")
+    k_means = KMeans(k=groups, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
     for attempt in range(_ATTEMPTS):
         model = k_means.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(points)
-        if sum(map(bool, model.summary.clusterSizes)) == min(groups, distinct_points):
-            break
-    return model.transform(points).drop("features")
+        is_full = sum(map(bool, model.summary.clusterSizes)) == min(groups, distinct_points)
+        if is_full and model.summary.numIter < _MAX_ITERATIONS:
+            return model.transform(points).drop("features")
+    raise NotConverged(f"None of {_ATTEMPTS} starts of k-means settled on {groups} groups")
 
 
 @query

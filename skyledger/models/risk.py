@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.errors import NotConverged
 from skyledger.functions.expressions import named
 from skyledger.functions.punctuality import FLOWN, LATE_AFTER_MIN
 from skyledger.models import DEFAULT_CUTOFF
@@ -35,8 +36,11 @@ HASHED_FEATURES = 2**13
 PRIOR_PRECISION = 25.0
 
 
-def fit_risk(cells: DataFrame, flights: int) -> PipelineModel:
-    """Fit a logistic regression on ``cells``: the features, a ``label`` and a ``count``."""
+def fit_risk(cells: DataFrame, flights: int, max_iterations: int = 20_000) -> PipelineModel:
+    """Fit a logistic regression on ``cells``: the features, a ``label`` and a ``count``.
+
+    The fit runs until the loss stops falling. Reaching ``max_iterations`` first is an error.
+    """
     features = list(TIMETABLE_FEATURES)
     hasher = FeatureHasher(
         inputCols=features,
@@ -45,9 +49,15 @@ def fit_risk(cells: DataFrame, flights: int) -> PipelineModel:
         numFeatures=HASHED_FEATURES,
     )
     regression = LogisticRegression(
-        weightCol="count", regParam=PRIOR_PRECISION / flights, standardization=False, maxIter=25
+        weightCol="count",
+        regParam=PRIOR_PRECISION / flights,
+        standardization=False,
+        maxIter=max_iterations,
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
+    model = regression.fit(hasher.transform(cells))
+    if model.summary.totalIterations >= max_iterations:
+        raise NotConverged(f"The risk model needs more than {max_iterations} iterations")
+    return PipelineModel([hasher, model])
 
 
 def score_risk(

@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from skyledger.errors import NotConverged
+from skyledger.functions.expressions import named
 from skyledger.models import anomalies, clusters, delays, forecast, risk
 from skyledger.plans.flights import dedup_latest
 from skyledger.schema import FLIGHT_KEY
@@ -60,6 +62,15 @@ def test_risk_does_not_see_the_outcome_it_predicts(odd_flights):
     assert_same(rescored.drop("is_late"), scored)
 
 
+def test_risk_is_fitted_until_it_converges(odd_flights):
+    features = named(**risk.TIMETABLE_FEATURES, label="double(is_cancelled IS TRUE)")
+    cells, flights = materialize(odd_flights.groupBy(*features).count()), odd_flights.count()
+    losses = risk.fit_risk(cells, flights).stages[-1].summary.objectiveHistory
+    assert losses[-2] - losses[-1] < 1e-7 * losses[-1]
+    with pytest.raises(NotConverged):
+        risk.fit_risk(cells, flights, max_iterations=5)
+
+
 def test_risk_without_both_outcomes_is_the_smoothed_share(spark):
     flights = flights_frame(spark, [*map(report, range(4)), report(flightdate="2023-01-01")])
     assert [row.late_probability for row in risk.lateness_risk(flights).collect()] == [0.1]
@@ -182,7 +193,31 @@ def test_planted_errors_score_highest(spark):
     assert flagged == dict(enumerate([*list(planted)[:4], "DISTANCE"], start=100))
 
 
-def test_few_real_reports_need_review_and_they_come_first(spark, medium_dir):
+@pytest.mark.parametrize("others", [0, 20])
+def test_a_thin_route_is_held_to_wider_norms(spark, others):
+    sound = {"actualelapsedtime": 120, "airtime": 100}
+    # The first two reports are corrupted on purpose, and the third has nothing to assess.
+    reports = [
+        report(1, dest="SFO", airtime=9000, actualelapsedtime=5),
+        report(2, dest="SFO", distance=float("nan"), **sound),
+        report(3, dest="JFK", distance=None, crselapsedtime=None),
+        report(4, dest="ORD", **sound),
+        *(report(10 + number, **sound) for number in range(others)),
+    ]
+    scored = anomalies.score_reports(flights_frame(spark, reports), airports_frame(spark, []))
+    rows = anomalies.rank_for_review(scored).orderBy("flight_number").take(4)
+    assert [(row.needs_review, row.review_rank) for row in rows] == [
+        (True, 2),
+        (True, 1),
+        (None, None),
+        (False, None),
+    ]
+    assert [row.score for row in rows[1:3]] == [float("inf"), None]
+
+
+def test_few_real_reports_need_review_and_only_they_are_ranked(spark, medium_dir):
     scored = anomalies.suspicious_report_scores(spark, medium_dir).toPandas()
-    assert scored["score"].is_monotonic_decreasing
-    assert 0 < scored["needs_review"].mean() < 0.03
+    ranked = scored.dropna(subset="review_rank").sort_values("review_rank")
+    assert ranked["review_rank"].tolist() == list(range(1, scored["needs_review"].sum() + 1))
+    assert ranked["score"].is_monotonic_decreasing and ranked["needs_review"].all()
+    assert 0 < len(ranked) / len(scored) < 0.03
