@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schema import AIRPORT_COLUMNS, ddl
@@ -10,6 +10,7 @@ from skyledger.schema import AIRPORT_COLUMNS, ddl
 log = logging.getLogger(__name__)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def read_airport_list(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
@@ -33,8 +34,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def document_entries(documents: DataFrame) -> DataFrame:
     """``file_name`` and the declared fields of every entry in the well-formed documents.
 
-    A document holds an array of objects, or one object. Entries are decoded one by one, so a
-    stray value in the array costs only that entry.
+    A document holds an array of objects, or one object. Other values in the array are no entries.
     """
     entries = _split(documents).selectExpr("file_name", "explode(entries) AS entry")
     decoded = entries.withColumn("entry", F.from_json("entry", ddl(AIRPORT_COLUMNS)))
@@ -58,16 +58,20 @@ def warn_of_malformed(documents: DataFrame) -> None:
 
 
 def _split(documents: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``entries``, the JSON text of each entry; null if it is malformed."""
-    # Spark's parser returns what it read before an error and ignores text after the first value.
-    # So the body is parsed inside an envelope, whose last field is reached only if all was well.
-    body = r"trim(LEADING '\uFEFF' FROM body)"
-    as_array = rf"if({body} RLIKE r'^\s*\[', {body}, concat('[', {body}, ']'))"
-    envelope = F.expr(f"""concat('{{"entries":', {as_array}, ',"is_whole":true}}')""")
-    parsed = documents.select(
-        "file_name",
-        F.expr(rf"{body} RLIKE r'^\s*\[' AS is_array"),
-        F.from_json(envelope, "entries array<string>, is_whole boolean", _STRICT_JSON).alias("doc"),
-    )
-    well_formed = "doc.is_whole AND (is_array OR array_size(doc.entries) = 1)"
-    return parsed.selectExpr("file_name", f"if({well_formed}, doc.entries, NULL) AS entries")
+    """Replace ``body`` by ``entries``, the JSON text of each object; null if it is malformed."""
+
+    def values(array: Column) -> Column:
+        return F.from_json(array, "array<string>", _STRICT_JSON)
+
+    body = F.expr(r"trim(LEADING '\uFEFF' FROM body)")
+    # Spark's parser ignores text after the first value. So the body is put in an array before its
+    # own hash, which it cannot contain: only a single, whole value leaves that in second place.
+    seal = F.sha2(body, 256)
+    is_one_value = F.get(values(F.format_string('[%s,"%s"]', body, seal)), 1) == seal
+    lone_object = F.when(body.rlike(r"^\s*\{"), F.format_string("[%s]", body))
+    array = F.when(body.rlike(r"^\s*\["), body).otherwise(lone_object)
+    # A string that holds JSON would look like an object, so kinds are read with strings emptied.
+    outline = F.regexp_replace(array, _JSON_STRING, '""')
+    pairs = F.arrays_zip(values(array).alias("text"), values(outline).alias("kind"))
+    objects = F.filter(pairs, lambda pair: pair["kind"].startswith("{"))["text"]
+    return documents.select("file_name", F.when(is_one_value, objects).alias("entries"))
