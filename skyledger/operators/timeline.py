@@ -40,14 +40,15 @@ def match_next(
 
     Returns the rows for which ``seeks`` holds, with a struct ``next``: the time and ``payload`` of
     the key's first strictly later row for which ``offers`` holds. The smallest payload wins a tie.
-    A row is answered within its slice if possible. Otherwise the answer is the first offer of a
-    later slice, found in a table that has one row per slice.
+    Rows are first reduced to one per key and time, so a window holds ``width`` rows at most. A time
+    is answered within its slice if possible, and else by the first offer of a later slice.
     """
     keys = ", ".join(key)
-    sliced = rows.selectExpr(
-        "*",
-        f"floor({time} / {width}) AS _slice",
-        f"if({offers}, struct({time}, {', '.join(payload)}), NULL) AS _offer",
+    offer = f"if({offers}, struct({time}, {', '.join(payload)}), NULL)"
+    sliced = (
+        rows.groupBy(*key, time)
+        .agg(*named(_offer=f"min({offer})", _sought=f"any({seeks})"))
+        .selectExpr("*", f"floor({time} / {width}) AS _slice")
     )
     later = "DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     nearby = sliced.selectExpr(
@@ -62,8 +63,9 @@ def match_next(
             f"min(_offer) OVER (PARTITION BY {keys} ORDER BY _slice {later}) AS _beyond",
         )
     )
-    answered = join_nulls_equal(nearby.where(seeks), beyond, [*key, "_slice"], "left")
-    return answered.selectExpr(*rows.columns, "coalesce(_nearby, _beyond) AS next")
+    answered = join_nulls_equal(nearby.where("_sought"), beyond, [*key, "_slice"], "left")
+    answers = answered.selectExpr(*key, time, "coalesce(_nearby, _beyond) AS next")
+    return join_nulls_equal(rows.where(seeks), answers, [*key, time], "left")
 
 
 def number_runs(periods: DataFrame, key: Sequence[str], position: str) -> DataFrame:
