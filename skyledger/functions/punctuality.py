@@ -18,6 +18,7 @@ DELAY_BUCKETS = ("EARLY", "ON_TIME", "MINOR_DELAY", "MAJOR_DELAY", "SEVERE_DELAY
 # A flight whose status is unknown is neither cancelled nor flown.
 FLOWN = "(NOT is_cancelled)"
 LATE = f"({FLOWN} AND arr_delay > {LATE_AFTER_MIN})"
+ON_TIME = "(delay_bucket IN ('EARLY', 'ON_TIME'))"
 WITHIN_15 = f"({FLOWN} AND arr_delay <= {LATE_AFTER_MIN})"
 BEHIND_SCHEDULE = f"({FLOWN} AND arr_delay > 0)"
 DISRUPTED = f"(is_cancelled OR {LATE})"
@@ -34,7 +35,7 @@ MEASURES = {
     "avg_arr_delay_min": f"avg({FLOWN_ARR_DELAY})",
     "avg_dep_delay_min": f"avg({FLOWN_DEP_DELAY})",
     "p95_arr_delay": percentiles(FLOWN_ARR_DELAY, 0.95)[0],
-    "on_time_pct": rounded_percentage("count_if(delay_bucket IN ('EARLY', 'ON_TIME'))", "count(*)"),
+    "on_time_pct": rounded_percentage(f"count_if({ON_TIME})", "count(*)"),
     "delay_rate_pct": rounded_percentage(f"count_if({LATE})", "count(*)"),
     "cancellation_rate_pct": rounded_percentage("count_if(is_cancelled)", "count(*)"),
 }

@@ -52,6 +52,11 @@ def local_timestamp(minute: str) -> str:
     return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({minute}) * INTERVAL 1 MINUTE)"
 
 
+def local_minute(timestamp: str) -> str:
+    """A timestamp without zone as a local minute."""
+    return f"({midnight(f'date({timestamp})')} + hour({timestamp}) * 60 + minute({timestamp}))"
+
+
 # Scheduled times of a typed flight as local minutes; null where the date or a clock is unusable.
 SCHEDULED_DEPARTURE = f"""
     CASE WHEN crs_dep_min >= 0 AND crs_dep_min <= {MINUTES_PER_DAY}

@@ -41,3 +41,8 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how:
     condition = " AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of ``keys``, nulls equal. They are not shuffled if those are few."""
+    return join_nulls_equal(rows, broadcast_if_small(keys), keys.columns, "semi")

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from skyledger.operators.joins import join_nulls_equal, with_keys
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest on ``newest_by``, with null lowest. Null keys are equal.
@@ -14,3 +16,19 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]
     order = ", ".join(f"{column} DESC NULLS LAST" for column in newest_by)
     recency = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
     return rows.selectExpr("*", f"{recency} AS _recency").where("_recency = 1").drop("_recency")
+
+
+def newer_than_stored(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], newest_by: Sequence[str]
+) -> DataFrame:
+    """The rows, one per key, that beat all ``stored`` rows of their key on ``newest_by``.
+
+    ``previous`` holds those columns of the best stored row, and is null for a new key. Only stored
+    rows with one of the keys are shuffled, as long as the keys are few enough to broadcast.
+    """
+    recency = f"struct({', '.join(newest_by)})"
+    best = latest_per_key(with_keys(stored, rows.select(*key)), key, newest_by)
+    known = best.selectExpr(*key, f"{recency} AS previous")
+    return join_nulls_equal(latest_per_key(rows, key, newest_by), known, key, "left").where(
+        f"previous IS NULL OR {recency} > previous"
+    )

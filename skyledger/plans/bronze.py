@@ -10,17 +10,25 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.expressions import quoted
+from skyledger.plans.flights import FLIGHT_RULES, over_raw_columns
 from skyledger.queries import query
 from skyledger.schema import LINEAGE_COLUMNS, REPORT_COLUMNS
 from skyledger.sources import dataset, scratch
 from skyledger.sources.flights import landed_years, read_deliveries
 from skyledger.sources.warehouse import Table, Warehouse
 
+# Every report is checked, since deduplication may hide how many bad ones a delivery held.
+REPORT_RULES = FLIGHT_RULES | {
+    "causes_match": "NOT dq_delay_cause_mismatch",
+    "cancel_code_matches": "NOT dq_cancel_code_mismatch",
+}
+
 BRONZE = Table(
     "bronze_flights",
     quality="bronze",
     comment="Flight reports as they landed, with their source file and ingestion time",
     partition_by="load_batch",
+    rules={name: over_raw_columns(rule) for name, rule in REPORT_RULES.items()},
 )
 
 _YEAR_BATCH = "year-"
@@ -49,8 +57,7 @@ def load_year(warehouse: Warehouse, landing_root: str, year: int) -> None:
 
 def load_pending_years(warehouse: Warehouse, landing_root: str) -> list[int]:
     """Load the landed years that bronze lacks, one at a time, and return them."""
-    version = warehouse.version(BRONZE)
-    loaded = version.partitions if version else {}
+    loaded = warehouse.current(BRONZE).partitions if warehouse.exists(BRONZE) else {}
     years = landed_years(warehouse.spark, landing_root)
     pending = [year for year in years if f"{_YEAR_BATCH}{year}" not in loaded]
     for year in pending:

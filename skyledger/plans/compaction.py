@@ -1,5 +1,6 @@
 """Rewrite the partitions of a stored table whose files are too many or too large."""
 
+import dataclasses
 import math
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,12 @@ TARGET_FILE_BYTES = 128 * 1024**2
 
 def file_layout(warehouse: Warehouse, table: Table) -> DataFrame:
     """Per ``partition`` (as text): its ``rows``, data ``files``, ``bytes`` and largest file."""
-    rows = warehouse.read(table)
+    rows, contents = warehouse.read(table), warehouse.current(table)
     # An empty partitioned table is not read from files, so it has no file metadata.
-    has_files = bool(warehouse.current(table).folders)
+    has_files = bool(contents.parts)
     files = rows.groupBy(
         *named(
-            partition=_partition(table),
+            partition=_partition(contents.partition_by),
             path="_metadata.file_path" if has_files else "string(NULL)",
             size="_metadata.file_size" if has_files else "bigint(NULL)",
         )
@@ -36,6 +37,8 @@ def compact(
     Partitions that are in shape are left alone, so compacting twice writes nothing more. Readers
     see the old files until the new ones are complete.
     """
+    stored = warehouse.current(table)
+    table = dataclasses.replace(table, partition_by=stored.partition_by)
     rewritten = set()
     # Merged files compress better, so a partition may turn out to need fewer still. It is split at
     # most once, and every further pass lowers its number of files.
@@ -48,14 +51,16 @@ def compact(
                 wanted_files[layout.partition] = wanted
         if not wanted_files:
             return rewritten
-        rows = _deal(warehouse.read(table, wanted_files), _partition(table), wanted_files)
-        notes = warehouse.current(table).notes
-        warehouse.replace(table, rows, wanted_files, notes=notes, rebalance=False)
+        old = warehouse.read(table, wanted_files)
+        rows = _deal(old, _partition(table.partition_by), wanted_files)
+        warehouse.replace(
+            table, rows, wanted_files, notes=stored.notes, rebalance=False, same_rows=True
+        )
         rewritten.update(wanted_files)
 
 
-def _partition(table: Table) -> str:
-    return f"string({table.partition_by or 'NULL'})"
+def _partition(column: str | None) -> str:
+    return f"string({column or 'NULL'})"
 
 
 def _deal(rows: DataFrame, partition: str, wanted_files: dict[Partition, int]) -> DataFrame:

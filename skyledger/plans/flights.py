@@ -11,6 +11,7 @@ from skyledger.functions.punctuality import (
     cause_mismatch,
     delay_bucket,
 )
+from skyledger.functions.routes import PLAUSIBLE_DISTANCE
 from skyledger.functions.times import clock_minutes, parse_date, year_month
 from skyledger.operators.latest import latest_per_key
 from skyledger.queries import query
@@ -43,6 +44,16 @@ FLAG_COLUMNS = {
 }
 FLIGHT_COLUMNS = TYPED_COLUMNS | FLAG_COLUMNS
 
+# The six quality rules on a flight. Rows that break them are counted and kept.
+FLIGHT_RULES = {
+    "valid_flight_date": "flight_date IS NOT NULL",
+    "valid_airline": "airline_code IS NOT NULL",
+    "valid_origin": "origin_code IS NOT NULL",
+    "valid_dest": "dest_code IS NOT NULL",
+    "origin_ne_dest": "origin_code <> dest_code",
+    "valid_distance": f"distance IS NULL OR {PLAUSIBLE_DISTANCE}",
+}
+
 # The flight key under the names that it has in a raw report.
 REPORT_KEY = tuple(TYPED_COLUMNS[name] for name in FLIGHT_KEY)
 
@@ -60,6 +71,16 @@ def clean_columns(reports: DataFrame, columns: Iterable[str] = FLIGHT_COLUMNS) -
     return with_flight_date(reports).selectExpr(*selection)
 
 
+def over_raw_columns(expression: str) -> str:
+    """An expression over flight columns, rewritten so that it can be applied to a raw report."""
+    raw = re.sub(r"\w+", lambda word: _bracketed(FLIGHT_COLUMNS, word[0]), expression)
+    return re.sub(r"\bflight_date\b", lambda _: parse_date("flightdate"), raw)
+
+
+def _bracketed(expressions: dict[str, str], name: str) -> str:
+    return f"({expressions[name]})" if name in expressions else name
+
+
 def recency_order(columns: Iterable[str] = FLIGHT_COLUMNS) -> list[str]:
     """The raw columns that decide which report of a flight gives the values of ``columns``.
 
@@ -92,9 +113,8 @@ def latest_flights(
 
 
 def contending_reports(reports: DataFrame, columns: Iterable[str] = FLIGHT_COLUMNS) -> DataFrame:
-    """Raw reports with their month, cut down to what it takes to find ``columns`` of the newest."""
-    month = f"{TYPED_COLUMNS['year_month']} AS year_month"
-    return with_flight_date(reports).selectExpr(*REPORT_KEY, *recency_order(columns), month)
+    """Raw reports, cut down to what it takes to find the ``columns`` of the newest."""
+    return with_flight_date(reports).selectExpr(*REPORT_KEY, *recency_order(columns))
 
 
 def flight_keys(reports: DataFrame) -> DataFrame:

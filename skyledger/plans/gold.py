@@ -1,13 +1,21 @@
 """Gold: the four published KPI tables, each an aggregate of silver and partitioned by period."""
 
-from collections.abc import Callable, Mapping
+import hashlib
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.expressions import label_of_greatest, named, rounded_percentage, total
+from skyledger.functions.expressions import (
+    all_known,
+    label_of_greatest,
+    named,
+    rounded_percentage,
+    total,
+)
 from skyledger.functions.punctuality import (
     BEHIND_SCHEDULE,
     DELAY_BUCKETS,
@@ -17,11 +25,10 @@ from skyledger.functions.punctuality import (
 )
 from skyledger.functions.routes import route_ends, route_key
 from skyledger.functions.sketches import percentiles
-from skyledger.operators.joins import join_nulls_equal
 from skyledger.plans.silver import SILVER, warehouse_with_silver
 from skyledger.queries import query
 from skyledger.schema import CAUSES
-from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.sources.warehouse import Contents, Partition, Table, Warehouse
 
 MONTH = ("year_month", "flight_year", "flight_month")
 
@@ -60,20 +67,16 @@ def route_years(silver: DataFrame) -> DataFrame:
 def airport_months(silver: DataFrame) -> DataFrame:
     """Monthly figures for the flights that leave each airport, as its flights spell it."""
     key = [*MONTH, "origin_code", "origin_city", "origin_state", "origin_lat", "origin_lon"]
-    departures = silver.groupBy(*key).agg(
+    return silver.groupBy(*key).agg(
         *named(total_departures="count(*)", cancelled_departures=MEASURES["cancelled_flights"]),
         *measures("avg_dep_delay_min", "avg_arr_delay_min", "p95_arr_delay"),
         *measures("cancellation_rate_pct", "delay_rate_pct"),
-    )
-    # Two distinct counts make Spark triple its input, so they run on the distinct services only.
-    services = silver.selectExpr(*key, "airline_code", "dest_code").distinct()
-    reach = services.groupBy(*key).agg(
+        # Sets of codes are small, and unlike two distinct counts they don't triple the input.
         *named(
-            airlines_operating="count(DISTINCT airline_code)",
-            unique_destinations="count(DISTINCT dest_code)",
-        )
+            airlines_operating="bigint(size(collect_set(airline_code)))",
+            unique_destinations="bigint(size(collect_set(dest_code)))",
+        ),
     )
-    return join_nulls_equal(departures, reach, key, "inner")
 
 
 def cause_mix(silver: DataFrame, unattributed: str | None = "LATE_AIRCRAFT") -> DataFrame:
@@ -114,11 +117,28 @@ class GoldTable(Table):
     flights_column: str
     order: tuple[str, ...]
 
+    def period_of(self, month_or_day: Partition) -> Partition:
+        """The partition that a partition of silver contributes to."""
+        if month_or_day is None:
+            return None
+        month = month_or_day[:7]
+        return str(int(month[:4])) if self.partition_by == "flight_year" else month
+
+
+def _rules(codes: list[str], shares: list[str]) -> dict[str, str]:
+    in_range = [f"({share}_pct BETWEEN 0 AND 100) IS NOT FALSE" for share in shares]
+    return {
+        "valid_period": all_known("flight_year"),
+        "valid_codes": all_known(*codes),
+        "valid_percentages": " AND ".join(in_range),
+    }
+
 
 AIRLINE_KPIS = GoldTable(
     name="airline_monthly_kpis",
     comment="Monthly punctuality of each airline, ranked by on-time rate",
     partition_by="year_month",
+    rules=_rules(["airline_code"], ["on_time", "cancellation_rate", "delay_rate"]),
     build=airline_months,
     flights_column="total_flights",
     order=("year_month", "monthly_rank"),
@@ -127,6 +147,7 @@ ROUTE_PERFORMANCE = GoldTable(
     name="route_annual_performance",
     comment="Yearly punctuality of each route, in both directions together",
     partition_by="flight_year",
+    rules=_rules(["route_origin", "route_dest"], ["cancellation_rate", "delay_rate"]),
     build=route_years,
     flights_column="total_flights",
     order=("flight_year", "-total_flights"),
@@ -135,6 +156,7 @@ AIRPORT_PERFORMANCE = GoldTable(
     name="airport_monthly_performance",
     comment="Monthly punctuality of the flights that leave each airport, with its position",
     partition_by="year_month",
+    rules=_rules(["origin_code"], ["cancellation_rate", "delay_rate"]),
     build=airport_months,
     flights_column="total_departures",
     order=("year_month", "-total_departures"),
@@ -143,6 +165,7 @@ DELAY_CAUSES = GoldTable(
     name="delay_cause_analysis",
     comment="What each airline's delay minutes were attributed to, month by month",
     partition_by="year_month",
+    rules=_rules(["airline_code"], list(CAUSES)),
     build=cause_mix,
     flights_column="delayed_flights",
     order=("year_month", "airline_code"),
@@ -151,11 +174,34 @@ GOLD_TABLES = (AIRLINE_KPIS, ROUTE_PERFORMANCE, AIRPORT_PERFORMANCE, DELAY_CAUSE
 
 
 def publish_gold(
-    warehouse: Warehouse, table: GoldTable, notes: Mapping[str, Any] | None = None
+    warehouse: Warehouse,
+    table: GoldTable,
+    notes: Mapping[str, Any] | None = None,
+    periods: Collection[Partition] | None = None,
 ) -> None:
-    """Replace a gold table from stored silver, noting which version of silver it shows."""
-    notes = {"silver_version": warehouse.current(SILVER).number, **(notes or {})}
-    warehouse.replace(table, table.build(warehouse.read(SILVER)), notes=notes)
+    """Replace a gold table, or its ``stale_periods``, noting which silver rows it then shows."""
+    silver = warehouse.current(SILVER)
+    needed = periods and {key for key in silver.partitions if table.period_of(key) in periods}
+    notes = {"built_from": list(_sources(silver, table).items()), **(notes or {})}
+    warehouse.replace(table, table.build(warehouse.read(SILVER, needed)), periods, notes=notes)
+
+
+def stale_periods(warehouse: Warehouse, table: GoldTable) -> set[Partition]:
+    """The periods whose silver rows have changed, come or gone since the table was built."""
+    shown = dict(warehouse.notes(table).get("built_from", []))
+    current = _sources(warehouse.current(SILVER), table)
+    return {period for period, _ in shown.items() ^ current.items()}
+
+
+def _sources(silver: Contents, table: GoldTable) -> dict[Partition, str]:
+    """For each period, a digest of the writes that gave its silver partitions their rows."""
+    writes = defaultdict(list)
+    for partition, part in silver.partitions.items():
+        writes[table.period_of(partition)].append(f"{partition}={part.content_id}")
+    return {
+        period: hashlib.sha256(" ".join(sorted(ids)).encode()).hexdigest()
+        for period, ids in writes.items()
+    }
 
 
 def read_in_order(warehouse: Warehouse, table: GoldTable) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import named, quoted
 from skyledger.functions.punctuality import measures
 from skyledger.operators.joins import join_nulls_equal
+from skyledger.operators.latest import newer_than_stored
 from skyledger.plans.airports import (
     AIRPORTS,
     LOOKUP_COLUMNS,
@@ -21,7 +22,7 @@ from skyledger.plans.airports import (
 )
 from skyledger.plans.bronze import BRONZE, load_batch
 from skyledger.plans.flights import latest_flights
-from skyledger.plans.gold import GOLD_TABLES, GoldTable, publish_gold
+from skyledger.plans.gold import GOLD_TABLES, GoldTable, publish_gold, stale_periods
 from skyledger.plans.silver import (
     SILVER,
     store_silver,
@@ -29,6 +30,7 @@ from skyledger.plans.silver import (
     warehouse_with_bronze_and_silver,
     warehouse_with_silver,
 )
+from skyledger.plans.upserts import swap_rows
 from skyledger.queries import query
 from skyledger.schema import FLIGHT_KEY
 from skyledger.session import map_concurrently
@@ -39,59 +41,35 @@ from skyledger.sources.warehouse import Partition, Warehouse, partitions_of
 def merge_into_silver(warehouse: Warehouse, reports: DataFrame, airports: DataFrame) -> DataFrame:
     """Insert new flights and apply corrections; ignore reports no newer than the stored one.
 
-    Only months in which a flight changed are rewritten. Returns the key of each changed flight
-    and its ``merge_action``, INSERTED or UPDATED.
+    Only months in which a flight changed are rewritten, and their other rows are not shuffled.
+    Returns the key of each changed flight and its ``merge_action``, INSERTED or UPDATED.
     """
-    # Both small sides are written out, so Spark knows their size. It broadcasts them if they are
-    # under its threshold and shuffles on the flight key, which cannot be hot here, if they are not.
+    # Both small sides are written out, as each is used several times.
     incoming = scratch.materialize(latest_flights(reports))
     stored = warehouse.read(SILVER, partitions_of(incoming, "year_month"))
-    changes = scratch.materialize(_newer_than_stored(incoming, stored))
-
-    months = partitions_of(changes, "year_month")
-    if months:
-        changed_keys = changes.selectExpr(*FLIGHT_KEY)
-        kept = join_nulls_equal(warehouse.read(SILVER, months), changed_keys, FLIGHT_KEY, "anti")
-        added = attach_airports(changes.drop("merge_action"), airports)
-        warehouse.replace(SILVER, kept.unionByName(added), months)
-    return changes.selectExpr(*FLIGHT_KEY, "merge_action")
-
+    newer = newer_than_stored(incoming, stored, FLIGHT_KEY, ["ingestion_time", "source_file"])
+    action = "if(previous IS NULL, 'INSERTED', 'UPDATED') AS merge_action"
+    changes = scratch.materialize(newer.selectExpr(*incoming.columns, action))
 
-def _newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    delivery = "struct(ingestion_time, source_file)"
-    matched = join_nulls_equal(stored, incoming.selectExpr(*FLIGHT_KEY), FLIGHT_KEY, "semi")
-    known = matched.selectExpr(*FLIGHT_KEY, f"{delivery} AS stored_delivery").distinct()
-    return (
-        join_nulls_equal(incoming, known, FLIGHT_KEY, "left")
-        .where(f"stored_delivery IS NULL OR {delivery} > stored_delivery")
-        .selectExpr("*", "if(stored_delivery IS NULL, 'INSERTED', 'UPDATED') AS merge_action")
-        .drop("stored_delivery")
-    )
+    updated_keys = changes.where("merge_action = 'UPDATED'").selectExpr(*FLIGHT_KEY)
+    added = attach_airports(changes.drop("merge_action"), airports)
+    swap_rows(warehouse, SILVER, partitions_of(changes, "year_month"), updated_keys, added)
+    return changes.selectExpr(*FLIGHT_KEY, "merge_action")
 
 
 def update_gold(warehouse: Warehouse) -> dict[str, set[Partition]]:
-    """Rebuild the gold periods whose silver months have changed; return them by table name.
+    """Rebuild the gold periods whose silver rows have changed; return them by table name.
 
-    Each gold table notes the silver version that it shows, so this catches up after any number
-    of merges, backfills or streamed batches, and after a stop between silver and gold.
+    Each gold table notes the silver rows that it shows, so this catches up after any number of
+    merges, backfills or streamed batches, and after a stop between silver and gold.
     """
-    silver = warehouse.current(SILVER)
 
     def update(table: GoldTable) -> set[Partition]:
-        def period_of(month: Partition) -> Partition:
-            yearly = month is not None and table.partition_by == "flight_year"
-            return str(int(month[:4])) if yearly else month
-
-        shown = warehouse.version(table)
-        if shown is None or "silver_version" not in shown.notes:
+        periods = stale_periods(warehouse, table)
+        if "built_from" not in warehouse.notes(table):
             publish_gold(warehouse, table)
-            return set(map(period_of, silver.partitions))
-        changed = warehouse.changed_partitions(SILVER, since=shown.notes["silver_version"])
-        periods = set(map(period_of, changed))
-        if periods:
-            months = [month for month in silver.partitions if period_of(month) in periods]
-            rows = table.build(warehouse.read(SILVER, months))
-            warehouse.replace(table, rows, periods, notes={"silver_version": silver.number})
+        elif periods:
+            publish_gold(warehouse, table, periods=periods)
         return periods
 
     rebuilt = map_concurrently(warehouse.spark, update, GOLD_TABLES)

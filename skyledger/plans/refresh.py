@@ -1,13 +1,15 @@
-"""The full refresh: landed files and the airport list, through bronze and silver, to gold."""
+"""Runs of the whole pipeline, from landed files to gold, and the log of their quality checks."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.expressions import quoted
-from skyledger.plans.airports import airport_dimension
-from skyledger.plans.bronze import BRONZE, publish_bronze
+from skyledger.operators.frames import small_table
+from skyledger.plans.airports import airport_dimension, clean_airports
+from skyledger.plans.bronze import BRONZE, load_batch, publish_bronze
 from skyledger.plans.gold import GOLD_TABLES, GoldTable, publish_gold
+from skyledger.plans.incremental import merge_into_silver, update_gold
 from skyledger.plans.silver import SILVER, publish_silver
 from skyledger.queries import query
 from skyledger.session import map_concurrently
@@ -18,11 +20,18 @@ from skyledger.sources.warehouse import Table, Warehouse
 
 LAYERS = (BRONZE, SILVER, *GOLD_TABLES)
 
+QUALITY_LOG = Table(
+    "quality_log",
+    quality="audit",
+    comment="How many rows of each table passed and failed each of its rules after each run",
+    partition_by="run_number",
+)
+
 
 def refresh(
     warehouse: Warehouse, flights_path: str, airports_path: str, run_id: str | None = None
-) -> None:
-    """Replace all six tables, each from the stored layer before it.
+) -> DataFrame:
+    """Replace all six tables, each from the stored layer before it, and return ``log_run``.
 
     ``airports_path`` holds Parquet or multi-line JSON. A run that stopped can simply be started
     again; given the same ``run_id``, it skips the tables that it had finished.
@@ -31,8 +40,7 @@ def refresh(
     notes = {"run_id": run_id}
 
     def is_pending(table: Table) -> bool:
-        version = warehouse.version(table) if run_id else None
-        return version is None or version.notes.get("run_id") != run_id
+        return run_id is None or warehouse.notes(table).get("run_id") != run_id
 
     airports = airport_dimension(read_airport_list(spark, airports_path))
     rebuilding = is_pending(BRONZE)
@@ -43,6 +51,38 @@ def refresh(
         publish_silver(warehouse, airports, notes)
     gold = [table for table in GOLD_TABLES if rebuilding or is_pending(table)]
     map_concurrently(spark, lambda table: publish_gold(warehouse, table, notes), gold)
+    return log_run(warehouse, run_id)
+
+
+def add_deliveries(
+    warehouse: Warehouse, deliveries: DataFrame, airports: DataFrame, batch: str
+) -> DataFrame:
+    """Take new deliveries through all layers, and return ``log_run``. Retry under one ``batch``."""
+    load_batch(warehouse, deliveries, batch)
+    merge_into_silver(warehouse, warehouse.read(BRONZE, [batch]), airports)
+    update_gold(warehouse)
+    return log_run(warehouse, batch)
+
+
+def log_run(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Add the rule counts of all six tables to the log under the next number, and return them.
+
+    Counts are kept per partition as it is written, so they cover whole tables without a scan. If
+    the last entry has the same ``run_id``, this is a restart of that run and takes its place.
+    """
+    number = len(warehouse.current(QUALITY_LOG).parts) if warehouse.exists(QUALITY_LOG) else 0
+    if run_id is None or warehouse.notes(QUALITY_LOG).get("run_id") != run_id:
+        number += 1
+    counts = [
+        (number, table.name, rule, *outcomes)
+        for table in LAYERS
+        if warehouse.exists(table)
+        for rule, outcomes in warehouse.rule_counts(table).items()
+    ]
+    columns = "run_number int, table_name string, rule string, passed bigint, failed bigint"
+    entry = small_table(warehouse.spark, counts, columns).coalesce(1)
+    warehouse.replace(QUALITY_LOG, entry, [str(number)], notes={"run_id": run_id}, rebalance=False)
+    return entry
 
 
 def describe_layers(warehouse: Warehouse) -> DataFrame:
@@ -60,6 +100,14 @@ def describe_layers(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, map_concurrently(warehouse.spark, describe, LAYERS))
 
 
+def refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new scratch warehouse with all six tables of a data folder."""
+    warehouse = scratch.new_warehouse(spark)
+    paths = [dataset.table_path(data_dir, name) for name in ("flight_reports", "airports")]
+    refresh(warehouse, *paths)
+    return warehouse
+
+
 @query
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole pipeline into a new warehouse.
@@ -67,10 +115,16 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row for each of the six tables, with its row count and the flights behind it, so
     that a loss between layers is plain to see.
     """
-    warehouse = scratch.new_warehouse(spark)
-    refresh(
-        warehouse,
-        dataset.table_path(data_dir, "flight_reports"),
-        dataset.table_path(data_dir, "airports"),
-    )
-    return describe_layers(warehouse)
+    return describe_layers(refreshed_warehouse(spark, data_dir))
+
+
+@query
+def layer_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the pipeline, then add the next deliveries, and return the log of both runs.
+
+    Each row says how many rows of one whole table passed and failed one rule after one run.
+    """
+    warehouse = refreshed_warehouse(spark, data_dir)
+    updates = dataset.updates(spark, data_dir)
+    add_deliveries(warehouse, updates, clean_airports(spark, data_dir), "updates")
+    return warehouse.read(QUALITY_LOG)

@@ -36,6 +36,10 @@ class View:
     columns: str = "*"
     condition: str = "true"
 
+    def statement(self, database: str) -> str:
+        """Its query, over the copy of its table in ``database``."""
+        return f"SELECT {self.columns} FROM {database}.{self.source.name} WHERE {self.condition}"
+
 
 SCORECARD_VIEW = View(
     "vw_airline_scorecard",
@@ -54,20 +58,17 @@ MAP_VIEW = View(
 VIEWS = (SCORECARD_VIEW, TREND_VIEW, MAP_VIEW)
 
 
-def expose(view: View, source: Warehouse, name: str | None = None) -> DataFrame:
-    """Define a view over its table in ``source``, and return its rows.
+def expose(view: View, source: Warehouse) -> DataFrame:
+    """Define a view over its table in ``source``, for this session, and return its rows.
 
-    The view follows later writes to the table. With a qualified ``name`` it is kept in the
-    catalog; without one it has its plain name and lasts as long as the session.
+    The view follows later writes to the table. ``plans.serving`` keeps views that outlive it.
     """
-    table = source.catalog_name(view.source.name)
-    if not source.spark.catalog.tableExists(table):
-        source.register(view.source)
-    target = f"VIEW {name}" if name else f"TEMPORARY VIEW {view.name}"
-    source.spark.sql(
-        f"CREATE OR REPLACE {target} AS SELECT {view.columns} FROM {table} WHERE {view.condition}"
-    )
-    return source.spark.table(name or view.name)
+    if not source.database:
+        raise ValueError("A view needs a warehouse that was opened with a database")
+    source.current(view.source)
+    statement = view.statement(source.database)
+    source.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS {statement}")
+    return source.spark.table(view.name)
 
 
 def monthly_trend(silver: DataFrame) -> DataFrame:

@@ -1,83 +1,139 @@
-"""Deliver gold to a serving store, from which dashboards read without touching the pipeline."""
+"""Deliver gold to a serving store, from which dashboards read without touching the pipeline.
 
+The store is a folder that needs no server and no catalog::
+
+    staging/<table>/*.parquet
+    analytics/<table>/*.parquet     only the current rows, for any Parquet reader
+    reporting/<view>.sql
+"""
+
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.expressions import quoted
-from skyledger.plans.gold import GOLD_TABLES
+from skyledger.plans.gold import GOLD_TABLES, stale_periods
 from skyledger.plans.incremental import update_gold
-from skyledger.plans.reporting import MONTHLY_TREND, VIEWS, expose, monthly_trend
+from skyledger.plans.reporting import MONTHLY_TREND, VIEWS, monthly_trend
 from skyledger.plans.silver import SILVER, warehouse_with_silver
 from skyledger.queries import query
 from skyledger.session import map_concurrently
-from skyledger.sources import scratch
+from skyledger.sources import catalog, scratch
+from skyledger.sources.files import Folder
 from skyledger.sources.warehouse import Table, Warehouse
 
+SERVED_TABLES = (MONTHLY_TREND, *GOLD_TABLES)
+
+# Stands for the analytics database in a stored view, since each reader names its own.
+_ANALYTICS = "${analytics}"
+
 
 class ServingStore:
-    """Staging, analytics and reporting layers under ``root``, as databases ``<name>_<layer>``."""
+    """The staging, analytics and reporting layers under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, name: str = "serving"):
         self.spark = spark
-        self.staging = Warehouse(spark, f"{root}/staging", f"{name}_staging")
-        self.analytics = Warehouse(spark, f"{root}/analytics", f"{name}_analytics")
-        self.reporting = Warehouse(spark, f"{root}/reporting", f"{name}_reporting")
+        self.root = Folder(spark, root).uri()
+        self.name = name
+
+    def path(self, layer: str, table: Table) -> str:
+        """The folder with a table's current rows."""
+        return f"{self.root}/{layer}/{table.name}"
+
+    def replace(self, layer: str, table: Table, rows: DataFrame) -> None:
+        """Write ``rows`` beside a table, and let the two change places. The old files are kept."""
+        stamp = f"_{table.name}-{time.time_ns()}"
+        rows.hint("rebalance").write.parquet(f"{self.root}/{layer}/{stamp}-new")
+        folder = Folder(self.spark, f"{self.root}/{layer}")
+        if table.name in folder:
+            folder.rename(table.name, f"{stamp}-old")
+        folder.rename(f"{stamp}-new", table.name)
+
+    def open(self) -> None:
+        """Register all tables and views in this session, as the databases ``<name>_<layer>``."""
+        for layer in ("staging", "analytics", "reporting"):
+            catalog.create_database(self.spark, f"{self.name}_{layer}", f"{self.root}/_catalog")
+        tables = [(layer, table) for layer in ("staging", "analytics") for table in SERVED_TABLES]
+        map_concurrently(self.spark, lambda pair: self._register(*pair), tables)
+        views = Folder(self.spark, f"{self.root}/reporting")
+        for view, _, suffix in (file.partition(".") for file in views.names()):
+            if suffix == "sql":
+                text = views.read_text(f"{view}.sql").replace(_ANALYTICS, f"{self.name}_analytics")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}_reporting.{view} AS {text}")
+
+    def _register(self, layer: str, table: Table) -> None:
+        self._finish_swap(layer, table)
+        name, location = f"{self.name}_{layer}.{table.name}", quoted(self.path(layer, table))
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            self.spark.catalog.refreshTable(name)
+        else:
+            details = f"LOCATION {location} COMMENT {quoted(table.comment)}"
+            self.spark.sql(f"CREATE TABLE {name} USING parquet {details}")
+
+    def _finish_swap(self, layer: str, table: Table) -> None:
+        """Put a table in place whose delivery stopped between its two renames."""
+        folder = Folder(self.spark, f"{self.root}/{layer}")
+        if table.name not in folder:
+            own = [name for name in folder.names() if name.startswith(f"_{table.name}-")]
+            if retired := [name.removesuffix("old") for name in own if name.endswith("-old")]:
+                folder.rename(f"{retired[-1]}new", table.name)
 
 
 def deliver(warehouse: Warehouse, store: ServingStore) -> None:
-    """Copy gold to staging, replace the analytics tables from there, and define the views.
+    """Stage gold and the monthly trend, replace the analytics tables from there, store the views.
 
     Nothing that dashboards read changes until every table is staged. Each step replaces its
-    output, so a repeated or restarted delivery doubles nothing.
+    output, so a repeated or restarted delivery doubles nothing. The trend comes from silver, so
+    gold that lags behind silver is refused: the two would disagree.
     """
+    if lagging := [table.name for table in GOLD_TABLES if stale_periods(warehouse, table)]:
+        raise ValueError(f"Update gold before delivering it; behind silver: {', '.join(lagging)}")
 
     def stage(table: Table) -> None:
-        store.staging.replace(table.unpartitioned(), warehouse.read(table))
+        is_trend = table is MONTHLY_TREND
+        rows = monthly_trend(warehouse.read(SILVER)) if is_trend else warehouse.read(table)
+        store.replace("staging", table, rows)
 
     def release(table: Table) -> None:
-        if table is MONTHLY_TREND:
-            store.reporting.replace(table, monthly_trend(warehouse.read(SILVER)))
-        else:
-            staged = store.staging.read(table)
-            store.analytics.replace(table.unpartitioned(), staged, rebalance=False)
+        store.replace("analytics", table, store.spark.read.parquet(store.path("staging", table)))
 
-    map_concurrently(store.spark, stage, GOLD_TABLES)
-    map_concurrently(store.spark, release, [MONTHLY_TREND, *GOLD_TABLES])
+    map_concurrently(store.spark, stage, SERVED_TABLES)
+    map_concurrently(store.spark, release, SERVED_TABLES)
+    views = Folder(store.spark, f"{store.root}/reporting")
     for view in VIEWS:
-        source = store.reporting if view.source is MONTHLY_TREND else store.analytics
-        expose(view, source, store.reporting.catalog_name(view.name))
+        views.write_text(f"{view.name}.sql", view.statement(_ANALYTICS))
+    store.open()
 
 
 def describe_store(store: ServingStore) -> DataFrame:
-    """The row count of every delivered table and view, as read back through the catalog."""
-    layers = {
-        "staging": (store.staging, GOLD_TABLES),
-        "analytics": (store.analytics, GOLD_TABLES),
-        "reporting": (store.reporting, VIEWS),
-    }
+    """The row count of every delivered gold table and view of an open store."""
+    layers = {"staging": GOLD_TABLES, "analytics": GOLD_TABLES, "reporting": VIEWS}
     counts = [
-        store.spark.table(warehouse.catalog_name(item.name)).selectExpr(
+        store.spark.table(f"{store.name}_{layer}.{item.name}").selectExpr(
             f"{quoted(layer)} AS layer",
             f"{quoted(item.name)} AS object_name",
             "count(*) AS row_count",
         )
-        for layer, (warehouse, items) in layers.items()
+        for layer, items in layers.items()
         for item in items
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
 @query
-def export_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_serving(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build gold and deliver it to a serving store, first into an empty one and then over itself.
 
-    Returns the row count of each staging table, analytics table and view, as dashboards would see
-    it.
+    Returns the row count of each staging table, analytics table and view, as seen by a reader who
+    knows nothing but the ``target`` folder.
     """
     warehouse = warehouse_with_silver(spark, data_dir)
     update_gold(warehouse)
-    store = ServingStore(spark, scratch.new_folder(spark), warehouse.database)
+    store = ServingStore(spark, target or scratch.new_folder(spark), warehouse.database)
     deliver(warehouse, store)
     deliver(warehouse, store)
-    return describe_store(store)
+    reader = ServingStore(spark, store.root, f"{store.name}_reader")
+    reader.open()
+    return describe_store(reader)

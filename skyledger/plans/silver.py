@@ -5,27 +5,22 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.routes import PLAUSIBLE_DISTANCE
 from skyledger.operators.joins import fits_broadcast
 from skyledger.operators.latest import latest_per_key
 from skyledger.plans.airports import attach_airports, clean_airports
 from skyledger.plans.bronze import BRONZE, publish_bronze
-from skyledger.plans.flights import FLIGHT_COLUMNS, dedup_latest, latest_flights, load_flights
+from skyledger.plans.flights import (
+    FLIGHT_COLUMNS,
+    FLIGHT_RULES,
+    dedup_latest,
+    latest_flights,
+    load_flights,
+)
 from skyledger.queries import query
 from skyledger.schema import FLIGHT_KEY
 from skyledger.sources import dataset, scratch
 from skyledger.sources.warehouse import Partition, Table, Warehouse
 
-# The six quality rules on a flight. Rows that break them are counted and kept.
-FLIGHT_RULES = {
-    "valid_flight_date": "flight_date IS NOT NULL",
-    "valid_airline": "airline_code IS NOT NULL",
-    "valid_origin": "origin_code IS NOT NULL",
-    "valid_dest": "dest_code IS NOT NULL",
-    "origin_ne_dest": "origin_code <> dest_code",
-    "valid_distance": f"distance IS NULL OR {PLAUSIBLE_DISTANCE}",
-}
-
 SILVER = Table(
     "silver_flights",
     quality="silver",
@@ -61,7 +56,7 @@ def store_silver(
 def publish_silver(
     warehouse: Warehouse, airports: DataFrame, notes: Mapping[str, Any] | None = None
 ) -> None:
-    """Replace silver from stored bronze. Its version records the counts of the six rules."""
+    """Replace silver from stored bronze."""
     store_silver(warehouse, latest_flights(warehouse.read(BRONZE)), airports, notes=notes)
 
 

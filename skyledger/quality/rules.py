@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.expressions import named, percentage, quoted
 from skyledger.operators.expectations import Rules, count_verdicts, with_failed_rules
+from skyledger.plans.flights import FLIGHT_RULES
 from skyledger.plans.reporting import overall_figures
-from skyledger.plans.silver import FLIGHT_RULES, SILVER, load_silver, warehouse_with_silver
+from skyledger.plans.silver import SILVER, load_silver, warehouse_with_silver
 from skyledger.queries import query
 from skyledger.schema import CAUSE_COLUMNS, FLIGHT_KEY
 from skyledger.session import map_concurrently

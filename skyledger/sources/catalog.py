@@ -1,51 +1,109 @@
 """Catalog entries that make stored tables available to SQL and BI tools."""
 
-import uuid
+import zlib
 from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from skyledger.functions.expressions import quoted
 from skyledger.schema import ddl
 
+# A value of a table's partition column as text. None is the null partition, and also the only
+# partition of a table without such a column.
+Partition = str | None
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class State(NamedTuple):
+    """The folder of each partition, as one write left them."""
+
+    write_id: str
+    locations: Mapping[Partition, str]
+
+
+@dataclass(frozen=True)
+class Entry:
+    """An external table over Parquet folders. Once it exists it is only altered, never dropped.
+
+    The catalog switches one partition at a time. SQL readers always find every partition whole and
+    committed, but during an update some may already be new while others are still old.
+    """
+
+    spark: SparkSession
+    name: str
+    columns: Mapping[str, str]
+    partition_by: str | None
+
+    def verify(self) -> str | None:
+        """The write that the entry shows, or None without one. Refuses any other kind of table."""
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if properties.get("layout") != self._layout:
+            raise ValueError(f"{self.name} exists and is not an external table of this layout")
+        return properties["write"]
+
+    def update(
+        self, wanted: State, earlier: State | None, root: str, comment: str, quality: str
+    ) -> None:
+        """Show the ``wanted`` folders. From the ``earlier`` state, only what differs is touched."""
+        shown = self.verify()
+        if shown == wanted.write_id:
+            return
+        # A new entry gets its name only once it is complete.
+        name = self.name if shown else f"{self.name}_{self._layout}"
+        if not shown:
+            self.spark.sql(f"""
+                CREATE TABLE IF NOT EXISTS {name} ({ddl(self.columns)}) USING parquet
+                {f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""}
+                LOCATION {quoted(root)}
+                COMMENT {quoted(comment)}
+                TBLPROPERTIES ('quality' = {quoted(quality)}, 'layout' = '{self._layout}')""")
+        if not self.partition_by:
+            self._alter(name, f"SET LOCATION {quoted(wanted.locations[None])}")
+        elif earlier and shown == earlier.write_id:
+            self._move_partitions(name, earlier.locations, wanted.locations)
+        else:
+            listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+            unknown = {partition_named(text): "" for (text,) in listed}
+            self._move_partitions(name, unknown, wanted.locations)
+        self._alter(name, f"SET TBLPROPERTIES ('write' = '{wanted.write_id}')")
+        if not shown:
+            self._alter(name, f"RENAME TO {self.name}")
+        self.spark.catalog.refreshTable(self.name)
+
+    @property
+    def _layout(self) -> str:
+        return f"{zlib.crc32(repr((sorted(self.columns.items()), self.partition_by)).encode()):08x}"
+
+    def _move_partitions(
+        self, name: str, old: Mapping[Partition, str], new: Mapping[Partition, str]
+    ) -> None:
+        def spec(value: Partition) -> str:
+            return f"PARTITION ({self.partition_by} = {quoted(value)})"
+
+        if added := [f"{spec(key)} LOCATION {quoted(new[key])}" for key in new if key not in old]:
+            self._alter(name, f"ADD {' '.join(added)}")
+        for key, location in new.items():
+            if old.get(key, location) != location:
+                self._alter(name, f"{spec(key)} SET LOCATION {quoted(location)}")
+        if gone := [spec(key) for key in old if key not in new]:
+            self._alter(name, f"DROP {', '.join(gone)}")
+
+    def _alter(self, name: str, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {name} {change}")
+
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Add a database to the catalog unless it is there."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quoted(location)}")
 
 
-def register_table(
-    spark: SparkSession,
-    name: str,
-    columns: Mapping[str, str],
-    *,
-    comment: str,
-    quality: str,
-    location: str,
-    partition_by: str | None,
-    partitions: Mapping[str | None, str],
-) -> None:
-    """Create or replace an external table over existing Parquet folders.
-
-    A replacement is prepared under another name, so that readers never see half of its
-    partitions. A managed table is never replaced, because dropping it would delete its files.
-    """
-    replacing = spark.catalog.tableExists(name)
-    if replacing and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} exists already and is not an external table")
-    draft = f"{name}_{uuid.uuid4().hex[:8]}" if replacing else name
-    spark.sql(f"""
-        CREATE TABLE {draft} ({ddl(columns)}) USING parquet
-        {f"PARTITIONED BY ({partition_by})" if partition_by else ""}
-        LOCATION {quoted(location)}
-        COMMENT {quoted(comment)}
-        TBLPROPERTIES ('quality' = {quoted(quality)})""")
-    if partition_by and partitions:
-        clauses = " ".join(
-            f"PARTITION ({partition_by} = {quoted(value)}) LOCATION {quoted(folder)}"
-            for value, folder in partitions.items()
-        )
-        spark.sql(f"ALTER TABLE {draft} ADD {clauses}")
-    if replacing:
-        spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+def partition_named(name: str) -> Partition:
+    """The value in a folder name of the form ``column=value``."""
+    value = name.partition("=")[2]
+    return unquote(value) if value and value != _NULL_PARTITION else None

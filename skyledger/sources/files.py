@@ -12,6 +12,11 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._scheme = self._fs.getUri().getScheme()
+        if self._scheme == "file":
+            # Without checksum files beside them, files can be replaced in one step.
+            self._fs = self._fs.getRawFileSystem()
+        self._jvm = spark._jvm
 
     def names(self) -> list[str]:
         """The names of its entries in ascending order; none if the folder is not there."""
@@ -34,17 +39,28 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Add a file that readers see whole or not at all. The name must be unused."""
-        draft = self._path_class(self._path, f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Create or replace a file, such that readers see the old text or the new one, whole."""
+        # An object store shows a file only once it is complete, but can't rename in one step.
+        in_place = self._scheme not in ("file", "hdfs", "viewfs")
+        draft = name if in_place else f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path_class(self._path, draft), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._path_class(self._path, name)
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{target.toString()} was written by another job")
+        if self._scheme == "file":
+            self.rename(draft, name)
+        elif not in_place:
+            overwrite = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename").values()[1:2]
+            context = self._jvm.org.apache.hadoop.fs.FileContext
+            files = context.getFileContext(self._fs.getUri(), self._fs.getConf())
+            files.rename(*(self._path_class(self._path, each) for each in (draft, name)), overwrite)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give one of its entries another name."""
+        if not self._fs.rename(*(self._path_class(self._path, name) for name in (old, new))):
+            raise OSError(f"Could not rename {old} to {new} in {self.uri()}")
 
     def discard(self) -> None:
         """Remove it. This is only for working folders that the running job has made itself."""

@@ -1,35 +1,32 @@
-"""Named Parquet tables that are replaced by writing first and switching afterwards.
+"""Named Parquet tables that are replaced by writing aside and then switching.
 
 Overwriting Parquet in place loses the table if the job stops midway, and rules out reading a
-table while rewriting it. So every write goes to a new folder, and a small JSON file then says
-which folders make up the table::
+table while rewriting it. So every write goes to a new folder, and one small file then says which
+folders make up the table::
 
     <root>/<table>/write=<id>/[<partition column>=<value>/]*.parquet
-    <root>/<table>/_versions/<number>.json
+    <root>/<table>/_current.json
 
-Nothing is deleted; ``superseded_folders`` lists what a retention job may remove. A table takes
-one writer at a time.
+No data is deleted: folders that this file no longer names are left to a retention job. A table
+takes one writer at a time.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from typing import Any
-from urllib.parse import unquote
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.expectations import Rules, count_verdicts
 from skyledger.schema import ddl
 from skyledger.sources import catalog
+from skyledger.sources.catalog import Partition, partition_named
 from skyledger.sources.files import Folder
 
-# A value of a table's partition column as text. None is the null partition, and also the only
-# partition of a table without such a column.
-Partition = str | None
-
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_POINTER = "_current.json"
 
 # Partitions are first hashed to this many slots, so that few share one. Adaptive execution then
 # merges small slots and splits large ones.
@@ -41,8 +38,7 @@ class Table:
     """How a table is named, described and laid out.
 
     ``sort_by`` orders the rows in each file. ``rules`` are counted over the rows of every write;
-    they never drop a row. A table that is only a job's working state is ``internal``, and stays
-    out of the catalog.
+    they never drop a row.
     """
 
     name: str
@@ -51,7 +47,6 @@ class Table:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     rules: Rules = field(default_factory=dict)
-    internal: bool = False
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled so that writing them gives few, well-sized files in each partition."""
@@ -61,31 +56,41 @@ class Table:
 
     def unpartitioned(self) -> "Table":
         """The same table in a single folder, for a small copy that is always replaced whole."""
-        return Table(self.name, self.quality, self.comment, rules=self.rules)
+        return Table(self.name, self.quality, self.comment)
+
+
+class Part(NamedTuple):
+    """One stored partition: its folder, the write that gave it these rows, and its rule counts."""
+
+    folder: str
+    content_id: str
+    passed: dict[str, int]
+    failed: dict[str, int]
 
 
 @dataclass(frozen=True)
-class Version:
-    """A table as one write left it. ``folders`` are relative to the table's own folder."""
+class Contents:
+    """A table as its last write left it."""
 
-    number: int
+    write_id: str
     quality: str
-    comment: str
     columns: dict[str, str]
     partition_by: str | None
-    folders: list[str]
+    parts: list[Part]
     notes: dict[str, Any]
 
     @property
-    def partitions(self) -> dict[Partition, str]:
-        """The folder of each partition."""
-        return {_partition_of(folder): folder for folder in self.folders}
+    def partitions(self) -> dict[Partition, Part]:
+        """Its parts, by the value of the partition column."""
+        return {_partition_of(part.folder): part for part in self.parts}
 
 
 class Warehouse:
     """The tables under one root folder.
 
-    With a ``database``, each write also registers its table in the session's catalog for SQL.
+    With a ``database``, each table that is used also has an entry in the session's catalog, for
+    SQL. The entry follows each write. If a job stopped in between, the next one brings it up to
+    date.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -93,29 +98,44 @@ class Warehouse:
         self.root = Folder(spark, root).uri()
         self.database = database
         self._last_read: dict[str, tuple[list[str], DataFrame]] = {}
+        self._registered: dict[str, Contents] = {}
+        self._catalog_lock = threading.Lock()
 
-    def version(self, table: Table, number: int | None = None) -> Version | None:
-        """The table's current version, or an earlier one; None if it was never written."""
-        folder = Folder(self.spark, self._path(table, "_versions"))
-        number = number or _last_number(folder)
-        return Version(**json.loads(folder.read_text(_version_file(number)))) if number else None
+    def exists(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return _POINTER in Folder(self.spark, self._path(table))
 
-    def current(self, table: Table) -> Version:
-        """The current version of a table that must exist."""
-        version = self.version(table)
-        if version is None:
+    def current(self, table: Table) -> Contents:
+        """What a table, which must exist, consists of."""
+        folder = Folder(self.spark, self._path(table))
+        if _POINTER not in folder:
             raise FileNotFoundError(f"There is no table {table.name} in {self.root}")
-        return version
+        fields = json.loads(folder.read_text(_POINTER))
+        contents = Contents(**fields | {"parts": [Part(*part) for part in fields["parts"]]})
+        self._update_catalog(table, contents)
+        return contents
+
+    def notes(self, table: Table) -> dict[str, Any]:
+        """What the table's last write noted; nothing if there was none."""
+        return self.current(table).notes if self.exists(table) else {}
+
+    def rule_counts(self, table: Table) -> dict[str, tuple[int, int]]:
+        """How many rows of the whole table pass and fail each of its rules. No data is read."""
+        parts = self.current(table).parts
+        return {
+            rule: (sum(p.passed[rule] for p in parts), sum(p.failed[rule] for p in parts))
+            for rule in table.rules
+        }
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. Later writes don't change the result."""
-        version = self.current(table)
+        contents = self.current(table)
         folders = [
-            folder
-            for partition, folder in version.partitions.items()
+            part.folder
+            for partition, part in contents.partitions.items()
             if partitions is None or partition in partitions
         ]
-        return self._read(table, version.columns, folders)
+        return self._read(table, contents.columns, folders)
 
     def replace(
         self,
@@ -125,62 +145,42 @@ class Warehouse:
         *,
         notes: Mapping[str, Any] | None = None,
         rebalance: bool = True,
-    ) -> Version:
+        same_rows: bool = False,
+    ) -> Contents:
         """Make ``rows`` the content of the table, or of the given partitions, in one step.
 
-        A listed partition that gets no rows is left empty. ``notes`` are kept with the version.
+        A listed partition that gets no rows is left empty. ``notes`` are kept until the next write.
         Rows are shuffled into well-sized files, with large partitions split among tasks, unless
-        ``rebalance`` is off because the caller has laid them out already.
+        ``rebalance`` is off because the caller has laid them out already. ``same_rows`` says that
+        only the files change, so that nothing derived from them has to be rebuilt.
         """
-        previous = self.version(table)
+        previous = self.current(table) if self.exists(table) else None
+        before = previous.partitions if previous else {}
         columns = dict(rows.dtypes)
         kept = []
         if previous and partitions is not None:
             if (previous.columns, previous.partition_by) != (columns, table.partition_by):
                 raise ValueError(f"The rows don't have the stored layout of {table.name}")
-            kept = [folder for key, folder in previous.partitions.items() if key not in partitions]
+            kept = [part for key, part in before.items() if key not in partitions]
+        if self.database:
+            self._entry(table, columns, table.partition_by).verify()
 
-        written = self._write(table, table.rebalanced(rows) if rebalance else rows)
-        if partitions is not None and (strays := set(map(_partition_of, written)) - {*partitions}):
+        write_id = f"w{uuid.uuid4().hex[:16]}"
+        written = self._write(table, table.rebalanced(rows) if rebalance else rows, write_id)
+        if partitions is not None and (strays := written.keys() - {*partitions}):
             raise ValueError(f"Rows for {table.name} lie outside the given partitions: {strays}")
-        notes = dict(notes or {})
+        parts = {
+            key: Part(folder, before[key].content_id if same_rows else write_id, {}, {})
+            for key, folder in written.items()
+        }
         if table.rules:
-            verdicts = count_verdicts(self._read(table, columns, written), table.rules)
-            notes["rule_counts"] = [verdict.asDict() for verdict in verdicts.collect()]
-
-        version = Version(
-            number=previous.number + 1 if previous else 1,
-            quality=table.quality,
-            comment=table.comment,
-            columns=columns,
-            partition_by=table.partition_by,
-            folders=kept + written,
-            notes=notes,
-        )
-        # The version file comes last: a job that stops before it will be run again in full.
-        if self.database and not table.internal:
-            self.register(table, version)
-        Folder(self.spark, self._path(table, "_versions")).create_text(
-            _version_file(version.number), json.dumps(asdict(version), indent=2)
-        )
-        return version
-
-    def register(self, table: Table, version: Version | None = None) -> str:
-        """Point the table's catalog entry at its current files, and return its name there."""
-        name = self.catalog_name(table.name)
-        version = version or self.current(table)
-        catalog.create_database(self.spark, self.database, f"{self.root}/_catalog")
-        catalog.register_table(
-            self.spark,
-            name,
-            version.columns,
-            comment=version.comment,
-            quality=version.quality,
-            location=self._path(table, *([] if version.partition_by else version.folders)),
-            partition_by=version.partition_by,
-            partitions={key: self._path(table, path) for key, path in version.partitions.items()},
-        )
-        return name
+            self._count_rules(table, columns, parts)
+
+        layout = (table.quality, columns, table.partition_by)
+        contents = Contents(write_id, *layout, [*kept, *parts.values()], dict(notes or {}))
+        Folder(self.spark, self._path(table)).write_text(_POINTER, json.dumps(asdict(contents)))
+        self._update_catalog(table, contents)
+        return contents
 
     def catalog_name(self, name: str) -> str:
         """The qualified name of a table or view in this warehouse's database."""
@@ -188,17 +188,34 @@ class Warehouse:
             raise ValueError(f"The warehouse at {self.root} was opened without a database")
         return f"{self.database}.{name}"
 
-    def changed_partitions(self, table: Table, since: int) -> set[Partition]:
-        """The partitions that were written or emptied after version number ``since``."""
-        before, after = self.version(table, since).folders, self.current(table).folders
-        return {_partition_of(folder) for folder in {*before} ^ {*after}}
-
-    def superseded_folders(self, table: Table) -> list[str]:
-        """The data folders that only earlier versions of the table use."""
-        current = self.current(table)
-        earlier = (self.version(table, number) for number in range(1, current.number))
-        unused = {folder for version in earlier for folder in version.folders} - {*current.folders}
-        return [self._path(table, folder) for folder in sorted(unused)]
+    def _entry(self, table: Table, columns: Mapping[str, str], by: str | None) -> catalog.Entry:
+        return catalog.Entry(self.spark, self.catalog_name(table.name), columns, by)
+
+    def _update_catalog(self, table: Table, contents: Contents) -> None:
+        def state(of: Contents) -> catalog.State:
+            paths = {key: self._path(table, part.folder) for key, part in of.partitions.items()}
+            return catalog.State(of.write_id, paths)
+
+        with self._catalog_lock:
+            known = self._registered.get(table.name)
+            if not self.database or (known and known.write_id == contents.write_id):
+                return
+            if not self._registered:
+                catalog.create_database(self.spark, self.database, f"{self.root}/_catalog")
+            entry = self._entry(table, contents.columns, contents.partition_by)
+            earlier = state(known) if known else None
+            entry.update(state(contents), earlier, self._path(table), table.comment, table.quality)
+            self._registered[table.name] = contents
+
+    def _count_rules(
+        self, table: Table, columns: Mapping[str, str], parts: Mapping[Partition, Part]
+    ) -> None:
+        rows = self._read(table, columns, [part.folder for part in parts.values()])
+        by = ["_partition"] if table.partition_by else []
+        rows = rows.selectExpr("*", f"string({table.partition_by or 'NULL'}) AS _partition")
+        for verdict in count_verdicts(rows, table.rules, by).collect():
+            part = parts[verdict["_partition"] if by else None]
+            part.passed[verdict.rule], part.failed[verdict.rule] = verdict.passed, verdict.failed
 
     def _path(self, table: Table, *parts: str) -> str:
         return "/".join([self.root, table.name, *parts])
@@ -216,17 +233,17 @@ class Warehouse:
             self._last_read[table.name] = (folders, rows)
         return rows.selectExpr(*columns)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, write_id: str) -> dict[Partition, str]:
         """Write to a new folder, and return the folder of each partition that got rows."""
         partitioning = [table.partition_by] if table.partition_by else []
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
-        folder = f"write=w{uuid.uuid4().hex[:16]}"
+        folder = f"write={write_id}"
         rows.write.partitionBy(*partitioning).parquet(self._path(table, folder))
         if not partitioning:
-            return [folder]
+            return {None: folder}
         names = Folder(self.spark, self._path(table, folder)).names()
-        return [f"{folder}/{name}" for name in names if "=" in name]
+        return {partition_named(name): f"{folder}/{name}" for name in names if "=" in name}
 
 
 def partitions_of(rows: DataFrame, column: str) -> set[Partition]:
@@ -234,21 +251,5 @@ def partitions_of(rows: DataFrame, column: str) -> set[Partition]:
     return {value for (value,) in rows.selectExpr(f"string({column})").distinct().collect()}
 
 
-def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
-
-
-def _last_number(versions: Folder) -> int:
-    """Numbers have no gaps, so the last is searched for. A stream leaves too many to list."""
-    last, step = 0, 1
-    while step:
-        if _version_file(last + step) in versions:
-            last, step = last + step, step * 2
-        else:
-            step //= 2
-    return last
-
-
 def _partition_of(folder: str) -> Partition:
-    value = folder.partition("/")[2].partition("=")[2]
-    return unquote(value) if value and value != _NULL_FOLDER else None
+    return partition_named(folder.partition("/")[2])

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as flight files land.
 
 Corrections arrive months late and none may be dropped, so no watermark can bound state that is
-kept per flight. Such state therefore lives in *ledger* tables, partitioned by month, and not in
-the state store. A batch reads and rewrites only the months that it touches.
+kept per flight. Such state therefore lives in append-only *ledgers*, and not in the state store. A
+batch looks up its own keys there, appends what it changes, and rewrites only the days of its output
+in which something changed. Stale and repeated reports rewrite nothing.
 """

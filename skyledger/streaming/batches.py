@@ -1,11 +1,19 @@
 """What the streaming jobs share: saved progress, and ledgers that absorb batches."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.sources.warehouse import Partition, Table, Warehouse, partitions_of
+from skyledger.functions.times import year_month
+from skyledger.operators.latest import latest_per_key, newer_than_stored
+from skyledger.sources.files import Folder
+from skyledger.sources.warehouse import Table, Warehouse, partitions_of
+
+_UNDATED = "undated"
 
 
 def start_job(
@@ -29,27 +37,49 @@ def start_job(
     )
 
 
-def ledger_table(name: str, comment: str) -> Table:
-    """A job's memory of what it has streamed, partitioned by ``year_month``."""
-    return Table(name, "ledger", comment, partition_by="year_month", internal=True)
+def is_applied(warehouse: Warehouse, table: Table, batch_id: int) -> bool:
+    """Whether a replayed batch has reached the table, which notes the last one with its rows."""
+    return warehouse.notes(table).get("batch_id") == batch_id
 
 
-def absorb(
-    warehouse: Warehouse,
-    ledger: Table,
-    batch: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
-    touched: set[Partition] | None = None,
-) -> set[Partition]:
-    """Merge a batch into the ledger partitions that it touches, and return those partitions.
-
-    ``reduce`` must ignore order and repeats, as keeping the newest or the greatest does. The
-    ledger then doesn't depend on batch boundaries, and a replayed batch changes nothing. A caller
-    that knows the ``touched`` partitions can save a scan by passing them.
+@dataclass(frozen=True)
+class Ledger:
+    """A job's memory of the greatest row, by ``rank``, that it has streamed for each ``key``.
+
+    It is a plain Parquet folder, partitioned by the month of the expression ``day``, and rows are
+    only ever appended. A batch sees just the rows of earlier batches, and repeats don't change a
+    greatest row, so a write that was cut short or replayed does no harm.
     """
-    if touched is None:
-        touched = partitions_of(batch, ledger.partition_by)
-    if warehouse.version(ledger):
-        batch = warehouse.read(ledger, touched).unionByName(batch)
-    warehouse.replace(ledger, reduce(batch), touched)
-    return touched
+
+    name: str
+    key: Sequence[str]
+    rank: Sequence[str]
+    day: str
+
+    def absorb(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record and return the batch's rows that change something, one per key.
+
+        ``previous`` holds the ranking columns of the row that each one displaces, if there is one.
+        """
+        path = f"{warehouse.root}/_ledgers/{self.name}"
+        folder = Folder(warehouse.spark, path)
+        month = f"coalesce({year_month(self.day)}, '{_UNDATED}')"
+        touched = {f"month={value}" for value in partitions_of(batch, month)}
+        attempt = uuid.uuid4().hex
+        stamps = {"batch_id": F.lit(batch_id), "attempt": F.lit(attempt), "month": F.expr(month)}
+        nothing_before = F.when(F.lit(False), F.struct(*self.rank))
+        changes = latest_per_key(batch, self.key, self.rank).withColumn("previous", nothing_before)
+        layout = changes.withColumns(stamps).schema
+
+        def read() -> DataFrame:
+            months = [f"{path}/{name}" for name in touched.intersection(folder.names())]
+            return warehouse.spark.read.schema(layout).option("basePath", path).parquet(*months)
+
+        if not touched:
+            return changes
+        if touched.intersection(folder.names()):
+            earlier = read().where(F.col("batch_id") < batch_id)
+            changes = newer_than_stored(batch, earlier, self.key, self.rank)
+        laid_out = changes.withColumns(stamps).hint("rebalance", "month")
+        laid_out.write.mode("append").partitionBy("month").parquet(path)
+        return read().where(F.col("attempt") == attempt).drop(*stamps)

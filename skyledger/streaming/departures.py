@@ -1,5 +1,7 @@
 """Sliding windows per airport and duty periods per aircraft, on the local clock."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,32 +11,29 @@ from skyledger.functions.times import (
     MINUTES_PER_DAY,
     SCHEDULED_DEPARTURE,
     local_date,
+    local_minute,
     local_timestamp,
-    year_month,
 )
+from skyledger.operators.frames import cached
+from skyledger.operators.joins import with_keys
 from skyledger.operators.timeline import merge_intervals
 from skyledger.plans.flights import clean_columns
+from skyledger.plans.upserts import swap_rows
 from skyledger.schema import FLIGHT_KEY
-from skyledger.sources.warehouse import Partition, Table, Warehouse, partitions_of
-from skyledger.streaming.batches import absorb, ledger_table, start_job
+from skyledger.sources.warehouse import Table, Warehouse, partitions_of
+from skyledger.streaming.batches import Ledger, is_applied, start_job
 
-AIRPORT_DEPARTURES = ledger_table(
-    "airport_departures", "Each distinct departure, under every month in which its windows start"
-)
 AIRPORT_WINDOWS = Table(
     "airport_departure_windows",
     quality="gold",
     comment="Departures per airport in three-hour windows that start at every full hour",
-    partition_by="year_month",
-)
-AIRCRAFT_DEPARTURES = ledger_table(
-    "aircraft_departures", "The distinct scheduled departure times of each aircraft's flown reports"
+    partition_by="day",
 )
 DUTY_SESSIONS = Table(
     "aircraft_duty_sessions",
     quality="gold",
-    comment="Each aircraft's duty periods, in the month of their first departure",
-    partition_by="year_month",
+    comment="Each aircraft's duty periods, under the day of their first departure",
+    partition_by="day",
 )
 
 WINDOW_HOURS = 3
@@ -42,64 +41,45 @@ WINDOW_HOURS = 3
 # A longer gap than this between an aircraft's departures ends its duty period.
 REST_MINUTES = 360
 
-_MONTH = "INTERVAL 1 MONTH"
-
-
-def _month_of(minute: str) -> str:
-    return year_month(local_date(minute))
-
-
-def _keep_worst_delay(departures: DataFrame) -> DataFrame:
-    identity = [name for name in departures.columns if name != "worst_dep_delay"]
-    return departures.groupBy(*identity).agg(*named(worst_dep_delay="max(worst_dep_delay)"))
-
+_DAY = local_date("departure")
+_FLIGHTS = Ledger("airport_departures", [*FLIGHT_KEY, "departure"], ["worst_dep_delay"], _DAY)
+_AIRCRAFT = Ledger("aircraft_departures", ["tail_number", "departure"], ["worst_dep_delay"], _DAY)
 
-def _scheduled(deliveries: DataFrame) -> DataFrame:
-    return clean_columns(deliveries).selectExpr(
-        "*", f"{SCHEDULED_DEPARTURE} AS departure", "dep_delay AS worst_dep_delay"
-    )
+# A departure that was known before can only raise the worst delay.
+_NEW_DEPARTURES = "if(previous IS NULL, 1L, 0L) AS departures"
 
 
 def track_airport_windows(
     warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep sliding departure counts per airport. Repeats and corrections count once.
-
-    A departure in the first hours of a month is also entered in the month before. The windows of
-    a month then follow from that month of the ledger alone.
-    """
-    months = f"{_month_of('departure')}, {_month_of(f'departure - {60 * (WINDOW_HOURS - 1)}')}"
-    departures = (
-        _scheduled(deliveries)
-        .where(all_known("origin_code", "departure"))
-        .selectExpr(
-            *FLIGHT_KEY,
-            "departure",
-            f"explode(array_distinct(array({months}))) AS year_month",
+    """Keep sliding departure counts per airport. Repeats and corrections count once."""
+    hour = "floor(departure / 60) * 60"
+    starts = f"explode(sequence({hour} - {60 * (WINDOW_HOURS - 1)}, {hour}, 60)) AS start"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if is_applied(warehouse, AIRPORT_WINDOWS, batch_id):
+            return
+        changes = _FLIGHTS.absorb(warehouse, batch, batch_id)
+        counts = changes.selectExpr("*", starts).selectExpr(
+            "trim(origin_code) AS airport_code",
+            f"{local_timestamp('start')} AS window_start",
+            _NEW_DEPARTURES,
             "worst_dep_delay",
+            f"{local_date('start')} AS day",
         )
-    )
-    hour = "floor(departure / 60) * 60"
-    starts = f"sequence({hour} - {60 * (WINDOW_HOURS - 1)}, {hour}, 60)"
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        touched = absorb(warehouse, AIRPORT_DEPARTURES, batch, _keep_worst_delay)
+        days = partitions_of(counts, "day")
+        if warehouse.exists(AIRPORT_WINDOWS):
+            if not days:
+                return
+            counts = counts.unionByName(warehouse.read(AIRPORT_WINDOWS, days))
         windows = (
-            warehouse.read(AIRPORT_DEPARTURES, touched)
-            .selectExpr("*", f"explode({starts}) AS start")
-            .groupBy(*named(airport_code="trim(origin_code)"), "start", "year_month")
-            .agg(*named(departures="count(*)", worst_dep_delay="max(worst_dep_delay)"))
-            .where(f"{_month_of('start')} = year_month")
-            .selectExpr(
-                "airport_code",
-                f"{local_timestamp('start')} AS window_start",
-                "departures",
-                "worst_dep_delay",
-                "year_month",
-            )
+            counts.groupBy("airport_code", "window_start", "day")
+            .agg(*named(departures="sum(departures)", worst_dep_delay="max(worst_dep_delay)"))
+            .select(*counts.columns)
         )
-        warehouse.replace(AIRPORT_WINDOWS, windows, touched)
+        warehouse.replace(AIRPORT_WINDOWS, windows, days, notes={"batch_id": batch_id})
 
+    departures = _departures(deliveries, _FLIGHTS, all_known("origin_code"))
     return start_job("airport_windows", warehouse, departures, update, every)
 
 
@@ -107,66 +87,79 @@ def track_duty_sessions(
     warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each aircraft's duty periods. A late report that bridges two of them merges them."""
-    departures = (
-        _scheduled(deliveries)
-        .where(f"{FLOWN} AND {HAS_AIRCRAFT} AND departure IS NOT NULL")
-        .selectExpr(
-            "tail_number", "departure", f"{_month_of('departure')} AS year_month", "worst_dep_delay"
-        )
-    )
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        touched = absorb(warehouse, AIRCRAFT_DEPARTURES, batch, _keep_worst_delay)
-        _rebuild_sessions_near(warehouse, touched)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if is_applied(warehouse, DUTY_SESSIONS, batch_id):
+            return
+        pieces = _AIRCRAFT.absorb(warehouse, batch, batch_id).selectExpr(
+            "tail_number",
+            "departure AS start",
+            "departure AS finish",
+            _NEW_DEPARTURES,
+            "worst_dep_delay",
+        )
+        longest = warehouse.notes(DUTY_SESSIONS).get("longest_minutes", 0)
+        if warehouse.exists(DUTY_SESSIONS):
+            pieces = pieces.unionByName(_sessions_near(warehouse, pieces, longest))
+        with cached(pieces), cached(_merged(pieces)) as sessions:
+            [length] = sessions.selectExpr("coalesce(max(finish - start), 0)").first()
+            old = _as_stored(pieces)
+            swap_rows(
+                warehouse,
+                DUTY_SESSIONS,
+                partitions_of(old, "day"),
+                removed_keys=old.select("tail_number", "first_departure"),
+                added=_as_stored(sessions),
+                notes={"batch_id": batch_id, "longest_minutes": max(longest, length)},
+            )
 
+    departures = _departures(deliveries, _AIRCRAFT, f"{FLOWN} AND {HAS_AIRCRAFT}")
     return start_job("duty_sessions", warehouse, departures, update, every)
 
 
-def _rebuild_sessions_near(warehouse: Warehouse, touched: set[Partition]) -> None:
-    """Replace the sessions that come within one rest of a touched month.
+def _departures(deliveries: DataFrame, ledger: Ledger, condition: str) -> DataFrame:
+    return (
+        clean_columns(deliveries)
+        .selectExpr("*", f"{SCHEDULED_DEPARTURE} AS departure")
+        .where(f"departure IS NOT NULL AND {condition}")
+        .selectExpr(*ledger.key, "dep_delay AS worst_dep_delay")
+    )
+
+
+def _sessions_near(warehouse: Warehouse, changes: DataFrame, longest_minutes: int) -> DataFrame:
+    """The stored sessions that come within one rest of a day on which their aircraft changed.
 
-    Only those can have changed. They may run on into other months, so the ledger is read for
-    every month that their stored predecessors reach.
+    No others can be affected. None of them began more than the longest session before such a day.
     """
-    rest = f"INTERVAL {REST_MINUTES} MINUTES"
-    # Plain comparisons reach the Parquet scan, which then skips the sessions of distant months.
-    starts = [f"TIMESTAMP_NTZ '{month}-01'" for month in sorted(touched)]
-    near = [
-        f"last_departure >= {start} - {rest} AND first_departure < {start} + {_MONTH} + {rest}"
-        for start in starts
-    ]
-    is_near = f"({' OR '.join(near) or 'false'})"
-
-    is_stored = warehouse.version(DUTY_SESSIONS) is not None
-    months = set(touched)
-    if is_stored:
-        spanned = f"sequence(trunc(date(first_departure), 'MM'), date(last_departure), {_MONTH})"
-        reached = warehouse.read(DUTY_SESSIONS).where(is_near).selectExpr(f"explode({spanned}) day")
-        months |= partitions_of(reached, year_month("day"))
-    sessions = _sessions(warehouse.read(AIRCRAFT_DEPARTURES, months)).where(is_near)
-    if is_stored:
-        unaffected = warehouse.read(DUTY_SESSIONS, months).where(f"NOT {is_near}")
-        sessions = sessions.unionByName(unaffected)
-    warehouse.replace(DUTY_SESSIONS, sessions, months)
-
-
-def _sessions(departures: DataFrame) -> DataFrame:
-    instants = departures.selectExpr(
-        "*", "departure AS start", "departure AS finish", "1L AS departures"
-    )
-    merged = merge_intervals(
-        instants,
-        ["tail_number"],
-        gap=REST_MINUTES,
-        width=7 * MINUTES_PER_DAY,
-        departures="sum",
-        worst_dep_delay="max",
+    aircraft_days = changes.selectExpr("tail_number", f"{local_date('start')} AS day").distinct()
+    changed = [date.fromisoformat(day).toordinal() for day in partitions_of(aircraft_days, "day")]
+    reach = range(-2 - longest_minutes // MINUTES_PER_DAY, 2)
+    possible = {day + step for day in changed for step in reach}
+    stored = warehouse.current(DUTY_SESSIONS).partitions
+    days = {day for day in stored if date.fromisoformat(day).toordinal() in possible}
+    ends = local_date(f"start - {REST_MINUTES}"), local_date(f"finish + {REST_MINUTES}")
+    sessions = warehouse.read(DUTY_SESSIONS, days).selectExpr(
+        "tail_number",
+        f"{local_minute('first_departure')} AS start",
+        f"{local_minute('last_departure')} AS finish",
+        "departures",
+        "worst_dep_delay",
     )
-    return merged.selectExpr(
+    by_day = sessions.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS day")
+    return with_keys(by_day, aircraft_days).drop("day").distinct()
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    totals = {"departures": "sum", "worst_dep_delay": "max"}
+    return merge_intervals(pieces, ["tail_number"], REST_MINUTES, 7 * MINUTES_PER_DAY, **totals)
+
+
+def _as_stored(sessions: DataFrame) -> DataFrame:
+    return sessions.selectExpr(
         "tail_number",
         f"{local_timestamp('start')} AS first_departure",
         f"{local_timestamp('finish')} AS last_departure",
         "departures",
         "worst_dep_delay",
-        f"{_month_of('start')} AS year_month",
+        f"{local_date('start')} AS day",
     )

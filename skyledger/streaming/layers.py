@@ -1,19 +1,40 @@
-"""Keep bronze and silver current from a stream of deliveries."""
+"""Keep bronze, silver and gold current from a stream of deliveries."""
 
-from pyspark.sql import DataFrame, Row
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.expectations import count_verdicts
 from skyledger.operators.joins import fits_broadcast
 from skyledger.plans.airports import attach_airports
 from skyledger.plans.bronze import load_batch
-from skyledger.plans.flights import clean_columns, contending_reports, newest_reports
-from skyledger.plans.silver import FLIGHT_RULES, SILVER
-from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.batches import absorb, ledger_table, start_job
+from skyledger.plans.flights import (
+    FLIGHT_RULES,
+    REPORT_KEY,
+    clean_columns,
+    contending_reports,
+    recency_order,
+)
+from skyledger.plans.incremental import update_gold
+from skyledger.plans.silver import SILVER
+from skyledger.plans.upserts import swap_rows
+from skyledger.schema import FLIGHT_KEY
+from skyledger.sources.warehouse import Table, Warehouse, partitions_of
+from skyledger.streaming.batches import Ledger, is_applied, start_job
+
+# A stream rewrites often, so it keeps silver in smaller pieces than the batch jobs do.
+STREAMED_SILVER = replace(SILVER, partition_by="flight_date")
+BATCH_RULE_COUNTS = Table(
+    "streamed_rule_counts",
+    quality="audit",
+    comment="How many reports of each streamed batch passed and failed each quality rule",
+    partition_by="batch_id",
+)
 
 # Silver drops some raw columns that break ties, so the winning reports are also kept raw.
-NEWEST_REPORTS = ledger_table("newest_reports", "The newest raw report of every streamed flight")
+_NEWEST_REPORTS = Ledger("newest_reports", REPORT_KEY, recency_order(), "flight_date")
 
 
 def ingest_bronze(
@@ -28,34 +49,38 @@ def ingest_bronze(
 
 
 def upsert_silver(
-    warehouse: Warehouse, deliveries: DataFrame, airports: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    airports: DataFrame,
+    every: str | None = None,
+    with_gold: bool = False,
 ) -> StreamingQuery:
     """Keep silver equal to a full build over all streamed reports, in whatever order they come.
 
-    Each version of silver notes its batch and that batch's counts for the six rules. The job must
-    own the table from the start, since it knows only the reports that it has streamed.
+    Each batch's counts for the six rules go to a table of their own. ``with_gold`` also rebuilds
+    the gold periods that the batch changed. A batch is done only after that, so a stop between the
+    layers leaves nothing stale. The job must own silver from the start, since it knows only the
+    reports that it has streamed.
     """
-    if warehouse.version(SILVER) and not warehouse.version(NEWEST_REPORTS):
+    if warehouse.exists(SILVER) and "batch_id" not in warehouse.notes(SILVER):
         raise ValueError(f"{SILVER.name} in {warehouse.root} was not built by this stream")
     fits = fits_broadcast(airports)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        verdicts = count_verdicts(clean_columns(batch), FLIGHT_RULES, by=["year_month"]).collect()
-        months = {verdict.year_month for verdict in verdicts}
-        absorb(warehouse, NEWEST_REPORTS, batch, newest_reports, months)
-        flights = clean_columns(warehouse.read(NEWEST_REPORTS, months))
-        rows = attach_airports(flights, airports, fits)
-        notes = {"batch_id": batch_id, "batch_rule_counts": _over_all_months(verdicts)}
-        warehouse.replace(SILVER, rows, months, notes=notes, rebalance=not fits)
+        if not is_applied(warehouse, SILVER, batch_id):
+            counts = count_verdicts(clean_columns(batch), FLIGHT_RULES)
+            counts = counts.withColumn("batch_id", F.lit(batch_id))
+            warehouse.replace(BATCH_RULE_COUNTS, counts, [str(batch_id)], rebalance=False)
+            changes = _NEWEST_REPORTS.absorb(warehouse, batch, batch_id)
+            swap_rows(
+                warehouse,
+                STREAMED_SILVER,
+                partitions_of(changes, "flight_date"),
+                removed_keys=clean_columns(changes.where("previous IS NOT NULL"), FLIGHT_KEY),
+                added=attach_airports(clean_columns(changes), airports, fits),
+                notes={"batch_id": batch_id},
+            )
+        if with_gold:
+            update_gold(warehouse)
 
     return start_job("silver", warehouse, contending_reports(deliveries), upsert, every)
-
-
-def _over_all_months(verdicts: list[Row]) -> list[dict]:
-    def total(rule: str, outcome: str) -> int:
-        return sum(verdict[outcome] for verdict in verdicts if verdict.rule == rule)
-
-    return [
-        {"rule": rule, "passed": total(rule, "passed"), "failed": total(rule, "failed")}
-        for rule in FLIGHT_RULES
-    ]

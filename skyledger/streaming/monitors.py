@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.expressions import named
-from skyledger.functions.punctuality import measures
-from skyledger.functions.times import utc_date
+from skyledger.functions.expressions import is_finite, named, rounded_percentage
+from skyledger.functions.punctuality import FLOWN_ARR_DELAY, LATE, ON_TIME
+from skyledger.functions.times import utc_date, year_month
 from skyledger.operators.expectations import Rules, count_verdicts
-from skyledger.plans.flights import clean_columns, contending_reports, newest_reports
-from skyledger.plans.silver import FLIGHT_RULES
-from skyledger.sources.warehouse import Table, Warehouse
-from skyledger.streaming.batches import absorb, ledger_table, start_job
-
-OUTCOMES = ledger_table(
-    "newest_outcomes", "Enough of each streamed flight's newest report to tell how the flight went"
+from skyledger.plans.flights import (
+    FLIGHT_RULES,
+    REPORT_KEY,
+    clean_columns,
+    contending_reports,
+    recency_order,
 )
+from skyledger.sources.warehouse import Table, Warehouse, partitions_of
+from skyledger.streaming.batches import Ledger, is_applied, start_job
+
 LIVE_AIRLINE_KPIS = Table(
     "live_airline_kpis",
     quality="gold",
@@ -30,27 +32,67 @@ QUALITY_ALERTS = Table(
 # A rule raises an alert when more than this percentage of a day's reports fail it.
 ALERT_PCT = 1
 
+_OUTCOME = ["year_month", "airline_code", "is_cancelled", "arr_delay", "delay_bucket"]
+_OUTCOMES = Ledger("newest_outcomes", REPORT_KEY, recency_order(_OUTCOME), "flight_date")
+
+# What a flight adds to its airline's month. An absurd or infinite delay could never be taken out
+# of a sum again, so these are tallied apart. NaN counts as both infinities, whose sum it is.
+_ABSURD = f"abs(delay) >= 1e9 AND {is_finite('delay')}"
+_TALLIES = {
+    "flights": "1L",
+    "cancelled": "bigint(is_cancelled)",
+    "late": f"bigint({LATE})",
+    "on_time": f"bigint({ON_TIME})",
+    "timed": "bigint(delay IS NOT NULL)",
+    "minutes": "if(abs(delay) < 1e9, delay, 0)",
+    "absurd": f"bigint({_ABSURD})",
+    "absurd_minutes": f"if({_ABSURD}, delay, 0)",
+    "endless": "bigint(delay >= double('Infinity'))",
+    "bottomless": "bigint(-delay >= double('Infinity'))",
+}
+_TOTAL_DELAY = """minutes + if(absurd > 0, absurd_minutes, 0)
+    + if(endless > 0, double('Infinity'), 0) + if(bottomless > 0, double('-Infinity'), 0)"""
+
 
 def track_airline_kpis(
     warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep monthly airline figures live. A correction replaces what the older report added."""
-    columns = ["year_month", "airline_code", "is_cancelled", "arr_delay", "delay_bucket"]
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        months = absorb(warehouse, OUTCOMES, batch, lambda rows: newest_reports(rows, columns))
-        kpis = (
-            clean_columns(warehouse.read(OUTCOMES, months), columns)
-            .groupBy("year_month", "airline_code")
-            .agg(
-                *measures("total_flights", "cancelled_flights", "late_flights"),
-                *measures("avg_arr_delay_min", "on_time_pct"),
-            )
-            .withColumnRenamed("late_flights", "delayed_flights")
+    """Keep monthly airline figures live: add each newer report, and take back the one it replaces.
+
+    The sums behind the figures are stored beside them, as ``tallies``.
+    """
+    group = ["year_month", "airline_code"]
+
+    def tally(reports: DataFrame, sign: int) -> DataFrame:
+        flights = clean_columns(reports, _OUTCOME).selectExpr("*", f"{FLOWN_ARR_DELAY} AS delay")
+        signed = {name: f"{sign} * coalesce({value}, 0)" for name, value in _TALLIES.items()}
+        return flights.select(*group, *named(**signed))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if is_applied(warehouse, LIVE_AIRLINE_KPIS, batch_id):
+            return
+        changes = _OUTCOMES.absorb(warehouse, batch, batch_id)
+        replaced = changes.where("previous IS NOT NULL").select(*REPORT_KEY, "previous.*")
+        tallies = tally(changes, 1).unionByName(tally(replaced, -1))
+        months = partitions_of(changes, year_month("flight_date"))
+        if warehouse.exists(LIVE_AIRLINE_KPIS):
+            if not months:
+                return
+            stored = warehouse.read(LIVE_AIRLINE_KPIS, months)
+            tallies = tallies.unionByName(stored.select(*group, "tallies.*"))
+        sums = tallies.groupBy(*group).agg(*named(**{name: f"sum({name})" for name in _TALLIES}))
+        kpis = sums.selectExpr(
+            *group,
+            "flights AS total_flights",
+            "cancelled AS cancelled_flights",
+            "late AS delayed_flights",
+            f"try_divide({_TOTAL_DELAY}, timed) AS avg_arr_delay_min",
+            f"{rounded_percentage('on_time', 'flights')} AS on_time_pct",
+            f"struct({', '.join(_TALLIES)}) AS tallies",
         )
-        warehouse.replace(LIVE_AIRLINE_KPIS, kpis, months)
+        warehouse.replace(LIVE_AIRLINE_KPIS, kpis, months, notes={"batch_id": batch_id})
 
-    reports = contending_reports(deliveries, columns)
+    reports = contending_reports(deliveries, _OUTCOME)
     return start_job("airline_kpis", warehouse, reports, update, every)
 
 
@@ -72,13 +114,12 @@ def monitor_quality(
     verdicts = {rule: f"holds[{index}]" for index, rule in enumerate(rules)}
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        stored = warehouse.version(QUALITY_ALERTS)
-        if stored and stored.notes["batch_id"] == batch_id:
+        if is_applied(warehouse, QUALITY_ALERTS, batch_id):
             return
         counts = count_verdicts(batch, verdicts, by=["landed_date"]).selectExpr(
             "landed_date", "rule", "passed + failed AS reports", "failed"
         )
-        if stored:
+        if warehouse.exists(QUALITY_ALERTS):
             counts = warehouse.read(QUALITY_ALERTS).drop("alert").unionByName(counts)
         days = (
             counts.groupBy("landed_date", "rule")

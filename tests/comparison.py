@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyledger.sources.dataset import table_path
+from skyledger.sources.warehouse import Contents
 from skyledger.statements import LIBRARY_FOLDER, Statements
 
 STATEMENTS = Statements(LIBRARY_FOLDER)
@@ -40,6 +41,12 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert left.num_rows == right.num_rows
 
 
+def rewritten(before: Contents, after: Contents) -> set[str | None]:
+    """The partitions whose files differ between two states of a table."""
+    old, new = before.partitions, after.partitions
+    return {key for key in old | new if old.get(key) != new.get(key)}
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))

@@ -10,6 +10,7 @@ QUERIES = all_queries()
 FIXED_ROWS = {
     "full_refresh": 6,
     "export_serving": 11,
+    "layer_quality_log": 52,
     "expectation_report": 6,
     "headline_kpis": 1,
     "kpi_plausibility_check": 4,

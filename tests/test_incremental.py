@@ -2,11 +2,13 @@
 
 import pytest
 
+from skyledger.operators.expectations import count_verdicts
 from skyledger.plans import history, incremental
 from skyledger.plans.bronze import load_batch, publish_bronze
+from skyledger.plans.compaction import compact
 from skyledger.plans.gold import GOLD_TABLES
 from skyledger.plans.silver import SILVER, build_silver, publish_silver
-from tests.comparison import assert_same
+from tests.comparison import assert_same, rewritten
 from tests.samples import airport, airports_frame, report, reports_frame, utc
 
 LATER = {"landed_at": utc(2022, 6, 1), "file_name": "later.parquet", "folder_year": 2022}
@@ -43,19 +45,22 @@ def loaded(spark, warehouse, airports):
 
 
 def test_merge_applies_only_newer_reports_and_only_once(loaded, updates, airports):
+    before = loaded.current(SILVER)
     changes = incremental.merge_into_silver(loaded, updates, airports)
     actions = dict(changes.select("flight_number", "merge_action").collect())
     assert actions == {1: "UPDATED", 4: "UPDATED", 5: "INSERTED"}
     delays = loaded.read(SILVER).groupBy("flight_number", "arr_delay").count().collect()
     assert sorted(delays) == [(1, None, 2), (2, 30, 2), (3, 30, 2), (4, 0, 2), (5, 0, 2)]
-    assert loaded.changed_partitions(SILVER, since=1) == {"2021-01", "2023-04", None}
+    merged = loaded.current(SILVER)
+    assert rewritten(before, merged) == {"2021-01", "2023-04", None}
 
     assert incremental.merge_into_silver(loaded, updates, airports).isEmpty()
-    assert loaded.current(SILVER).number == 2
+    assert loaded.current(SILVER) == merged
 
 
 def test_gold_catches_up_after_a_restarted_merge(loaded, updates, airports):
     incremental.update_gold(loaded)
+    before = {table.name: loaded.current(table) for table in GOLD_TABLES}
     incremental.merge_into_silver(loaded, updates, airports)
     incremental.merge_into_silver(loaded, updates, airports)
 
@@ -64,17 +69,34 @@ def test_gold_catches_up_after_a_restarted_merge(loaded, updates, airports):
     assert rebuilt["route_annual_performance"] == {"2021", "2023", None}
     for table in GOLD_TABLES:
         assert_same(loaded.read(table), table.build(loaded.read(SILVER)))
-        assert loaded.changed_partitions(table, since=1) <= rebuilt[table.name]
+        assert rewritten(before[table.name], loaded.current(table)) <= rebuilt[table.name]
     assert not any(incremental.update_gold(loaded).values())
 
 
 def test_backfill_takes_late_rows_and_spares_other_years(loaded, updates, airports):
+    before = loaded.current(SILVER)
     load_batch(loaded, updates, "updates")
     for _ in range(2):
         incremental.backfill_year(loaded, airports, 2021)
         delays = loaded.read(SILVER).groupBy("flight_number", "arr_delay").count().collect()
         assert sorted(delays) == [(1, None, 2), (2, 30, 2), (3, 30, 2), (4, 0, 2)]
-    assert loaded.changed_partitions(SILVER, since=1) == {"2021-01", "2021-02"}
+    assert rewritten(before, loaded.current(SILVER)) == {"2021-01", "2021-02"}
+
+
+def test_rule_counts_stay_whole_and_compaction_leaves_gold_alone(spark, loaded, airports):
+    def assert_counts_cover_silver():
+        verdicts = count_verdicts(loaded.read(SILVER), SILVER.rules).collect()
+        assert loaded.rule_counts(SILVER) == {row.rule: row[1:] for row in verdicts}
+
+    added = reports_frame(spark, [report(9, flightdate="2022-03-02", distance=0)])
+    incremental.merge_into_silver(loaded, added, airports)
+    assert_counts_cover_silver()
+    incremental.backfill_year(loaded, airports, 2021)
+    assert_counts_cover_silver()
+    incremental.update_gold(loaded)
+    assert compact(loaded, SILVER) == {"2022-03"}
+    assert_counts_cover_silver()
+    assert not any(incremental.update_gold(loaded).values())
 
 
 def test_reenrichment_equals_a_fresh_build(spark, loaded):

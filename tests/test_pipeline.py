@@ -7,8 +7,9 @@ import pytest
 from skyledger.plans import bronze, gold, refresh, reporting, serving
 from skyledger.plans.bronze import BRONZE
 from skyledger.plans.silver import SILVER, build_silver
+from skyledger.sources.files import Folder
 from skyledger.sources.warehouse import Warehouse
-from tests.comparison import assert_same
+from tests.comparison import assert_same, rewritten
 from tests.samples import airport, airports_frame, land, report, reports_frame, utc
 
 BACK = {"origin": "LAX", "dest": "ATL"}
@@ -66,9 +67,16 @@ def test_silver_buckets_and_flags(refreshed):
 
 
 def test_failed_rules_are_recorded_and_drop_nothing(refreshed):
-    counts = refreshed.current(SILVER).notes["rule_counts"]
-    assert [count["passed"] + count["failed"] for count in counts] == [12] * 6
-    assert [count["rule"] for count in counts if count["failed"]] == ["valid_distance"]
+    log = refreshed.read(refresh.QUALITY_LOG).collect()
+    sizes = dict(zip((table.name for table in refresh.LAYERS), [13, 12, 3, 2, 2, 3]))
+    assert len(log) == 8 + 6 + 4 * 3
+    assert all(row.passed + row.failed == sizes[row.table_name] for row in log)
+    assert {(row.table_name, row.rule): row.failed for row in log if row.failed} == {
+        ("bronze_flights", "valid_distance"): 1,
+        ("bronze_flights", "causes_match"): 3,
+        ("bronze_flights", "cancel_code_matches"): 2,
+        ("silver_flights", "valid_distance"): 1,
+    }
 
 
 def test_airline_kpis_tie_and_leave_a_gap(refreshed):
@@ -119,11 +127,15 @@ def test_a_stopped_refresh_resumes(warehouse, inputs, refreshed, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh, "publish_gold", stop)
         refresh.refresh(warehouse, *inputs, run_id="monday")
-    refresh.refresh(warehouse, *inputs, run_id="monday")
-    assert [warehouse.current(table).number for table in refresh.LAYERS] == [1] * 6
+    finished = warehouse.current(SILVER)
+    for _ in range(2):
+        assert refresh.refresh(warehouse, *inputs, run_id="monday").first().run_number == 1
+    assert warehouse.current(SILVER) == finished
 
     refresh.refresh(warehouse, *inputs, run_id="tuesday")
-    assert [warehouse.current(table).number for table in refresh.LAYERS] == [2] * 6
+    assert [warehouse.notes(table)["run_id"] for table in refresh.LAYERS] == ["tuesday"] * 6
+    runs = warehouse.read(refresh.QUALITY_LOG).groupBy("run_number").count()
+    assert dict(runs.collect()) == {1: 26, 2: 26}
     assert_same(refresh.describe_layers(warehouse), refresh.describe_layers(refreshed))
 
 
@@ -136,9 +148,9 @@ def test_yearly_loads_resume_and_reload(warehouse, tmp_path):
     assert bronze.load_pending_years(warehouse, str(landing)) == []
 
     land(landing / "year=2022/month=02", "late", [report(folder_year=2022, folder_month=2)])
-    loaded = warehouse.current(BRONZE).number
+    loaded = warehouse.current(BRONZE)
     bronze.load_year(warehouse, str(landing), 2022)
-    assert warehouse.changed_partitions(BRONZE, since=loaded) == {"year-2022"}
+    assert rewritten(loaded, warehouse.current(BRONZE)) == {"year-2022"}
     per_year = warehouse.read(BRONZE).groupBy("folder_year").count().collect()
     assert dict(per_year) == {2021: 2, 2022: 3, 2023: 2}
 
@@ -147,12 +159,37 @@ def test_delivery_keeps_values_and_can_be_repeated(spark, refreshed, tmp_path):
     store = serving.ServingStore(spark, str(tmp_path), "shop")
     serving.deliver(refreshed, store)
     serving.deliver(refreshed, store)
+    serving.ServingStore(spark.newSession(), str(tmp_path), "visitor").open()
     for table in gold.GOLD_TABLES:
         assert_same(spark.table(f"shop_analytics.{table.name}"), refreshed.read(table))
-    trend = spark.table("shop_reporting.vw_delay_trend_monthly")
+        assert_same(spark.read.parquet(f"{tmp_path}/analytics/{table.name}"), refreshed.read(table))
+    views = [spark.table(f"visitor_reporting.{view.name}") for view in reporting.VIEWS]
+    assert [view.count() for view in views] == [3, 1, 2]
+    trend = spark.table("visitor_reporting.vw_delay_trend_monthly")
     assert trend.collect() == [("2021-01", 12, 33.33, 25, 8.33, 15.9, 149 / 11)]
 
 
+def test_a_store_opens_after_a_stop_between_its_renames(spark, refreshed, tmp_path, monkeypatch):
+    store, rename = serving.ServingStore(spark, str(tmp_path), "halted"), Folder.rename
+    serving.deliver(refreshed, store)
+
+    def rename_and_stop(*args):
+        rename(*args)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", rename_and_stop)
+        store.replace("analytics", gold.AIRLINE_KPIS, refreshed.read(gold.AIRLINE_KPIS).limit(2))
+    store.open()
+    assert spark.table("halted_reporting.vw_airline_scorecard").count() == 2
+
+
+def test_gold_that_lags_behind_silver_is_not_delivered(spark, warehouse, refreshed, tmp_path):
+    warehouse.replace(SILVER, refreshed.read(SILVER))
+    with pytest.raises(ValueError, match="behind silver"):
+        serving.deliver(warehouse, serving.ServingStore(spark, str(tmp_path / "store")))
+
+
 def test_a_view_follows_its_table(spark, warehouse, refreshed):
     kpis = refreshed.read(gold.AIRLINE_KPIS)
     warehouse.replace(gold.AIRLINE_KPIS, kpis)

@@ -4,13 +4,19 @@ import re
 
 import pytest
 
+from skyledger.analytics.passengers import find_replacements
 from skyledger.operators import joins
 from skyledger.plans.airports import clean_airports
 from skyledger.plans.flights import dedup_latest, latest_flights, load_flights
+from skyledger.plans.gold import AIRPORT_PERFORMANCE, publish_gold
+from skyledger.plans.incremental import merge_into_silver
 from skyledger.plans.silver import SILVER, load_silver, store_silver, stored_flights
 from skyledger.queries import all_queries
+from skyledger.sources import dataset
+from skyledger.sources.scratch import materialize
+from skyledger.sources.warehouse import Warehouse
 from tests.comparison import assert_same
-from tests.samples import report, reports_frame
+from tests.samples import flights_frame, report, reports_frame
 
 QUERIES = all_queries()
 
@@ -35,10 +41,46 @@ def nodes_named(rows, prefix):
     return [node for node in nodes if node.nodeName().startswith(prefix)]
 
 
-def test_silver_takes_one_shuffle_and_two_broadcast_lookups(spark, small_dir):
-    silver = load_silver(spark, small_dir)
-    assert len(nodes_named(silver, "Exchange")) == 1
-    assert len(nodes_named(silver, "BroadcastHashJoin")) == 2
+@pytest.fixture
+def written(monkeypatch):
+    """The rows that each table was last written from, just as they went to the writer."""
+    frames, write = {}, Warehouse._write
+
+    def record(self, table, rows, write_id):
+        frames[table.name] = rows
+        return write(self, table, rows, write_id)
+
+    monkeypatch.setattr(Warehouse, "_write", record)
+    return frames
+
+
+def test_silver_is_shuffled_to_deduplicate_and_to_size_its_files(spark, small_dir, written):
+    QUERIES["silver_flights"](spark, small_dir)
+    shuffles = nodes_named(written[SILVER.name], "Exchange")
+    origins = [shuffle.shuffleOrigin().toString() for shuffle in shuffles]
+    assert origins == ["REBALANCE_PARTITIONS_BY_COL", "ENSURE_REQUIREMENTS"]
+    assert "Join" not in shuffles[0].toString()
+    assert len(nodes_named(written[SILVER.name], "BroadcastHashJoin")) == 2
+
+
+def test_a_merge_moves_no_kept_row_and_gold_scans_silver_once(spark, small_dir, warehouse, written):
+    airports = clean_airports(spark, small_dir)
+    store_silver(warehouse, dedup_latest(spark, small_dir), airports)
+    merge_into_silver(warehouse, dataset.updates(spark, small_dir), airports)
+    [shuffle] = nodes_named(written[SILVER.name], "Exchange")
+    assert "LeftAnti" in plan_of(written[SILVER.name]) and "LeftAnti" not in shuffle.toString()
+    publish_gold(warehouse, AIRPORT_PERFORMANCE)
+    assert len(nodes_named(written[AIRPORT_PERFORMANCE.name], "Scan")) == 1
+
+
+def test_a_hot_route_has_one_window_row_per_minute(spark):
+    reports = [report(n, crsdeptime=900 + n % 3, cancelled=int(n < 3)) for n in range(3000)]
+    replacements = find_replacements(materialize(flights_frame(spark, reports)))
+    found = {row.flight_number: row[-2:] for row in replacements.collect()}
+    assert found == {0: (4, 1), 1: (5, 1), 2: (None, None)}
+    for window in nodes_named(replacements, "Window"):
+        feed = next(node for node in nodes_of(window) if node.nodeName() == "Exchange")
+        assert feed.metrics().apply("shuffleRecordsWritten").value() <= 3
 
 
 def test_a_large_airport_list_is_not_broadcast(spark, small_dir, warehouse, monkeypatch):

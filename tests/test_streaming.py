@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from skyledger.operators.expectations import count_verdicts
 from skyledger.plans.bronze import BRONZE
-from skyledger.plans.flights import clean_columns
-from skyledger.plans.gold import airline_months
-from skyledger.plans.silver import FLIGHT_RULES, SILVER, build_silver
+from skyledger.plans.flights import FLIGHT_RULES, clean_columns
+from skyledger.plans.gold import GOLD_TABLES, airline_months
+from skyledger.plans.silver import SILVER, build_silver
 from skyledger.sources.flights import stream_deliveries
 from skyledger.streaming import departures, layers, monitors
+from skyledger.streaming.batches import Ledger
 from tests import samples
-from tests.comparison import assert_same
+from tests.comparison import assert_same, rewritten
 from tests.samples import land, report, reports_frame, utc
 
 REPORTS = samples.awkward_reports(900, seed=5)
@@ -37,39 +38,91 @@ def deliver(spark, warehouse, tmp_path):
 
 @pytest.fixture
 def deliver_roughly(deliver, warehouse, monkeypatch):
-    """Streams ``REPORTS`` in three batches. The second fails after its first write."""
-    write = warehouse.replace
+    """Streams ``REPORTS`` in three batches, with failures after a table's and a ledger's write."""
 
-    def write_and_fail(*args, **kwargs):
-        write(*args, **kwargs)
-        raise InterruptedError("made-up failure")
+    def fail_after(owner, name, job, reports):
+        write = getattr(owner, name)
+
+        def write_and_fail(*args, **kwargs):
+            write(*args, **kwargs)
+            if args[0] is not layers.BATCH_RULE_COUNTS:
+                raise InterruptedError("made-up failure")
 
-    def run(job):
-        deliver(job, REPORTS[0::3])
         with monkeypatch.context() as patch:
-            patch.setattr(warehouse, "replace", write_and_fail)
+            patch.setattr(owner, name, write_and_fail)
             with pytest.raises(StreamingQueryException, match="made-up failure"):
-                deliver(job, REPORTS[1::3])
-        deliver(job, REPORTS[2::3])
+                deliver(job, reports)
+
+    def run(job, has_ledger=True):
+        deliver(job, REPORTS[0::3])
+        fail_after(warehouse, "replace", job, REPORTS[1::3])
+        if has_ledger:
+            fail_after(Ledger, "absorb", job, REPORTS[2::3])
+        else:
+            deliver(job, REPORTS[2::3])
         deliver(job)
 
     return run
 
 
 def test_bronze_gets_every_row_once(spark, warehouse, deliver_roughly):
-    deliver_roughly(layers.ingest_bronze)
+    deliver_roughly(layers.ingest_bronze, has_ledger=False)
     assert_same(warehouse.read(BRONZE).drop("load_batch"), reports_frame(spark, REPORTS))
 
 
-def test_streamed_silver_equals_a_full_build(spark, warehouse, deliver_roughly):
+def test_streamed_silver_and_gold_equal_a_full_build(spark, warehouse, deliver_roughly):
     airports = samples.airports_frame(spark, samples.AWKWARD_AIRPORTS)
-    deliver_roughly(partial(layers.upsert_silver, airports=airports))
+    deliver_roughly(partial(layers.upsert_silver, airports=airports, with_gold=True))
     assert_same(warehouse.read(SILVER), build_silver(reports_frame(spark, REPORTS), airports))
+    for table in GOLD_TABLES:
+        assert_same(warehouse.read(table), table.build(warehouse.read(SILVER)))
 
-    notes = warehouse.current(SILVER).notes
     last_batch = clean_columns(reports_frame(spark, REPORTS[2::3]))
-    verdicts = [row.asDict() for row in count_verdicts(last_batch, FLIGHT_RULES).collect()]
-    assert (notes["batch_id"], notes["batch_rule_counts"]) == (2, verdicts)
+    counts = warehouse.read(layers.BATCH_RULE_COUNTS)
+    assert counts.count() == 3 * len(FLIGHT_RULES)
+    recorded = counts.where("batch_id = 2").drop("batch_id")
+    assert_same(recorded, count_verdicts(last_batch, FLIGHT_RULES))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "partition"),
+    [
+        (layers.upsert_silver, SILVER, "2021-01-07"),
+        (monitors.track_airline_kpis, monitors.LIVE_AIRLINE_KPIS, "2021-01"),
+        (departures.track_airport_windows, departures.AIRPORT_WINDOWS, "2021-01-07"),
+        (departures.track_duty_sessions, departures.DUTY_SESSIONS, "2021-01-07"),
+    ],
+    ids=["silver", "kpis", "windows", "sessions"],
+)
+def test_a_batch_costs_what_it_changes(spark, warehouse, deliver, job, table, partition):
+    def shuffled_rows():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        newest = [stages.apply(index) for index in range(min(stages.size(), 200))]
+        return {stage.stageId(): stage.shuffleWriteRecords() for stage in newest}
+
+    if job is layers.upsert_silver:
+        job = partial(job, airports=samples.airports_frame(spark, [samples.airport("ATL")]))
+    month = [
+        report(number, flightdate=f"2021-01-{day:02d}", tail_number=f"N{number}")
+        for day in range(1, 21)
+        for number in range(200)
+    ]
+    correction = report(1, flightdate="2021-01-07", depdelay=50, landed_at=utc(2021, 3, 1))
+    deliver(job, month)
+    loaded, last_stage = warehouse.current(table), max(shuffled_rows())
+
+    deliver(job, [correction])
+    corrected = warehouse.current(table)
+    assert rewritten(loaded, corrected) == {partition}
+    assert 0 < sum(rows for stage, rows in shuffled_rows().items() if stage > last_stage) < 100
+
+    deliver(job, [correction, *month])
+    assert warehouse.current(table) == corrected
+    ledgers = spark.read.option("recursiveFileLookup", True).parquet(f"{warehouse.root}/_ledgers/*")
+    assert ledgers.count() == len(month) + 1
 
 
 def test_stream_refuses_silver_that_it_did_not_build(spark, warehouse, deliver):
@@ -81,12 +134,20 @@ def test_stream_refuses_silver_that_it_did_not_build(spark, warehouse, deliver):
 
 def test_live_kpis_equal_the_batch_figures(spark, warehouse, deliver_roughly):
     deliver_roughly(monitors.track_airline_kpis)
-    live = warehouse.read(monitors.LIVE_AIRLINE_KPIS)
+    live = warehouse.read(monitors.LIVE_AIRLINE_KPIS).drop("tallies")
     assert_same(live, airline_months(samples.flights_frame(spark, REPORTS)).select(*live.columns))
 
 
+def test_live_mean_recovers_when_absurd_delays_are_corrected(warehouse, deliver):
+    absurd = [float("nan"), float("inf"), -float("inf"), 1e300]
+    first = [report(n, arrdelay=delay) for n, delay in enumerate([*absurd, 0.5])]
+    corrected = [report(n, arrdelay=3, landed_at=utc(2021, 3, 1)) for n in range(4)]
+    deliver(monitors.track_airline_kpis, first, corrected)
+    assert warehouse.read(monitors.LIVE_AIRLINE_KPIS).first()[2:7] == (5, 0, 0, 2.5, 0)
+
+
 def test_monitor_counts_a_replayed_batch_once(spark, warehouse, deliver_roughly):
-    deliver_roughly(monitors.monitor_quality)
+    deliver_roughly(monitors.monitor_quality, has_ledger=False)
     totals = warehouse.read(monitors.QUALITY_ALERTS).groupBy("rule").sum("reports", "failed")
     verdicts = count_verdicts(clean_columns(reports_frame(spark, REPORTS)), FLIGHT_RULES).collect()
     assert set(totals.collect()) == {(row.rule, len(REPORTS), row.failed) for row in verdicts}

@@ -1,5 +1,6 @@
 """Stored tables: replacement, stops, the catalog, compaction and scratch space."""
 
+import itertools
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,17 +8,23 @@ from urllib.parse import urlparse
 
 import pytest
 
+from skyledger.operators.frames import small_table
 from skyledger.plans.compaction import compact, file_layout
-from skyledger.sources import scratch
+from skyledger.sources import catalog, scratch
+from skyledger.sources.files import Folder
 from skyledger.sources.warehouse import Table, Warehouse
-from tests.comparison import assert_same
+from tests.comparison import assert_same, rewritten
 
 TABLE = Table("readings", "silver", "Somebody's readings", "part", rules={"small": "value < 3"})
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda *pairs: spark.createDataFrame(list(pairs), "part string, value int")
+    return lambda *pairs: small_table(spark, pairs, "part string, value int")
+
+
+def as_sql_sees(warehouse):
+    return warehouse.spark.table(warehouse.catalog_name(TABLE.name)).select("part", "value")
 
 
 def test_only_the_given_partitions_are_replaced(warehouse, rows):
@@ -28,8 +35,8 @@ def test_only_the_given_partitions_are_replaced(warehouse, rows):
     assert set(warehouse.read(TABLE).collect()) == {("b/c=%", 2), ("01", 4), (None, 5)}
     assert warehouse.read(TABLE, ["b/c=%"]).collect() == [("b/c=%", 2)]
     assert second.partitions["01"] == first.partitions["01"]
-    assert warehouse.changed_partitions(TABLE, since=first.number) == {None, "a"}
-    assert len(warehouse.superseded_folders(TABLE)) == 2
+    assert rewritten(first, second) == {None, "a"}
+    assert_same(as_sql_sees(warehouse), warehouse.read(TABLE))
     assert before.count() == 4
 
 
@@ -48,20 +55,22 @@ def test_tables_outlive_the_catalog(spark, tmp_path, rows):
     root = str(tmp_path / "a folder with spaces")
     Warehouse(spark, root).replace(TABLE, rows(("a", 1), ("a", 3), ("a", None)))
     reopened = Warehouse(spark, root, "reopened")
-    assert reopened.read(TABLE).count() == spark.table(reopened.register(TABLE)).count() == 3
-    counts = reopened.current(TABLE).notes["rule_counts"]
-    assert counts == [{"rule": "small", "passed": 1, "failed": 2}]
+    assert reopened.read(TABLE).count() == as_sql_sees(reopened).count() == 3
+    reopened.replace(TABLE, rows(("b", 2)), ["b"])
+    assert reopened.rule_counts(TABLE) == {"small": (2, 2)}
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(warehouse, rows):
     warehouse.replace(TABLE, rows(("a", 1), ("b", 2)))
-    failing = warehouse.read(TABLE).selectExpr("part", "if(value = 2, raise_error('stop'), 9) v")
+    failing = warehouse.read(TABLE).where("if(value = 2, raise_error('stop'), true)")
     with pytest.raises(Exception, match="stop"):
         warehouse.replace(TABLE, failing, rebalance=False)
     with pytest.raises(ValueError, match="outside the given partitions"):
         warehouse.replace(TABLE, rows(("b", 7)), ["a"])
     with pytest.raises(ValueError, match="stored layout"):
         warehouse.replace(TABLE, rows(("a", 7)).drop("value"), ["a"])
+    with pytest.raises(ValueError, match="of this layout"):
+        warehouse.replace(TABLE, rows(("a", 7)).withColumnRenamed("value", "other"))
     assert sorted(warehouse.read(TABLE).collect()) == [("a", 1), ("b", 2)]
 
 
@@ -72,14 +81,67 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, rows):
     with pytest.raises(ValueError, match="not an external table"):
         warehouse.replace(TABLE, rows(("ours", 2)))
     assert spark.table(name).collect() == [("theirs", 1)]
-    assert warehouse.version(TABLE) is None
+    assert not warehouse.exists(TABLE)
+
+
+def stop_at(step, monkeypatch):
+    """Makes the given step fail, counting every data write, switch and catalog change."""
+    steps = itertools.count()
+
+    def failing(function):
+        def call(*args):
+            if next(steps) == step:
+                raise InterruptedError
+            return function(*args)
+
+        return call
+
+    for owner, name in [(Warehouse, "_write"), (Folder, "rename"), (catalog.Entry, "_alter")]:
+        monkeypatch.setattr(owner, name, failing(getattr(owner, name)))
+
 
+@pytest.mark.parametrize("step", range(7))
+def test_a_stop_at_any_step_leaves_whole_committed_data(spark, warehouse, rows, monkeypatch, step):
+    old, new = {("a", 1), (None, 1), ("gone", 1)}, {("a", 2), (None, 2), ("added", 2)}
+    warehouse.replace(TABLE, rows(*old))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(step, patch)
+        warehouse.replace(TABLE, rows(*new))
+    committed = old if step < 2 else new
 
-def test_the_last_version_is_the_current_one(spark, tmp_path):
-    warehouse, table = Warehouse(spark, str(tmp_path)), Table("numbers", "gold", "Numbers")
-    for number in range(1, 10):
-        warehouse.replace(table, spark.range(1), rebalance=False)
-        assert warehouse.current(table).number == number
+    shown = as_sql_sees(warehouse).collect()
+    assert set(shown) <= old | committed
+    assert len(dict(shown)) == len(shown) and {"a", None} <= dict(shown).keys()
+    restarted = Warehouse(spark, warehouse.root, warehouse.database)
+    assert set(restarted.read(TABLE).collect()) == committed
+    assert set(as_sql_sees(restarted).collect()) == committed
+
+
+@pytest.mark.parametrize("step", range(5))
+def test_a_stopped_compaction_shows_every_row_once(spark, warehouse, monkeypatch, step):
+    original = spark.range(0, 8, 1, 2).selectExpr("string(id % 2) AS part", "int(id) AS value")
+    warehouse.replace(TABLE, original, rebalance=False)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(step, patch)
+        compact(warehouse, TABLE)
+    assert_same(as_sql_sees(warehouse), original)
+    assert_same(warehouse.read(TABLE), original)
+
+
+def test_a_new_partition_is_all_that_the_catalog_is_told(warehouse, rows, monkeypatch):
+    warehouse.replace(TABLE, rows(("a", 1), ("b", 1)))
+    changes = []
+    monkeypatch.setattr(catalog.Entry, "_alter", lambda _, __, change: changes.append(change))
+    warehouse.replace(TABLE, rows(("c", 1)), ["c"])
+    assert " ".join(changes).count("PARTITION") == 1 and "ADD PARTITION (part = 'c')" in changes[0]
+
+
+def test_tables_are_replaced_on_other_file_systems(spark, tmp_path, rows):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lab.link./mount", tmp_path.as_uri())
+    warehouse = Warehouse(spark, "viewfs://lab/mount/tables")
+    for value in (1, 2):
+        warehouse.replace(TABLE, rows(("a", value)))
+        assert warehouse.read(TABLE).collect() == [("a", value)]
 
 
 def test_a_missing_table_is_named(warehouse):
@@ -122,6 +184,13 @@ def test_scratch_goes_to_the_shared_folder(spark):
     assert Path(urlparse(path).path).is_relative_to(urlparse(scratch.shared_folder(spark)).path)
 
 
+def test_only_the_latest_pass_stays_on_disk(spark):
+    passes = scratch.Passes()
+    first = passes.store(spark.range(0, 1, 1, 1))
+    assert passes.store(first.selectExpr("id + 1")).collect() == [(1,)]
+    assert not Path(urlparse(first.inputFiles()[0]).path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
