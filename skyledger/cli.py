@@ -3,10 +3,21 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import bronze, compaction, incremental, refresh, serving, silver
+from skyledger.plans import (
+    bronze,
+    compaction,
+    corrections,
+    incremental,
+    refresh,
+    serving,
+    silver,
+    star,
+)
 from skyledger.plans.airports import airport_dimension
 from skyledger.quality import reconciliation, rules
 from skyledger.queries import all_queries
@@ -20,6 +31,7 @@ _TABLES = {table.name: table for table in refresh.LAYERS}
 _STREAMS = {
     "bronze": layers.ingest_bronze,
     "silver": layers.upsert_silver,
+    "gold": partial(layers.upsert_silver, with_gold=True),
     "airline-kpis": monitors.track_airline_kpis,
     "quality": monitors.monitor_quality,
     "airport-windows": departures.track_airport_windows,
@@ -47,13 +59,28 @@ def _deliveries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return deliveries
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
+def _show_all(report: DataFrame) -> None:
+    report.show(report.count(), truncate=False)
+
+
+def _finish(warehouse: Warehouse) -> None:
+    """Let gold catch up with silver, then log and show the rule counts."""
+    incremental.update_gold(warehouse)
+    _show_all(refresh.log_run(warehouse))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from the landed files."""
     # An empty input is almost surely a wrong path, and must not empty the tables.
     _deliveries(spark, args)
     _airports(spark, args)
     warehouse = _warehouse(spark, args)
-    refresh.refresh(warehouse, args.flights, args.airports, args.run_id)
+    _show_all(refresh.refresh(warehouse, args.flights, args.airports, args.run_id))
     refresh.describe_layers(warehouse).show(truncate=False)
 
 
@@ -72,39 +99,52 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
         silver.publish_silver(warehouse, _airports(spark, args))
     else:
         incremental.backfill_year(warehouse, _airports(spark, args), args.year)
-    incremental.update_gold(warehouse)
+    _finish(warehouse)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add new deliveries to bronze, merge them into silver and update gold."""
-    warehouse, airports = _warehouse(spark, args), _airports(spark, args)
-    batch = f"merge-{args.batch}"
-    bronze.load_batch(warehouse, _deliveries(spark, args), batch)
-    incremental.merge_into_silver(warehouse, warehouse.read(bronze.BRONZE, [batch]), airports)
-    incremental.update_gold(warehouse)
+    inputs = _deliveries(spark, args), _airports(spark, args)
+    _show_all(refresh.add_deliveries(_warehouse(spark, args), *inputs, f"merge-{args.batch}"))
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a bad delivery out of all layers, restoring the reports that it had superseded."""
+    warehouse, delivery = _warehouse(spark, args), corrections.Delivery(args.file, args.landed_at)
+    corrections.withdraw(warehouse, delivery, _airports(spark, args))
+    _finish(warehouse)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair near-miss dates and misspelt codes, replay them into silver and update gold."""
+    warehouse = _warehouse(spark, args)
+    corrections.replay_repairs(warehouse, _airports(spark, args))
+    _finish(warehouse)
+
+
+def _star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load deliveries into the star schema of single flights."""
+    star.load_star(_warehouse(spark, args), _deliveries(spark, args), _airports(spark, args))
 
 
 def _reenrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a new airport list to silver and update gold."""
     warehouse = _warehouse(spark, args)
     incremental.reenrich_silver(warehouse, _airports(spark, args))
-    incremental.update_gold(warehouse)
+    _finish(warehouse)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Quarantine rule-breaking rows, reconcile the layers and check the overall figures."""
     warehouse = _warehouse(spark, args)
     rules.quarantine(warehouse)
-    reconciliation.reconcile_layers(warehouse).orderBy("year_month").show(1000)
+    _show_all(reconciliation.reconcile_layers(warehouse).orderBy("year_month"))
     rules.check_plausibility(warehouse.read(silver.SILVER)).show(truncate=False)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a table's small files, and print the folders that it no longer uses."""
-    warehouse, table = _warehouse(spark, args), _TABLES[args.table]
-    compaction.compact(warehouse, table, args.target_mb * 1024**2)
-    for folder in warehouse.superseded_folders(table):
-        print(folder)
+    """Rewrite a table's small files as few well-sized ones."""
+    compaction.compact(_warehouse(spark, args), _TABLES[args.table], args.target_mb * 1024**2)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,7 +157,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the files that land in a folder."""
     inputs = [stream_deliveries(spark, args.flights)]
-    if args.job == "silver":
+    if args.job in ("silver", "gold"):
         inputs.append(_airports(spark, args))
     _STREAMS[args.job](_warehouse(spark, args), *inputs, every=args.every).awaitTermination()
 
@@ -158,6 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--year", type=int, help="the only flight year to rebuild")
     sub = command(_merge, "warehouse", "flights", "airports")
     sub.add_argument("--batch", required=True, help="names these deliveries; reuse it to retry")
+    sub = command(_withdraw, "warehouse", "airports")
+    sub.add_argument("--file", required=True, help="the delivery's source_file in bronze")
+    sub.add_argument("--landed-at", required=True, type=_instant, help="its ingestion_time, in UTC")
+    command(_repair, "warehouse", "airports")
+    command(_star, "warehouse", "flights", "airports")
     command(_reenrich, "warehouse", "airports")
     command(_check, "warehouse")
     sub = command(_compact, "warehouse")
@@ -167,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--name", default="serving", help="prefix of the three serving databases")
     sub = command(_stream, "warehouse", "flights")
     sub.add_argument("job", choices=_STREAMS)
-    sub.add_argument("--airports", help=f"{paths['airports']}; for the silver job")
+    sub.add_argument("--airports", help=f"{paths['airports']}; for the silver and gold jobs")
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     queries = command(_query).add_subparsers(dest="name", required=True, metavar="name")
     for name, function in all_queries().items():

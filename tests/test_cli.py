@@ -7,6 +7,7 @@ import pytest
 from skyledger.cli import main
 from skyledger.plans.gold import AIRPORT_PERFORMANCE
 from skyledger.plans.silver import SILVER
+from skyledger.plans.star import read_star
 from skyledger.sources.warehouse import Warehouse
 from tests.samples import airport, land, report, utc
 
@@ -34,7 +35,20 @@ def test_load_merge_and_deliver(spark, tmp_path, run, capsys):
     [row] = Warehouse(spark, str(tmp_path / "tables")).read(AIRPORT_PERFORMANCE).collect()
     assert (row.total_departures, row.cancelled_departures, row.origin_lat) == (3, 1, 33.6)
     assert spark.table("dashboard_reporting.vw_airport_performance_map").count() == 1
-    assert "cancellation_rate_pct" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "cancellation_rate_pct" in printed and "cancel_code_matches" in printed
+
+
+def test_withdraw_repair_and_star(spark, tmp_path, run, capsys):
+    common = "--warehouse @tables --airports @old.json"
+    run(f"refresh {common} --flights @next")
+    assert "valid_flight_date" in capsys.readouterr().out
+    run(f"withdraw {common} --file first.parquet --landed-at 2021-03-01T00:00")
+    run(f"repair {common}")
+    run(f"star {common} --flights @landing")
+    warehouse = Warehouse(spark, str(tmp_path / "tables"))
+    assert warehouse.read(SILVER).select("flight_number").collect() == [(3,)]
+    assert read_star(warehouse).count() == 2
 
 
 def test_stream(spark, tmp_path, run):
