@@ -16,6 +16,8 @@ from skyledger.llm.columns import or_empty
 from skyledger.llm.page_lines import HEADINGS, Block, Line, read_lines
 
 _MAX_LINK_SHARE = 2 / 3
+# A headline, byline and lead paragraph together are seldom longer than this.
+_LEAD_CHARS = 500
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -46,9 +48,11 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     regions = _content_regions([line for line, high in zip(lines, dense | headlines) if high])
     selected = (ratios > 0) & [line.block.region in regions for line in lines]
     first, last = np.flatnonzero(selected)[[0, -1]]
+    selected[first:last] = ratios[first:last] > 0
+    # The headline and a lead paragraph may stand above the region.
     if headlines[:first].any() and not headlines[selected].any():
-        first = np.flatnonzero(headlines[:first])[-1]
-    selected[first:last] |= (dense | headlines)[first:last]
+        top = np.flatnonzero(headlines[:first])[-1]
+        selected[top:first] = (dense | headlines)[top:first]
     return "\n\n".join(line.text for line, wanted in zip(lines, selected) if wanted)
 
 
@@ -84,12 +88,14 @@ def _text_to_tag_ratio(line: Line) -> float:
 def _content_regions(high_lines: list[Line]) -> set[Block]:
     """The region with the most dense text, and its like-styled siblings that have some.
 
-    An ``article`` element with the headline goes first, since comments may well be longer.
+    The headline's own region goes first if it is an ``article`` or holds more than a lead, since
+    readers' comments may well be longer than what they comment on.
     """
     weights = Counter()
     for line in high_lines:
         weights[line.block.region] += len(line.text)
-    titled = [each for each in weights if each.tag == "article" and each.has_headline]
+    headed = [line.block.region for line in high_lines if line.block.tag == "h1"]
+    titled = [each for each in headed if each.tag == "article" or weights[each] > _LEAD_CHARS]
     best = max(titled or weights, key=weights.get)
     if best.tag == "article":
         return {best}

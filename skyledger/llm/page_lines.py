@@ -10,10 +10,10 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Blocks that structure running text, and blocks that structure the page around it.
 _TEXT_BLOCKS = HEADINGS | set(
     "p pre blockquote ul ol li dl dt dd figure figcaption address details summary hgroup hr "
-    "caption thead tbody tfoot tr th".split()
+    "table caption thead tbody tfoot tr td th".split()
 )
 _FURNITURE = set("nav header footer aside form menu dialog search".split())
-_LAYOUT_BLOCKS = set("html body main article section div center table td".split())
+_LAYOUT_BLOCKS = set("html body main article section div center".split())
 _BLOCKS = _TEXT_BLOCKS | _FURNITURE | _LAYOUT_BLOCKS
 _UNSEEN = set(
     "title script style noscript template svg iframe object canvas audio video "
@@ -37,7 +37,12 @@ _FURNITURE_NAME = re.compile(
     r"|sharing|social|ad|advert(isement|ising)?|sponsor(ed)?|promo(tion)?"
     r"|comment(list)?|reply|replies|discussion)s?(?![a-z])"
 )
+# Names like "has-sidebar" or "tag-social" describe a block, and don't say what it is.
+_DESCRIPTIVE_NAME = re.compile(r"\b(has|with|without|no|tag|category)[-_]\S+")
 _WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
+# Nine digits are already no character, and the parser fails on thousands.
+_LONG_REFERENCE = re.compile(r"&#0*(\d{1,9})\d*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -67,15 +72,16 @@ class Line:
 def read_lines(html: str) -> list[Line]:
     """A page's visible lines in order, with their blocks marked if they lie in page furniture."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     root, *blocks = reader.blocks
     for block in reversed(blocks):
         block.parent.chars += block.chars
         block.parent.has_headline |= block.has_headline
     for block in blocks:
-        # A form, or a name like "with-sidebar", may be a wrapper around the article itself.
-        wraps = block.tag in ("form", "div") and block.has_headline and 2 * block.chars > root.chars
+        # A form, or a name like "sidebar-layout", may be a wrapper around the article itself.
+        may_wrap = block.tag == "form" or block.tag in _LAYOUT_BLOCKS
+        wraps = may_wrap and block.has_headline and 2 * block.chars > root.chars
         block.is_furniture = block.parent.is_furniture or (block.is_furniture and not wraps)
         if block.tag == "h1" and block.region.tag == "article":
             block.is_furniture = block.region.is_furniture
@@ -129,7 +135,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
-        super().close()
+        """Drop a tag or comment that the page ends in. Read as text, it takes quadratic time."""
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            super().close()
         self._end_line()
 
     def _enter(self, tag: str, attrs: dict[str, str]) -> None:
@@ -139,8 +147,7 @@ class _LineReader(HTMLParser):
             element.unseen = True
         if tag in _BLOCKS:
             block = element.block = Block(tag, attrs.get("class", ""), outer.block)
-            inherits = tag in _TEXT_BLOCKS or outer.block.region.tag == "article" != tag
-            block.region = outer.block.region if inherits else block
+            block.region = _region_of(block)
             block.has_headline = tag in ("h1", "main")
             if tag not in ("html", "body", "main", *HEADINGS):
                 block.is_furniture = tag in _FURNITURE or _is_named_furniture(attrs)
@@ -168,6 +175,16 @@ class _LineReader(HTMLParser):
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 
+def _region_of(block: Block) -> Block:
+    outer = block.parent
+    if outer.region.tag == "article" and block.tag != "article":
+        return outer.region
+    if block.tag not in _TEXT_BLOCKS:
+        return block
+    # A table cell that holds paragraphs is layout. One that holds plain text is part of an article.
+    return outer if outer.tag == "td" else outer.region
+
+
 def _scoped(tag: str, block: Block) -> str | tuple[str, Block]:
     """What an end tag must match. That of an inline element can't close the block it is in."""
     return tag if tag in _BLOCKS or tag in _UNSEEN else (tag, block)
@@ -175,4 +192,7 @@ def _scoped(tag: str, block: Block) -> str | tuple[str, Block]:
 
 def _is_named_furniture(attrs: dict[str, str]) -> bool:
     names = " ".join(attrs[name] for name in ("class", "id", "role") if name in attrs)
-    return bool(names and _FURNITURE_NAME.search(_WORD_START.sub(" ", names).lower()))
+    if not names:
+        return False
+    words = _WORD_START.sub("-", names).lower()
+    return bool(_FURNITURE_NAME.search(_DESCRIPTIVE_NAME.sub("", words)))

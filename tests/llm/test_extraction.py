@@ -31,7 +31,7 @@ DESIGNS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article><header>{TITLE}
         </header>{BODY}<footer>{BLURB}</footer></article>{REMARK * 5}</main>
         <aside>{BLURB}</aside>""",
-    "named": f"""<div class="cookieNotice">{BLURB}</div><div class="page with-sidebar"><div>{TITLE}
+    "named": f"""<div class="cookieNotice">{BLURB}</div><div class="sidebar-layout"><div>{TITLE}
         <div class="ad-slot">{BLURB}</div>{BODY}</div><div id="comments">{REMARK}</div></div>""",
     "anonymous": f"""<div class="a1">{MENU}</div><div class="b2"><div class="c3">{TITLE}{BODY}</div>
         <div class="d4">{REMARK * 3}</div><div class="e5"><p>{BLURB}</p>{MENU}</div></div>""",
@@ -39,6 +39,9 @@ DESIGNS = {
     "table": f"<table><tr><td>{MENU}<td>{TITLE}{BODY}<tr><td>{MENU}<i>Imprint</i></table>",
     "one big form": f"<form>{MENU}<div>{TITLE}{BODY}<form>{BLURB}<input></form></div></form>",
     "nested comments": f"<article>{TITLE}{BODY}<article>{REMARK * 4}</article></article>",
+    "long comments": f"<div class='a'>{TITLE}{BODY}</div><div class='b'>{f'<p>{BLURB}' * 40}</div>",
+    "described": f"<p>Home</p>{MENU}{TITLE}<div class='post has-comments tag-social'>{BODY}</div>",
+    "sections": f"{MENU}{TITLE}<section>{BODY.replace('<h2>', '</section><section><h2>')}",
     "bare": TITLE + BODY,
 }
 
@@ -64,10 +67,13 @@ def test_ratios_decide_where_markup_gives_no_hint():
         ("<p>a<span hidden>b</span><style>c</style><button>d</button> e", "a e"),
         ("<p>see <a href='/x'>this link</a>.<![if odd]><![ >", "see this link."),
         ("just text", "just text"),
+        ("<p>cut short" + "<a " * 50_000, "cut short"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
+        (f"<div><p>{BLURB}<table><tr><td>1<td>2</table></div>", f"{BLURB}\n\n1\n\n2"),
         (f"<nav>{MENU}</nav><footer>{BLURB}</footer>", ""),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_markup_details(page, expected):
     assert main_text(page) == expected
