@@ -8,6 +8,7 @@ plans stay short and a lost executor costs one pass at most.
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from skyledger.errors import NotConverged
@@ -15,8 +16,7 @@ from skyledger.functions.expressions import named
 from skyledger.operators.frames import cached
 from skyledger.sources.scratch import Passes, materialize
 
-# A multiple of 2 and 3, so that score circling in a closed pair or triangle is in phase again.
-_RANK_STEPS_PER_PASS = 6
+_RANK_STEPS_PER_PASS = 8
 _PATH_STEPS_PER_PASS = 3
 
 
@@ -54,9 +54,9 @@ def page_rank(
 
     Score that is not passed along a link is spread evenly, so each network's scores add up to 1.
     They are proportional to the fixed point of ``mass = 1 + damping * incoming mass``, which needs
-    no network-wide sum per step. Its slowest error shrinks by exactly ``damping`` a step and is
-    extrapolated away (Haveliwala et al., 2003). Raises ``NotConverged`` if a pass still moves some
-    score by more than the relative ``tolerance`` after ``max_steps``.
+    no network-wide sum per step. Each pass starts from the best blend of the last one's steps,
+    which about halves their number. Raises ``NotConverged`` unless every score is sure to be within
+    the relative ``tolerance`` after ``max_steps``.
     """
     node = [*network, "node"]
     links = materialize(links)
@@ -65,37 +65,32 @@ def page_rank(
         .groupBy(*node)
         .agg(*named(out_weight="sum(weight)"))
     )
+    # A link without a share leads from each node to itself, and carries its earlier masses along.
     shares = (
         links.withColumnRenamed("src", "node")
         .join(nodes, node)
         .selectExpr(*node, "dst", f"{damping}D * weight / out_weight AS share")
+        .unionByName(nodes.selectExpr(*node, "node AS dst"), allowMissingColumns=True)
     )
-    decay = damping**_RANK_STEPS_PER_PASS
-    passes = Passes()
-    state = links.selectExpr(*network, "dst AS node", "1D AS mass", "0D AS estimate").distinct()
+    masses = [f"mass_{step}" for step in range(_RANK_STEPS_PER_PASS + 1)]
+    passes, state, start = Passes(), nodes, "1D"
     with cached(shares.repartition(*node)) as shares:
         for _ in range(math.ceil(max_steps / _RANK_STEPS_PER_PASS)):
-            masses = state.select(*node, "mass")
-            for _ in range(_RANK_STEPS_PER_PASS):
-                masses = (
-                    shares.join(masses.hint("shuffle_hash"), node, "left")
-                    .groupBy(*network, *named(node="dst"))
-                    .agg(*named(mass="1 + sum(share * coalesce(mass, 1D))"))
-                )
-            before = state.selectExpr(*node, "mass AS old_mass", "estimate AS old_estimate")
-            estimate = f"(mass - {decay!r}D * old_mass) / {1 - decay!r}D AS estimate"
-            state = passes.store(
-                masses.join(before.hint("shuffle_hash"), node).selectExpr("*", estimate)
-            )
-            if state.where(f"abs(estimate - old_estimate) > {tolerance!r}D * estimate").isEmpty():
+            state = state.selectExpr(*node, f"{start} AS {masses[0]}")
+            for step in range(1, len(masses)):
+                values = {mass: f"sum(nvl2(share, 0D, {mass}))" for mass in masses[:step]}
+                values[masses[step]] = f"1 + sum(nvl(share, 0D) * {masses[step - 1]})"
+                passed = shares.join(state.hint("shuffle_hash"), node)
+                state = passed.groupBy(*network, *named(node="dst")).agg(*named(**values))
+            state = passes.store(state)
+            last_move, start = _extrapolate(state, masses)
+            if 2 * last_move <= tolerance:
                 break
         else:
             raise NotConverged(f"PageRank is still moving after {max_steps} steps")
-    ranked = nodes.join(state, node, "left").fillna({"estimate": 1.0})
-    totals = ranked.groupBy(*network).agg(*named(total="sum(estimate)"))
-    return ranked.join(totals, list(network)).selectExpr(
-        *node, "out_weight", "estimate / total AS score"
-    )
+    totals = state.groupBy(*network).agg(*named(total=f"sum({masses[-1]})"))
+    ranked = nodes.join(state, node).join(totals, list(network))
+    return ranked.selectExpr(*node, "out_weight", f"{masses[-1]} / total AS score")
 
 
 def connected_components(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
@@ -158,6 +153,25 @@ def shortest_paths(links: DataFrame, network: Sequence[str]) -> DataFrame:
     return best.drop("_improved")
 
 
+def _extrapolate(state: DataFrame, masses: Sequence[str]) -> tuple[float, str]:
+    """How far the last step moved any mass, and the blend of ``masses`` that would move least.
+
+    This is reduced-rank extrapolation. Only the sums of the products of the moves are collected.
+    """
+    moves = [f"({after} - {before})" for before, after in zip(masses, masses[1:])]
+    pairs = np.triu_indices(len(moves))
+    scale = f"greatest({masses[-1]}, 1)"
+    sums = [f"sum({moves[a]} * {moves[b]} / {scale})" for a, b in zip(*pairs)]
+    [(last_move, *totals)] = state.selectExpr(f"max(abs{moves[-1]})", *sums).collect()
+    if not last_move:
+        return 0.0, masses[-1]
+    products = np.zeros((len(moves), len(moves)))
+    products[pairs] = products.T[pairs] = totals
+    weights = np.linalg.solve(products * (1 + 1e-12 * np.eye(len(moves))), np.ones(len(moves)))
+    terms = zip((weights / weights.sum()).tolist(), masses[1:])
+    return last_move, " + ".join(f"{weight!r}D * {mass}" for weight, mass in terms)
+
+
 def _lowest(candidates: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Each key's lowest values, and ``_improved`` if an offer beat what the key had."""
     lowest = {value: f"min({value})" for value in values}

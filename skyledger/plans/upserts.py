@@ -30,5 +30,5 @@ def swap_rows(
             fits = fits_broadcast(removed_keys)
             keys = broadcast_if_small(removed_keys, fits)
             kept = join_nulls_equal(warehouse.read(table, partitions), keys, keys.columns, "anti")
-            rows = kept.unionByName(rows) if fits else table.rebalanced(kept.unionByName(added))
+            rows = rows.unionByName(kept) if fits else table.rebalanced(added.unionByName(kept))
     warehouse.replace(table, rows, partitions, notes=notes, rebalance=False)

@@ -28,11 +28,18 @@ def start_job(
     It works through the files that have landed and then stops, unless ``every`` gives an interval
     such as ``5 minutes``. After a stop, Spark may pass the last batch to ``apply_batch`` again.
     """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # A small batch may still touch many days, so its files are written side by side. This
+        # session is the stream's own copy.
+        batch.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+        apply_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
         .trigger(**trigger)
-        .foreachBatch(apply_batch)
+        .foreachBatch(run)
         .start()
     )
 
@@ -73,7 +80,7 @@ class Ledger:
 
         def read() -> DataFrame:
             months = [f"{path}/{name}" for name in touched.intersection(folder.names())]
-            return warehouse.spark.read.schema(layout).option("basePath", path).parquet(*months)
+            return batch.sparkSession.read.schema(layout).option("basePath", path).parquet(*months)
 
         if not touched:
             return changes
