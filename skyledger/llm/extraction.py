@@ -64,16 +64,13 @@ def smooth(values: np.ndarray, deviation: float) -> np.ndarray:
 
 
 def cluster_threshold(values: np.ndarray) -> float:
-    """The least value of the higher cluster, for the best split of the values and 0 into two.
+    """The least value of the higher cluster, in the best split of the values into two.
 
-    The 0 stands in for boilerplate, so that a page that has none is not cut in half.
+    The lower centre is held at 0, so that a page without boilerplate is not cut in half.
     """
-    ordered = np.sort(values)
-    low_sums = np.cumsum(ordered) - ordered
-    low_sizes = np.arange(1, len(ordered) + 1)
-    high_sizes = low_sizes[::-1]
-    gap = (ordered.sum() - low_sums) / high_sizes - low_sums / low_sizes
-    return ordered[np.argmax(low_sizes * high_sizes * gap**2)]
+    descending = np.sort(values)[::-1]
+    explained = np.cumsum(descending) ** 2 / np.arange(1, len(values) + 1)
+    return descending[explained.argmax()]
 
 
 def _text_to_tag_ratio(line: Line) -> float:
