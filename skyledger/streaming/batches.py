@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import year_month
 from skyledger.operators.latest import latest_per_key, newer_than_stored
 from skyledger.sources.files import Folder
 from skyledger.sources.warehouse import Table, Warehouse, partitions_of
@@ -53,9 +52,10 @@ def is_applied(warehouse: Warehouse, table: Table, batch_id: int) -> bool:
 class Ledger:
     """A job's memory of the greatest row, by ``rank``, that it has streamed for each ``key``.
 
-    It is a plain Parquet folder, partitioned by the month of the expression ``day``, and rows are
-    only ever appended. A batch sees just the rows of earlier batches, and repeats don't change a
-    greatest row, so a write that was cut short or replayed does no harm.
+    It is a plain Parquet folder, partitioned by month and sorted by the expression ``day``, so a
+    lookup skips other days. Rows are only ever appended. A batch sees just the rows of earlier
+    batches, and repeats don't change a greatest row, so a write that was cut short or replayed
+    does no harm.
     """
 
     name: str
@@ -70,10 +70,16 @@ class Ledger:
         """
         path = f"{warehouse.root}/_ledgers/{self.name}"
         folder = Folder(warehouse.spark, path)
-        month = f"coalesce({year_month(self.day)}, '{_UNDATED}')"
-        touched = {f"month={value}" for value in partitions_of(batch, month)}
+        day = f"coalesce(string({self.day}), '{_UNDATED}')"
+        days = partitions_of(batch, day)
+        touched = {f"month={each[:7]}" for each in days}
         attempt = uuid.uuid4().hex
-        stamps = {"batch_id": F.lit(batch_id), "attempt": F.lit(attempt), "month": F.expr(month)}
+        stamps = {
+            "batch_id": F.lit(batch_id),
+            "attempt": F.lit(attempt),
+            "day": F.expr(day),
+            "month": F.expr(f"left({day}, 7)"),
+        }
         nothing_before = F.when(F.lit(False), F.struct(*self.rank))
         changes = latest_per_key(batch, self.key, self.rank).withColumn("previous", nothing_before)
         layout = changes.withColumns(stamps).schema
@@ -85,8 +91,9 @@ class Ledger:
         if not touched:
             return changes
         if touched.intersection(folder.names()):
-            earlier = read().where(F.col("batch_id") < batch_id)
+            earlier = read().where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
             changes = newer_than_stored(batch, earlier, self.key, self.rank)
-        laid_out = changes.withColumns(stamps).hint("rebalance", "month")
+        stamped = changes.withColumns(stamps)
+        laid_out = stamped.hint("rebalance", "month").sortWithinPartitions("month", "day")
         laid_out.write.mode("append").partitionBy("month").parquet(path)
         return read().where(F.col("attempt") == attempt).drop(*stamps)
