@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
-folder. All but the last return documents with the columns that they were given.
+folder. All but the last return documents with the columns that they were given, whatever their
+names. Texts of any length are processed whole, and no documents in give none out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +20,44 @@ _USED_COLUMNS = ("doc_id", "text", "lang", "source")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in none of the corpus's languages, and set ``lang`` on the others."""
+    """Drop texts that are in none of the corpus's languages, and set ``lang`` on the others.
+
+    Null texts and those without letters go. A null ``lang`` teaches nothing, and is filled in.
+    """
     identified = identify_languages(_shielded(docs), train_identifier(docs))
     return _like(docs, identified.where("NOT rejected").withColumn("lang", F.col("lang_pred")))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are very short, repetitive, or abnormal for their language and source."""
+    """Drop texts that are very short, repetitive, or abnormal for their language and source.
+
+    Null and empty texts go. A null language or source is a group, and repeats share their verdict.
+    """
     return _like(docs, quality.assess(quality.measure(_shielded(docs))).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    A null id ranks last, and of repeated rows one stays. Null and blank texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents so that small languages gain weight and toxic text loses it."""
+    """Sample the documents so that small languages gain weight and toxic text loses it.
+
+    Null and blank texts go, and no row is multiplied. Without usable labels, half of all rows stay.
+    """
     classifier = corpus_classifier(docs, tables.labels(spark, sf_dir))
     return _like(docs, resample(balance(classify(_shielded(docs), classifier), classifier.domains)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of the documents in a training sequence, and list the pieces."""
+    """Place every token of the documents in a training sequence, and list the pieces.
+
+    A null or empty text is one end token, and a repeated row is packed each time.
+    """
     return packing_manifest(docs)
 
 
