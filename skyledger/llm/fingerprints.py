@@ -23,7 +23,10 @@ _HEX_DIGITS = 8
 
 
 def add_fingerprints(docs: DataFrame) -> DataFrame:
-    """Add the ``fingerprint`` of each ``text``. There is no shuffle."""
+    """Add the ``fingerprint`` of each ``text``, row for row and without a shuffle.
+
+    Null and empty texts get all zeros. Other columns pass through, except one of that name.
+    """
     return docs.withColumn("fingerprint", multiset_hash("text"))
 
 

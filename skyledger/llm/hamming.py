@@ -55,17 +55,21 @@ class Partition:
         return np.pad(np.cumsum(probes + population * shares, axis=0), ((1, 0), (0, 0)))
 
 
-def near_links(items: DataFrame, max_distance: int, max_bucket: int = 64) -> DataFrame:
+def near_links(
+    items: DataFrame, max_distance: int, max_bucket: int = 64, partition_count: int | None = None
+) -> DataFrame:
     """Links, ``src`` to ``dst``, that connect exactly the items that chains of near pairs connect.
 
     ``items`` is a stored table with one ``node`` for each distinct ``fingerprint``. Every link is a
     verified pair. A bucket of over ``max_bucket`` fingerprints is never compared pair by pair:
     those that probe one are linked among themselves in another way, which is just as exact.
+    Nor does ``partition_count`` change the result. By default each has about log2(items) bits.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The distance must be from 0 to {MAX_DISTANCE}")
     population = items.count()
-    partitions = plan_partitions(items, population, max_distance)
+    count = partition_count or max(2, round(BITS / math.log2(population + 2)))
+    partitions = plan_partitions(items, population, min(count, max_distance + 1), max_distance)
 
     @F.arrow_udf("array<long>")
     def probes(fingerprints: pa.Array) -> pa.Array:
@@ -91,9 +95,10 @@ def near_links(items: DataFrame, max_distance: int, max_bucket: int = 64) -> Dat
     return pairs.selectExpr("node AS src", "other.node AS dst")
 
 
-def plan_partitions(items: DataFrame, population: int, max_distance: int) -> list[Partition]:
-    """Partitions of about ``log2(population)`` bits, fitted to all the fingerprints."""
-    count = min(max_distance + 1, max(2, round(BITS / math.log2(population + 2))))
+def plan_partitions(
+    items: DataFrame, population: int, count: int, max_distance: int
+) -> list[Partition]:
+    """``count`` partitions, with their statistics taken from all the fingerprints."""
     together = _summed(items, _bit_pairs, BITS * BITS).reshape(BITS, BITS) / max(1, population)
     sliced = [
         [part.tolist() for part in np.array_split(bits, math.ceil(len(bits) / _SLICE_BITS))]

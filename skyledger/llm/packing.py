@@ -25,6 +25,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: Path | str, window: int, end_id:
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the piece's ``ids``, as
     little-endian 32-bit numbers. An empty or null text gives one piece with just the end id.
+    Repeated rows and null ids are cut like any other, and further columns are left out.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     end = pack_ids([end_id])
@@ -36,10 +37,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: Path | str, window: int, end_id:
             yield pa.array([encode(text.as_py()) + end for text in texts], pa.binary())
 
     ids = token_ids.asNondeterministic()(or_empty("text").cast("binary"))
-    piece = f"substring(ids, start * {ID_BYTES} + 1, {window * ID_BYTES})"
-    pieces = f"""transform(
+    # The outer transform binds the ids once. Reading the column would copy them for every piece.
+    piece = f"substring(whole, start * {ID_BYTES} + 1, {window * ID_BYTES})"
+    pieces = f"""transform(array(ids), whole -> transform(
         sequence(0L, doc_tokens - 1, {window}L),
-        start -> named_struct('start', start, 'ids', {piece}))"""
+        start -> named_struct('start', start, 'ids', {piece})))[0]"""
     return (
         docs.select("doc_id", ids.alias("ids"))
         .selectExpr("*", f"length(ids) div {ID_BYTES} AS doc_tokens")
@@ -54,7 +56,7 @@ def place_pieces(pieces: DataFrame, window: int, grain: int = 4, depth: int = 3)
     For planning, lengths are rounded up to a multiple of ``grain``, and up to ``depth`` of them are
     combined. The plan comes back as runs of piece numbers, a few for each size, so pieces find
     their sequence by arithmetic and no size is ever gathered in one task. Pieces of one size are
-    taken in a pseudo-random order; repeated pieces are each placed.
+    taken in a pseudo-random order; repeated pieces are each placed. No pieces give no sequences.
     """
     if window % grain:
         raise ValueError("The window must be a multiple of the grain")

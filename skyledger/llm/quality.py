@@ -160,7 +160,8 @@ def apply_thresholds(
 def assess(measured: DataFrame, by: Sequence[str] = GROUPING) -> DataFrame:
     """Hold measured documents to thresholds fitted on themselves. Each text is measured once.
 
-    A null language or source is a group of its own, and every copy of a text counts.
+    A null language or source is a group of its own, and every copy of a text counts. Every row
+    is returned, with ``kept`` never null; an empty table stays empty.
     """
     measured = materialize(measured)
     return apply_thresholds(measured, fit_thresholds(sketch_traits(measured, by)), by)

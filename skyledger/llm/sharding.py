@@ -67,7 +67,7 @@ def assign_shards(
 
     Rows are numbered along ``order``: by default by ``doc_id``, nulls first, and a hash of the
     text. Slots count from 0 without gaps. Rows that are equal in ``order`` each get a slot of
-    their own, but may trade places between runs.
+    their own, but may trade places between runs. With fewer rows than shards, the last are empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -65,6 +65,7 @@ def screen_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Of the entries in force at the fetch, the one with the longest domain and then the longest path
     decides, so an ``allow`` can exempt part of a blocked site. A tie goes to ``block`` and then to
     the greatest list name. A capture without a time or a host matches nothing and is not blocked.
+    Each capture comes back exactly once, however often it or an entry is repeated.
     """
     cells = materialize(_by_time_cell(validity_intervals(entries)))
     lookups = _lookups(captures, cells.select("labels", "depth", "scale").distinct())

@@ -7,6 +7,7 @@ import struct
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -17,6 +18,8 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 
 _LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _MAX_CACHED_WORDS = 600_000
+# The rank encoder overflows its stack on a million spaces, so longer texts are cut for it.
+_MAX_UNCUT_CHARS = 200_000
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> Path:
@@ -29,7 +32,14 @@ def token_counter(ranks: bytes) -> Callable[[str], int]:
     lines = map(bytes.split, ranks.splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in lines}
     coding = tiktoken.Encoding("bpe", pat_str=PRE_TOKEN, mergeable_ranks=merges, special_tokens={})
-    return lambda text: len(coding.encode_ordinary(text))
+
+    def count(text: str) -> int:
+        if len(text) <= _MAX_UNCUT_CHARS:
+            return len(coding.encode_ordinary(text))
+        bare = tiktoken.Encoding("bpe", pat_str="(?s).+", mergeable_ranks=merges, special_tokens={})
+        return sum(len(bare.encode_ordinary(piece[0])) for piece in regex.finditer(PRE_TOKEN, text))
+
+    return count
 
 
 def id_encoder(definition: str) -> Callable[[bytes], bytes]:

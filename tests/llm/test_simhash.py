@@ -58,10 +58,13 @@ def as_items(spark, prints):
     return small_table(spark, rows, "node long, fingerprint long").coalesce(2)
 
 
-@pytest.mark.parametrize(("distance", "max_bucket"), [(2, 1000), (2, 2), (3, 16), (1, 0), (0, 4)])
-def test_search_connects_what_all_pairs_connect(spark, distance, max_bucket):
+@pytest.mark.parametrize(
+    ("distance", "max_bucket", "parts"),
+    [(2, 1000, None), (2, 1000, 2), (2, 2, None), (3, 16, None), (1, 0, None), (0, 4, None)],
+)
+def test_search_connects_what_all_pairs_connect(spark, distance, max_bucket, parts):
     prints = clustered_prints()
-    links = hamming.near_links(as_items(spark, prints), distance, max_bucket).collect()
+    links = hamming.near_links(as_items(spark, prints), distance, max_bucket, parts).collect()
     assert all((prints[a] ^ prints[b]).bit_count() <= distance for a, b in links)
     assert smallest_reachable(prints, links) == all_pairs_groups(prints, distance)
 
@@ -79,7 +82,7 @@ def test_correlated_bits_share_a_partition_which_common_values_skip(spark):
     tied = sum(1 << bit for bit in range(0, 63, 3))
     chance = random.Random(2)
     prints = {at: chance.getrandbits(63) & ~tied | tied * (at % 2) for at in range(2000)}
-    partitions = hamming.plan_partitions(as_items(spark, prints), len(prints), 2)
+    partitions = hamming.plan_partitions(as_items(spark, prints), len(prints), 3, 2)
     assert partitions[0].mask == tied
     assert sorted(bit for partition in partitions for bit in partition.bits) == list(range(64))
     costs = [each.costs(np.array(list(prints.values())), len(prints)) for each in partitions]

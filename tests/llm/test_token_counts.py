@@ -39,6 +39,10 @@ def test_any_edits_leave_the_exact_count(count, text, edits, leaf_chars):
         assert tree.tokens[node] == tree.tokens[2 * node] + tree.tokens[2 * node + 1]
 
 
+def test_millions_of_spaces_are_counted(count):
+    assert TokenTree.build("a" + " " * 1_200_000 + "b", count, 128).tokens[1] == 1_200_001
+
+
 def test_stored_trees_of_odd_documents_follow_edits(odd_docs, rank_file, count):
     stored = materialize(count_tokens(odd_docs, rank_file))
     changes = """array(
