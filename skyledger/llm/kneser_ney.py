@@ -9,6 +9,7 @@ import functools
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,19 @@ SYMBOL_BITS = 15
 _GAP = 1
 # A task works on about this many n-grams at a time.
 _BLOCK_SIZE = 1_000_000
+_STRETCH_SYMBOLS = 200
+
+
+class Fits(NamedTuple):
+    """How well some models fit some texts.
+
+    ``bits`` per symbol are by text and model. ``excess`` is by text: the bits per symbol beyond the
+    usual, if each stretch of it may choose its own model.
+    """
+
+    lengths: np.ndarray
+    bits: np.ndarray
+    excess: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -114,24 +128,27 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterMo
 
 
 def cross_entropies(
-    texts: Iterable[str | None], models: Sequence[CharacterModel], symbols: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per symbol, by text and model, and each text's number of symbols.
-
-    Each distinct n-gram of a block of texts is looked up once.
-    """
-    entropies, sizes = [np.zeros((0, len(models)))], [np.zeros(0, int)]
+    texts: Iterable[str | None],
+    models: Sequence[CharacterModel],
+    symbols: np.ndarray,
+    usual_bits: np.ndarray | float = 0.0,
+) -> Fits:
+    """Score whole texts. Each distinct n-gram of a block of texts is looked up once."""
+    results = [Fits(np.zeros(0, int), np.zeros((0, len(models))), np.zeros(0))]
     for hashes, lengths in _blocks(texts, symbols):
+        fits = Fits(lengths, np.zeros((len(lengths), len(models))), np.zeros(len(lengths)))
         codes, distinct = pd.factorize(hashes, sort=True)
-        filled = lengths > 0
-        starts = (np.cumsum(lengths) - lengths)[filled]
-        bits = np.zeros((len(lengths), len(models)))
-        for column, model in enumerate(models):
-            costs = -np.log2(model.probabilities(distinct))
-            bits[filled, column] = np.add.reduceat(costs[codes], starts) / lengths[filled]
-        entropies.append(bits)
-        sizes.append(lengths)
-    return np.concatenate(entropies), np.concatenate(sizes)
+        ends = np.cumsum(lengths)
+        starts, filled = ends - lengths, lengths > 0
+        cuts = np.concatenate([np.arange(*span, _STRETCH_SYMBOLS) for span in zip(starts, ends)])
+        costs = (-np.log2(model.probabilities(distinct)) for model in models)
+        stretches = np.column_stack([np.add.reduceat(each[codes], cuts) for each in costs])
+        beyond = (stretches - np.diff(cuts, append=len(hashes))[:, None] * usual_bits).min(axis=1)
+        firsts = np.searchsorted(cuts, starts[filled])
+        fits.bits[filled] = np.add.reduceat(stretches, firsts) / lengths[filled, None]
+        fits.excess[filled] = np.add.reduceat(beyond, firsts) / lengths[filled]
+        results.append(fits)
+    return Fits(*map(np.concatenate, zip(*results)))
 
 
 def _all_orders(counts: DataFrame) -> DataFrame:

@@ -77,9 +77,10 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``, from the text alone.
 
     ``score`` is the probability that the text is in a learned language and that this is the one.
-    A text is ``rejected`` if it is more likely in none; it still shows the closest. Ties go to the
-    language that sorts first. A text without letters, or any text if nothing was learned, is
-    ``und`` and rejected, with score 0 and no cross-entropy.
+    A text is ``rejected`` if it is more likely in none; it still shows the closest. One that mixes
+    learned languages is not rejected. Ties go to the language that sorts first. A text without
+    letters, or any text if nothing was learned, is ``und`` and rejected, with score 0 and no
+    cross-entropy.
     """
     symbols = symbol_table()
     languages, models = np.array(list(identifier.models)), list(identifier.models.values())
@@ -89,11 +90,10 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     def identify(texts: pd.Series) -> pd.DataFrame:
         if not models:
             return pd.DataFrame(unknown, index=texts.index)
-        bits, lengths = cross_entropies(texts, models, symbols)
+        lengths, bits, excess = cross_entropies(texts, models, symbols, identifier.usual_bits)
         best, least = bits.argmin(axis=1), bits.min(axis=1)
         posterior = 1 / np.exp2((least[:, None] - bits) * lengths[:, None]).sum(axis=1)
-        allowed = identifier.tolerance + _SYMBOL_NOISE_BITS / np.sqrt(lengths.clip(min=1))
-        margin = identifier.usual_bits[best] + allowed - least
+        margin = identifier.tolerance + _SYMBOL_NOISE_BITS / np.sqrt(lengths.clip(min=1)) - excess
         found = {
             "lang_pred": languages[best],
             "score": posterior * _logistic(identifier.steepness * margin),
@@ -117,7 +117,7 @@ def _held_back_fits(texts: DataFrame, models: dict[str, CharacterModel]) -> pd.D
 
     @F.pandas_udf("array<double>")
     def score(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(cross_entropies(batch, list(models.values()), symbols)[0]))
+        return pd.Series(list(cross_entropies(batch, list(models.values()), symbols).bits))
 
     scored = texts.where(F.col("lang").isin(languages)).select(
         "lang", score.asNondeterministic()("text").alias("bits"), F.lit(languages).alias("model")

@@ -48,7 +48,7 @@ def counts(spark):
 def test_cross_entropy_equals_the_textbook_formula(counts):
     model = kneser_ney.estimate_models(counts, 10_000)["aa"]
     texts = [prose(9, words=20), prose(9, words=10, lang="bb"), "Ka, 42 Жук!"]
-    bits, lengths = kneser_ney.cross_entropies(texts, [model], kneser_ney.symbol_table())
+    lengths, bits, _ = kneser_ney.cross_entropies(texts, [model], kneser_ney.symbol_table())
     assert bits[:, 0] == pytest.approx([textbook_cross_entropy(TRAINING_TEXTS, t) for t in texts])
     assert lengths.tolist() == [len(grams_of(text)) for text in texts]
 
@@ -75,6 +75,12 @@ def test_unseen_texts_are_identified_and_unknown_languages_rejected(spark, ident
     assert all(row.lang_pred in ("aa", "bb") and (row.score < 0.5) == row.rejected for row in rows)
 
 
+def test_a_text_that_quotes_another_learned_language_is_kept(spark, identifier):
+    texts = [f"{prose(1, words=300 - quoted)} {prose(2, quoted, 'bb')}" for quoted in (100, 200)]
+    rows = identify_languages(documents(spark, enumerate(texts)), identifier).collect()
+    assert [(row.lang_pred, row.rejected) for row in rows] == [("aa", False), ("bb", False)]
+
+
 def test_odd_documents(odd_docs, identifier):
     rows = identify_languages(odd_docs, identifier).collect()
     assert len(rows) == len(odd_rows())
