@@ -60,7 +60,7 @@ class Entry:
             self.spark.sql(f"""
                 CREATE TABLE IF NOT EXISTS {name} ({ddl(self.columns)}) USING parquet
                 {f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""}
-                LOCATION {quoted(root)}
+                LOCATION {quoted(root if self.partition_by else wanted.locations[None])}
                 COMMENT {quoted(comment)}
                 TBLPROPERTIES ('quality' = {quoted(quality)}, 'layout' = '{self._layout}')""")
         if not self.partition_by:

@@ -51,6 +51,12 @@ def test_catalog_follows_every_write(spark, warehouse, rows):
     assert dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())["quality"] == "silver"
 
 
+def test_an_unpartitioned_entry_has_just_its_own_columns(spark, warehouse, rows):
+    for value in (1, 2):
+        warehouse.replace(TABLE.unpartitioned(), rows(("a", value)))
+        assert spark.table(warehouse.catalog_name(TABLE.name)).collect() == [("a", value)]
+
+
 def test_tables_outlive_the_catalog(spark, tmp_path, rows):
     root = str(tmp_path / "a folder with spaces")
     Warehouse(spark, root).replace(TABLE, rows(("a", 1), ("a", 3), ("a", None)))
