@@ -1,5 +1,11 @@
 """Withdrawals and repairs give what a rebuild gives, and touch no more than they must."""
 
+import re
+from collections import Counter
+from contextlib import suppress
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.plans import corrections
@@ -8,7 +14,7 @@ from skyledger.plans.gold import GOLD_TABLES
 from skyledger.plans.incremental import update_gold
 from skyledger.plans.refresh import LAYERS
 from skyledger.plans.silver import SILVER, build_silver, publish_silver
-from tests.comparison import assert_same, rewritten
+from tests.comparison import assert_same, rewritten, run_statement
 from tests.samples import airport, airports_frame, report, reports_frame, utc, write_folder
 
 BAD = {"file_name": "bad.parquet", "landed_at": utc(2021, 6, 1)}
@@ -108,3 +114,31 @@ def test_repairs_separate_collapsed_flights_and_merge_split_ones(warehouse, airp
     assert_same(warehouse.read(SILVER), rebuilt)
     assert warehouse.current(BRONZE) == bronze
     assert rewritten(before, warehouse.current(SILVER)) == {"2021-01", "2021-02", None}
+
+
+def plainly_repaired(row):
+    row = dict(row)
+    patterns = [
+        r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})",
+        r"(?P<year>\d{4})-(?P<month>\d\d?)-(?P<day>\d\d?)(?: 00:00:00)?",
+    ]
+    for match in filter(None, (re.fullmatch(each, row["flightdate"] or "") for each in patterns)):
+        with suppress(ValueError):
+            row["flightdate"] = str(date(**{k: int(v) for k, v in match.groupdict().items()}))
+    for column in ("reporting_airline", "origin", "dest"):
+        if row[column]:
+            row[column] = re.sub("[a-z]", lambda m: m[0].upper(), row[column].strip(" \t\xa0"))
+    return row
+
+
+def test_replay_of_odd_reports_equals_silver_of_repaired_files(spark, awkward_dir, tmp_path):
+    reports = pq.read_table(f"{awkward_dir}/flight_reports.parquet").to_pylist()
+    listed = pq.read_table(f"{awkward_dir}/airports.parquet").to_pylist()
+    repaired = list(map(plainly_repaired, reports))
+    folder = write_folder(tmp_path, flight_reports=repaired, airports=listed)
+
+    replayed = corrections.report_repair_replay(spark, awkward_dir)
+    flights = replayed.drop("repaired_reports")
+    assert_same(flights, run_statement("silver_flights", folder).select(flights.columns))
+    per_flight = Counter({row[:5]: row.repaired_reports for row in replayed.collect()})
+    assert per_flight.total() == sum(old != new for old, new in zip(reports, repaired)) > 0

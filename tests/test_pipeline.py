@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from skyledger.operators.expectations import count_verdicts
 from skyledger.plans import bronze, gold, refresh, reporting, serving
 from skyledger.plans.bronze import BRONZE
 from skyledger.plans.silver import SILVER, build_silver
@@ -139,6 +140,19 @@ def test_a_stopped_refresh_resumes(warehouse, inputs, refreshed, monkeypatch):
     assert_same(refresh.describe_layers(warehouse), refresh.describe_layers(refreshed))
 
 
+def test_a_merge_is_logged_once_with_counts_of_whole_tables(spark, warehouse, inputs):
+    first = refresh.refresh(warehouse, *inputs)
+    deliveries = reports_frame(spark, [report(flightdate="n/a", reporting_airline=None)] * 2)
+    for _ in range(2):
+        second = refresh.add_deliveries(warehouse, deliveries, airports_frame(spark, AIRPORTS), "b")
+    assert_same(warehouse.read(refresh.QUALITY_LOG), first.unionByName(second))
+    for table in refresh.LAYERS:
+        logged = second.where(second.table_name == table.name).select("rule", "passed", "failed")
+        assert_same(logged, count_verdicts(warehouse.read(table), table.rules))
+    undated = second.where("rule IN ('valid_flight_date', 'valid_period')").collect()
+    assert [row[3:] for row in undated] == [(13, 2), (12, 1), (3, 1), (2, 1), (2, 1), (3, 0)]
+
+
 def test_yearly_loads_resume_and_reload(warehouse, tmp_path):
     landing = tmp_path / "landing"
     for year in (2021, 2022, 2023):
