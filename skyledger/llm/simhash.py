@@ -60,17 +60,18 @@ def drop_near_duplicates(
 
     Rows that share that id are told apart by a hash of their text, and then of their other columns.
     """
-    identity, keeper, copy = (spare_name(docs, name) for name in ("identity", "keeper", "copy"))
-    groups = _groups(_fingerprinted(docs, shingle_words), max_distance)
-    keepers = groups.where("node = component").select(F.col("node").alias(keeper))
-    repeats = Window.partitionBy(identity).orderBy(copy)
+    identity, order, rank = (spare_name(docs, name) for name in ("identity", "order", "rank"))
+    prints = _fingerprinted(docs, shingle_words)
+    keepers = _groups(prints, max_distance).where("node = component")
+    losers = prints.select("node").distinct().join(keepers, "node", "anti").toDF(identity)
     other_columns = F.to_json(F.struct("*").dropFields("text"))
+    # A loser's marker sorts before its rows and takes their place, so texts are shuffled only once.
     return (
-        docs.select("*", _identity().alias(identity), F.xxhash64(other_columns).alias(copy))
-        .withColumn(copy, F.row_number().over(repeats))
-        .where(F.col(copy) == 1)
-        .join(keepers, F.col(identity) == F.col(keeper), "semi")
-        .drop(identity, copy)
+        docs.select("*", _identity().alias(identity), F.xxhash64(other_columns).alias(order))
+        .unionByName(losers, allowMissingColumns=True)
+        .withColumn(rank, F.row_number().over(Window.partitionBy(identity).orderBy(order)))
+        .where((F.col(rank) == 1) & F.col(order).isNotNull())
+        .drop(identity, order, rank)
     )
 
 

@@ -30,8 +30,8 @@ ODD_TEXTS = [
 
 # Names of working columns, of results in another case, and names that need quoting.
 CLASHING_NAMES = (
-    "record mark shift thresholds scope trait value identity keeper copy node terms features odds "
-    "label fitted cell tokens number run size match count partition limits held_back word_length"
+    "record mark shift thresholds scope trait value identity order copy node terms features odds "
+    "rank label fitted cell tokens number run size match count partition limits word_length"
 ).split() + ["with.dot", "with space"]
 
 
