@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Settings that suit flight data. No result depends on them, and no job changes its session.
+# Settings that suit flight data. No result depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A report takes about 20 bytes in Parquet and 400 in memory, so input splits are kept small.
