@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.batches import use_small_batches
 from skyledger.llm.columns import or_empty
 from skyledger.llm.page_lines import HEADINGS, Block, Line, read_lines
 
@@ -27,6 +28,7 @@ def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
     Markup may be broken or nested to any depth. A null page, or one without an article, gives an
     empty text. ``smoothing`` is the Gaussian's standard deviation, in lines.
     """
+    use_small_batches(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(batch: pa.Array) -> pa.Array:

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.batches import use_small_batches
 from skyledger.sources.scratch import materialize
 
 ORDER = 4
@@ -23,7 +24,7 @@ SYMBOL_BITS = 15
 
 _GAP = 1
 # A task works on about this many n-grams at a time.
-_BLOCK_SIZE = 1_000_000
+_BLOCK_SIZE = 500_000
 _STRETCH_SYMBOLS = 200
 
 
@@ -81,6 +82,7 @@ def ngram_hashes(text: str | None, symbols: np.ndarray) -> np.ndarray:
 
 def count_ngrams(texts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``frequency`` of each top-order ``gram`` in each group of texts. Keys can't be null."""
+    use_small_batches(texts.sparkSession)
     symbols = symbol_table()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

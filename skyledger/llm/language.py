@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.batches import use_small_batches
 from skyledger.llm.columns import with_fields
 from skyledger.llm.kneser_ney import (
     SYMBOL_BITS,
@@ -82,6 +83,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     letters, or any text if nothing was learned, is ``und`` and rejected, with score 0 and no
     cross-entropy.
     """
+    use_small_batches(docs.sparkSession)
     symbols = symbol_table()
     languages, models = np.array(list(identifier.models)), list(identifier.models.values())
     unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "cross_entropy": np.nan, "rejected": True}

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.batches import use_small_batches
 from skyledger.llm.columns import or_empty
 from skyledger.llm.packing_plan import plan_patterns
 from skyledger.llm.vocabularies import ID_BYTES, id_encoder, pack_ids
@@ -27,6 +28,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: Path | str, window: int, end_id:
     little-endian 32-bit numbers. An empty or null text gives one piece with just the end id.
     Repeated rows and null ids are cut like any other, and further columns are left out.
     """
+    use_small_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     end = pack_ids([end_id])
 

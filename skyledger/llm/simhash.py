@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.batches import use_small_batches
 from skyledger.llm.columns import or_empty
 from skyledger.llm.hamming import BITS, near_links
 from skyledger.operators.frames import spare_name
@@ -81,6 +82,7 @@ def _identity() -> Column:
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     return materialize(docs.select(_identity().alias("node"), fingerprint))
 

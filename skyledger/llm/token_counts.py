@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from skyledger.llm.batches import use_small_batches
 from skyledger.llm.columns import or_empty, with_fields
 from skyledger.llm.vocabularies import token_counter
 
@@ -92,6 +93,7 @@ def count_tokens(docs: DataFrame, rank_file: Path | str, leaf_chars: int = LEAF_
     ``rank_file`` is a byte-level BPE vocabulary. Leaves end at the first white space after
     ``leaf_chars``, so a text without any is one leaf, and is encoded whole at each edit.
     """
+    use_small_batches(docs.sparkSession)
     ranks = Path(rank_file).read_bytes()
 
     @F.arrow_udf(from_arrow_type(_TREE))
@@ -115,6 +117,7 @@ def apply_edits(
     whose tree is missing or has another length than its text is counted afresh.
     ``reencoded_chars`` says how much text had to be encoded.
     """
+    use_small_batches(counted.sparkSession)
     ranks = Path(rank_file).read_bytes()
 
     def edit(text: str, stored: dict | None, edits: list | None, count: Callable) -> dict:
