@@ -1,11 +1,13 @@
 """Homomorphic fingerprints of a text's paragraphs. These are plain Spark expressions.
 
-Each paragraph is hashed to a vector of 64 numbers, and a fingerprint is their sum modulo 2**32, as
+Each paragraph is hashed to a vector of 96 numbers, and a fingerprint is their sum modulo 2**32, as
 in the lattice hash of Bellare and Micciancio (1997). So it ignores the order of paragraphs but not
 their repeats, and follows an insertion or deletion without seeing the rest of the text.
 
-A paragraph's numbers are small beside the modulus, so the sums are also a random projection of the
-multiset, from which ``likeness`` estimates overlap. The hash is not meant to resist an adversary.
+The first 32 numbers are hashed from the paragraph as a whole, and decide equality. The other 64 are
+summed over its sentences, so a paragraph that is partly rewritten keeps part of them. Being small
+beside the modulus, they are a random projection of the text, from which ``likeness`` estimates
+overlap. The hash is not meant to resist an adversary.
 """
 
 from collections.abc import Callable
@@ -13,13 +15,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import let, or_empty
+from skyledger.llm.columns import let, or_empty, with_fields
 
-LANES = 64
+LANES = 96
 MODULUS = 2**32
 
+_EQUALITY_LANES = 32
 _VALUE_BITS = 16
+_LANES_PER_HASH = 64 // _VALUE_BITS
 _HEX_DIGITS = 8
+_SENTENCE_END = "[.!?。！？] *|\n"
 
 
 def add_fingerprints(docs: DataFrame) -> DataFrame:
@@ -30,25 +35,45 @@ def add_fingerprints(docs: DataFrame) -> DataFrame:
     return docs.withColumn("fingerprint", multiset_hash("text"))
 
 
-def multiset_hash(text: Column | str) -> Column:
-    """The fingerprint of a text's non-empty lines, as an array. All zeros if there are none."""
+def apply_edit(fingerprinted: DataFrame) -> DataFrame:
+    """Add ``edited_text`` and ``edited_fingerprint``, hashing only the paragraphs that change.
 
-    def lanes(hashes: Column) -> Column:
-        def lane(shift: int) -> Column:
-            def add(total: Column, value: Column) -> Column:
-                return total + F.shiftright(F.shiftleft(value, shift), 64 - _VALUE_BITS)
+    Rows have a ``text``, its ``fingerprint``, and an ``edit`` of ``start``, ``length`` and
+    ``replacement``, in code points from 0. The range is clipped to the text. A null edit, or one
+    without a start, changes nothing; a null length is 0 and a null replacement is empty. A null
+    fingerprint stays null. There is no shuffle, and other columns pass through.
+    """
+    text, edit = or_empty("text"), F.when(F.col("edit.start").isNotNull(), F.col("edit"))
 
-            return F.pmod(F.aggregate(hashes, F.lit(0).cast("long"), add), F.lit(MODULUS))
+    def clipped(position: Column, least: Column) -> Column:
+        return F.least(F.greatest(position, least), F.length(text)).cast("int")
 
-        return F.array(*map(lane, range(0, 64, _VALUE_BITS)))
+    def outcome(parts: Column) -> Column:
+        head, old, new, tail = (parts[index] for index in range(4))
+        before, after = F.substring_index(head, "\n", -1), F.substring_index(tail, "\n", 1)
+        without = delete("fingerprint", F.concat(before, old, after))
+        return F.struct(
+            F.concat(head, new, tail).alias("edited_text"),
+            insert(without, F.concat(before, new, after)).alias("edited_fingerprint"),
+        )
 
-    def vector(paragraphs: Column) -> Column:
-        def seeded(seed: Column) -> Column:
-            return let(F.transform(paragraphs, lambda each: F.xxhash64(seed, each)), lanes)
+    start = clipped(edit["start"], F.lit(0))
+    end = clipped(edit["start"].cast("double") + edit["length"], start)
+    head, old = F.left(text, start), F.substr(text, start + 1, end - start)
+    parts = F.array(head, old, or_empty(edit["replacement"]), F.substr(text, end + 1))
+    return with_fields(fingerprinted, let(parts, outcome), ["edited_text", "edited_fingerprint"])
 
-        return F.flatten(F.transform(F.lit(list(range(LANES * _VALUE_BITS // 64))), seeded))
 
-    return let(F.array_remove(F.split(or_empty(text), "\n"), ""), vector)
+def multiset_hash(text: Column | str) -> Column:
+    """The fingerprint of a text's non-empty lines, as an array. All zeros if there are none."""
+
+    def vector(whole: Column) -> Column:
+        return F.concat(
+            _summed(F.split(whole, "\n"), range(_EQUALITY_LANES)),
+            _summed(F.split(whole, _SENTENCE_END), range(_EQUALITY_LANES, LANES)),
+        )
+
+    return let(or_empty(text), vector)
 
 
 def insert(fingerprint: Column | str, paragraphs: Column | str) -> Column:
@@ -62,11 +87,12 @@ def delete(fingerprint: Column | str, paragraphs: Column | str) -> Column:
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The estimated Jaccard similarity of two fingerprints' paragraphs, good to about 0.08.
+    """The Jaccard similarity of two fingerprints' sentences by length, estimated to about 0.08.
 
     Equal fingerprints give exactly 1, even those of empty texts, and a null gives null. Repeats
-    weigh by their square. Beyond 65,536 repeats of a paragraph, only equality is reliable.
+    weigh by their square. Beyond some thousand repeats of a sentence, only equality is reliable.
     """
+    first, second = (F.slice(each, _EQUALITY_LANES + 1, LANES) for each in (first, second))
 
     def signed(lane: Column) -> Column:
         return (F.pmod(lane + MODULUS // 2, F.lit(MODULUS)) - MODULUS // 2).cast("double")
@@ -83,7 +109,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 
 def to_hex(fingerprint: Column | str) -> Column:
-    """A fingerprint as 512 hexadecimal digits."""
+    """A fingerprint as 768 hexadecimal digits."""
     digits = F.transform(fingerprint, lambda lane: F.lpad(F.hex(lane), _HEX_DIGITS, "0"))
     return F.array_join(digits, "")
 
@@ -94,5 +120,34 @@ def from_hex(digits: Column | str) -> Column:
     return F.transform(lanes, lambda lane: F.conv(lane, 16, 10).cast("long"))
 
 
+def _summed(parts: Column, lanes: range) -> Column:
+    """Some lanes of the sum over the non-empty parts. One seeded hash fills four of them.
+
+    A part's numbers are scaled by the root of its length, so that their squares weigh by length.
+    """
+
+    def hashed(seed: Column, part: Column) -> Column:
+        weight = F.ceil(F.sqrt(F.octet_length(part)))
+        return F.struct(F.xxhash64(seed, part).alias("bits"), weight.alias("weight"))
+
+    def sums(hashes: Column) -> Column:
+        def lane(shift: int) -> Column:
+            def add(total: Column, each: Column) -> Column:
+                value = F.shiftright(F.shiftleft(each["bits"], shift), 64 - _VALUE_BITS)
+                return total + value * each["weight"]
+
+            return F.pmod(F.aggregate(hashes, F.lit(0).cast("long"), add), F.lit(MODULUS))
+
+        return F.array(*map(lane, range(0, 64, _VALUE_BITS)))
+
+    def vector(filled: Column) -> Column:
+        def seeded(seed: Column) -> Column:
+            return let(F.transform(filled, lambda part: hashed(seed, part)), sums)
+
+        return F.flatten(F.transform(F.lit(list(lanes[::_LANES_PER_HASH])), seeded))
+
+    return let(F.array_remove(parts, ""), vector)
+
+
 def _combine(first: Column | str, second: Column, how: Callable[..., Column]) -> Column:
     return F.zip_with(first, second, lambda a, b: F.pmod(how(a, b), F.lit(MODULUS)))
