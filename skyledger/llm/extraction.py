@@ -5,7 +5,8 @@ and split into a high and a low cluster. The high lines then select the region t
 article, and that region is taken whole, so that headings and one-word paragraphs are not lost.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,11 @@ from skyledger.llm.page_lines import HEADINGS, Block, Line, read_lines
 _MAX_LINK_SHARE = 2 / 3
 # A headline, byline and lead paragraph together are seldom longer than this.
 _LEAD_CHARS = 500
+# The body that follows a lead is at least this many times as long.
+_BODY_TO_LEAD = 3
+# A reader's name with a date, or a row of links such as "Reply", is shorter than this.
+_CONTROL_CHARS = 60
+_PROSE = {"p", "pre", *HEADINGS}
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -44,10 +50,12 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     ratios = np.array([_text_to_tag_ratio(line) for line in lines])
     if not ratios.any():
         return ""
+    outside_threads = ratios * ~_in_threads(lines)
+    ratios = outside_threads if _has_running_text(lines, outside_threads) else ratios
     density = smooth(np.log1p(ratios), smoothing)
     dense = (ratios > 0) & (density >= min(cluster_threshold(density), density[ratios > 0].max()))
-    headlines = (ratios > 0) & [line.block.tag == "h1" for line in lines]
-    regions = _content_regions([line for line, high in zip(lines, dense | headlines) if high])
+    headlines = _headlines(lines, ratios)
+    regions = _content_regions(list(compress(lines, dense)), list(compress(lines, headlines)))
     selected = (ratios > 0) & [line.block.region in regions for line in lines]
     first, last = np.flatnonzero(selected)[[0, -1]]
     selected[first:last] = ratios[first:last] > 0
@@ -55,7 +63,7 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     if headlines[:first].any() and not headlines[selected].any():
         top = np.flatnonzero(headlines[:first])[-1]
         selected[top:first] = (dense | headlines)[top:first]
-    return "\n\n".join(line.text for line, wanted in zip(lines, selected) if wanted)
+    return "\n\n".join(line.text for line in compress(lines, selected))
 
 
 def smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -77,26 +85,80 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 def _text_to_tag_ratio(line: Line) -> float:
     """Characters outside links, per tag. It is 0 in page furniture and in lists of links."""
-    is_prose = line.block.tag in ("p", "pre", *HEADINGS)
-    is_menu = line.link_chars > _MAX_LINK_SHARE * len(line.text) and not is_prose
+    is_menu = line.link_chars > _MAX_LINK_SHARE * len(line.text) and line.block.tag not in _PROSE
     if line.block.is_furniture or is_menu:
         return 0.0
     return max(1, len(line.text) - line.link_chars) / max(1, line.tags)
 
 
-def _content_regions(high_lines: list[Line]) -> set[Block]:
-    """The region with the most dense text, and its like-styled siblings that have some.
+def _has_running_text(lines: list[Line], ratios: np.ndarray) -> bool:
+    return any(line.block.tag not in HEADINGS for line in compress(lines, ratios))
 
-    The headline's own region goes first if it is an ``article`` or holds more than a lead, since
-    readers' comments may well be longer than what they comment on.
+
+def _in_threads(lines: list[Line]) -> np.ndarray:
+    """The lines of readers' comments, known by their shape, and the heading above them.
+
+    They are like-styled siblings without a heading of their own, each of which begins or ends with
+    a short line that holds a link: the reader's name, or "Reply".
+    """
+
+    def is_control(line: Line) -> bool:
+        is_short = len(line.text) < _CONTROL_CHARS
+        return is_short and line.link_chars > 0 and line.block.tag not in _PROSE
+
+    def is_comment(block: Block) -> bool:
+        first, last = lines[block.first_line], lines[block.last_line]
+        ends = [end for end in (first, last) if end.block is block or end.block.tag != "li"]
+        return first.block.tag not in HEADINGS and any(map(is_control, ends))
+
+    siblings, seen = defaultdict(list), set()
+    for line in lines:
+        block = line.block
+        while block.parent and block not in seen:
+            seen.add(block)
+            if block.tag in ("div", "li", "article"):
+                siblings[block.parent, block.tag, block.css_class].append(block)
+            block = block.parent
+    found = np.zeros(len(lines), bool)
+    for group in siblings.values():
+        is_records = all(b.first_line < b.last_line and not b.has_headline for b in group)
+        if len(group) > 1 and is_records and all(map(is_comment, group)):
+            for block in group:
+                found[block.first_line : block.last_line + 1] = True
+            above = max(0, group[0].first_line - 1)
+            found[above] |= lines[above].block.tag in HEADINGS - {"h1"}
+    return found
+
+
+def _headlines(lines: list[Line], ratios: np.ndarray) -> np.ndarray:
+    """The ``h1`` lines. Where that tag only names the site, the headings of the marked article."""
+    tagged = (ratios > 0) & [line.block.tag == "h1" for line in lines]
+    if tagged.any():
+        return tagged
+    in_article = [line.block.region.tag in ("article", "main") for line in lines]
+    unlinked = [line.block.tag in HEADINGS and not line.link_chars for line in lines]
+    return (ratios > 0) & in_article & unlinked
+
+
+def _content_regions(dense: list[Line], headlines: list[Line]) -> set[Block]:
+    """The region with the most dense text, and the others that continue it.
+
+    The headline's own region goes first if it is an ``article`` or holds more than a lead, since a
+    sidebar or readers' comments may well be longer than the article. It is continued by the
+    sections under that headline, and by siblings of the same style.
     """
-    weights = Counter()
-    for line in high_lines:
-        weights[line.block.region] += len(line.text)
-    headed = [line.block.region for line in high_lines if line.block.tag == "h1"]
-    titled = [each for each in headed if each.tag == "article" or weights[each] > _LEAD_CHARS]
+    weights = Counter({line.block.region: 0 for line in (*headlines, *dense)})
+    for line in dense:
+        weights[line.block.region] += 0 if line.block.tag in HEADINGS else len(line.text)
+    headed = dict.fromkeys(line.block.region for line in headlines)
+    lead = min(_LEAD_CHARS, max(weights.values()) / _BODY_TO_LEAD)
+    titled = [each for each in headed if each.tag == "article" or weights[each] > lead]
     best = max(titled or weights, key=weights.get)
-    if best.tag == "article":
-        return {best}
+    owner = best if best in headed else best.parent
+    sections = {each for each in weights if each.tag == "section" and each.parent is owner}
+    regions = {best, *sections} if owner in headed else {best}
+    # Blocks without a class are alike by default, which is no sign that one continues the other.
+    if best.tag == "article" or (best in headed and not best.css_class and best.tag != "section"):
+        return regions
     style = (best.parent, best.tag, best.css_class)
-    return {each for each in weights if (each.parent, each.tag, each.css_class) == style}
+    return regions | {each for each in weights if (each.parent, each.tag, each.css_class) == style}

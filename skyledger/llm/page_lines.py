@@ -39,6 +39,7 @@ _FURNITURE_NAME = re.compile(
 )
 # Names like "has-sidebar" or "tag-social" describe a block, and don't say what it is.
 _DESCRIPTIVE_NAME = re.compile(r"\b(has|with|without|no|tag|category)[-_]\S+")
+_ARTICLE_NAME = re.compile("entry|post|article|story", re.IGNORECASE)
 _WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Nine digits are already no character, and the parser fails on thousands.
@@ -57,6 +58,8 @@ class Block:
     is_furniture: bool = False
     has_headline: bool = False
     chars: int = 0
+    first_line: int = 0
+    last_line: int = -1
 
 
 @dataclass
@@ -78,13 +81,14 @@ def read_lines(html: str) -> list[Line]:
     for block in reversed(blocks):
         block.parent.chars += block.chars
         block.parent.has_headline |= block.has_headline
+        block.parent.last_line = max(block.parent.last_line, block.last_line)
     for block in blocks:
         # A form, or a name like "sidebar-layout", may be a wrapper around the article itself.
         may_wrap = block.tag == "form" or block.tag in _LAYOUT_BLOCKS
         wraps = may_wrap and block.has_headline and 2 * block.chars > root.chars
         block.is_furniture = block.parent.is_furniture or (block.is_furniture and not wraps)
-        if block.tag == "h1" and block.region.tag == "article":
-            block.is_furniture = block.region.is_furniture
+        if block.tag == "h1" and (owner := _titled_by(block)):
+            block.region, block.is_furniture = owner.region, owner.is_furniture
     return reader.lines
 
 
@@ -147,7 +151,7 @@ class _LineReader(HTMLParser):
             element.unseen = True
         if tag in _BLOCKS:
             block = element.block = Block(tag, attrs.get("class", ""), outer.block)
-            block.region = _region_of(block)
+            block.region, block.first_line = _region_of(block), len(self.lines)
             block.has_headline = tag in ("h1", "main")
             if tag not in ("html", "body", "main", *HEADINGS):
                 block.is_furniture = tag in _FURNITURE or _is_named_furniture(attrs)
@@ -170,6 +174,7 @@ class _LineReader(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             block = self._open[-1].block
             block.chars += len(text)
+            block.last_line = len(self.lines)
             self.lines.append(Line(text, self._tags, self._link_chars, block))
             self._tags = 0
         self._parts, self._link_chars, self._after_break = [], 0, False
@@ -185,6 +190,16 @@ def _region_of(block: Block) -> Block:
     return outer if outer.tag == "td" else outer.region
 
 
+def _titled_by(headline: Block) -> Block | None:
+    """The block that a headline titles, if the markup shows it to be more than the site's name."""
+    header, outer = headline.parent, headline.parent.parent
+    if headline.region.tag == "article":
+        return headline.region
+    if header.tag != "header" and "header" not in header.css_class.lower():
+        return None
+    return outer if outer.tag == "main" or _ARTICLE_NAME.search(header.css_class) else None
+
+
 def _scoped(tag: str, block: Block) -> str | tuple[str, Block]:
     """What an end tag must match. That of an inline element can't close the block it is in."""
     return tag if tag in _BLOCKS or tag in _UNSEEN else (tag, block)

@@ -52,6 +52,49 @@ def test_exactly_the_article_is_kept(design):
     assert main_text(head + DESIGNS[design]) == "\n\n".join(BLOCKS)
 
 
+# Layouts whose class names give nothing away. Their fields take an article of any length.
+NOTICE = f"<div class='x1'><p>{sentences(6, 35)}</p><button>OK</button></div>"
+SIDE = f"<div class='x2'><h3>More</h3><p>{sentences(7, 30)}</p>{MENU}</div>"
+THREAD = f"<div class='x3'><h3>Five remarks</h3>{REMARK * 5}</div>"
+LISTED_THREAD = f"<div class='x4'><ol>{REMARK.replace('div>', 'li>') * 5}</ol></div>"
+SITE = f"<header><h1>Site</h1>{MENU}</header>"
+LAYOUTS = {
+    "thread": NOTICE + MENU + "<div class='k'><h1>{title}</h1>{body}</div>" + THREAD + SIDE,
+    "listed thread": MENU + "<div class='k'><h1>{title}</h1>{body}</div>" + LISTED_THREAD,
+    "thread inside": MENU + "<article><h1>{title}</h1>{body}" + THREAD + "</article>",
+    "wrapped body": "<div><h1>{title}</h1><div class='k'>{body}</div></div>" + THREAD + MENU,
+    "no classes": f"<div>{BLURB}</div>{MENU}<div><h1>{{title}}</h1>{{body}}</div><div>{BLURB}",
+    "lesser title": NOTICE + SITE + "<main><h2>{title}</h2>{body}</main>" + THREAD + SIDE,
+    "title in header": NOTICE + SITE + "<main><header><h1>{title}</h1></header>{body}</main>",
+    "post header": SITE + "<div><div class='post-header'><h1>{title}</h1></div>{body}</div>" + SIDE,
+    "sections": MENU + "<div class='k'><h1>{title}</h1>{sections}</div>" + MENU,
+    "cells": f"<table><tr><td>{MENU}<td><h1>{{title}}</h1>{{body}}<td>{sentences(7, 30)}{MENU}",
+}
+
+
+@pytest.mark.parametrize(("paragraphs", "words"), [(1, 15), (2, 30), (5, 60)])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_an_article_may_be_shorter_than_what_surrounds_it(layout, paragraphs, words):
+    texts = [sentences(f"p{at}", words) for at in range(paragraphs)]
+    page = LAYOUTS[layout].format(
+        title=BLOCKS[0],
+        body="".join(f"<p>{text}</p>" for text in texts),
+        sections="".join(f"<section class='s{len(text)}'><p>{text}</section>" for text in texts),
+    )
+    assert main_text(page) == "\n\n".join([BLOCKS[0], *texts])
+
+
+def test_a_lead_does_not_hide_the_body_and_teasers_do_not_replace_it():
+    teaser = f"<article><h2><a href='/x'>Another story</a></h2><p>{BLURB}</p></article>"
+    with_lead = f"<div class='a'>{TITLE}<p>{BLURB}</p></div><div class='b'>{BODY}</div>"
+    assert main_text(with_lead + teaser) == "\n\n".join([BLOCKS[0], BLURB, *BLOCKS[1:]])
+    assert main_text(f"<div class='b'>{BODY}</div>{MENU}{teaser * 3}") == "\n\n".join(BLOCKS[1:])
+
+
+def test_a_thread_that_is_the_whole_page_is_kept():
+    assert main_text(MENU + TITLE + REMARK * 3).count(sentences(3, 70)) == 3
+
+
 def test_ratios_decide_where_markup_gives_no_hint():
     cloud = "".join(f"<span><i>{word}</i></span> " for word in sentences(5, 200).split())
     page = f"<div class='a'>{cloud}</div>{MENU}<div class='b'><p>{BLOCKS[1]}<p>{BLOCKS[4]}</div>"
