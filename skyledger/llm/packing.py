@@ -4,6 +4,7 @@
 joins the ids. Only a document longer than a sequence is ever cut.
 """
 
+import math
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,6 +21,8 @@ from skyledger.operators.frames import small_table, spare_name
 from skyledger.operators.numbering import number_rows
 from skyledger.sources.scratch import materialize
 
+_PLANNED_SIZES = 512
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: Path | str, window: int, end_id: int) -> DataFrame:
     """Tokenize each document, add ``end_id`` and cut after every ``window`` tokens.
@@ -52,18 +55,24 @@ def cut_pieces(docs: DataFrame, tokenizer_file: Path | str, window: int, end_id:
     )
 
 
-def place_pieces(pieces: DataFrame, window: int, grain: int = 4, depth: int = 3) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, window: int, grain: int | None = None, depth: int = 3
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     For planning, lengths are rounded up to a multiple of ``grain``, and up to ``depth`` of them are
     combined. The plan comes back as runs of piece numbers, a few for each size, so pieces find
     their sequence by arithmetic and no size is ever gathered in one task. Pieces of one size are
     taken in a pseudo-random order; repeated pieces are each placed. No pieces give no sequences.
+
+    The default grain gives at most 512 sizes, so planning takes no longer for a longer window.
     """
-    if window % grain:
-        raise ValueError("The window must be a multiple of the grain")
+    grain = grain or math.ceil(window / _PLANNED_SIZES)
+    if not 1 <= grain <= window:
+        raise ValueError("The grain must be from 1 to the window")
     pieces = materialize(pieces)
-    size = F.expr(f"(length + {grain - 1}) div {grain}")
+    # A piece that reaches into the window's last, partial grain has a sequence to itself.
+    size = F.expr(f"least((length + {grain - 1}) div {grain}, {window // grain})")
     histogram = np.zeros(window // grain + 1, np.int64)
     valid_size = F.when(F.col("length").between(1, window), size)
     for index, count in pieces.groupBy(valid_size).count().collect():

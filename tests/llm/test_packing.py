@@ -80,6 +80,16 @@ def test_odd_documents_come_back_from_their_sequences(odd_docs, token_ids):
     assert found == Counter((doc_id, tuple(ids[at : at + 128])) for doc_id, ids, at in cuts)
 
 
+@pytest.mark.parametrize("window", [2049, 131_072])
+def test_long_and_uneven_windows_are_filled_but_never_overfilled(spark, window):
+    lengths = np.random.default_rng(2).lognormal(np.log(window / 4), 1, 3000).astype(int) % window
+    rows = [(at, 0, int(length) + 1) for at, length in enumerate([*lengths, window - 1, 0])]
+    placed = place_pieces(small_table(spark, rows, "doc_id long, start long, length long"), window)
+    filled = [total for _, total in placed.groupBy("sequence_id").sum("length").collect()]
+    assert sum(filled) == sum(row[2] for row in rows) and max(filled) == window
+    assert sum(filled) > 0.98 * window * len(filled)
+
+
 def test_no_documents(no_docs):
     pieces = cut_pieces(no_docs, vocabulary_path(PACKING_VOCABULARY), 64, 1)
     assert place_pieces(pieces, 64).collect() == []
