@@ -4,10 +4,10 @@ Each paragraph is hashed to a vector of 96 numbers, and a fingerprint is their s
 in the lattice hash of Bellare and Micciancio (1997). So it ignores the order of paragraphs but not
 their repeats, and follows an insertion or deletion without seeing the rest of the text.
 
-The first 32 numbers are hashed from the paragraph as a whole, and decide equality. The other 64 are
-summed over its sentences, so a paragraph that is partly rewritten keeps part of them. Being small
-beside the modulus, they are a random projection of the text, from which ``likeness`` estimates
-overlap. The hash is not meant to resist an adversary.
+The first 32 numbers are hashed from the paragraph as a whole, and decide equality. Each of its
+sentences adds to four of the other 64, so a paragraph that is partly rewritten keeps part of them.
+Being small beside the modulus, they are a sparse random projection of the text, from which
+``likeness`` estimates overlap. The hash is not meant to resist an adversary.
 """
 
 from collections.abc import Callable
@@ -20,9 +20,10 @@ from skyledger.llm.columns import let, or_empty, with_fields
 LANES = 96
 MODULUS = 2**32
 
-_EQUALITY_LANES = 32
+# One 64-bit hash fills a block of four lanes.
 _VALUE_BITS = 16
-_LANES_PER_HASH = 64 // _VALUE_BITS
+_EQUALITY_BLOCKS, _LIKENESS_BLOCKS = 8, 16
+_EQUALITY_LANES = _EQUALITY_BLOCKS * 64 // _VALUE_BITS
 _HEX_DIGITS = 8
 _SENTENCE_END = "[.!?。！？] *|\n"
 
@@ -67,11 +68,26 @@ def apply_edit(fingerprinted: DataFrame) -> DataFrame:
 def multiset_hash(text: Column | str) -> Column:
     """The fingerprint of a text's non-empty lines, as an array. All zeros if there are none."""
 
+    def of_paragraphs(paragraphs: Column) -> Column:
+        def terms(block: Column) -> Column:
+            return F.transform(paragraphs, lambda each: _term(each, F.xxhash64(block, each)))
+
+        return _sums(_EQUALITY_BLOCKS, terms)
+
+    def placed(sentence: Column) -> Column:
+        block = F.crc32(sentence) % _LIKENESS_BLOCKS
+        return _term(sentence, F.xxhash64(sentence)).withField("block", block.cast("int"))
+
+    def of_sentences(all_terms: Column) -> Column:
+        def terms(block: Column) -> Column:
+            return F.filter(all_terms, lambda term: term["block"] == block)
+
+        return _sums(_LIKENESS_BLOCKS, terms)
+
     def vector(whole: Column) -> Column:
-        return F.concat(
-            _summed(F.split(whole, "\n"), range(_EQUALITY_LANES)),
-            _summed(F.split(whole, _SENTENCE_END), range(_EQUALITY_LANES, LANES)),
-        )
+        paragraphs = F.array_remove(F.split(whole, "\n"), "")
+        sentences = F.transform(F.array_remove(F.split(whole, _SENTENCE_END), ""), placed)
+        return F.concat(let(paragraphs, of_paragraphs), let(sentences, of_sentences))
 
     return let(or_empty(text), vector)
 
@@ -87,7 +103,7 @@ def delete(fingerprint: Column | str, paragraphs: Column | str) -> Column:
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The Jaccard similarity of two fingerprints' sentences by length, estimated to about 0.08.
+    """The Jaccard similarity of two fingerprints' sentences by length, estimated to about 0.1.
 
     Equal fingerprints give exactly 1, even those of empty texts, and a null gives null. Repeats
     weigh by their square. Beyond some thousand repeats of a sentence, only equality is reliable.
@@ -120,33 +136,26 @@ def from_hex(digits: Column | str) -> Column:
     return F.transform(lanes, lambda lane: F.conv(lane, 16, 10).cast("long"))
 
 
-def _summed(parts: Column, lanes: range) -> Column:
-    """Some lanes of the sum over the non-empty parts. One seeded hash fills four of them.
+def _term(part: Column, bits: Column) -> Column:
+    """A part's four numbers. They are scaled so that their squares weigh by its length."""
+    return F.struct(bits.alias("bits"), F.ceil(F.sqrt(F.octet_length(part))).alias("scale"))
 
-    A part's numbers are scaled by the root of its length, so that their squares weigh by length.
-    """
 
-    def hashed(seed: Column, part: Column) -> Column:
-        weight = F.ceil(F.sqrt(F.octet_length(part)))
-        return F.struct(F.xxhash64(seed, part).alias("bits"), weight.alias("weight"))
+def _sums(blocks: int, terms_of: Callable[[Column], Column]) -> Column:
+    """The lanes of some blocks, each of which adds up its own array of terms."""
 
-    def sums(hashes: Column) -> Column:
+    def lanes(terms: Column) -> Column:
         def lane(shift: int) -> Column:
-            def add(total: Column, each: Column) -> Column:
-                value = F.shiftright(F.shiftleft(each["bits"], shift), 64 - _VALUE_BITS)
-                return total + value * each["weight"]
+            def add(total: Column, term: Column) -> Column:
+                value = F.shiftright(F.shiftleft(term["bits"], shift), 64 - _VALUE_BITS)
+                return total + value * term["scale"]
 
-            return F.pmod(F.aggregate(hashes, F.lit(0).cast("long"), add), F.lit(MODULUS))
+            return F.pmod(F.aggregate(terms, F.lit(0).cast("long"), add), F.lit(MODULUS))
 
         return F.array(*map(lane, range(0, 64, _VALUE_BITS)))
 
-    def vector(filled: Column) -> Column:
-        def seeded(seed: Column) -> Column:
-            return let(F.transform(filled, lambda part: hashed(seed, part)), sums)
-
-        return F.flatten(F.transform(F.lit(list(lanes[::_LANES_PER_HASH])), seeded))
-
-    return let(F.array_remove(parts, ""), vector)
+    numbers = F.lit(list(range(blocks)))
+    return F.flatten(F.transform(numbers, lambda block: let(terms_of(block), lanes)))
 
 
 def _combine(first: Column | str, second: Column, how: Callable[..., Column]) -> Column:
