@@ -1,32 +1,43 @@
-"""A text classifier that says how likely a document is to belong to each labelled domain."""
+"""A text classifier that says how likely a document is to belong to each labelled domain.
 
+Its clues are a text's distinct terms and their stems, which let the rare forms of a word share
+their evidence. All clues of the examples enter the fit. A lasso penalty leaves a weight to each one
+that explains enough of what the others don't, however many those are.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.errors import NotConverged
-from skyledger.llm.columns import or_empty
-from skyledger.operators.frames import spare_name
+from skyledger.llm.batches import use_small_batches
+from skyledger.llm.columns import or_empty, with_fields
+from skyledger.llm.softmax import SparseColumns, fit_softmax
 from skyledger.sources.scratch import materialize
 
 UNLABELLED = "unlabelled"
 
 _TERM = r"\p{L}+|\p{N}+|\S"
-_MAX_ITERATIONS = 2000
-_EXAMPLES_PER_TASK = 2500
+_STEM_LENGTHS = (3, 4, 5, 6)
+# Divided by the root of the number of examples, as chance is, so more labels admit weaker clues.
+_LASSO, _RIDGE = 0.18, 0.02
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Softmax regression on the presence of telling terms. Without a model, it gives the priors."""
+    """Softmax regression on the counts of clues. Without weights, it gives the priors.
+
+    ``weights`` has a row for each domain: a weight for each clue of the vocabulary, then the
+    intercept.
+    """
 
     priors: dict[str, float]
     vocabulary: tuple[str, ...] = ()
-    model: LogisticRegressionModel | None = None
+    weights: np.ndarray | None = None
 
     @property
     def domains(self) -> list[str]:
@@ -34,7 +45,7 @@ class DomainClassifier:
 
 
 def train_classifier(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, terms_per_domain: int = 64
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
 ) -> DomainClassifier:
     """Fit on at most ``max_examples`` of the ``labels``, which have ``doc_id`` and ``domain``.
 
@@ -55,61 +66,100 @@ def train_classifier(
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "domain")
         .agg(F.min("text").alias("text"))
-        .select("domain", F.array_distinct(_terms()).alias("terms"))
+        .select("doc_id", "domain", F.array_distinct(_terms()).alias("terms"))
     )
     sizes = dict(sorted(examples.groupBy("domain").count().collect())) or {UNLABELLED: 1}
     total = sum(sizes.values())
     priors = {domain: size / total for domain, size in sizes.items()}
-    vocabulary = _telling_terms(examples, priors, terms_per_domain) if len(priors) > 1 else ()
-    if not vocabulary:
+    if len(priors) == 1:
         return DomainClassifier(priors)
-    rows = _vectorizer(vocabulary, "terms", "features").transform(examples)
-    rows = rows.withColumn("label", F.array_position(F.lit(list(priors)), F.col("domain")) - 1)
-    regression = LogisticRegression(family="multinomial", regParam=0.002, maxIter=_MAX_ITERATIONS)
-    model = regression.fit(rows.coalesce(-(-total // _EXAMPLES_PER_TASK)))
-    if model.summary.totalIterations >= _MAX_ITERATIONS:
-        raise NotConverged(f"The domain classifier needs over {_MAX_ITERATIONS} iterations")
-    return DomainClassifier(priors, vocabulary, model)
+    use_small_batches(docs.sparkSession)
+    label = F.array_position(F.lit(list(priors)), F.col("domain")) - 1
+    ordered = examples.coalesce(1).sortWithinPartitions("doc_id", "domain")
+    rows = ordered.select(label.alias("label"), "terms")
+    fitted = rows.mapInArrow(_fit, "clue string, weights array<double>").collect()
+    clues, weights = zip(*fitted)
+    return DomainClassifier(priors, clues[:-1], np.transpose(weights))
 
 
 def classify(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     """Add ``posteriors``, in the order of the classifier's domains, and ``n_terms``.
 
     Terms are words, numbers and single marks. An empty or null text has none, and gets the
-    posteriors of a text without any telling term.
+    posteriors of a text without any telling clue.
     """
-    terms, features, odds = (spare_name(docs, name) for name in ("terms", "features", "odds"))
-    rows = docs.withColumn(terms, _terms())
-    if classifier.model is None:
-        posteriors = F.lit(list(classifier.priors.values()))
-    else:
-        model = classifier.model.copy().setFeaturesCol(features).setProbabilityCol(odds)
-        rows = _vectorizer(classifier.vocabulary, terms, features).transform(rows)
-        rows = model.setRawPredictionCol("").setPredictionCol("").transform(rows)
-        posteriors = vector_to_array(F.col(odds))
-    added = {"posteriors": posteriors, "n_terms": F.size(terms).cast("long")}
-    return rows.withColumns(added).drop(terms, features, odds)
-
-
-def _telling_terms(examples: DataFrame, priors: dict[str, float], each: int) -> tuple[str, ...]:
-    """For each domain, the terms whose documents belong to it most significantly often."""
-    prior = F.map_from_arrays(F.lit(list(priors)), F.lit(list(priors.values())))[F.col("domain")]
-    expected = F.sum("count").over(Window.partitionBy("term")) * prior
-    ranking = Window.partitionBy("domain").orderBy(F.desc("excess"), "term")
-    best = (
-        examples.select("domain", F.explode("terms").alias("term"))
-        .groupBy("domain", "term")
-        .count()
-        .withColumn("excess", (F.col("count") - expected) / F.sqrt(expected + 1))
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= each)
-    )
-    return tuple(sorted({row.term for row in best.collect()}))
+    weights = classifier.weights
+    if weights is None:
+        priors = F.lit(list(classifier.priors.values()))
+        return docs.withColumns({"posteriors": priors, "n_terms": F.size(_terms()).cast("long")})
+    use_small_batches(docs.sparkSession)
+    vocabulary = pa.array(classifier.vocabulary, pa.string())
+
+    @F.arrow_udf("posteriors array<double>, n_terms long")
+    def score(terms: pa.Array) -> pa.Array:
+        rows, codes, distinct = _occurrences(terms)
+        by_term = np.zeros((len(weights), len(distinct)))
+        for clues in _clues(distinct):
+            at = pc.index_in(clues, vocabulary).fill_null(-1).to_numpy()
+            by_term[:, at >= 0] += weights[:, at[at >= 0]]
+        logs = [np.bincount(rows, each[codes], len(terms)) for each in by_term] + weights[:, -1:]
+        posteriors = pa.array(list(np.exp(logs - np.logaddexp.reduce(logs)).T))
+        lengths = pc.list_value_length(terms).cast(pa.int64())
+        return pa.StructArray.from_arrays([posteriors, lengths], ["posteriors", "n_terms"])
+
+    # Marked so that a filter on the result does not make Spark score every text a second time.
+    return with_fields(docs, score.asNondeterministic()(_terms()), ["posteriors", "n_terms"])
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``clue`` that earns ``weights`` on the examples, and last a null with the intercepts."""
+    examples = pa.Table.from_batches(list(batches))
+    clues, features = _count_clues(examples["terms"].combine_chunks())
+    chance = len(examples) ** -0.5
+    fits = fit_softmax(features, examples["label"].to_numpy(), _LASSO * chance, _RIDGE * chance)
+    used = np.union1d(np.concatenate([columns for columns, _ in fits]), [len(clues)])
+    weights = np.zeros((len(used), len(fits)))
+    for label, (columns, found) in enumerate(fits):
+        weights[np.searchsorted(used, columns), label] = found
+    names = pa.array([*clues.take(used[:-1]).to_pylist(), None], clues.type)
+    yield pa.record_batch({"clue": names, "weights": list(weights)})
+
+
+def _count_clues(terms: pa.Array) -> tuple[pa.Array, SparseColumns]:
+    """All clues in some lists of terms, and how many distinct terms of each list give them."""
+    rows, codes, distinct = _occurrences(terms)
+    names, parts = [], []
+    for clues in map(pc.dictionary_encode, _clues(distinct)):
+        names.append(clues.dictionary)
+        parts.append(_tally(rows, clues.indices.fill_null(-1).to_numpy()[codes]))
+    return pa.concat_arrays(names), SparseColumns(*map(np.concatenate, zip(*parts)))
+
+
+def _tally(rows: np.ndarray, columns: np.ndarray) -> SparseColumns:
+    """How often each row meets each column, in the narrowest types. A column of -1 is none."""
+    cells, counts = np.unique((np.int64(columns) << 32 | rows)[columns >= 0], return_counts=True)
+    entries = (cells.astype(np.int32), counts)
+    narrow = [each.astype(np.min_scalar_type(each.max(initial=0))) for each in entries]
+    return SparseColumns(np.bincount(cells >> 32), *narrow)
+
+
+def _occurrences(terms: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row and the code of each distinct term of each list, and the terms by their codes."""
+    encoded = pc.dictionary_encode(pc.list_flatten(terms))
+    rows = np.repeat(np.arange(len(terms)), pc.list_value_length(terms).to_numpy())
+    cells = np.sort(rows << 32 | encoded.indices.to_numpy())
+    cells = cells[np.diff(cells, prepend=-1) != 0]
+    return cells >> 32, cells & 0xFFFFFFFF, encoded.dictionary
+
+
+def _clues(terms: pa.Array) -> Iterator[pa.Array]:
+    """The terms, then their stems of each length, like ``wor-``; null if the term is no longer."""
+    yield terms
+    lengths = pc.utf8_length(terms)
+    for length in _STEM_LENGTHS:
+        heads = pc.utf8_slice_codeunits(terms, 0, length)
+        yield pc.if_else(pc.greater(lengths, length), pc.utf8_rpad(heads, length + 1, "-"), None)
 
 
 def _terms() -> Column:
     return F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_TERM), 0)
-
-
-def _vectorizer(vocabulary: tuple[str, ...], terms: str, features: str) -> CountVectorizerModel:
-    return CountVectorizerModel.from_vocabulary(list(vocabulary), terms, features, binary=True)

@@ -8,8 +8,9 @@ from skyledger.errors import NotConverged
 from skyledger.llm import mixing, tables
 from skyledger.llm.domains import classify, train_classifier
 from skyledger.llm.queries import corpus_classifier, mixture_rates
+from skyledger.llm.softmax import SparseColumns, fit_softmax
 from skyledger.operators.frames import small_table
-from tests.llm.samples import assert_carried, odd_rows, with_clashing_columns
+from tests.llm.samples import assert_carried, documents, odd_rows, prose, with_clashing_columns
 
 COLUMNS = "doc_id long, n_terms long, posteriors array<double>"
 
@@ -86,6 +87,43 @@ def test_held_out_toxic_documents_are_recognised(spark, medium_dir):
     assert shares[1] > 0.7 and shares[0] < 0.03
 
 
+def test_abuse_in_a_small_language_is_not_crowded_out(spark):
+    # Made up for the test: "grr" with an ending, and "bah", stand in for abuse in two languages.
+    insults = " ".join(f"grr{one}{two}" for one in "abcdefghij" for two in "abcdefghij")
+    kinds = [("aa", "")] * 12 + [("aa", insults)] * 4 + [("bb", "")] * 3 + [("bb", "bah")]
+    rows = list(enumerate(kinds * 10))
+    texts = [(at, f"{prose(at, 30, lang)} {abuse}", lang) for at, (lang, abuse) in rows]
+    docs = documents(spark, texts)
+    known = [(at, "toxic" if abuse else lang) for at, (lang, abuse) in rows]
+    labels = small_table(spark, known[:160], "doc_id long, domain string")
+    classifier = train_classifier(docs, labels)
+    found = sorted(classify(docs.where("doc_id >= 160"), classifier).collect())
+    assert [(r.doc_id, classifier.domains[np.argmax(r.posteriors)]) for r in found] == known[160:]
+
+
+def test_examples_without_terms_give_the_priors(spark):
+    docs = documents(spark, enumerate([None, "", " ", ""]))
+    labels = small_table(spark, list(enumerate("aaab")), "doc_id long, domain string")
+    found = classify(docs, train_classifier(docs, labels)).collect()
+    assert [row.posteriors for row in found] == [pytest.approx([0.75, 0.25], abs=0.005)] * 4
+
+
+def test_no_weight_could_improve_the_regression():
+    chance = np.random.default_rng(0)
+    counts = chance.poisson(0.3, (400, 600))
+    labels = (chance.normal(size=(3, 400)) @ (counts - 0.3)).argmax(axis=0)
+    columns, rows = np.nonzero(counts)
+    features = SparseColumns(np.bincount(columns), rows, counts[columns, rows])
+    weights = np.array([np.bincount(*fit, 401) for fit in fit_softmax(features, labels, 0.005, 0)])
+    odds = np.exp(weights[:, :-1] @ counts + weights[:, -1:])
+    errors = odds / odds.sum(axis=0) - np.eye(3)[:, labels]
+    slopes, signs = errors @ counts.T / 600 / counts.std(axis=1), np.sign(weights[:, :-1])
+    assert slopes[signs != 0] == pytest.approx(-0.005 * signs[signs != 0], abs=2e-4)
+    assert np.abs(slopes).max() < 0.0052 and np.abs(errors.mean(axis=1)).max() < 2e-4
+    with pytest.raises(NotConverged):
+        fit_softmax(features, labels, 0.005, 0, max_passes=1)
+
+
 def test_sample_corpus_is_rebalanced(spark, medium_dir):
     mixed = mixture_rates(spark, medium_dir).groupBy("domain")
     rates = dict(mixed.agg(F.expr("sum(rate * n_terms) / sum(n_terms)")).collect())
