@@ -3,20 +3,26 @@
 A text is read as lower-case letters, with one gap for each run of anything else. An n-gram's hash
 is its symbols side by side, 15 bits each. No symbol is 0, so hashes of different orders never meet,
 and shifting or masking a hash gives that of its context or its suffix.
+
+Models keep every n-gram. Those too large to broadcast stay in a table, from which a join brings
+each block of texts the entries that it needs. The scores are the same either way.
 """
 
 import functools
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.llm.batches import use_small_batches
+from skyledger.llm.columns import or_empty, with_fields
+from skyledger.operators.frames import spare_name
 from skyledger.sources.scratch import materialize
 
 ORDER = 4
@@ -25,6 +31,8 @@ SYMBOL_BITS = 15
 _GAP = 1
 # A task works on about this many n-grams at a time.
 _BLOCK_SIZE = 500_000
+# A joined block meets each n-gram once per model, so its length times the models is about this.
+_JOINED_BLOCK_SIZE = 1_000_000
 _STRETCH_SYMBOLS = 200
 
 
@@ -59,6 +67,29 @@ class CharacterModel:
         return result
 
 
+@dataclass(frozen=True)
+class StoredModels(Mapping[str, CharacterModel]):
+    """Models by language that stay in a table. Indexing collects one of them.
+
+    ``entries`` has ``lang``, ``key`` and ``value``: an n-gram's hash with its share, or the bitwise
+    complement of a context's hash with its backoff.
+    """
+
+    languages: tuple[str, ...]
+    entries: DataFrame
+
+    def __getitem__(self, language: str) -> CharacterModel:
+        if language not in self.languages:
+            raise KeyError(language)
+        return _collect(self.entries.where(F.col("lang") == language), [language])[language]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.languages)
+
+    def __len__(self) -> int:
+        return len(self.languages)
+
+
 @functools.cache
 def symbol_table() -> np.ndarray:
     """The symbol of every code point. Letters above U+7FFD share symbols with lower ones."""
@@ -97,36 +128,54 @@ def count_ngrams(texts: DataFrame, by: Sequence[str]) -> DataFrame:
     return partial.groupBy(*by, "gram").agg(F.sum("frequency").alias("frequency"))
 
 
-def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    """One model per ``lang`` of the counts, each with at most ``max_ngrams`` entries.
+def estimate_models(counts: DataFrame, broadcast_ngrams: int) -> Mapping[str, CharacterModel]:
+    """One model per ``lang`` of the counts, in sorted order, each with all of its n-grams.
 
-    Continuation counts, context totals and discounts come from all n-grams. If a language has more
-    than fit, its rarest are left out and their share is passed down, so probabilities add up to 1.
+    They are collected if they have at most ``broadcast_ngrams`` together, and stored otherwise.
     """
-    entries = materialize(_all_orders(counts))
-    stats = entries.groupBy("lang", "order", "band").agg(
-        F.count("*").alias("size"),
-        F.count_if(F.col("weight") == 1).alias("once"),
-        F.count_if(F.col("weight") == 2).alias("twice"),
-    )
-    same_order = Window.partitionBy("lang", "order")
-    once, twice = F.sum("once").over(same_order) + 1, F.sum("twice").over(same_order) + 1
-    needed = F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("band"), "order"))
-    bands = stats.withColumns({"needed": needed, "discount": once / (once + 2 * twice)})
-    kept = (
-        entries.join(bands.where(F.col("needed") <= max_ngrams), ["lang", "order", "band"])
-        .selectExpr("lang", "gram", "(weight - discount) / total AS share")
-        .toArrow()
-        .to_pandas(strings_to_categorical=True)
-        .sort_values("gram")
-    )
-    models = {}
-    for language, rows in kept.groupby("lang", observed=True):
-        grams, shares = rows["gram"].to_numpy(), rows["share"].to_numpy()
-        contexts, starts = np.unique(grams >> SYMBOL_BITS, return_index=True)
-        backoffs = np.maximum(1 - np.add.reduceat(shares, starts), np.finfo(float).eps)
-        models[language] = CharacterModel(grams, shares, contexts, backoffs)
-    return dict(sorted(models.items()))
+    weights = materialize(_all_orders(counts))
+    sizes = dict(sorted(weights.groupBy("lang").count().collect()))
+    once, twice = (F.count_if(F.col("weight") == times) + 1 for times in (1, 2))
+    discounts = weights.groupBy("lang", "order").agg((once / (once + 2 * twice)).alias("discount"))
+    discounted = weights.join(F.broadcast(discounts), ["lang", "order"])
+    shares = discounted.selectExpr("lang", "gram AS key", "(weight - discount) / total AS value")
+    contexts = discounted.groupBy("lang", F.expr(f"~shiftright(gram, {SYMBOL_BITS})").alias("key"))
+    backoffs = contexts.agg(F.expr("count(*) * max(discount / total)").alias("value"))
+    entries = shares.unionByName(backoffs)
+    if sum(sizes.values()) > broadcast_ngrams:
+        return StoredModels(tuple(sizes), materialize(entries))
+    return _collect(entries, sizes)
+
+
+def with_fits(
+    docs: DataFrame,
+    models: Mapping[str, CharacterModel],
+    describe: Callable[[Fits], pd.DataFrame],
+    columns: str,
+    usual_bits: np.ndarray | float = 0.0,
+) -> DataFrame:
+    """Add the ``columns`` that ``describe`` makes of each text's fit under one or more models.
+
+    With stored models, ``docs`` is read twice and shuffled, and equal texts are scored once.
+    """
+    use_small_batches(docs.sparkSession)
+    symbols, names = symbol_table(), StructType.fromDDL(columns).names
+
+    def score(texts: pd.Series, known: Mapping[str, CharacterModel]) -> pd.DataFrame:
+        return describe(cross_entropies(texts, list(known.values()), symbols, usual_bits))
+
+    if isinstance(models, StoredModels):
+        fit = spare_name(docs, "fit")
+        scores = _joined_scores(docs, models, score, columns).select(F.struct("*").alias(fit))
+        joined = docs.join(scores, _digest() == F.col(fit)["digest"], "left")
+        return with_fields(joined, F.col(fit), names).drop(fit)
+
+    @F.pandas_udf(columns)
+    def score_batch(texts: pd.Series) -> pd.DataFrame:
+        return score(texts, models)
+
+    # Marked so that a filter on the result does not make Spark score every text a second time.
+    return with_fields(docs, score_batch.asNondeterministic()("text"), names)
 
 
 def cross_entropies(
@@ -153,22 +202,73 @@ def cross_entropies(
     return Fits(*map(np.concatenate, zip(*results)))
 
 
+def _joined_scores(
+    docs: DataFrame,
+    models: StoredModels,
+    score: Callable[[pd.Series, Mapping[str, CharacterModel]], pd.DataFrame],
+    columns: str,
+) -> DataFrame:
+    """The ``digest`` of each distinct text, with the ``columns`` that ``score`` gives it.
+
+    Texts are dealt into blocks by hash. A block asks for each key once, so common ones aren't hot.
+    """
+    symbols, languages = symbol_table(), models.languages
+    texts = materialize(docs.select(_digest().alias("digest"), "text").dropDuplicates(["digest"]))
+    [(length,)] = texts.selectExpr("coalesce(sum(length(text)), 0)").collect()
+    count = 1 + length * len(languages) // _JOINED_BLOCK_SIZE
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(count))).groupBy("block")
+
+    def list_keys(block: pd.DataFrame) -> pd.DataFrame:
+        grams = np.unique(np.concatenate([ngram_hashes(text, symbols) for text in block["text"]]))
+        suffixes = np.unique([grams & _mask(order) for order in range(1, ORDER + 1)])
+        keys = np.concatenate([suffixes, ~np.unique(suffixes >> SYMBOL_BITS)])
+        return pd.DataFrame({"block": block["block"].iloc[0], "key": keys})
+
+    def score_block(block: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+        scores = score(block["text"], _as_models(entries, languages))
+        return scores.assign(digest=block["digest"].to_numpy())
+
+    wanted = blocks.applyInPandas(list_keys, "block long, key long")
+    found = wanted.join(models.entries.hint("merge"), "key").groupBy("block")
+    schema = f"digest string, {columns}"
+    return materialize(blocks.cogroup(found).applyInPandas(score_block, schema))
+
+
+def _digest() -> Column:
+    return F.sha2(or_empty("text"), 256)
+
+
+def _collect(entries: DataFrame, languages: Iterable[str]) -> dict[str, CharacterModel]:
+    return _as_models(entries.toArrow().to_pandas(strings_to_categorical=True), languages)
+
+
+def _as_models(entries: pd.DataFrame, languages: Iterable[str]) -> dict[str, CharacterModel]:
+    """Sorted arrays for each language, from rows like those of ``StoredModels.entries``."""
+    groups = dict(list(entries.sort_values("key").groupby("lang", observed=True)))
+    models = {}
+    for language in languages:
+        rows = groups.get(language, entries[:0])
+        keys, values = rows["key"].to_numpy(np.int64), rows["value"].to_numpy(float)
+        grams, contexts = np.flatnonzero(keys > 0), np.flatnonzero(keys < 0)[::-1]
+        models[language] = CharacterModel(
+            keys[grams], values[grams], ~keys[contexts], values[contexts]
+        )
+    return models
+
+
 def _all_orders(counts: DataFrame) -> DataFrame:
-    """N-grams of every order with their ``weight``, its context ``total`` and a frequency ``band``.
+    """N-grams of every ``order`` with their ``weight`` and its context ``total``.
 
     At the top order the weight is the frequency. Below, it counts the symbols seen before the gram.
     """
-    frequency = F.sum("frequency").alias("frequency")
-    level = counts.groupBy("lang", "gram").agg(frequency, F.sum("frequency").alias("weight"))
+    level = counts.groupBy("lang", "gram").agg(F.sum("frequency").alias("weight"))
     entries = level.withColumn("order", F.lit(ORDER))
     for order in range(ORDER - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND(_mask(order)).alias("gram")
-        level = level.groupBy("lang", suffix).agg(frequency, F.count("*").alias("weight"))
+        level = level.groupBy("lang", suffix).agg(F.count("*").alias("weight"))
         entries = entries.unionByName(level.withColumn("order", F.lit(order)))
     context = Window.partitionBy("lang", F.shiftright("gram", SYMBOL_BITS))
-    return entries.withColumns(
-        {"total": F.sum("weight").over(context), "band": F.floor(4 * F.log2("frequency"))}
-    )
+    return entries.withColumn("total", F.sum("weight").over(context))
 
 
 def _blocks(
@@ -187,6 +287,8 @@ def _blocks(
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: float) -> np.ndarray:
+    if not len(keys):
+        return np.full(len(wanted), absent)
     at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
     return np.where(keys[at] == wanted, values[at], absent)
 

@@ -6,6 +6,7 @@ enough" means is learned from held-back texts: under their own language they sho
 under the best other language they show how an unknown language would look.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,15 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import use_small_batches
-from skyledger.llm.columns import with_fields
 from skyledger.llm.kneser_ney import (
     SYMBOL_BITS,
     CharacterModel,
+    Fits,
     count_ngrams,
-    cross_entropies,
     estimate_models,
-    symbol_table,
+    with_fits,
 )
 from skyledger.sources.scratch import materialize
 
@@ -41,26 +40,26 @@ class LanguageIdentifier:
     bit lowers the log-odds by ``steepness``.
     """
 
-    models: dict[str, CharacterModel]
+    models: Mapping[str, CharacterModel]
     usual_bits: np.ndarray
     tolerance: float = np.inf
     steepness: float = 1.0
 
 
-def train_identifier(labelled: DataFrame, max_ngrams: int = 2_000_000) -> LanguageIdentifier:
+def train_identifier(labelled: DataFrame, broadcast_ngrams: int = 2_000_000) -> LanguageIdentifier:
     """Learn from every ``text`` that has a ``lang``; rows without one are ignored.
 
-    ``max_ngrams`` bounds the entries of all models together, and with that the data that is
-    collected and sent to each executor. Calibration scores an eighth of the texts under models
-    built without them. With too few texts for that, only texts without letters are rejected.
+    The models keep every n-gram. Up to ``broadcast_ngrams`` in all, they are sent to each executor;
+    larger ones are joined to the texts, with the same results. Calibration scores an eighth of the
+    texts under models built without them. With too few texts for that, only texts without letters
+    are rejected.
     """
     held_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     texts = texts.select("lang", "text", held_back.alias("held_back"))
     counts = materialize(count_ngrams(texts, ["lang", "held_back"]))
-    quota = max_ngrams // max(1, counts.select("lang").distinct().count())
-    models = estimate_models(counts, quota)
-    trial_models = estimate_models(counts.where("NOT held_back"), quota)
+    models = estimate_models(counts, broadcast_ngrams)
+    trial_models = estimate_models(counts.where("NOT held_back"), broadcast_ngrams)
     fits = _held_back_fits(texts.where("held_back"), trial_models)
     if fits.empty:
         return LanguageIdentifier(models, np.zeros(len(models)))
@@ -83,46 +82,45 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     letters, or any text if nothing was learned, is ``und`` and rejected, with score 0 and no
     cross-entropy.
     """
-    use_small_batches(docs.sparkSession)
-    symbols = symbol_table()
-    languages, models = np.array(list(identifier.models)), list(identifier.models.values())
+    languages = np.array(list(identifier.models))
     unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "cross_entropy": np.nan, "rejected": True}
+    if not identifier.models:
+        constants = {name: F.lit(value) for name, value in unknown.items()}
+        return docs.withColumns(constants | {"cross_entropy": F.lit(None).cast("double")})
+    tolerance, steepness = identifier.tolerance, identifier.steepness
 
-    @F.pandas_udf("lang_pred string, score double, cross_entropy double, rejected boolean")
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        if not models:
-            return pd.DataFrame(unknown, index=texts.index)
-        lengths, bits, excess = cross_entropies(texts, models, symbols, identifier.usual_bits)
+    def identify(fits: Fits) -> pd.DataFrame:
+        lengths, bits, excess = fits
         best, least = bits.argmin(axis=1), bits.min(axis=1)
         posterior = 1 / np.exp2((least[:, None] - bits) * lengths[:, None]).sum(axis=1)
-        margin = identifier.tolerance + _SYMBOL_NOISE_BITS / np.sqrt(lengths.clip(min=1)) - excess
+        margin = tolerance + _SYMBOL_NOISE_BITS / np.sqrt(lengths.clip(min=1)) - excess
         found = {
             "lang_pred": languages[best],
-            "score": posterior * _logistic(identifier.steepness * margin),
+            "score": posterior * _logistic(steepness * margin),
             "cross_entropy": least,
             "rejected": margin < 0,
         }
         return pd.DataFrame({name: np.where(lengths, found[name], unknown[name]) for name in found})
 
-    # Marked so that a filter on the result does not make Spark score every text a second time.
-    return with_fields(docs, identify.asNondeterministic()("text"), unknown)
+    columns = "lang_pred string, score double, cross_entropy double, rejected boolean"
+    return with_fits(docs, identifier.models, identify, columns, identifier.usual_bits)
 
 
-def _held_back_fits(texts: DataFrame, models: dict[str, CharacterModel]) -> pd.DataFrame:
+def _held_back_fits(texts: DataFrame, models: Mapping[str, CharacterModel]) -> pd.DataFrame:
     """A histogram of ``bits`` by ``model``, for texts in its language and for those it would take.
 
     Only the bins are collected: a few hundred for each language.
     """
-    symbols, languages = symbol_table(), list(models)
+    languages = list(models)
     if not models:
         return pd.DataFrame()
 
-    @F.pandas_udf("array<double>")
-    def score(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(cross_entropies(batch, list(models.values()), symbols).bits))
+    def list_bits(fits: Fits) -> pd.DataFrame:
+        return pd.DataFrame({"bits": list(fits.bits)})
 
-    scored = texts.where(F.col("lang").isin(languages)).select(
-        "lang", score.asNondeterministic()("text").alias("bits"), F.lit(languages).alias("model")
+    known = texts.where(F.col("lang").isin(languages))
+    scored = with_fits(known, models, list_bits, "bits array<double>").select(
+        "lang", "bits", F.lit(languages).alias("model")
     )
     ranked = "sort_array(arrays_zip(bits, model))"
     own = f"filter({ranked}, fit -> fit.model = lang)"

@@ -53,14 +53,27 @@ def test_cross_entropy_equals_the_textbook_formula(counts):
     assert lengths.tolist() == [len(grams_of(text)) for text in texts]
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_adds_up_to_one(counts):
+def test_a_model_too_large_to_broadcast_keeps_every_ngram_and_adds_up_to_one(counts):
     model = kneser_ney.estimate_models(counts, 100)["aa"]
-    assert 0 < len(model.grams) <= 100 and (np.diff(model.grams) > 0).all()
+    seen = {gram[at:] for text in TRAINING_TEXTS for gram in grams_of(text) for at in range(4)}
+    assert len(model.grams) == len(seen) > 100 and (np.diff(model.grams) > 0).all()
     for gram in kneser_ney.ngram_hashes("kalo zq", kneser_ney.symbol_table()):
         every_ending = gram >> 15 << 15 | np.arange(1, 2**15)
         assert model.probabilities(every_ending).sum() == pytest.approx(1)
 
 
+def test_joined_models_equal_the_textbook_formula_beside_stray_languages(spark):
+    strays = [(10 + at, "zzz", f"stray{at}") for at in range(9)]
+    identifier = train_identifier(documents(spark, [*enumerate(TRAINING_TEXTS), *strays]), 100)
+    texts = [prose(9, words=20), f"{prose(8, words=40)} 42 Жук!"]
+    rows = sorted(identify_languages(documents(spark, enumerate(texts)), identifier).collect())
+    expected = [textbook_cross_entropy(TRAINING_TEXTS, text) for text in texts]
+    assert [row.cross_entropy for row in rows] == pytest.approx(expected)
+    for unreadable in ([], [(1, None), (2, "7")]):
+        rows = identify_languages(documents(spark, unreadable), identifier).collect()
+        assert [row[-4:] for row in rows] == [("und", 0, None, True)] * len(unreadable)
+
+
 @pytest.fixture(scope="module")
 def identifier(odd_docs):
     return train_identifier(odd_docs)
@@ -93,6 +106,16 @@ def test_odd_documents(odd_docs, identifier):
             assert (row.lang_pred, row.rejected) == (row.lang or "aa", False)
 
 
+def test_joined_and_broadcast_models_give_the_same_rows(odd_docs, identifier, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_JOINED_BLOCK_SIZE", 100_000)
+    joined, broadcast = (
+        identify_languages(odd_docs, each).orderBy("doc_id", "text").collect()
+        for each in (train_identifier(odd_docs, broadcast_ngrams=0), identifier)
+    )
+    assert joined[0].asDict().keys() == broadcast[0].asDict().keys()
+    assert [tuple(row) for row in joined] == [pytest.approx(tuple(row)) for row in broadcast]
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [([], []), ([(1, "kalo", None, None)], ["und"]), ([(1, "kalo"), (2, "7")], ["aa", "und"])],
