@@ -47,7 +47,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents so that small languages gain weight and toxic text loses it.
 
-    Null and blank texts go, and no row is multiplied. Without usable labels, half of all rows stay.
+    Null and blank texts go, and no row is multiplied. Without usable labels, all other rows stay.
     """
     classifier = corpus_classifier(docs, tables.labels(spark, sf_dir))
     return _like(docs, resample(balance(classify(_shielded(docs), classifier), classifier.domains)))

@@ -22,6 +22,7 @@ from skyledger.sources.scratch import Passes, materialize
 # Documents whose posteriors agree to one part in this many share a rate.
 _RESOLUTION = 100
 _STEPS_PER_PASS = 8
+_STRAY_SHARE = 0.01
 
 
 def domain_totals(
@@ -44,6 +45,24 @@ def tempered_targets(
     return {domain: weight * scale for domain, weight in weights.items()}
 
 
+def largest_targets(
+    totals: Mapping[str, float], max_rate: float, temperature: float = 2.0
+) -> dict[str, float]:
+    """The largest tempered targets that rates of up to ``max_rate`` can meet.
+
+    The domain that runs out first sets their sum. Those that together have at most 1% of the tokens
+    give all they can without setting it, or one stray label would shrink the mix to almost nothing.
+    """
+    weights = tempered_targets(totals, temperature=temperature)
+    limits = {name: max_rate * totals[name] / weight for name, weight in weights.items() if weight}
+    share = exhausted = 0.0
+    for name in sorted(limits, key=limits.get):
+        share, exhausted = limits[name], exhausted + totals[name]
+        if exhausted > _STRAY_SHARE * sum(totals.values()):
+            break
+    return {name: min(share * weight, max_rate * totals[name]) for name, weight in weights.items()}
+
+
 def fit_rates(
     classified: DataFrame,
     domains: Sequence[str],

@@ -7,7 +7,7 @@ from skyledger.llm import quality, tables
 from skyledger.llm.domains import DomainClassifier, classify, train_classifier
 from skyledger.llm.extraction import extract_main_text
 from skyledger.llm.language import identify_languages, train_identifier
-from skyledger.llm.mixing import domain_totals, draw_copies, fit_rates, tempered_targets
+from skyledger.llm.mixing import domain_totals, draw_copies, fit_rates, largest_targets
 from skyledger.llm.packing import cut_pieces, place_pieces
 from skyledger.llm.sharding import assign_shards
 from skyledger.llm.simhash import group_near_duplicates
@@ -20,7 +20,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
 PACKING_VOCABULARY = "word_bpe_49k.json"
 UNWANTED_DOMAINS = ("toxic", "low_quality")
-MIXTURE_SHARE = 0.5
+MIXTURE_MAX_RATE = 1.0
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +106,15 @@ def corpus_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
 
 
 def balance(classified: DataFrame, domains: list[str]) -> DataFrame:
-    """Add ``rate`` and ``copies`` for a mix of half the good text that favours small languages.
+    """Add ``rate`` and ``copies`` for the largest mix of good text that favours small languages.
 
     Unwanted domains have a target of 0, and no document is repeated.
     """
     classified = materialize(classified)
     totals = domain_totals(classified, domains)
     wanted = {domain: total for domain, total in totals.items() if domain not in UNWANTED_DOMAINS}
-    targets = tempered_targets(wanted, MIXTURE_SHARE)
-    return draw_copies(fit_rates(classified, domains, targets, max_rate=1.0))
+    targets = largest_targets(wanted, MIXTURE_MAX_RATE)
+    return draw_copies(fit_rates(classified, domains, targets, max_rate=MIXTURE_MAX_RATE))
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from skyledger.errors import NotConverged
 from skyledger.llm import mixing, tables
 from skyledger.llm.domains import classify, train_classifier
-from skyledger.llm.queries import corpus_classifier, mixture_rates
+from skyledger.llm.queries import balance, corpus_classifier, mixture_rates
 from skyledger.llm.softmax import SparseColumns, fit_softmax
 from skyledger.operators.frames import small_table
 from tests.llm.samples import assert_carried, documents, odd_rows, prose, with_clashing_columns
@@ -50,6 +50,25 @@ def test_tempered_targets():
     assert mixing.tempered_targets({"a": 0.0}) == {"a": 0}
 
 
+def test_largest_targets_use_up_the_scarcest_domain_unless_it_is_a_stray():
+    assert mixing.largest_targets({"a": 900, "b": 100}, 2) == pytest.approx({"a": 600, "b": 200})
+    with_strays = mixing.largest_targets({"a": 900, "b": 100, "c": 1, "d": 0}, 1)
+    assert with_strays == pytest.approx({"a": 300, "b": 100, "c": 1, "d": 0})
+    assert mixing.largest_targets({"a": 0.0}, 1) == {"a": 0}
+
+
+@pytest.mark.parametrize(("second", "expected"), [("toxic", [1, 0]), ("bb", [2 / 3, 1])])
+def test_balancing_drops_only_what_the_weights_demand(spark, second, expected):
+    classified = small_table(spark, [(1, 900, [1, 0]), (2, 400, [0, 1])], COLUMNS)
+    rows = sorted(balance(classified, ["aa", second]).collect())
+    assert [row.rate for row in rows] == pytest.approx(expected)
+
+
+def test_without_labels_every_text_stays(spark):
+    classified = small_table(spark, [(at, 10, [1]) for at in range(20)], COLUMNS)
+    assert [row.copies for row in balance(classified, ["unlabelled"]).collect()] == [1] * 20
+
+
 def test_copies_are_right_on_average_and_reproducible(spark):
     rated = spark.range(20_000).selectExpr("id AS doc_id", "array(0, .3, 1, 2.5)[id % 4] * 1D rate")
     drawn = mixing.draw_copies(rated)
