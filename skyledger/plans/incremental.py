@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import named, quoted
 from skyledger.functions.punctuality import measures
-from skyledger.operators.joins import join_nulls_equal
-from skyledger.operators.latest import newer_than_stored
+from skyledger.operators.joins import annotate
+from skyledger.operators.latest import Layout, newer_than_stored
 from skyledger.plans.airports import (
     AIRPORTS,
     LOOKUP_COLUMNS,
@@ -21,7 +21,7 @@ from skyledger.plans.airports import (
     next_edition,
 )
 from skyledger.plans.bronze import BRONZE, load_batch
-from skyledger.plans.flights import latest_flights
+from skyledger.plans.flights import latest_flights, latest_flights_by_month
 from skyledger.plans.gold import GOLD_TABLES, GoldTable, publish_gold, stale_periods
 from skyledger.plans.silver import (
     SILVER,
@@ -47,7 +47,9 @@ def merge_into_silver(warehouse: Warehouse, reports: DataFrame, airports: DataFr
     # Both small sides are written out, as each is used several times.
     incoming = scratch.materialize(latest_flights(reports))
     stored = warehouse.read(SILVER, partitions_of(incoming, "year_month"))
-    newer = newer_than_stored(incoming, stored, FLIGHT_KEY, ["ingestion_time", "source_file"])
+    recency = ["ingestion_time", "source_file"]
+    by_month = Layout("year_month", order=("year_month", *SILVER.sort_by))
+    newer = newer_than_stored(incoming, stored, FLIGHT_KEY, recency, by_month)
     action = "if(previous IS NULL, 'INSERTED', 'UPDATED') AS merge_action"
     changes = scratch.materialize(newer.selectExpr(*incoming.columns, action))
 
@@ -99,7 +101,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_silver(spark, data_dir)
     updates = dataset.updates(spark, data_dir)
     changes = merge_into_silver(warehouse, updates, clean_airports(spark, data_dir))
-    merged = join_nulls_equal(warehouse.read(SILVER), changes, FLIGHT_KEY, "left")
+    merged = annotate(warehouse.read(SILVER), changes, FLIGHT_KEY)
     return merged.fillna({"merge_action": "KEPT"})
 
 

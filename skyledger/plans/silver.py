@@ -12,8 +12,8 @@ from skyledger.plans.bronze import BRONZE, publish_bronze
 from skyledger.plans.flights import (
     FLIGHT_COLUMNS,
     FLIGHT_RULES,
-    dedup_latest,
     latest_flights,
+    latest_flights_by_month,
     load_flights,
 )
 from skyledger.queries import query
@@ -43,13 +43,16 @@ def store_silver(
     airports: DataFrame,
     months: Collection[Partition] | None = None,
     notes: Mapping[str, Any] | None = None,
+    laid_out: bool = False,
 ) -> None:
     """Enrich ``flights`` and make them the content of silver, or of some of its months.
 
-    A broadcast lookup moves no rows, so they are laid out for writing before it widens them.
+    A broadcast lookup moves no rows, so they are laid out for writing before it widens them, unless
+    they come ``laid_out``.
     """
     fits = fits_broadcast(airports)
-    rows = attach_airports(SILVER.rebalanced(flights) if fits else flights, airports, fits)
+    placed = SILVER.rebalanced(flights) if fits and not laid_out else flights
+    rows = attach_airports(placed, airports, fits)
     warehouse.replace(SILVER, rows, months, notes=notes, rebalance=not fits)
 
 
@@ -78,7 +81,8 @@ def load_silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def warehouse_with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new scratch warehouse that holds a data folder's silver table."""
     warehouse = scratch.new_warehouse(spark)
-    store_silver(warehouse, dedup_latest(spark, data_dir), clean_airports(spark, data_dir))
+    flights = latest_flights_by_month(dataset.reports(spark, data_dir))
+    store_silver(warehouse, flights, clean_airports(spark, data_dir), laid_out=True)
     return warehouse
 
 

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators.joins import broadcast_if_small, fits_broadcast, join_nulls_equal
+from skyledger.operators.joins import fits_broadcast, join_nulls_equal, split_by_keys
 from skyledger.sources.warehouse import Partition, Table, Warehouse
 
 
@@ -16,19 +16,25 @@ def swap_rows(
     removed_keys: DataFrame,
     added: DataFrame,
     notes: Mapping[str, Any] | None = None,
+    laid_out: bool = False,
 ) -> None:
     """In some partitions, take out the rows that match ``removed_keys`` and put in the ``added``.
 
-    While the keys are few enough to broadcast, the rows that stay go straight from their old files
-    to new ones. A table that doesn't exist yet is created.
+    The rows that stay go straight from their old files to new ones. If the keys are too many to
+    broadcast, only rows that may match one are shuffled. So are the ``added``, unless they are
+    ``laid_out`` for writing already. A table that doesn't exist yet is created.
     """
-    rows = table.rebalanced(added)
+    rows = added if laid_out else table.rebalanced(added)
     if warehouse.exists(table):
         if not partitions:
             return
         if warehouse.current(table).partitions.keys() & set(partitions):
-            fits = fits_broadcast(removed_keys)
-            keys = broadcast_if_small(removed_keys, fits)
-            kept = join_nulls_equal(warehouse.read(table, partitions), keys, keys.columns, "anti")
-            rows = rows.unionByName(kept) if fits else table.rebalanced(added.unionByName(kept))
+            stored, key = warehouse.read(table, partitions), removed_keys.columns
+            if fits_broadcast(removed_keys):
+                kept = join_nulls_equal(stored, removed_keys.hint("broadcast"), key, "anti")
+            else:
+                candidates, others = split_by_keys(stored, removed_keys)
+                spared = join_nulls_equal(candidates, removed_keys.hint("merge"), key, "anti")
+                kept = others.unionByName(table.rebalanced(spared))
+            rows = rows.unionByName(kept)
     warehouse.replace(table, rows, partitions, notes=notes, rebalance=False)

@@ -4,8 +4,13 @@ import random
 from contextlib import contextmanager
 from itertools import takewhile
 
+import pytest
+
 from skyledger import tasks
+from skyledger.operators import joins
+from skyledger.operators.latest import Layout, latest_per_key, newer_than_stored
 from skyledger.plans.compaction import compact
+from skyledger.queries import all_queries
 from skyledger.sources.warehouse import Table
 from tests import samples
 from tests.comparison import assert_same
@@ -57,3 +62,64 @@ def test_small_files_are_merged_side_by_side_without_a_shuffle(spark, warehouse)
     assert [stage.numTasks() for stage in stages if stage.outputRecords()] == [3]
     assert [row.number for row in warehouse.read(table, ["0"]).collect()] == [*range(0, FLIGHTS, 3)]
     assert_same(warehouse.read(table), rows)
+
+
+@pytest.fixture(scope="module")
+def padded_dir(tmp_path_factory):
+    later = {"file_name": "later.parquet", "landed_at": samples.utc(2021, 3, 1)}
+    return samples.write_folder(
+        tmp_path_factory.mktemp("padded"),
+        # The misspelt code is made up for the test.
+        flight_reports=padded_reports() + padded_reports(60, origin="atl", **later),
+        flight_updates=padded_reports(60, **later),
+        airports=[samples.airport("ATL"), samples.airport("LAX")],
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "silver_upsert",
+    ],
+)
+def test_whole_reports_are_shuffled_once(spark, padded_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    with stages_of(spark) as stages:
+        all_queries()[name](spark, padded_dir).collect()
+    assert 0.9 < times_shuffled(stages) < 1.5
+
+
+@pytest.mark.parametrize("limit", [100, 10_000], ids=["full filter", "roomy filter"])
+def test_keys_too_many_to_broadcast_are_matched_exactly(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    rows = spark.range(6000).selectExpr("nullif(id div 2, 0) AS key", "id")
+    remarks = spark.range(1000).selectExpr("int(nullif(id div 2 * 5, 0)) AS key", "id AS remark")
+    assert_same(
+        joins.annotate(rows, remarks, ["key"]),
+        joins.join_nulls_equal(rows, remarks, ["key"], "left"),
+    )
+    assert_same(
+        joins.with_keys(rows, remarks.select("key")),
+        joins.join_nulls_equal(rows, remarks, ["key"], "semi"),
+    )
+
+
+def test_a_layout_splits_large_partitions_and_thins_out_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "MIN_TASK_ROWS", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = session.range(0, 20_000, 1, 4).selectExpr("if(id < 8000, id, NULL) AS key", "id")
+    rows = rows.selectExpr("*", "key < 10 AS part")
+    layout = Layout("part", order=["part"])
+    with stages_of(spark) as stages:
+        newest = latest_per_key(rows, ["key"], ["id"], layout)
+        placed = newest.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row.id for row in placed) == [*range(8000), 19_999]
+    assert len({row.task for row in placed if row.part}) == 1
+    assert len({row.task for row in placed if row.part is False}) > 4
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 8004
+
+    stored = rows.where("id NOT IN (5, 19999)")
+    changes = newer_than_stored(rows, stored, ["key"], ["id"], layout)
+    assert set(changes.select("id", "previous.id").collect()) == {(5, None), (19_999, 19_998)}
