@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.latest import latest_per_key, newer_than_stored
+from skyledger.operators.latest import Layout, latest_per_key, newer_than_stored
 from skyledger.sources.files import Folder
 from skyledger.sources.warehouse import Table, Warehouse, partitions_of
 
 _UNDATED = "undated"
+_BY_DAY = Layout("day", order=("month", "day"))
 
 
 def start_job(
@@ -67,6 +68,7 @@ class Ledger:
         """Record and return the batch's rows that change something, one per key.
 
         ``previous`` holds the ranking columns of the row that each one displaces, if there is one.
+        The rows are shuffled once, and come back from files that are laid out by day.
         """
         path = f"{warehouse.root}/_ledgers/{self.name}"
         folder = Folder(warehouse.spark, path)
@@ -90,10 +92,14 @@ class Ledger:
 
         if not touched:
             return changes
+        dated = batch.withColumns({name: stamps[name] for name in _BY_DAY.order})
         if touched.intersection(folder.names()):
             earlier = read().where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-            changes = newer_than_stored(batch, earlier, self.key, self.rank)
-        stamped = changes.withColumns(stamps)
-        laid_out = stamped.hint("rebalance", "month").sortWithinPartitions("month", "day")
+            changes = newer_than_stored(dated, earlier, self.key, self.rank, _BY_DAY)
+        else:
+            newest = latest_per_key(dated, self.key, self.rank, _BY_DAY)
+            changes = newest.withColumn("previous", nothing_before)
+        stamped = changes.withColumns({name: stamps[name] for name in ("batch_id", "attempt")})
+        laid_out = stamped.sortWithinPartitions(*_BY_DAY.order)
         laid_out.write.mode("append").partitionBy("month").parquet(path)
         return read().where(F.col("attempt") == attempt).drop(*stamps)

@@ -79,6 +79,7 @@ def upsert_silver(
                 removed_keys=clean_columns(changes.where("previous IS NOT NULL"), FLIGHT_KEY),
                 added=attach_airports(clean_columns(changes), airports, fits),
                 notes={"batch_id": batch_id},
+                laid_out=fits,
             )
         if with_gold:
             update_gold(warehouse)

@@ -11,7 +11,9 @@ from skyledger.operators import joins
 from skyledger.operators.latest import Layout, latest_per_key, newer_than_stored
 from skyledger.plans.compaction import compact
 from skyledger.queries import all_queries
+from skyledger.sources.flights import stream_deliveries
 from skyledger.sources.warehouse import Table
+from skyledger.streaming.layers import upsert_silver
 from tests import samples
 from tests.comparison import assert_same
 
@@ -123,3 +125,16 @@ def test_a_layout_splits_large_partitions_and_thins_out_hot_keys(spark, monkeypa
     stored = rows.where("id NOT IN (5, 19999)")
     changes = newer_than_stored(rows, stored, ["key"], ["id"], layout)
     assert set(changes.select("id", "previous.id").collect()) == {(5, None), (19_999, 19_998)}
+
+
+@pytest.mark.parametrize("with_gold", [False])
+def test_a_stream_shuffles_whole_reports_once(spark, warehouse, tmp_path, monkeypatch, with_gold):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    airports = samples.airports_frame(spark, [samples.airport("ATL")])
+    batches = [padded_reports(), padded_reports(60, landed_at=samples.utc(2021, 3, 1))]
+    with stages_of(spark) as stages:
+        for number, reports in enumerate(batches):
+            samples.land(tmp_path / "landing", str(number), reports)
+            deliveries = stream_deliveries(spark, str(tmp_path / "landing"))
+            upsert_silver(warehouse, deliveries, airports, with_gold=with_gold).awaitTermination()
+    assert 0.9 < times_shuffled(stages) < 1.5
