@@ -127,7 +127,7 @@ def test_a_layout_splits_large_partitions_and_thins_out_hot_keys(spark, monkeypa
     assert set(changes.select("id", "previous.id").collect()) == {(5, None), (19_999, 19_998)}
 
 
-@pytest.mark.parametrize("with_gold", [False])
+@pytest.mark.parametrize("with_gold", [False, True])
 def test_a_stream_shuffles_whole_reports_once(spark, warehouse, tmp_path, monkeypatch, with_gold):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
     airports = samples.airports_frame(spark, [samples.airport("ATL")])
