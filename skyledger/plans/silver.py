@@ -60,7 +60,8 @@ def publish_silver(
     warehouse: Warehouse, airports: DataFrame, notes: Mapping[str, Any] | None = None
 ) -> None:
     """Replace silver from stored bronze."""
-    store_silver(warehouse, latest_flights(warehouse.read(BRONZE)), airports, notes=notes)
+    flights = latest_flights_by_month(warehouse.read(BRONZE))
+    store_silver(warehouse, flights, airports, notes=notes, laid_out=True)
 
 
 def stored_flights(warehouse: Warehouse) -> DataFrame:

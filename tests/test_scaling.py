@@ -58,7 +58,7 @@ def test_silver_is_shuffled_to_deduplicate_and_to_size_its_files(spark, small_di
     QUERIES["silver_flights"](spark, small_dir)
     shuffles = nodes_named(written[SILVER.name], "Exchange")
     origins = [shuffle.shuffleOrigin().toString() for shuffle in shuffles]
-    assert origins == ["REBALANCE_PARTITIONS_BY_COL", "ENSURE_REQUIREMENTS"]
+    assert origins == ["REBALANCE_PARTITIONS_BY_COL"]
     assert "Join" not in shuffles[0].toString()
     assert len(nodes_named(written[SILVER.name], "BroadcastHashJoin")) == 2
 

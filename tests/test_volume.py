@@ -82,6 +82,7 @@ def padded_dir(tmp_path_factory):
     "name",
     [
         "silver_upsert",
+        "layer_quality_log",
     ],
 )
 def test_whole_reports_are_shuffled_once(spark, padded_dir, monkeypatch, name):
