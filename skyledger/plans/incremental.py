@@ -89,7 +89,7 @@ def backfill_year(warehouse: Warehouse, airports: DataFrame, year: int) -> None:
 
 def reenrich_silver(warehouse: Warehouse, airports: DataFrame) -> None:
     """Apply a new airport dimension to stored silver, without going back to bronze."""
-    store_silver(warehouse, stored_flights(warehouse), airports)
+    store_silver(warehouse, stored_flights(warehouse, laid_out=True), airports, laid_out=True)
 
 
 @query

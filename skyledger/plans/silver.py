@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.joins import fits_broadcast
+from skyledger.operators.joins import fits_broadcast, split_by_keys
 from skyledger.operators.latest import latest_per_key
 from skyledger.plans.airports import attach_airports, clean_airports
 from skyledger.plans.bronze import BRONZE, publish_bronze
@@ -64,11 +64,21 @@ def publish_silver(
     store_silver(warehouse, flights, airports, notes=notes, laid_out=True)
 
 
-def stored_flights(warehouse: Warehouse) -> DataFrame:
-    """One row per flight of stored silver: without the lookup's columns and its copies."""
+def stored_flights(warehouse: Warehouse, laid_out: bool = False) -> DataFrame:
+    """One row per flight of stored silver: without the lookup's columns and its copies.
+
+    To keep them ``laid_out`` for writing, the flights that have copies are found first, by their
+    keys alone, and the others are not shuffled.
+    """
     copies = warehouse.read(SILVER).selectExpr(*FLIGHT_COLUMNS)
     # With the month in the key, a filter on it still prunes partitions.
-    return latest_per_key(copies, [*FLIGHT_KEY, "year_month"], ["ingestion_time"])
+    key = [*FLIGHT_KEY, "year_month"]
+    if not laid_out:
+        return latest_per_key(copies, key, ["ingestion_time"])
+    repeated = copies.groupBy(*FLIGHT_KEY).count().where("count > 1").drop("count")
+    candidates, single = split_by_keys(copies, scratch.materialize(repeated))
+    reduced = latest_per_key(candidates, key, ["ingestion_time"])
+    return single.unionByName(SILVER.rebalanced(reduced))
 
 
 def load_silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
