@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import named, quoted
 from skyledger.functions.times import parse_date
-from skyledger.operators.joins import join_nulls_equal, with_keys
+from skyledger.operators.joins import annotate, with_keys
 from skyledger.plans.airports import attach_airports, clean_airports
 from skyledger.plans.bronze import BRONZE
 from skyledger.plans.flights import (
@@ -171,4 +171,4 @@ def report_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["source_file", "ingestion_time", "year_month", "arr_delay", "is_cancelled"]
     flags = ["dq_unknown_origin_airport", "dq_unknown_dest_airport"]
     silver = warehouse.read(SILVER).select(*FLIGHT_KEY, *columns, *flags)
-    return join_nulls_equal(silver, repaired, FLIGHT_KEY, "left").fillna({"repaired_reports": 0})
+    return annotate(silver, repaired, FLIGHT_KEY).fillna({"repaired_reports": 0})

@@ -84,6 +84,7 @@ def padded_dir(tmp_path_factory):
         "silver_upsert",
         "layer_quality_log",
         "airport_reenrichment",
+        "report_repair_replay",
     ],
 )
 def test_whole_reports_are_shuffled_once(spark, padded_dir, monkeypatch, name):
