@@ -141,3 +141,22 @@ def test_a_stream_shuffles_whole_reports_once(spark, warehouse, tmp_path, monkey
             deliveries = stream_deliveries(spark, str(tmp_path / "landing"))
             upsert_silver(warehouse, deliveries, airports, with_gold=with_gold).awaitTermination()
     assert 0.9 < times_shuffled(stages) < 1.5
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cancellation_risk",
+    ],
+)
+def test_more_reports_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(tasks, "SPLIT_BYTES", 100 * PADDING)
+    reports = padded_reports()
+    for start in range(0, FLIGHTS, 50):
+        samples.land(tmp_path / "flight_reports.parquet", str(start), reports[start : start + 50])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    with stages_of(spark) as stages:
+        all_queries()[name](session, str(tmp_path)).collect()
+    assert 0 < max(stage.inputRecords() / max(stage.numTasks(), 1) for stage in stages) <= 100
+    assert tasks.shuffle_partitions(session) >= FLIGHTS / 25
