@@ -148,6 +148,7 @@ def test_a_stream_shuffles_whole_reports_once(spark, warehouse, tmp_path, monkey
     [
         "cancellation_risk",
         "late_arrival_risk",
+        "arrival_delay_estimate",
     ],
 )
 def test_more_reports_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch, name):
