@@ -82,9 +82,9 @@ def backfill_year(warehouse: Warehouse, airports: DataFrame, year: int) -> None:
     """Rebuild one flight year of silver from bronze, whichever folders its reports landed in."""
     # The prefix test reaches the Parquet scan, which then skips row groups of other years.
     reports = warehouse.read(BRONZE).where(F.col("flightdate").startswith(f"{year:04d}-"))
-    flights = latest_flights(reports).where("flight_date IS NOT NULL")
+    flights = latest_flights_by_month(reports).where("flight_date IS NOT NULL")
     months = [f"{year:04d}-{month:02d}" for month in range(1, 13)]
-    store_silver(warehouse, flights, airports, months)
+    store_silver(warehouse, flights, airports, months, laid_out=True)
 
 
 def reenrich_silver(warehouse: Warehouse, airports: DataFrame) -> None:

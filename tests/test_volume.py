@@ -162,3 +162,10 @@ def test_more_reports_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypat
         all_queries()[name](session, str(tmp_path)).collect()
     assert 0 < max(stage.inputRecords() / max(stage.numTasks(), 1) for stage in stages) <= 100
     assert tasks.shuffle_partitions(session) >= FLIGHTS / 25
+
+
+def test_a_backfill_shuffles_its_year_once(spark, padded_dir):
+    with stages_of(spark) as stages:
+        all_queries()["year_backfill"](spark, padded_dir, year=2021).collect()
+    # Once to build silver, and once more because all flights lie in the year.
+    assert 1.9 < times_shuffled(stages) < 2.5
