@@ -85,6 +85,7 @@ def padded_dir(tmp_path_factory):
         "layer_quality_log",
         "airport_reenrichment",
         "report_repair_replay",
+        "gold_incremental_refresh",
     ],
 )
 def test_whole_reports_are_shuffled_once(spark, padded_dir, monkeypatch, name):
