@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.expressions import named
-from skyledger.operators.joins import broadcast_if_small
-from skyledger.operators.latest import newer_than_stored
+from skyledger.operators.joins import broadcast_if_small, fits_broadcast
+from skyledger.operators.latest import Layout, newer_than_stored
 from skyledger.operators.numbering import number_rows
 from skyledger.plans.airports import clean_airports
 from skyledger.plans.flights import clean_columns, recency_order
@@ -51,6 +51,8 @@ FLIGHT_FACTS = Table(
 )
 
 _REPORTED = [*FLIGHT_KEY, "year_month", "arr_delay", "tail_number"]
+_SERVICE = ("origin_code", "dest_code", "airline_code", "flight_number")
+_BY_MONTH = Layout("year_month", order=("year_month", *_SERVICE), together=_SERVICE)
 
 
 def load_star(warehouse: Warehouse, reports: DataFrame, airports: DataFrame) -> None:
@@ -64,16 +66,19 @@ def load_star(warehouse: Warehouse, reports: DataFrame, airports: DataFrame) ->
     stored = incoming.limit(0)
     if warehouse.exists(FLIGHT_FACTS):
         stored = warehouse.read(FLIGHT_FACTS, partitions_of(incoming, "year_month"))
-    changes = scratch.materialize(newer_than_stored(incoming, stored, FLIGHT_KEY, ["recency"]))
+    newer = newer_than_stored(incoming, stored, FLIGHT_KEY, ["recency"], _BY_MONTH)
+    changes = scratch.materialize(newer)
     names = airports.groupBy(*named(code="iata")).agg(*named(name="min(airport_name)"))
 
     def extend(dimension: Dimension) -> None:
         _add_members(warehouse, dimension, changes, names if dimension is AIRPORTS else None)
 
     map_concurrently(warehouse.spark, extend, DIMENSIONS)
-    facts = changes
+    facts, laid_out = changes, True
     for dimension in DIMENSIONS:
-        members = broadcast_if_small(warehouse.read(dimension).select("id", "code"))
+        ids = warehouse.read(dimension).select("id", "code")
+        fits = fits_broadcast(ids)
+        members, laid_out = broadcast_if_small(ids, fits), laid_out and fits
         for role, code in dimension.roles.items():
             facts = facts.selectExpr("*", f"{code} AS code").join(members, "code", "left")
             facts = facts.selectExpr("* EXCEPT (id, code)", f"coalesce(id, {UNKNOWN_ID}) AS {role}")
@@ -83,6 +88,7 @@ def load_star(warehouse: Warehouse, reports: DataFrame, airports: DataFrame) ->
         partitions_of(changes, "year_month"),
         removed_keys=changes.where("previous IS NOT NULL").select(*FLIGHT_KEY),
         added=facts.drop("tail_number", "previous"),
+        laid_out=laid_out,
     )
 
 

@@ -86,6 +86,7 @@ def padded_dir(tmp_path_factory):
         "airport_reenrichment",
         "report_repair_replay",
         "gold_incremental_refresh",
+        "flight_star_schema",
     ],
 )
 def test_whole_reports_are_shuffled_once(spark, padded_dir, monkeypatch, name):
