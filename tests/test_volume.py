@@ -87,6 +87,7 @@ def padded_dir(tmp_path_factory):
         "report_repair_replay",
         "gold_incremental_refresh",
         "flight_star_schema",
+        "delivery_withdrawal",
     ],
 )
 def test_whole_reports_are_shuffled_once(spark, padded_dir, monkeypatch, name):
