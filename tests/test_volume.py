@@ -88,6 +88,7 @@ def padded_dir(tmp_path_factory):
         "gold_incremental_refresh",
         "flight_star_schema",
         "delivery_withdrawal",
+        "layer_reconciliation",
     ],
 )
 def test_whole_reports_are_shuffled_once(spark, padded_dir, monkeypatch, name):
