@@ -89,6 +89,7 @@ def padded_dir(tmp_path_factory):
         "flight_star_schema",
         "delivery_withdrawal",
         "layer_reconciliation",
+        "silver_flights",
     ],
 )
 def test_whole_reports_are_shuffled_once(spark, padded_dir, monkeypatch, name):
