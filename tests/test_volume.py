@@ -90,6 +90,7 @@ def padded_dir(tmp_path_factory):
         "delivery_withdrawal",
         "layer_reconciliation",
         "silver_flights",
+        "full_refresh",
     ],
 )
 def test_whole_reports_are_shuffled_once(spark, padded_dir, monkeypatch, name):
