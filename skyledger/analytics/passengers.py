@@ -47,8 +47,9 @@ def count_connections(flights: DataFrame) -> DataFrame:
         true, dest, origin, arrival + {MIN_LAYOVER}, {ready},
         false, origin, dest, departure, {actual("departure + dep_delay")}
     ) AS ({", ".join(movement)})"""
-    key = ["airline_code", "airport_code", "shared_end"]
+    key = ["airline_code", "airport_code"]
     # Every movement is counted twice: among all of the hub's, and among those with its other end.
+    ends = "array(NULL, other_end)"
     rows = (
         _timetable(flights)
         .selectExpr("*", f"{SCHEDULED_ARRIVAL} AS arrival")
@@ -56,13 +57,12 @@ def count_connections(flights: DataFrame) -> DataFrame:
         .where("time IS NOT NULL")
         .groupBy("year_month", "airline_code", *movement)
         .agg(*named(flights="count(*)", operated="count_if(NOT cancelled)"))
-        .selectExpr("*", "explode(array(NULL, other_end)) AS shared_end")
     )
     span = MAX_LAYOVER - MIN_LAYOVER + 1
-    sign = "nvl2(shared_end, -1, 1)"
+    sign = "nvl2(subgroup, -1, 1)"
     offered, operated = "flights * in_span_flights", "operated * in_span_operated"
     return (
-        count_in_span(rows, key, span, ["flights", "operated"], weight_below="flights")
+        count_in_span(rows, key, span, ["flights", "operated"], "flights", subgroups=ends)
         .groupBy("year_month", "airline_code", "airport_code")
         .agg(
             *named(

@@ -5,9 +5,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from skyledger.tasks import shuffle_partitions
+
 
 def count_in_span(
-    rows: DataFrame, key: Sequence[str], span: int, weights: Sequence[str], weight_below: str
+    rows: DataFrame,
+    key: Sequence[str],
+    span: int,
+    weights: Sequence[str],
+    weight_below: str,
+    subgroups: str | None = None,
 ) -> DataFrame:
     """Total the points that fall in each probe's span of time, and those below its level.
 
@@ -17,16 +24,24 @@ def count_in_span(
     ``weight_below`` over covered points whose level is under the probe's. A null level is neither
     under nor over any other. A probe comes back as up to two rows, whose totals add up.
 
+    ``subgroups`` is an expression for an array. A row then takes part once for each element, which
+    is returned as ``subgroup`` and extends the key. These copies are made after the shuffle.
+
     The time line is cut into blocks one span long, so a probe covers the end of one block and the
     start of the next. Each block is sorted three times and read with running sums. The work grows
     with the rows and not with the pairs, and a hot key is spread over as many tasks as blocks.
     """
-    block = f"_block, {', '.join(key)}"
     placed = rows.selectExpr(
         "*",
         f"int(pmod(time, {span})) AS _offset",
         f"explode(if(is_probe AND time % {span} <> 0, array(0, 1), array(0))) AS _spill",
     ).selectExpr("*", f"floor(time / {span}) + _spill AS _block")
+    added = ["subgroup"] if subgroups else []
+    if subgroups:
+        # A stated number keeps Spark from merging tasks by their size before the copies.
+        gathered = placed.repartition(shuffle_partitions(rows.sparkSession), "_block", *key)
+        placed = gathered.selectExpr("*", f"explode({subgroups}) AS subgroup")
+    block = ", ".join(["_block", *key, *added])
 
     def covered(before_offset: str, whole_block: str) -> str:
         return f"if(_spill = 1, {before_offset}, {whole_block} - ({before_offset}))"
@@ -67,5 +82,5 @@ def count_in_span(
     )
     below = covered("_under_coarse[_coarse] + _under_fine[_fine]", f"_under_coarse[{base}]")
     return summed.where("is_probe").selectExpr(
-        *rows.columns, *(f"in_span_{weight}" for weight in weights), f"{below} AS below"
+        *rows.columns, *added, *(f"in_span_{weight}" for weight in weights), f"{below} AS below"
     )

@@ -7,6 +7,7 @@ from itertools import takewhile
 import pytest
 
 from skyledger import tasks
+from skyledger.analytics.passengers import count_connections
 from skyledger.operators import joins
 from skyledger.operators.latest import Layout, latest_per_key, newer_than_stored
 from skyledger.plans.compaction import compact
@@ -176,3 +177,11 @@ def test_a_backfill_shuffles_its_year_once(spark, padded_dir):
         all_queries()["year_backfill"](spark, padded_dir, year=2021).collect()
     # Once to build silver, and once more because all flights lie in the year.
     assert 1.9 < times_shuffled(stages) < 2.5
+
+
+def test_movements_are_copied_for_their_other_end_after_the_shuffle(spark):
+    reports = [samples.report(n, origin=f"A{n}", dest=f"B{n}") for n in range(100)]
+    with stages_of(spark) as stages:
+        count_connections(samples.flights_frame(spark, reports)).collect()
+    # A departure, and an arrival whose layover spans two blocks of time.
+    assert max(stage.shuffleWriteRecords() for stage in stages) == 3 * len(reports)
