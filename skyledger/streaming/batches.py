@@ -13,7 +13,6 @@ from skyledger.sources.files import Folder
 from skyledger.sources.warehouse import Table, Warehouse, partitions_of
 
 _UNDATED = "undated"
-_BY_DAY = Layout("day", order=("month", "day"))
 
 
 def start_job(
@@ -56,13 +55,15 @@ class Ledger:
     It is a plain Parquet folder, partitioned by month and sorted by the expression ``day``, so a
     lookup skips other days. Rows are only ever appended. A batch sees just the rows of earlier
     batches, and repeats don't change a greatest row, so a write that was cut short or replayed
-    does no harm.
+    does no harm. Within a day, rows are shuffled and stored in the order of the key columns in
+    ``alike``, which makes both smaller: see ``Layout``.
     """
 
     name: str
     key: Sequence[str]
     rank: Sequence[str]
     day: str
+    alike: Sequence[str] = ()
 
     def absorb(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the batch's rows that change something, one per key.
@@ -92,14 +93,15 @@ class Ledger:
 
         if not touched:
             return changes
-        dated = batch.withColumns({name: stamps[name] for name in _BY_DAY.order})
+        by_day = Layout("day", order=("month", "day", *self.alike), alike=self.alike)
+        dated = batch.withColumns({name: stamps[name] for name in ("month", "day")})
         if touched.intersection(folder.names()):
             earlier = read().where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-            changes = newer_than_stored(dated, earlier, self.key, self.rank, _BY_DAY)
+            changes = newer_than_stored(dated, earlier, self.key, self.rank, by_day)
         else:
-            newest = latest_per_key(dated, self.key, self.rank, _BY_DAY)
+            newest = latest_per_key(dated, self.key, self.rank, by_day)
             changes = newest.withColumn("previous", nothing_before)
         stamped = changes.withColumns({name: stamps[name] for name in ("batch_id", "attempt")})
-        laid_out = stamped.sortWithinPartitions(*_BY_DAY.order)
-        laid_out.write.mode("append").partitionBy("month").parquet(path)
+        laid_out = stamped.sortWithinPartitions(*by_day.order)
+        laid_out.write.mode("append").partitionBy("month").parquet(path, compression="zstd")
         return read().where(F.col("attempt") == attempt).drop(*stamps)

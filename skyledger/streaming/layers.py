@@ -13,6 +13,7 @@ from skyledger.plans.bronze import load_batch
 from skyledger.plans.flights import (
     FLIGHT_RULES,
     REPORT_KEY,
+    SERVICE,
     clean_columns,
     contending_reports,
     recency_order,
@@ -34,7 +35,7 @@ BATCH_RULE_COUNTS = Table(
 )
 
 # Silver drops some raw columns that break ties, so the winning reports are also kept raw.
-_NEWEST_REPORTS = Ledger("newest_reports", REPORT_KEY, recency_order(), "flight_date")
+_NEWEST_REPORTS = Ledger("newest_reports", REPORT_KEY, recency_order(), "flight_date", SERVICE)
 
 
 def ingest_bronze(

@@ -11,6 +11,7 @@ from skyledger.analytics.passengers import count_connections
 from skyledger.operators import joins
 from skyledger.operators.latest import Layout, latest_per_key, newer_than_stored
 from skyledger.plans.compaction import compact
+from skyledger.plans.silver import SILVER
 from skyledger.queries import all_queries
 from skyledger.sources.flights import stream_deliveries
 from skyledger.sources.warehouse import Table
@@ -51,6 +52,21 @@ def padded_reports(count=FLIGHTS, **values):
     ]
 
 
+def timetable_reports(days, routes=30):
+    """Made-up reports that take turns among routes, each of which has a long random city name."""
+    noise = random.Random(routes)
+    cities = [noise.randbytes(PADDING // 2).hex() for _ in range(routes)]
+    return [
+        samples.report(
+            n,
+            flightdate=f"2021-01-{1 + n * days // FLIGHTS:02d}",
+            origin=f"A{n % routes}",
+            origincityname=cities[n % routes],
+        )
+        for n in range(FLIGHTS)
+    ]
+
+
 def test_small_files_are_merged_side_by_side_without_a_shuffle(spark, warehouse):
     table = Table("padded", "silver", "Padded reports", partition_by="part", sort_by=("number",))
     rows = samples.reports_frame(spark, padded_reports()).selectExpr(
@@ -186,3 +202,13 @@ def test_movements_are_copied_for_their_other_end_after_the_shuffle(spark):
         count_connections(samples.flights_frame(spark, reports)).collect()
     # A departure, and an arrival whose layover spans two blocks of time.
     assert max(stage.shuffleWriteRecords() for stage in stages) == 3 * len(reports)
+
+
+def test_a_stream_compresses_what_reports_of_a_route_share(spark, warehouse, tmp_path):
+    samples.land(tmp_path / "landing", "first", timetable_reports(days=2))
+    deliveries = stream_deliveries(spark, str(tmp_path / "landing"))
+    airports = samples.airports_frame(spark, [samples.airport("LAX")])
+    with stages_of(spark) as stages:
+        upsert_silver(warehouse, deliveries, airports).awaitTermination()
+    assert times_shuffled(stages) < 0.4
+    assert warehouse.read(SILVER).count() == FLIGHTS
