@@ -1,12 +1,14 @@
 """Change some rows of a stored table without moving the others between tasks."""
 
 from collections.abc import Collection, Mapping
+from contextlib import nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from skyledger.operators.joins import fits_broadcast, join_nulls_equal, split_by_keys
 from skyledger.sources.warehouse import Partition, Table, Warehouse
+from skyledger.tasks import rewriting
 
 
 def swap_rows(
@@ -25,6 +27,7 @@ def swap_rows(
     ``laid_out`` for writing already. A table that doesn't exist yet is created.
     """
     rows = added if laid_out else table.rebalanced(added)
+    task_sizes = nullcontext()
     if warehouse.exists(table):
         if not partitions:
             return
@@ -37,4 +40,6 @@ def swap_rows(
                 spared = join_nulls_equal(candidates, removed_keys.hint("merge"), key, "anti")
                 kept = others.unionByName(table.rebalanced(spared))
             rows = rows.unionByName(kept)
-    warehouse.replace(table, rows, partitions, notes=notes, rebalance=False)
+            task_sizes = rewriting(rows.sparkSession, stored)
+    with task_sizes:
+        warehouse.replace(table, rows, partitions, notes=notes, rebalance=False)

@@ -11,10 +11,11 @@ from skyledger.analytics.passengers import count_connections
 from skyledger.operators import joins
 from skyledger.operators.latest import Layout, latest_per_key, newer_than_stored
 from skyledger.plans.compaction import compact
-from skyledger.plans.silver import SILVER
+from skyledger.plans.incremental import merge_into_silver
+from skyledger.plans.silver import SILVER, store_silver
 from skyledger.queries import all_queries
 from skyledger.sources.flights import stream_deliveries
-from skyledger.sources.warehouse import Table
+from skyledger.sources.warehouse import Table, Warehouse
 from skyledger.streaming.layers import upsert_silver
 from tests import samples
 from tests.comparison import assert_same
@@ -212,3 +213,34 @@ def test_a_stream_compresses_what_reports_of_a_route_share(spark, warehouse, tmp
         upsert_silver(warehouse, deliveries, airports).awaitTermination()
     assert times_shuffled(stages) < 0.4
     assert warehouse.read(SILVER).count() == FLIGHTS
+
+
+@pytest.fixture
+def year_of_silver(spark, tmp_path, monkeypatch):
+    """Twelve stored months, each as large as a task should be, that together fit one split."""
+    session = spark.newSession()
+    warehouse = Warehouse(session, str(tmp_path / "year"))
+    reports = [samples.report(n, flightdate=f"2021-{1 + n % 12:02d}-03") for n in range(FLIGHTS)]
+    airports = samples.airports_frame(session, [samples.airport("ATL")])
+    store_silver(warehouse, samples.flights_frame(session, reports), airports)
+    monkeypatch.setattr(tasks, "MIN_TASK_ROWS", FLIGHTS // 12)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "12k")
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    return warehouse
+
+
+def writing_tasks(stages) -> int:
+    """The tasks of the stage that wrote the most rows."""
+    return max(stages, key=lambda stage: stage.outputRecords()).numTasks()
+
+
+def test_a_merge_sizes_its_tasks_by_stored_rows_not_bytes(spark, year_of_silver):
+    session = year_of_silver.spark
+    split = session.conf.get("spark.sql.files.maxPartitionBytes")
+    new = [samples.report(-1, flightdate=f"2021-{month:02d}-03") for month in range(1, 13)]
+    airports = samples.airports_frame(session, [samples.airport("ATL")])
+    with stages_of(spark) as stages:
+        merge_into_silver(year_of_silver, samples.reports_frame(session, new), airports)
+    assert writing_tasks(stages) >= 12
+    assert year_of_silver.read(SILVER).count() == FLIGHTS + 12
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == split
