@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import named, quoted
 from skyledger.functions.times import parse_date
-from skyledger.operators.joins import annotate, with_keys
+from skyledger.operators.joins import annotate, split_by_keys, with_keys
 from skyledger.plans.airports import attach_airports, clean_airports
 from skyledger.plans.bronze import BRONZE
 from skyledger.plans.flights import (
@@ -75,12 +75,23 @@ def withdraw(warehouse: Warehouse, delivery: Delivery, airports: DataFrame) -> N
 
 
 def most_superseding_delivery(reports: DataFrame) -> Delivery | None:
-    """The delivery that overrules others on the most flights. A tie goes to the latest."""
-    delivery = "struct(unix_micros(ingestion_time) AS micros, source_file)"
+    """The delivery that overrules others on the most flights. A tie goes to the latest.
+
+    Most flights are reported once. They are ruled out by a hash of their key, so that only the
+    others are shuffled with their key and delivery.
+    """
+    delivery = "struct(unix_micros(ingestion_time) AS micros, source_file) AS delivery"
+    key_hash = f"xxhash64({', '.join(REPORT_KEY)}) AS key_hash"
+    delivered = with_flight_date(reports).selectExpr(*REPORT_KEY, delivery, key_hash)
+    repeated = delivered.groupBy("key_hash").count().where("count > 1").drop("count")
+    contested, _ = split_by_keys(delivered, scratch.materialize(repeated))
+    # The latest delivery stands even if it overrules nothing.
+    latest = delivered.agg(*named(newest="max(delivery)", oldest="max(delivery)"))
     top = (
-        with_flight_date(reports)
-        .groupBy(*REPORT_KEY)
-        .agg(*named(newest=f"max({delivery})", oldest=f"min({delivery})"))
+        contested.groupBy(*REPORT_KEY)
+        .agg(*named(newest="max(delivery)", oldest="min(delivery)"))
+        .drop(*REPORT_KEY)
+        .unionByName(latest.where("newest IS NOT NULL"))
         .groupBy("newest")
         .agg(*named(overruled="count_if(oldest <> newest)"))
         .orderBy(F.desc("overruled"), F.desc("newest"))

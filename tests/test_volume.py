@@ -11,6 +11,7 @@ from skyledger.analytics.passengers import count_connections
 from skyledger.operators import joins
 from skyledger.operators.latest import Layout, latest_per_key, newer_than_stored
 from skyledger.plans.compaction import compact
+from skyledger.plans.corrections import most_superseding_delivery
 from skyledger.plans.incremental import merge_into_silver
 from skyledger.plans.silver import SILVER, store_silver
 from skyledger.queries import all_queries
@@ -244,3 +245,17 @@ def test_a_merge_sizes_its_tasks_by_stored_rows_not_bytes(spark, year_of_silver)
     assert writing_tasks(stages) >= 12
     assert year_of_silver.read(SILVER).count() == FLIGHTS + 12
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
+def test_flights_reported_once_are_not_shuffled_to_choose_a_delivery(spark):
+    noise = random.Random(0)
+    # The long random codes are made up for the test.
+    first = [samples.report(n, dest=noise.randbytes(PADDING // 2).hex()) for n in range(FLIGHTS)]
+    second = {"file_name": "second.parquet", "landed_at": samples.utc(2021, 3, 1)}
+    last = samples.report(-1, file_name="last.parquet", landed_at=samples.utc(2021, 4, 1))
+    corrected = samples.reports_frame(spark, [*first, first[0] | second, last])
+    with stages_of(spark) as stages:
+        assert most_superseding_delivery(corrected) == tuple(second.values())
+    assert times_shuffled(stages) < 0.1
+    repeated = samples.reports_frame(spark, [first[0], first[0], last])
+    assert most_superseding_delivery(repeated).file_name == "last.parquet"
