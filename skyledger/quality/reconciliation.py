@@ -22,10 +22,17 @@ COMPARED_COLUMNS = ("dep_delay", "arr_delay", "is_cancelled")
 
 def reconcile_layers(warehouse: Warehouse) -> DataFrame:
     """Per month, the rows in each stored layer, and where the differences between them arise."""
-    flights = warehouse.read(SILVER).groupBy("year_month", *FLIGHT_KEY).count()
+    # A month of one service is shuffled as one row, with a bit for each day. Bit 0 is for no date.
+    service = [name for name in FLIGHT_KEY if name != "flight_date"]
+    days = "bit_or(shiftleft(1L, coalesce(dayofmonth(flight_date), 0)))"
+    flights = (
+        warehouse.read(SILVER)
+        .groupBy("year_month", F.trunc("flight_date", "month"), *service)
+        .agg(*named(keys=f"bigint(bit_count({days}))", copies="count(*)"))
+    )
     layers = [
         clean_columns(warehouse.read(BRONZE), ["year_month"]).selectExpr("*", "1L AS reports"),
-        flights.selectExpr("year_month", "1L AS keys", "count AS copies"),
+        flights.select("year_month", "keys", "copies"),
         warehouse.read(AIRLINE_KPIS).select("year_month", "total_flights"),
         warehouse.read(AIRPORT_PERFORMANCE).select("year_month", "total_departures"),
     ]

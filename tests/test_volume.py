@@ -259,3 +259,16 @@ def test_flights_reported_once_are_not_shuffled_to_choose_a_delivery(spark):
     assert times_shuffled(stages) < 0.1
     repeated = samples.reports_frame(spark, [first[0], first[0], last])
     assert most_superseding_delivery(repeated).file_name == "last.parquet"
+
+
+def test_layers_are_reconciled_with_one_row_per_service_and_month(spark, tmp_path):
+    days = [None, *(f"2021-01-{day:02d}" for day in range(1, 32))]
+    reports = [samples.report(n, flightdate=day) for n in (None, *range(19)) for day in days]
+    folder = samples.write_folder(
+        tmp_path, flight_reports=reports * 3, airports=[samples.airport("ATL")] * 2
+    )
+    months = all_queries()["layer_reconciliation"](spark, folder)
+    with stages_of(spark) as stages:
+        counts = {row.year_month: (row.flight_keys, row.silver_rows) for row in months.collect()}
+    assert counts == {None: (20, 40), "2021-01": (620, 1240)}
+    assert max(stage.shuffleWriteRecords() for stage in stages) == 40
