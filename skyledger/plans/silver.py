@@ -29,6 +29,7 @@ SILVER = Table(
     # Over a third of the columns follow from the route, so this order about halves the files.
     sort_by=("origin_code", "dest_code"),
     rules=FLIGHT_RULES,
+    compression="zstd",
 )
 
 

@@ -38,7 +38,7 @@ class Table:
     """How a table is named, described and laid out.
 
     ``sort_by`` orders the rows in each file. ``rules`` are counted over the rows of every write;
-    they never drop a row.
+    they never drop a row. ``compression`` names a Parquet codec to use in place of the session's.
     """
 
     name: str
@@ -47,6 +47,7 @@ class Table:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     rules: Rules = field(default_factory=dict)
+    compression: str | None = None
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled so that writing them gives few, well-sized files in each partition."""
@@ -239,7 +240,8 @@ class Warehouse:
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
         folder = f"write={write_id}"
-        rows.write.partitionBy(*partitioning).parquet(self._path(table, folder))
+        writer = rows.write.partitionBy(*partitioning)
+        writer.parquet(self._path(table, folder), compression=table.compression)
         if not partitioning:
             return {None: folder}
         names = Folder(self.spark, self._path(table, folder)).names()

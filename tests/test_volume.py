@@ -272,3 +272,16 @@ def test_layers_are_reconciled_with_one_row_per_service_and_month(spark, tmp_pat
         counts = {row.year_month: (row.flight_keys, row.silver_rows) for row in months.collect()}
     assert counts == {None: (20, 40), "2021-01": (620, 1240)}
     assert max(stage.shuffleWriteRecords() for stage in stages) == 40
+
+
+def codecs_of(stored) -> set[str]:
+    return {name.split(".")[-2] for name in stored.inputFiles()}
+
+
+def test_silver_is_built_and_stored_well_compressed(spark, tmp_path):
+    folder = samples.write_folder(tmp_path, flight_reports=timetable_reports(days=20))
+    with stages_of(spark) as stages:
+        silver = all_queries()["silver_flights"](spark, folder)
+    assert times_shuffled(stages) < 0.4
+    assert codecs_of(silver) == {"zstd"}
+    assert silver.count() == FLIGHTS
