@@ -29,6 +29,7 @@ BRONZE = Table(
     comment="Flight reports as they landed, with their source file and ingestion time",
     partition_by="load_batch",
     rules={name: over_raw_columns(rule) for name, rule in REPORT_RULES.items()},
+    compression="zstd",
 )
 
 _YEAR_BATCH = "year-"

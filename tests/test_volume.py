@@ -10,9 +10,11 @@ from skyledger import tasks
 from skyledger.analytics.passengers import count_connections
 from skyledger.operators import joins
 from skyledger.operators.latest import Layout, latest_per_key, newer_than_stored
+from skyledger.plans.bronze import BRONZE
 from skyledger.plans.compaction import compact
 from skyledger.plans.corrections import most_superseding_delivery
 from skyledger.plans.incremental import merge_into_silver
+from skyledger.plans.refresh import refreshed_warehouse
 from skyledger.plans.silver import SILVER, store_silver
 from skyledger.queries import all_queries
 from skyledger.sources.flights import stream_deliveries
@@ -285,3 +287,14 @@ def test_silver_is_built_and_stored_well_compressed(spark, tmp_path):
     assert times_shuffled(stages) < 0.4
     assert codecs_of(silver) == {"zstd"}
     assert silver.count() == FLIGHTS
+
+
+def test_a_refresh_stores_bronze_in_less_space_than_it_landed_in(spark, padded_dir):
+    def size(rows):
+        files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+        return sum(file.file_size for file in files.collect())
+
+    landed = spark.read.parquet(f"{padded_dir}/flight_reports.parquet")
+    bronze = refreshed_warehouse(spark, padded_dir).read(BRONZE)
+    assert size(bronze) < 0.7 * size(landed)
+    assert bronze.count() == landed.count()
