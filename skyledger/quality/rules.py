@@ -13,12 +13,14 @@ from skyledger.queries import query
 from skyledger.schema import CAUSE_COLUMNS, FLIGHT_KEY
 from skyledger.session import map_concurrently
 from skyledger.sources.warehouse import Table, Warehouse
+from skyledger.tasks import rewriting
 
 ACCEPTED = Table(
     "accepted_flights",
     quality="silver",
     comment="The silver rows that pass every quality rule",
     partition_by="year_month",
+    compression=SILVER.compression,
 )
 QUARANTINE = Table(
     "quarantine_flights",
@@ -45,7 +47,8 @@ EXPECTED_RANGES = {
 
 def quarantine(warehouse: Warehouse, rules: Rules = FLIGHT_RULES) -> None:
     """Split stored silver into an accepted and a quarantine table, replacing both."""
-    checked = with_failed_rules(warehouse.read(SILVER), rules)
+    silver = warehouse.read(SILVER)
+    checked = with_failed_rules(silver, rules)
 
     def write(table: Table) -> None:
         if table is QUARANTINE:
@@ -55,7 +58,8 @@ def quarantine(warehouse: Warehouse, rules: Rules = FLIGHT_RULES) -> None:
             passing = checked.where("failed_rules = ''").drop("failed_rules")
             warehouse.replace(table, passing, rebalance=False)
 
-    map_concurrently(warehouse.spark, write, [ACCEPTED, QUARANTINE])
+    with rewriting(warehouse.spark, silver):
+        map_concurrently(warehouse.spark, write, [ACCEPTED, QUARANTINE])
 
 
 def flag_rates(silver: DataFrame) -> DataFrame:

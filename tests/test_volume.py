@@ -16,6 +16,7 @@ from skyledger.plans.corrections import most_superseding_delivery
 from skyledger.plans.incremental import merge_into_silver
 from skyledger.plans.refresh import refreshed_warehouse
 from skyledger.plans.silver import SILVER, store_silver
+from skyledger.quality.rules import ACCEPTED, quarantine
 from skyledger.queries import all_queries
 from skyledger.sources.flights import stream_deliveries
 from skyledger.sources.warehouse import Table, Warehouse
@@ -298,3 +299,10 @@ def test_a_refresh_stores_bronze_in_less_space_than_it_landed_in(spark, padded_d
     bronze = refreshed_warehouse(spark, padded_dir).read(BRONZE)
     assert size(bronze) < 0.7 * size(landed)
     assert bronze.count() == landed.count()
+
+
+def test_a_quarantine_sizes_its_tasks_by_stored_rows_not_bytes(spark, year_of_silver):
+    with stages_of(spark) as stages:
+        quarantine(year_of_silver)
+    assert writing_tasks(stages) >= 12
+    assert_same(year_of_silver.read(ACCEPTED), year_of_silver.read(SILVER))
